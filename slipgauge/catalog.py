@@ -1,9 +1,9 @@
 """Every query and job that the command line offers, by topic. A command has the name of its function."""
 
 from slipgauge.jobs import analysis, dataset, quality, reporting, risk, snapshot, validation
-from slipgauge.model import backtest, matrix, refinement, training
+from slipgauge.model import backtest, drift, matrix, refinement, training
 from slipgauge.plans.dataset import children, hierarchy, organisation, tasks
-from slipgauge.plans.features import checkpoint, diagnostics, split
+from slipgauge.plans.features import checkpoint, diagnostics, hindsight, split
 from slipgauge.plans.history import changes
 from slipgauge.plans.indicators import adjustment, exploration, performance, strategy, trends
 from slipgauge.plans.quality import consistency, fanout, links, profiles, records
@@ -60,6 +60,7 @@ TOPICS = {
         performance.employee_kpis,
         exploration.status_distribution,
         exploration.planned_vs_unplanned,
+        exploration.cross_department_impact,
         exploration.weight_delay_correlation,
         exploration.department_delay_spread,
         exploration.approx_delay_quantiles,
@@ -79,6 +80,8 @@ TOPICS = {
         checkpoint.eligible_population,
         checkpoint.revisions_before_prediction,
         checkpoint.employee_workload,
+        hindsight.task_state_at_checkpoint,
+        hindsight.workload_without_hindsight,
         split.time_split,
         split.department_target_encoding,
         split.department_prior_overdue_rate,
@@ -92,6 +95,7 @@ TOPICS = {
         risk.review_scores,
         risk.active_task_risk,
         matrix.model_matrix,
+        drift.feature_drift,
         training.risk_scores,
         training.feature_importances,
         training.model_error_analysis,

@@ -18,13 +18,14 @@ def is_completed() -> Column:
     return F.expr("status = 'completed'")
 
 
-def judged_on(as_of: date) -> Column:
-    """The day that is held against the deadline: the finishing day, or ``as_of`` while the task is active.
+def finished_on() -> Column:
+    """The day on which a completed task ended. Many have no actual end, and the day of their last save stands in."""
+    return F.when(is_completed(), F.coalesce("actual_end_date", utc_day("updated_date")))
+
 
-    Many completed tasks have no actual end. The day of their last save stands in for it.
-    """
-    completed = is_completed()
-    return F.when(completed, F.coalesce("actual_end_date", utc_day("updated_date"))).when(~completed, as_of)
+def judged_on(as_of: date) -> Column:
+    """The day that is held against the deadline: the finishing day, or ``as_of`` while the task is active."""
+    return F.when(~is_completed(), as_of).otherwise(finished_on())
 
 
 def is_overdue(as_of: date) -> Column:
@@ -37,11 +38,6 @@ def uses_fallback_date() -> Column:
     return is_completed().eqNullSafe(True) & F.isnull("actual_end_date")
 
 
-def date_source() -> Column:
-    """``fallback_used`` or ``real_date``, after :func:`uses_fallback_date`."""
-    return F.when(uses_fallback_date(), "fallback_used").otherwise("real_date")
-
-
 def delay_days() -> Column:
     """Signed days from the planned to the recorded end of a completed task; null for any other task."""
     return F.when(is_completed(), F.datediff("actual_end_date", "planned_end_date"))

@@ -21,7 +21,7 @@ DATASET_EXPORT = "analytical_dataset_csv"
 def analytical_dataset(
     spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Build the one-row-per-task dataset that indicators and training share, and publish it if no task is lost or doubled."""
+    """Publish the one-row-per-task dataset that indicators and training share, unless a task is lost or doubled."""
     tables = open_source(spark, source)
     table = Outputs(spark, output).table(DATASET.name)
     return table.replace(build_dataset(tables, as_of), check=partial(check_one_row_per_task, tables=tables))

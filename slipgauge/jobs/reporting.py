@@ -41,7 +41,7 @@ def performance_report(
 
 
 def reporting_run(spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Publish the audit, then the dataset, then the indicators from that dataset, resuming where an earlier run stopped.
+    """Publish the audit, then the dataset, then its indicators, resuming where an earlier run stopped.
 
     Each output records the source files and as-of date that it was made from, and is kept only if both still match.
     Returns each output with its stage and row count.

@@ -1,6 +1,7 @@
 """Training the risk model, reviewing its scores and putting it to work on the active tasks."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,8 @@ def publish_training(training: Training, outputs: Outputs) -> list[str]:
         SCORES: training.scores,
         "feature_importances": lambda: training.model.importances(outputs.spark),
     }
-    run_concurrently(
-        outputs.spark, lambda: training.model.save(outputs.spark, outputs.path(MODEL)), lambda: publish_all(outputs, tables)
-    )
+    save_model = partial(training.model.save, outputs.spark, outputs.path(MODEL))
+    run_concurrently(outputs.spark, save_model, partial(publish_all, outputs, tables))
     return list(tables)
 
 

@@ -1,6 +1,7 @@
 """Taking a clean copy of the source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slipgauge.operators.frames import as_rows
 from slipgauge.runtime.session import map_concurrently
@@ -27,14 +28,9 @@ def source_snapshot_load(spark: SparkSession, source: Source, output: str | None
         raw, path = tables.raw(table), table_path(folder, table)
         (raw if table == HISTORY else tables.records(table)).write.parquet(path)
         read, written = raw.count(), spark.read.schema(table.columns).parquet(path).count()
-        return {"table_name": table.name, "rows_read": read, "rows_written": written}
+        counts = {"rows_read": read, "rows_written": written, "rows_dropped": read - written}
+        return {"table_name": table.name} | {name: F.lit(count).cast("long") for name, count in counts.items()}
 
-    counts = map_concurrently(spark, copy, SOURCE_TABLES)
+    report = map_concurrently(spark, copy, SOURCE_TABLES)
     snapshots.commit(version)
-    report = spark.range(1).select(as_rows(counts))
-    return report.selectExpr(
-        "table_name",
-        "bigint(rows_read) AS rows_read",
-        "bigint(rows_written) AS rows_written",
-        "bigint(rows_read - rows_written) AS rows_dropped",
-    )
+    return spark.range(1).select(as_rows(report))

@@ -11,10 +11,10 @@ from slipgauge.model.matrix import model_inputs
 from slipgauge.model.risk import leaking_inputs
 from slipgauge.operators.frames import union_all
 from slipgauge.operators.gates import gate, unique_gate
-from slipgauge.plans.dataset.tasks import with_outcome
+from slipgauge.plans.dataset.organisation import with_position_department
+from slipgauge.plans.dataset.tasks import distinct_tasks, with_outcome
 from slipgauge.plans.features.checkpoint import eligible_tasks, runway_gate
-from slipgauge.plans.quality.consistency import tasks_with_both_departments
-from slipgauge.plans.quality.records import DEPARTMENT_CONFLICT, subtasks_with_parent
+from slipgauge.plans.quality import rules
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.tables import Source, open_source
 
@@ -37,12 +37,14 @@ def validation_suite(
     """
     tables, outputs = open_source(spark, source), Outputs(spark, output)
     dataset = with_outcome(exported_dataset(tables, export, outputs.folder, as_of))
+    tasks = with_position_department(distinct_tasks(tables, where="department_id IS NOT NULL"), tables)
+    subtasks = rules.subtasks_with_parent(tables)
     leaks = leaking_inputs(inputs or model_inputs())
     gates = [
         unique_gate("one_row_per_task", dataset, "task_id"),
         gate("label_complete", dataset, f"count_if(calculated_overdue IS NULL AND ({_SHOULD_HAVE_LABEL}))"),
-        gate("department_conflicts", tasks_with_both_departments(tables), f"count_if({DEPARTMENT_CONFLICT})", conflict_budget),
-        gate("no_orphaned_subtasks", subtasks_with_parent(tables), "count_if(has_parent IS NULL)"),
+        gate("department_conflicts", tasks, f"count_if({rules.TASK_DEPARTMENT['conflicting_dept']})", conflict_budget),
+        gate("no_orphaned_subtasks", subtasks, f"count_if({rules.SUBTASK_FAMILY['orphaned_subtasks']})"),
         gate("no_leaking_features", spark.range(len(leaks)), "count(*)"),
         runway_gate(eligible_tasks(tables, as_of)),
     ]

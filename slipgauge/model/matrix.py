@@ -16,6 +16,7 @@ from slipgauge.operators.gates import complete_gate, enforce
 from slipgauge.operators.splitting import TEST, TRAIN
 from slipgauge.plans.features.checkpoint import feature_table
 from slipgauge.plans.features.split import IS_TEST, IS_TRAIN, learn_department_rates, with_split
+from slipgauge.runtime.session import run_concurrently
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.tables import Source
 
@@ -93,11 +94,14 @@ def prepare(features: DataFrame) -> Matrix:
     labelled = features.where("calculated_overdue IS NOT NULL")
     classes = named(overdue="count_if(calculated_overdue)", on_time="count_if(NOT calculated_overdue)")
     states = named(**{f"has_{state}": f"bool_or(started_late_cat = '{state}')" for state in START_STATES})
-    training = labelled.where(IS_TRAIN).agg(*classes, *states).first()
-    weights = describe(labelled, "task_weight", {"median": 0.5}, by=["split"])
-    medians = {TRAIN: 0.0, TEST: 0.0} | dict(weights.select("split", "median").collect())
+    training, medians, departments = run_concurrently(
+        features.sparkSession,
+        labelled.where(IS_TRAIN).agg(*classes, *states).first,
+        lambda: _median_weights(labelled),
+        lambda: learn_department_rates(labelled),
+    )
     seen_states = tuple(state for state in START_STATES if training[f"has_{state}"])
-    values = TrainingValues(learn_department_rates(labelled), seen_states, medians[TRAIN])
+    values = TrainingValues(departments, seen_states, medians[TRAIN])
 
     encoded = values.encode(labelled, F.when(F.expr(IS_TRAIN), medians[TRAIN]).otherwise(medians[TEST]))
     class_weight = f"if(calculated_overdue, try_divide({training.on_time}, {training.overdue}), 1D)"
@@ -116,3 +120,9 @@ def model_matrix(
     """The numeric training and test rows, exactly as the model sees them."""
     matrix = prepare(with_split(feature_table(spark, source, as_of), train_share))
     return matrix.rows.select("task_id", "split", *model_inputs(), "label", "row_weight")
+
+
+def _median_weights(tasks: DataFrame) -> dict[str, float]:
+    """The exact median weight of each of the two splits, or 0 for a split without any weight."""
+    weights = describe(tasks, "task_weight", {"median": 0.5}, by=["split"])
+    return {TRAIN: 0.0, TEST: 0.0} | dict(weights.select("split", "median").collect())

@@ -22,7 +22,7 @@ from slipgauge.operators.frames import union_all
 from slipgauge.operators.joins import lookup, resolve
 from slipgauge.operators.skew import HotKeys
 from slipgauge.operators.splitting import cutoff_day
-from slipgauge.plans.dataset.organisation import positions, through_position
+from slipgauge.plans.dataset.organisation import with_position_department
 from slipgauge.plans.features.checkpoint import feature_table
 from slipgauge.plans.features.split import IS_TRAIN, split_at
 from slipgauge.runtime.session import map_concurrently
@@ -46,7 +46,7 @@ def with_candidate_inputs(matrix: Matrix, tables: SourceTables) -> Matrix:
     activities = tables.records(ACTIVITIES, "id AS major_activity_id", "kpi_id")
     hot = tables.hot_keys(TASKS, "major_activity_id")
     rows = resolve(matrix.rows.join(parents, "task_id"), activities, "major_activity_id", spread_by="task_id", hot=hot)
-    rows = materialize(through_position(rows, positions(tables).select("position_id", "position_department_id"), tables))
+    rows = materialize(with_position_department(rows, tables))
 
     enriched = _with_delay_variance(_with_base_rate(rows, matrix.values.departments.overall_rate), rows.where(IS_TRAIN))
     return replace(matrix, rows=materialize(enriched.select("*", *named(**_START_INPUTS))))

@@ -49,4 +49,5 @@ def quality_by_month(scored: DataFrame) -> DataFrame:
     """Cheap monthly estimates for noticing drift. ``scored`` also needs the task's ``planned_start_date``."""
     dated = scored.where("planned_start_date IS NOT NULL")
     months = dated.withColumn("start_month", F.trunc("planned_start_date", "month"))
-    return metrics.estimate_groups(months, LABEL, SCORE, ["start_month"]).withColumnRenamed("positives", "overdue_cases")
+    quality = metrics.estimate_groups(months, LABEL, SCORE, ["start_month"])
+    return quality.withColumnRenamed("positives", "overdue_cases")

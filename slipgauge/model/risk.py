@@ -80,7 +80,7 @@ class RiskModel:
             stepSize=boosting.learning_rate,
             seed=boosting.seed,
         )
-        return cls(classifier.fit(_assemble(_in_fixed_order(matrix, inputs), inputs)), inputs, matrix.values)
+        return cls(classifier.fit(_training_vectors(matrix, inputs)), inputs, matrix.values)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``predicted_proba``, the probability of running overdue, to rows whose inputs are already numbers."""
@@ -133,9 +133,12 @@ def _assemble(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(encoded)
 
 
-def _in_fixed_order(matrix: Matrix, inputs: Sequence[str]) -> DataFrame:
-    """Lay the training rows out by id. Split points come from a seeded sample, which depends on the layout."""
+def _training_vectors(matrix: Matrix, inputs: Sequence[str]) -> DataFrame:
+    """The training rows, laid out by id because split points come from a seeded sample that depends on the layout.
+
+    The checkpoint keeps the query plan out of the hundreds of jobs that boosting runs.
+    """
     cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
     most, fewest = (math.ceil(matrix.train_rows / size) for size in (_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS))
-    rows = matrix.training.select("task_id", *inputs, "label", "row_weight")
-    return rows.repartition(min(most, max(fewest, cores)), "task_id").sortWithinPartitions("task_id")
+    rows = matrix.training.repartition(min(most, max(fewest, cores)), "task_id").sortWithinPartitions("task_id")
+    return _assemble(rows, inputs).select("features", "label", "row_weight").checkpoint()

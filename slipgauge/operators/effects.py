@@ -1,12 +1,14 @@
 """Ridge regression on two crossed factors that both have too many levels for one coefficient vector."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.errors import ConvergenceError
 from slipgauge.functions.expressions import named
-from slipgauge.operators.joins import lookup
-from slipgauge.operators.skew import HotKeys
+from slipgauge.operators.joins import repeated_lookup
 from slipgauge.runtime.workspace import materialize
 
 
@@ -18,7 +20,7 @@ def crossed_effects(
     total: str,
     *,
     penalty: float,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-7,
     max_iterations: int = 200,
 ) -> DataFrame:
     """The ``effect`` of each level of ``factor`` once ``control`` is accounted for.
@@ -33,10 +35,49 @@ def crossed_effects(
     """
     if penalty <= 0:
         raise ValueError(f"the penalty must be positive, not {penalty}")
-    equations = _Equations(cells.select(*named(level=factor, control=control, size=size, total=total)), penalty)
+    cells = materialize(cells.select(*named(level=factor, control=control, size=size, total=total)))
+    with (
+        repeated_lookup(cells, "level", spread_by="control") as with_levels,
+        repeated_lookup(cells, "control", spread_by="level") as with_controls,
+    ):
+        equations = _Equations(cells, with_levels, with_controls, float(penalty))
+        solution = _solve(equations, tolerance * penalty, max_iterations)
+    return solution.select(F.col("level").alias(factor), "effect")
+
+
+@dataclass(frozen=True)
+class _Equations:
+    """The normal equations of the factor's effects, kept as the table of cells and never as a matrix."""
+
+    cells: DataFrame
+    with_levels: Callable[[DataFrame], DataFrame]
+    with_controls: Callable[[DataFrame], DataFrame]
+    penalty: float
+
+    @property
+    def _mass(self) -> str:
+        return f"(sum(size) + {self.penalty}D)"
+
+    def initial_state(self) -> DataFrame:
+        """Per level: the matrix's ``diagonal``, a zero ``effect``, its ``residual`` and the first ``direction``."""
+        controls = self.cells.groupBy("control").agg(*named(mass=self._mass, pooled="sum(total)"))
+        diagonal = f"sum(size * (1 - size / mass)) + {self.penalty}D"
+        levels = self.with_controls(controls).groupBy("level")
+        system = levels.agg(*named(diagonal=diagonal, residual="sum(total - size * (pooled / mass))"))
+        return materialize(system.select("*", *named(effect="0D", direction="residual / diagonal")))
+
+    def with_image(self, state: DataFrame) -> DataFrame:
+        """Add ``image``, the matrix times ``direction``: out to the controls through the cells, and back again."""
+        outward = self.with_levels(state.select("level", "direction"))
+        controls = outward.groupBy("control").agg(*named(taken=f"sum(size * direction) / {self._mass}"))
+        back = self.with_controls(controls).groupBy("level").agg(*named(mass=self._mass, taken="sum(size * taken)"))
+        return back.join(state, "level").select(*state.columns, *named(image="mass * direction - taken"))
+
+
+def _solve(equations: _Equations, allowed_residual: float, max_iterations: int) -> DataFrame:
     state = equations.initial_state()
     for _ in range(max_iterations):
-        state = materialize(state.join(equations.image_of_direction(state), "level"))
+        state = materialize(equations.with_image(state))
         sums = state.agg(
             *named(
                 largest_residual="coalesce(max(abs(residual)), 0)",
@@ -46,12 +87,13 @@ def crossed_effects(
                 image_norm="sum(image * image / diagonal)",
             )
         ).first()
-        if sums.largest_residual <= tolerance * penalty:
-            return state.select(F.col("level").alias(factor), "effect")
+        if sums.largest_residual <= allowed_residual:
+            return state
         step = sums.residual_norm / sums.curvature
+        # The next residual's norm follows from these sums, which saves a second pass in every iteration.
         next_norm = sums.residual_norm - 2 * step * sums.overlap + step**2 * sums.image_norm
         state = _advance(state, step, momentum=max(next_norm, 0) / sums.residual_norm)
-    raise ConvergenceError(f"the effects of {factor} are not within {tolerance} after {max_iterations} iterations")
+    raise ConvergenceError(f"a residual is still above {allowed_residual:g} after {max_iterations} iterations")
 
 
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
@@ -63,37 +105,3 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
         residual.alias("residual"),
         (residual / F.col("diagonal") + momentum * F.col("direction")).alias("direction"),
     )
-
-
-class _Equations:
-    """The normal equations of the factor's effects, kept as the table of cells and never as a matrix."""
-
-    def __init__(self, cells: DataFrame, penalty: float):
-        self._cells = materialize(cells)
-        self._penalty = f"{float(penalty)}D"
-        self._hot_levels = HotKeys(self._cells, "level")
-        self._hot_controls = HotKeys(self._cells, "control")
-
-    def initial_state(self) -> DataFrame:
-        """Per level: the matrix's ``diagonal``, a zero ``effect``, its ``residual`` and the first ``direction``."""
-        controls = self._cells.groupBy("control").agg(*named(mass=f"sum(size) + {self._penalty}", pooled="sum(total)"))
-        levels = self._with_controls(controls).groupBy("level")
-        system = levels.agg(
-            *named(
-                diagonal=f"sum(size * (1 - size / mass)) + {self._penalty}",
-                residual="sum(total - size * (pooled / mass))",
-            )
-        )
-        return materialize(system.select("*", *named(effect="0D", direction="residual / diagonal")))
-
-    def image_of_direction(self, state: DataFrame) -> DataFrame:
-        """Multiply the matrix by ``direction``: out to the controls through the cells, and back again."""
-        directions = state.select("level", "direction")
-        outward = lookup(self._cells, directions, "level", spread_by="control", hot=self._hot_levels)
-        controls = outward.groupBy("control").agg(*named(taken=f"sum(size * direction) / (sum(size) + {self._penalty})"))
-        back = self._with_controls(controls).groupBy("level").agg(*named(size="sum(size)", taken="sum(size * taken)"))
-        image = f"(size + {self._penalty}) * direction - taken"
-        return back.join(directions, "level").select("level", *named(image=image))
-
-    def _with_controls(self, controls: DataFrame) -> DataFrame:
-        return lookup(self._cells, controls, "control", spread_by="level", hot=self._hot_controls)

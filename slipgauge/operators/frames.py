@@ -17,5 +17,6 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
 
     Applied to a global aggregate, it makes a report whose rows are all there even if the input was empty.
     """
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
-    return F.inline(F.array(*structs))
+    first, *others = rows
+    cells = [F.lit(row[name]) for row in (first, *others) for name in first]
+    return F.stack(F.lit(1 + len(others)), *cells).alias(*first)

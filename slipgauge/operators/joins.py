@@ -1,9 +1,13 @@
 """Many-to-one joins that stay balanced however the keys are distributed."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.operators.skew import SLICE, HotKeys, is_small
+from slipgauge.runtime.session import shuffle_partitions
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot: HotKeys | None = None) -> DataFrame:
@@ -25,3 +29,21 @@ def resolve(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot:
     """Like :func:`lookup`, but a ``key`` that matches nothing becomes null as well."""
     joined = lookup(rows, table.withColumn("_found", F.lit(True)), key, spread_by=spread_by, hot=hot)
     return joined.withColumn(key, F.expr(f"CASE WHEN _found THEN {key} END")).drop("_found")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that does :func:`lookup` on the same ``rows`` for one table after another, as iterations need.
+
+    Large rows are shuffled, sorted and cached once, so that each call moves only its table.
+    """
+    hot = HotKeys(rows, key)
+    if is_small(rows):
+        yield lambda table: lookup(rows, table, key, spread_by=spread_by, hot=hot)
+        return
+    partitioned = hot.split(rows, key, spread_by).repartition(shuffle_partitions(rows.sparkSession), key, SLICE)
+    laid_out = partitioned.sortWithinPartitions(key, SLICE).persist()
+    try:
+        yield lambda table: laid_out.join(hot.replicate(table, key), [key, SLICE], "left").drop(SLICE)
+    finally:
+        laid_out.unpersist()

@@ -6,7 +6,7 @@ or above the threshold, and ratios with a zero divisor are 0.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipgauge.functions.expressions import named
@@ -73,6 +73,19 @@ def evaluate_groups(scored: DataFrame, label: str, score: str, by: Sequence[str]
     )
 
 
+def class_separation(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    """Per group: the ``positive_mean`` and ``negative_mean`` score, and the exact Kolmogorov-Smirnov ``distance``."""
+    gap = "try_divide(running_positives, total_positives) - try_divide(running_negatives, total_negatives)"
+    groups = score_curve(scored, label, score, by).groupBy(*by)
+    return groups.agg(
+        *named(
+            positive_mean="try_divide(sum(score * positives), sum(positives))",
+            negative_mean="try_divide(sum(score * negatives), sum(negatives))",
+            distance=f"max(abs({gap}))",
+        )
+    )
+
+
 def estimate_groups(
     scored: DataFrame, label: str, score: str, by: Sequence[str], bins: int = 2000, tolerance: float = 0.005
 ) -> DataFrame:
@@ -114,7 +127,7 @@ def _cases(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> Data
     return cases.where("label IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)")
 
 
-def _class_counts() -> list:
+def _class_counts() -> list[Column]:
     return named(positives="count_if(label)", negatives="count_if(NOT label)")
 
 

@@ -1,6 +1,6 @@
 """Checking rows against named rules. A rule is a condition that is true for an offending row; null breaks nothing."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ def first_broken(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*_names_if_broken(rules))
 
 
-def count_by_rule(found: DataFrame, rules: Iterable[str]) -> DataFrame:
-    """Count :func:`violations` into one row with a column per rule, zeros included."""
-    return found.agg(*[F.count_if(F.col("rule") == rule).alias(rule) for rule in rules])
+def rule_counts(rules: Mapping[str, str]) -> dict[str, Column]:
+    """Per rule, the aggregate that counts the rows for which it holds."""
+    return {name: F.expr(f"count_if({condition})") for name, condition in rules.items()}
 
 
 def _names_if_broken(rules: Mapping[str, str]) -> list[Column]:

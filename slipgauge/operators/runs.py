@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slipgauge.functions.expressions import named
 from slipgauge.operators.ordered import BLOCK, in_blocks
 from slipgauge.operators.skew import HotKeys
+from slipgauge.runtime.workspace import materialize
 
 
 def value_runs(events: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
@@ -19,20 +20,28 @@ def value_runs(events: DataFrame, key: str, time: str, tiebreak: str, value: str
     log = events.select(*named(key=key, time=time, tiebreak=tiebreak, value=value))
     hot = HotKeys(log, "key")
     crowded, ordinary = hot.separate(log, "key")
-    runs = _runs_within(ordinary.repartition("key").distinct(), ["key"])
+    runs = _runs_within(ordinary, ["key"])
     if hot.found:
         blocks = in_blocks(crowded.distinct(), ["key", "time", "tiebreak"])
-        runs = runs.unionByName(_stitch(_runs_within(blocks, ["key", BLOCK])))
+        runs = runs.unionByName(_stitch(materialize(_runs_within(blocks, ["key", BLOCK]))))
     return runs.select(F.col("key").alias(key), "run_no", F.col("value").alias(value), "began", "ended", "events")
 
 
 def _runs_within(log: DataFrame, scope: list[str]) -> DataFrame:
+    """Keep the first event of each run and the last event of all, and measure the runs as the gaps between them."""
     in_order = Window.partitionBy(*scope).orderBy("time", "tiebreak")
     starts_run = (F.row_number().over(in_order) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
-    run_no = F.count_if("starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = log.withColumn("starts_run", starts_run).withColumn("run_no", run_no)
-    runs = numbered.groupBy(*scope, "run_no", "value").agg(*named(began="min(time)", events="count(*)"))
-    return runs.withColumn("ended", F.lead("began").over(Window.partitionBy(*scope).orderBy("run_no")))
+    is_last = F.lead(F.lit(False), default=True).over(in_order)
+    marks = log.withColumns({"place": F.dense_rank().over(in_order), "starts_run": starts_run, "is_last": is_last})
+    next_start = F.lead(F.expr("if(starts_run, place, place + 1)")).over(in_order)
+    runs = marks.where("starts_run OR is_last").withColumns(
+        {
+            "run_no": F.row_number().over(in_order).cast("long"),
+            "ended": F.lead(F.expr("if(starts_run, time, NULL)")).over(in_order),
+            "events": F.coalesce(next_start - F.col("place"), F.lit(1)).cast("long"),
+        }
+    )
+    return runs.where("starts_run").selectExpr(*scope, "run_no", "value", "time AS began", "ended", "events")
 
 
 def _stitch(block_runs: DataFrame) -> DataFrame:

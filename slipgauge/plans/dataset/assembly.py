@@ -22,8 +22,8 @@ def build_dataset(tables: SourceTables, as_of: date, goals: DataFrame | None = N
     """
     tables.open(*SOURCE_TABLES)
     tasks = with_revision_count(with_subtask_progress(distinct_tasks(tables, as_of), tables), tables)
-    tasks = with_ancestors(tasks, tables, reporting_goals(tables) if goals is None else goals)
-    return with_organisation(tasks, tables).selectExpr(*DATASET.schema.names)
+    goals = reporting_goals(tables) if goals is None else goals
+    return with_ancestors(with_organisation(tasks, tables), tables, goals).selectExpr(*DATASET.schema.names)
 
 
 def check_one_row_per_task(dataset: DataFrame, tables: SourceTables) -> None:

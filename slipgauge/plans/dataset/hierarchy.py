@@ -35,8 +35,8 @@ LEVELS = (
 def goal_links(tables: SourceTables) -> DataFrame:
     """The distinct pairs of a ``ksi_id`` and the ``goal_id`` of a goal that exists."""
     goals = tables.records(GOALS, "id AS goal_id")
-    hot = tables.hot_keys(KSI_GOALS, "goal_id")
-    return resolve(tables.records(KSI_GOALS, "ksi_id", "goal_id"), goals, "goal_id", spread_by="ksi_id", hot=hot).dropna()
+    links = tables.records(KSI_GOALS, "ksi_id", "goal_id")
+    return resolve(links, goals, "goal_id", spread_by="ksi_id", hot=tables.hot_keys(KSI_GOALS, "goal_id")).dropna()
 
 
 def reporting_goals(tables: SourceTables) -> DataFrame:

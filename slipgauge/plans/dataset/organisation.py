@@ -14,9 +14,8 @@ from slipgauge.sources.tables import Source, SourceTables, open_source
 
 def positions(tables: SourceTables) -> DataFrame:
     """One row per position, with its links as recorded: ``position_department_id`` and ``holder_id``."""
-    return tables.records(
-        POSITIONS, "id AS position_id", "position_name", "department_id AS position_department_id", "user_id AS holder_id"
-    )
+    links = ("department_id AS position_department_id", "user_id AS holder_id")
+    return tables.records(POSITIONS, "id AS position_id", "position_name", *links)
 
 
 def positions_with_department(tables: SourceTables) -> DataFrame:
@@ -39,6 +38,11 @@ def through_position(tasks: DataFrame, position_facts: DataFrame, tables: Source
     return lookup(tasks, position_facts, "position_id", spread_by="task_id", hot=tables.hot_keys(TASKS, "position_id"))
 
 
+def with_position_department(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add ``position_department_id`` as the task's position records it, whether or not that department exists."""
+    return through_position(tasks, positions(tables).select("position_id", "position_department_id"), tables)
+
+
 def with_department_name(tasks: DataFrame, tables: SourceTables) -> DataFrame:
     """Add the ``department_name`` that each task is reported under."""
     return through_position(tasks, positions_with_department(tables).select("position_id", "department_name"), tables)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.defaults import AS_OF
-from slipgauge.functions.tasks import date_source, delay_days, is_completed, is_overdue
+from slipgauge.functions.tasks import delay_days, is_completed, is_overdue, uses_fallback_date
 from slipgauge.sources.schemas import TASKS
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
@@ -36,8 +36,10 @@ def task_rows(raw: DataFrame, as_of: date = AS_OF, keep: Sequence[str] = ()) ->
 
 
 def with_outcome(tasks: DataFrame) -> DataFrame:
-    """Add ``is_completed`` and ``delay_days``, which the indicators need and the stored dataset leaves out."""
-    return tasks.withColumns({"is_completed": is_completed(), "delay_days": delay_days()})
+    """Add ``is_completed``, ``delay_days`` and ``on_fallback_date``, which the stored dataset leaves out."""
+    return tasks.withColumns(
+        {"is_completed": is_completed(), "delay_days": delay_days(), "on_fallback_date": uses_fallback_date()}
+    )
 
 
 def distinct_tasks(
@@ -54,9 +56,9 @@ def distinct_tasks(
 
 def overdue_label(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each task's calculated overdue label, the kind of date it rests on, and the application's own flag."""
-    tasks = task_rows(open_source(spark, source).raw(TASKS), as_of)
-    labels = tasks.select("task_id", "calculated_overdue", date_source().alias("date_source"), "stored_overdue")
-    return labels.distinct()
+    date_source = "if(on_fallback_date, 'fallback_used', 'real_date') AS date_source"
+    tasks = distinct_tasks(open_source(spark, source), as_of)
+    return tasks.selectExpr("task_id", "calculated_overdue", date_source, "stored_overdue")
 
 
 def delays(tasks: DataFrame) -> DataFrame:

@@ -49,27 +49,36 @@ def with_earlier_revisions(tasks: DataFrame, tables: SourceTables) -> DataFrame:
     return known.groupBy("task_id").agg(*named(**kept, num_revisions_before_pred="coalesce(sum(count), 0)"))
 
 
-def with_workload(tasks: DataFrame, tables: SourceTables) -> DataFrame:
-    """Add the position's ``holder_id`` and their ``employee_active_workload`` to eligible tasks, null without a holder.
+def with_holder_spans(tasks: DataFrame, spans: DataFrame, tables: SourceTables, first: str, last: str) -> DataFrame:
+    """Add each task's ``holder_id``, and in ``open`` how many of that holder's ``spans`` cover its checkpoint.
 
-    The workload is the number of the holder's other unfinished tasks whose planned range covers the checkpoint.
-    "Unfinished" goes by a task's status today, not at the checkpoint, so for past tasks it carries some hindsight.
+    ``spans`` are tasks that each cover the days from their ``first`` to their ``last`` column. The count is null for
+    a task without a holder.
     """
     holders = positions(tables).select("position_id", "holder_id")
-    unfinished = through_position(distinct_tasks(tables, where=_UNFINISHED, text=["position_id"]), holders, tables)
     tasks_per_position = tables.raw(TASKS).groupBy("position_id").count()
     counted = totals_as_of(
         through_position(tasks, holders, tables),
-        interval_steps(unfinished, "holder_id", "planned_start_date", "planned_end_date"),
+        interval_steps(through_position(spans, holders, tables), "holder_id", first, last),
         "holder_id",
         "prediction_date",
         ["open"],
         spread_by="task_id",
         hot=HotKeys(tasks_per_position.join(holders, "position_id", "left"), "holder_id", weight="count"),
     )
+    return counted.withColumn("open", F.expr("CASE WHEN holder_id IS NOT NULL THEN open END"))
+
+
+def with_workload(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add the position's ``holder_id`` and their ``employee_active_workload`` to eligible tasks, null without a holder.
+
+    The workload is the number of the holder's other unfinished tasks whose planned range covers the checkpoint.
+    "Unfinished" goes by a task's status today, not at the checkpoint, so for past tasks it carries some hindsight.
+    """
+    unfinished = distinct_tasks(tables, where=_UNFINISHED, text=["position_id"])
+    counted = with_holder_spans(tasks, unfinished, tables, "planned_start_date", "planned_end_date")
     # An eligible task's own range always covers its checkpoint, so an unfinished one has counted itself.
-    others = F.expr(f"CASE WHEN holder_id IS NOT NULL THEN open - int({_UNFINISHED}) END")
-    return counted.withColumn("employee_active_workload", others).drop("open")
+    return counted.withColumn("employee_active_workload", F.expr(f"open - int({_UNFINISHED})")).drop("open")
 
 
 def runway_gate(tasks: DataFrame) -> DataFrame:

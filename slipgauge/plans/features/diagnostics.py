@@ -16,6 +16,7 @@ from slipgauge.plans.features.split import IS_TEST, IS_TRAIN, with_split
 from slipgauge.sources.tables import Source, open_source
 
 _START_UNKNOWN = "started_late IS NULL"
+_BASELINES = {"not_started": _START_UNKNOWN, "flag_all": "true"}
 
 
 def label_shares(tasks: DataFrame) -> DataFrame:
@@ -62,11 +63,11 @@ def start_state_crosstab(spark: SparkSession, source: Source, as_of: date = AS_O
 
 
 def unknown_start_causes(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether unknown starts are gaps in the records or truly late starts, and whether unassigned tasks explain them."""
+    """Whether unknown starts are gaps in the records or late starts, and whether unassigned tasks explain them."""
     return unknown_starts(with_split(eligible_tasks(open_source(spark, source))))
 
 
 def early_warning_rule(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The baselines that a model has to beat on the test tasks: flag what has not started, or flag everything."""
     tasks = with_split(eligible_tasks(open_source(spark, source), as_of))
-    return evaluate_rules(tasks.where(IS_TEST), "calculated_overdue", {"not_started": _START_UNKNOWN, "flag_all": "true"})
+    return evaluate_rules(tasks.where(IS_TEST), "calculated_overdue", _BASELINES)

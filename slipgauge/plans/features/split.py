@@ -27,7 +27,7 @@ def split_at(tasks: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def with_split(tasks: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Split at the planned start that ``train_share`` of the tasks reach. Tasks that start on that day are for testing."""
+    """Split at the planned start that ``train_share`` of the tasks reach. That day itself is for testing."""
     return split_at(tasks, cutoff_day(tasks, "planned_start_date", train_share))
 
 

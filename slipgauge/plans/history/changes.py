@@ -18,7 +18,8 @@ from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.sources.schemas import HISTORY, TASKS
 from slipgauge.sources.tables import Source, open_source
 
-_SAVE_ORDER = ("history_date", "history_id")
+SAVE_ORDER = ("history_date", "history_id")
+SAVED_STATE = "if(is_deletion, 'deleted', status)"
 
 _IN_BOTH = "present AND NOT is_deletion"
 _FINDINGS = {
@@ -38,30 +39,30 @@ def task_saves(history: DataFrame) -> DataFrame:
         "status",
         "end_date",
         "position_id",
-        *_SAVE_ORDER,
+        *SAVE_ORDER,
         "history_type = '-' AS is_deletion",
     )
 
 
 def last_saves(history: DataFrame) -> DataFrame:
     """The last of each task's :func:`task_saves`, even if that is its deletion. Works on streams too."""
-    return latest_per_key(task_saves(history), ["task_id"], _SAVE_ORDER)
+    return latest_per_key(task_saves(history), ["task_id"], SAVE_ORDER)
 
 
 def task_status_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Each task's gapless periods in one status, or ``deleted``, for looking up its state at any past moment."""
     saves = task_saves(open_source(spark, source).raw(HISTORY))
-    states = saves.selectExpr("*", "if(is_deletion, 'deleted', status) AS state")
-    return value_runs(states, "task_id", *_SAVE_ORDER, "state").select(
+    states = saves.selectExpr("*", f"{SAVED_STATE} AS state")
+    return value_runs(states, "task_id", *SAVE_ORDER, "state").select(
         "task_id", *named(period_no="run_no", state="state", valid_from="began", valid_to="ended", changes="events")
     )
 
 
 def deadline_changes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """Overdue rates of planned and ad-hoc work by how often the deadline moved, to see if scope changes explain them."""
+    """Overdue rates of planned and ad-hoc work by how often the deadline moved, a sign of changing scope."""
     tables = open_source(spark, source)
     dated = task_saves(tables.raw(HISTORY)).where("end_date IS NOT NULL")
-    deadlines = value_runs(dated, "task_id", *_SAVE_ORDER, "end_date").groupBy("task_id")
+    deadlines = value_runs(dated, "task_id", *SAVE_ORDER, "end_date").groupBy("task_id")
     moved = deadlines.agg(
         *named(moves="count(*) - 1", shift="datediff(max_by(end_date, run_no), min_by(end_date, run_no))")
     )

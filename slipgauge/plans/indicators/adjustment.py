@@ -25,13 +25,13 @@ def adjusted_position_rates(spark: SparkSession, source: Source, as_of: date = A
     """
     tables = open_source(spark, source)
     where = "calculated_overdue IS NOT NULL AND position_id IS NOT NULL"
-    tasks = with_ancestors(distinct_tasks(tables, as_of, where=where, text=["position_id", "major_activity_id"]), tables)
-    pairs = tasks.where("ksi_id IS NOT NULL").groupBy("position_id", "ksi_id")
+    tasks = distinct_tasks(tables, as_of, where=where, text=["position_id", "major_activity_id"])
+    pairs = with_ancestors(tasks, tables).where("ksi_id IS NOT NULL").groupBy("position_id", "ksi_id")
     cells = materialize(pairs.agg(*named(tasks="count(*)", overdue="count_if(calculated_overdue)")))
 
     rates = materialize(_raw_rates(cells, tables))
     based = lookup(cells, rates.select("position_id", "department_rate"), "position_id", spread_by="ksi_id")
-    excess = based.where("department_rate IS NOT NULL").withColumn("excess", F.expr("overdue - tasks * department_rate"))
+    excess = based.where("department_rate IS NOT NULL").selectExpr("*", "overdue - tasks * department_rate AS excess")
     effects = crossed_effects(excess, "position_id", "ksi_id", size="tasks", total="excess", penalty=penalty)
 
     overall_rate = rates.agg(F.expr("sum(overdue) / sum(tasks)")).scalar()

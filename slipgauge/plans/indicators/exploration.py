@@ -10,9 +10,9 @@ from slipgauge.functions.expressions import named
 from slipgauge.functions.ratios import percentage
 from slipgauge.operators.distributions import correlation, describe
 from slipgauge.operators.frames import as_rows
-from slipgauge.plans.dataset.organisation import with_department_name
+from slipgauge.plans.dataset.organisation import positions_with_department, with_department_name
 from slipgauge.plans.dataset.tasks import distinct_tasks
-from slipgauge.plans.indicators.tallies import tally, with_rates
+from slipgauge.plans.indicators.tallies import regroup, tally, with_rates
 from slipgauge.sources.tables import Source, open_source
 
 _BUCKETS = {
@@ -70,6 +70,16 @@ def planned_vs_unplanned(spark: SparkSession, source: Source, as_of: date = AS_O
     return planning_comparison(distinct_tasks(open_source(spark, source), as_of))
 
 
+def cross_department_impact(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Each department's own work beside the work that others asked of it, whose delays it may not control."""
+    tables = open_source(spark, source)
+    tallies = tally(distinct_tasks(tables, as_of, text=["position_id"]), "position_id", "is_cross_department")
+    placed = tallies.join(positions_with_department(tables), "position_id").where("department_name IS NOT NULL")
+    groups = ("department_name", "is_cross_department")
+    measures = ("total_tasks", "overdue_tasks", "overdue_rate", "avg_delay_days")
+    return with_rates(regroup(placed, *groups)).select(*groups, *measures)
+
+
 def weight_delay_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether heavier tasks finish later, and so whether watching only those would catch the delays."""
     return weight_against_delay(distinct_tasks(open_source(spark, source), where=_HAS_DELAY))

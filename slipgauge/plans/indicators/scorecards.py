@@ -48,8 +48,8 @@ def department_ranking(tallies: DataFrame, min_tasks: int = MIN_RANKED_TASKS) ->
     """The departments with at least ``min_tasks`` tasks, numbered from the lowest overdue rate."""
     supported = _named_groups(tallies, "department_name").where(F.col("total_tasks") >= min_tasks)
     rates = supported.select("department_name", "total_tasks", "overdue_rate")
-    ranked = numbered(rates, ["overdue_rate", "department_name"], "place")
-    return ranked.selectExpr("department_name", "int(place) AS ranking", "total_tasks", "overdue_rate").orderBy("ranking")
+    ranked = numbered(rates, ["overdue_rate", "department_name"], "place").orderBy("place")
+    return ranked.selectExpr("department_name", "int(place) AS ranking", "total_tasks", "overdue_rate")
 
 
 def positions(tallies: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def busiest_positions(tallies: DataFrame, count: int = TOP_POSITIONS) -> DataFra
     """The first ``count`` rows of :func:`positions`, numbered."""
     ranking = F.row_number().over(Window.orderBy(F.desc("assigned_tasks"), "position_name")).alias("ranking")
     measures = ("assigned_tasks", "completed_tasks", "overdue_tasks", "total_assigned_weight")
-    return positions(tallies).limit(count).select("position_name", ranking, *measures, "completion_rate", "overdue_rate")
+    busiest = positions(tallies).limit(count)
+    return busiest.select("position_name", ranking, *measures, "completion_rate", "overdue_rate")
 
 
 def all_grains(tallies: DataFrame) -> DataFrame:

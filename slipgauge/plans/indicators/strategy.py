@@ -44,7 +44,8 @@ def goal_kpis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataF
     by_activity = tally(distinct_tasks(tables, as_of, text=["major_activity_id"]), "major_activity_id")
     *_, (_, by_ksi) = _climb(by_activity, tables)
     links = goal_links(tables).withColumn("goals_served", F.count("*").over(Window.partitionBy("ksi_id")))
-    credited = regroup(by_ksi.join(links, "ksi_id"), "goal_id", shared_tasks="sum(if(goals_served > 1, total_tasks, 0))")
+    shared_tasks = "sum(total_tasks) FILTER (WHERE goals_served > 1)"
+    credited = regroup(by_ksi.join(links, "ksi_id"), "goal_id", shared_tasks=shared_tasks)
     goals = tables.records(GOALS, "id AS goal_id", "goal_name").join(with_rates(credited), "goal_id", "left")
     counts = ["total_tasks", "shared_tasks", "completed_tasks", "overdue_tasks"]
     return goals.fillna(0, counts).select("goal_id", "goal_name", *counts, "completion_rate", "overdue_rate")

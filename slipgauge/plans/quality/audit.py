@@ -1,46 +1,56 @@
 """The whole data-quality audit as one list of counts."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from slipgauge.operators.frames import union_all
-from slipgauge.operators.rules import count_by_rule
-from slipgauge.plans.quality import records
-from slipgauge.plans.quality.consistency import department_consistency, overdue_consistency
+from slipgauge.operators.frames import as_rows, union_all
+from slipgauge.operators.rules import rule_counts
+from slipgauge.plans.dataset.organisation import positions, positions_with_department, through_position, with_employee
+from slipgauge.plans.dataset.tasks import distinct_tasks
+from slipgauge.plans.quality import rules
 from slipgauge.plans.quality.fanout import position_fanout
 from slipgauge.plans.quality.profiles import key_profile
 from slipgauge.sources.tables import SourceTables
 
-_LISTINGS = {
-    "missing_assignments": (records.missing_assignments, records.ASSIGNMENT_RULES),
-    "invalid_dates": (records.invalid_dates, records.DATE_RULES),
-    "parent_child_violations": (records.parent_child_violations, records.PARENT_CHILD_RULES),
-}
-
 
 def audit_counts(tables: SourceTables, as_of: date) -> DataFrame:
-    """One ``value`` per ``section`` and ``measure``, zeros included.
-
-    Violations are counted from the queries that list them, so a count and its list cannot drift apart.
-    """
-    spark = tables.spark
-    sizes = key_profile(spark, tables).withColumnRenamed("table_name", "measure")
+    """One ``value`` per ``section`` and ``measure``, zeros included. All rules on one table share a single pass."""
+    sizes = key_profile(tables.spark, tables).withColumnRenamed("table_name", "measure")
     return union_all(
         [
+            _count(
+                _tasks_in_context(tables, as_of),
+                missing_assignments=rules.TASK_ASSIGNMENT,
+                invalid_dates=rules.DATES,
+                department_consistency=rules.TASK_DEPARTMENT,
+                parent_child_violations=rules.TASK_FAMILY,
+                **{f"overdue_{source}": measures for source, measures in rules.STORED_FLAG_BY_DATE_SOURCE.items()},
+            ),
+            _count(rules.subtasks_with_parent(tables), parent_child_violations=rules.SUBTASK_FAMILY),
+            _count(
+                positions_with_department(tables),
+                missing_assignments=rules.POSITION_ASSIGNMENT,
+                department_consistency=rules.POSITION_DEPARTMENT,
+            ),
+            _count(rules.users_with_position_found(tables), missing_assignments=rules.USER_ASSIGNMENT),
             sizes.unpivot("measure", ["raw_rows", "distinct_ids", "distinct_rows"], "section", "value"),
-            *[
-                _as_section(count_by_rule(listing(spark, tables), rules), F.lit(section))
-                for section, (listing, rules) in _LISTINGS.items()
-            ],
-            _as_section(department_consistency(spark, tables), F.lit("department_consistency")),
-            _as_section(overdue_consistency(spark, tables, as_of), F.expr("'overdue_' || date_source")),
-            _as_section(position_fanout(tables), F.lit("duplicates")),
+            position_fanout(tables).unpivot([], None, "measure", "value").selectExpr("'duplicates' AS section", "*"),
         ]
-    ).select("section", "measure", "value")
+    )
+
+
+def _tasks_in_context(tables: SourceTables, as_of: date) -> DataFrame:
+    tasks = rules.with_department_found(rules.with_subtask_outline(distinct_tasks(tables, as_of), tables), tables)
+    return through_position(rules.with_activity_found(tasks, tables), with_employee(positions(tables), tables), tables)
 
 
-def _as_section(counts: DataFrame, section: Column) -> DataFrame:
-    measures = [name for name, data_type in counts.dtypes if data_type == "bigint"]
-    return counts.withColumn("section", section).unpivot("section", measures, "measure", "value")
+def _count(rows: DataFrame, **sections: Mapping[str, str]) -> DataFrame:
+    return rows.select(
+        as_rows(
+            {"section": section, "measure": measure, "value": count}
+            for section, conditions in sections.items()
+            for measure, count in rule_counts(conditions).items()
+        )
+    )

@@ -3,33 +3,26 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slipgauge.defaults import AS_OF
 from slipgauge.functions.expressions import named
 from slipgauge.functions.ratios import percentage
-from slipgauge.functions.tasks import uses_fallback_date
 from slipgauge.operators.frames import as_rows
-from slipgauge.operators.joins import lookup
+from slipgauge.operators.rules import rule_counts
 from slipgauge.plans.dataset.organisation import (
-    positions,
     positions_with_department,
-    through_position,
     with_department_name,
+    with_position_department,
 )
 from slipgauge.plans.dataset.tasks import distinct_tasks
-from slipgauge.plans.quality.records import DEPARTMENT_CONFLICT
-from slipgauge.sources.schemas import DEPARTMENTS, TASKS
+from slipgauge.plans.quality import rules
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
-_DATE_SOURCES = {"all": "true", "real_date": "NOT on_fallback", "fallback_used": "on_fallback"}
-_FLAG_COMPARISONS = {
-    "total_tasks": "true",
-    "stored_true_calc_false": "stored_overdue AND NOT calculated_overdue",
-    "stored_false_calc_true": "NOT stored_overdue AND calculated_overdue",
-    "agree": "stored_overdue = calculated_overdue",
-    "calc_overdue_total": "calculated_overdue",
-    "stored_overdue_total": "stored_overdue",
+_GAP_CAUSES = {
+    "missing_department": "true",
+    "also_missing_position": "position_found IS NULL",
+    "position_without_department": "position_found AND position_department_id IS NULL",
+    "position_department_dangling": "position_department_id IS NOT NULL",
 }
 
 
@@ -38,53 +31,29 @@ def overdue_consistency(spark: SparkSession, source: Source, as_of: date = AS_OF
 
     The split shows whether disagreement is only an effect of the fallback date. A null is neither match nor mismatch.
     """
-    tasks = distinct_tasks(open_source(spark, source), as_of, text=["status"])
-    cases = tasks.groupBy(uses_fallback_date().alias("on_fallback"), "stored_overdue", "calculated_overdue").count()
-    return cases.select(
-        as_rows(
-            {"date_source": name}
-            | {measure: F.expr(_counted(f"{scope} AND {test}")) for measure, test in _FLAG_COMPARISONS.items()}
-            for name, scope in _DATE_SOURCES.items()
-        )
-    )
-
-
-def tasks_with_both_departments(tables: SourceTables) -> DataFrame:
-    """Each task with its own ``department_id`` and its ``position_department_id``, both as recorded."""
-    tasks = distinct_tasks(tables, text=["position_id", "department_id"])
-    return through_position(tasks, positions(tables).select("position_id", "position_department_id"), tables)
+    scopes = rules.STORED_FLAG_BY_DATE_SOURCE.items()
+    report = as_rows({"date_source": name, **rule_counts(measures)} for name, measures in scopes)
+    return distinct_tasks(open_source(spark, source), as_of).select(report)
 
 
 def department_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """How often a task's own department conflicts with its position's, and how many department links lead nowhere."""
     tables = open_source(spark, source)
-    pairs = tasks_with_both_departments(tables).groupBy("department_id", "position_department_id").count()
-    departments = tables.records(DEPARTMENTS, "id AS department_id", "true AS department_exists")
-    of_tasks = lookup(pairs, departments, "department_id", spread_by="position_department_id").agg(
-        *named(
-            total_tasks=_counted("true"),
-            conflicting_dept=_counted(DEPARTMENT_CONFLICT),
-            task_dept_null=_counted("department_id IS NULL"),
-            position_dept_null=_counted("position_department_id IS NULL"),
-            task_invalid_dept=_counted("department_id IS NOT NULL AND department_exists IS NULL"),
-        )
-    )
-    dangling = positions_with_department(tables).where("position_department_id IS NOT NULL AND department_id IS NULL")
-    return of_tasks.withColumn("position_invalid_dept", dangling.agg(F.count("*")).scalar())
+    tasks = distinct_tasks(tables, text=["position_id", "department_id"])
+    tasks = with_position_department(rules.with_department_found(tasks, tables), tables)
+    of_positions = {
+        name: positions_with_department(tables).agg(count).scalar()
+        for name, count in rule_counts(rules.POSITION_DEPARTMENT).items()
+    }
+    return tasks.select(as_rows([rule_counts(rules.TASK_DEPARTMENT)])).withColumns(of_positions)
 
 
 def department_gaps(tasks: DataFrame, tables: SourceTables) -> DataFrame:
     """Count the distinct ``tasks`` that reach no department, by the link at which the route breaks."""
-    directory = positions_with_department(tables).selectExpr("*", "true AS has_position")
-    unplaced = tasks.groupBy("position_id").count().join(directory, "position_id", "left").where("department_id IS NULL")
-    return unplaced.agg(
-        *named(
-            missing_department=_counted("true"),
-            also_missing_position=_counted("has_position IS NULL"),
-            position_without_department=_counted("has_position AND position_department_id IS NULL"),
-            position_department_dangling=_counted("position_department_id IS NOT NULL"),
-        )
-    )
+    directory = positions_with_department(tables).selectExpr("*", "true AS position_found")
+    per_position = tasks.groupBy("position_id").count().join(directory, "position_id", "left")
+    counts = {cause: f"coalesce(sum(count) FILTER (WHERE {holds}), 0)" for cause, holds in _GAP_CAUSES.items()}
+    return per_position.where("department_id IS NULL").agg(*named(**counts))
 
 
 def missing_department_causes(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,22 +65,16 @@ def missing_department_causes(spark: SparkSession, source: Source) -> DataFrame:
 def department_data_quality(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How far each department's overdue rate can be trusted: as stored, as calculated, and without fallback dates."""
     tables = open_source(spark, source)
-    tasks = with_department_name(distinct_tasks(tables, as_of, text=["position_id", "status"]), tables)
-    departments = tasks.withColumn("on_fallback", uses_fallback_date()).groupBy("department_name")
-    overdue_by_real_dates = "count_if(calculated_overdue AND NOT on_fallback)"
-    return departments.agg(
+    tasks = with_department_name(distinct_tasks(tables, as_of, text=["position_id"]), tables)
+    overdue_by_real_dates = "count_if(calculated_overdue AND NOT on_fallback_date)"
+    return tasks.groupBy("department_name").agg(
         *named(
             total_tasks="count(*)",
-            fallback_tasks="count_if(on_fallback)",
+            fallback_tasks="count_if(on_fallback_date)",
             no_actual_start="count_if(actual_start_date IS NULL)",
             stored_flag_wrong="count_if(stored_overdue != calculated_overdue)",
         ),
         percentage("count_if(stored_overdue)", "count(*)").alias("stored_overdue_rate"),
         percentage("count_if(calculated_overdue)", "count(*)").alias("overdue_rate"),
-        percentage(overdue_by_real_dates, "count_if(NOT on_fallback)").alias("overdue_rate_real_dates"),
+        percentage(overdue_by_real_dates, "count_if(NOT on_fallback_date)").alias("overdue_rate_real_dates"),
     )
-
-
-def _counted(condition: str) -> str:
-    """The number of tasks that meet a condition, over rows that each stand for ``count`` tasks."""
-    return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"

@@ -1,5 +1,8 @@
 SELECT
-    kpi.id AS kpi_id, kpi.goal_id AS direct_goal_id, initiative.id AS ksi_id, count(DISTINCT link.goal_id) AS chain_goals
+    kpi.id AS kpi_id,
+    kpi.goal_id AS direct_goal_id,
+    initiative.id AS ksi_id,
+    count(DISTINCT link.goal_id) AS chain_goals
 FROM tasks_kpi AS kpi
 LEFT JOIN tasks_milestone AS milestone ON milestone.id = kpi.milestone_id
 LEFT JOIN tasks_ksi AS initiative ON initiative.id = milestone.ksi_id

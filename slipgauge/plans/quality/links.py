@@ -1,10 +1,12 @@
 """Audits of the links between tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.functions.expressions import named
-from slipgauge.operators.frames import as_rows, union_all
+from slipgauge.operators.frames import union_all
 from slipgauge.operators.joins import lookup, resolve
 from slipgauge.sources.schemas import (
     FOREIGN_KEYS,
@@ -29,27 +31,28 @@ def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     tables.open(*SOURCE_TABLES)
     children = dict.fromkeys(link.child for link in FOREIGN_KEYS)
-    parents = dict.fromkeys(link.parent for link in FOREIGN_KEYS)
     # One weightless row per link keeps the links of an empty table in the report.
-    placeholders = spark.range(1).select(
-        as_rows({**_describe(link), "key": F.lit(None).cast("string"), "records": 0} for link in FOREIGN_KEYS)
-    )
+    placeholders = spark.range(len(FOREIGN_KEYS)).selectExpr("int(id) AS link", "string(NULL) AS key", "0 AS records")
     used = union_all([placeholders, *[_keys_used(tables, child) for child in children]])
-    keys = used.groupBy("child_table", "child_column", "parent_table", "key").agg(*named(records="sum(records)"))
-    ids = union_all(
-        tables.raw(parent).select(F.lit(parent.name).alias("parent_table"), *named(key="id", found="true"))
-        for parent in parents
-    )
+    keys = used.groupBy("link", "key").agg(*named(records="sum(records)"))
+
+    parents = list(dict.fromkeys(link.parent for link in FOREIGN_KEYS))
+    ids = union_all(tables.raw(table).selectExpr(f"{no} AS parent", "id AS key") for no, table in enumerate(parents))
+    aimed = keys.withColumn("parent", _by_link(parents.index(link.parent) for link in FOREIGN_KEYS))
+    checked = aimed.join(ids.distinct().withColumn("found", F.lit(True)), ["parent", "key"], "left")
+
     dangling = "key IS NOT NULL AND found IS NULL"
-    links = keys.join(ids.distinct(), ["parent_table", "key"], "left").groupBy("child_table", "child_column")
-    return links.agg(
+    report = checked.groupBy("link").agg(
+        _by_link(link.child.name for link in FOREIGN_KEYS).alias("child_table"),
+        _by_link(link.column for link in FOREIGN_KEYS).alias("child_column"),
         *named(
             records="sum(records)",
             null_keys="sum(if(key IS NULL, records, 0))",
             dangling_records=f"sum(if({dangling}, records, 0))",
             dangling_keys=f"count_if({dangling})",
-        )
+        ),
     )
+    return report.drop("link")
 
 
 def position_user_mismatches(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,16 +89,17 @@ def kpi_goal_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _describe(link: ForeignKey) -> dict[str, str]:
-    return {"child_table": link.child.name, "child_column": link.column, "parent_table": link.parent.name}
+def _by_link(values: Iterable[object]) -> Column:
+    """Pick from one constant per foreign key. Rows carry only the ``link`` number, to keep the shuffles narrow."""
+    return F.get(F.lit(list(values)), "link")
 
 
 def _keys_used(tables: SourceTables, child: Table) -> DataFrame:
     """One row per record of ``child`` and link that it has."""
-    links = [link for link in FOREIGN_KEYS if link.child == child]
-    columns = dict.fromkeys([*child.key, *[link.column for link in links]])
-    records = tables.raw(child).select(*columns).distinct()
-    return records.select(as_rows({**_describe(link), "key": F.col(link.column), "records": 1} for link in links))
+    links = {no: link.column for no, link in enumerate(FOREIGN_KEYS) if link.child == child}
+    records = tables.raw(child).select(*dict.fromkeys([*child.key, *links.values()])).distinct()
+    by_number = records.select(*[F.col(column).alias(str(no)) for no, column in links.items()])
+    return by_number.unpivot([], None, "link", "key").selectExpr("int(link) AS link", "key", "1 AS records")
 
 
 def _one_sided_claims(tables: SourceTables, table: Table, link: str, other: Table, link_back: str) -> DataFrame:

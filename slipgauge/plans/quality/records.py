@@ -6,61 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.defaults import AS_OF
 from slipgauge.functions.expressions import named
-from slipgauge.functions.tasks import is_completed
 from slipgauge.operators.frames import union_all
-from slipgauge.operators.joins import lookup, resolve
 from slipgauge.operators.rules import violations
-from slipgauge.plans.dataset.organisation import positions, through_position, with_employee
+from slipgauge.plans.dataset.organisation import positions, through_position, with_employee, with_position_department
 from slipgauge.plans.dataset.tasks import distinct_tasks, task_rows
-from slipgauge.sources.schemas import ACTIVITIES, POSITIONS, SUBTASKS, TASKS, USERS
-from slipgauge.sources.tables import Source, SourceTables, open_source
-
-IMPOSSIBLE_DATE_RULES = {
-    "end_before_start": "planned_end_date < planned_start_date",
-    "actual_end_before_actual_start": "actual_end_date < actual_start_date",
-    "actual_end_before_planned_start": "actual_end_date < planned_start_date",
-}
-DATE_RULES = {
-    **IMPOSSIBLE_DATE_RULES,
-    "actual_start_before_planned": "actual_start_date < planned_start_date",
-    "completed_no_end_date": "is_completed AND actual_end_date IS NULL",
-    "incomplete_with_end_date": "NOT is_completed AND actual_end_date IS NOT NULL",
-}
-
-_TASK_ASSIGNMENT_RULES = {
-    "tasks_without_position": "position_id IS NULL",
-    "tasks_assigned_to_inactive_users": "NOT is_active",
-}
-_POSITION_RULES = {"positions_without_users": "user_id IS NULL"}
-_USER_RULES = {"users_without_valid_position": "position_id IS NULL"}
-ASSIGNMENT_RULES = (*_TASK_ASSIGNMENT_RULES, *_POSITION_RULES, *_USER_RULES)
-
-_PARENT_RULES = {
-    "completed_task_incomplete_subtasks": "is_completed AND has_active_subtask",
-    "task_invalid_major_activity": "major_activity_id IS NULL",
-}
-_CHILD_RULES = {
-    "orphaned_subtasks": "has_parent IS NULL",
-    "subtask_outside_parent_range": "start_date < planned_start_date OR end_date > planned_end_date",
-}
-PARENT_CHILD_RULES = (*_PARENT_RULES, *_CHILD_RULES)
-
-DEPARTMENT_CONFLICT = "department_id != position_department_id"
+from slipgauge.plans.quality import rules
+from slipgauge.sources.schemas import TASKS
+from slipgauge.sources.tables import Source, open_source
 
 _QUALITY_FLAGS = {
-    "no_position": _TASK_ASSIGNMENT_RULES["tasks_without_position"],
-    "department_conflict": DEPARTMENT_CONFLICT,
-    "impossible_dates": " OR ".join(IMPOSSIBLE_DATE_RULES.values()),
-    "fallback_end_date": DATE_RULES["completed_no_end_date"],
+    "no_position": rules.TASK_ASSIGNMENT["tasks_without_position"],
+    "department_conflict": rules.TASK_DEPARTMENT["conflicting_dept"],
+    "impossible_dates": " OR ".join(rules.IMPOSSIBLE_DATES.values()),
+    "fallback_end_date": rules.DATES["completed_no_end_date"],
     "stored_flag_wrong": "stored_overdue != calculated_overdue",
-    "has_incomplete_subtasks_at_completion": _PARENT_RULES["completed_task_incomplete_subtasks"],
-    "subtask_outside_range": _CHILD_RULES["subtask_outside_parent_range"],
+    "has_incomplete_subtasks_at_completion": rules.TASK_FAMILY["completed_task_incomplete_subtasks"],
+    "subtask_outside_range": rules.SUBTASK_FAMILY["subtask_outside_parent_range"],
 }
 
 
 def invalid_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The tasks whose dates are impossible or contradict their status, once per broken rule."""
-    found = violations(task_rows(open_source(spark, source).raw(TASKS)), DATE_RULES)
+    found = violations(task_rows(open_source(spark, source).raw(TASKS)), rules.DATES)
     planned = named(start_date="planned_start_date", end_date="planned_end_date")
     return found.select("rule", "task_id", "status", *planned, "actual_start_date", "actual_end_date").distinct()
 
@@ -70,58 +37,27 @@ def missing_assignments(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     inactive = with_employee(positions(tables), tables).where("NOT is_active").select("position_id", "is_active")
     tasks = through_position(distinct_tasks(tables, text=["position_id"]), inactive, tables)
-    users = resolve(
-        tables.raw(USERS).selectExpr("id", "current_position_id AS position_id").distinct(),
-        tables.records(POSITIONS, "id AS position_id"),
-        "position_id",
-        spread_by="id",
-        hot=tables.hot_keys(USERS, "current_position_id"),
-    )
-    return union_all(
-        [
-            violations(tasks, _TASK_ASSIGNMENT_RULES).selectExpr("rule", "task_id AS record_id"),
-            violations(tables.raw(POSITIONS), _POSITION_RULES).selectExpr("rule", "id AS record_id").distinct(),
-            violations(users, _USER_RULES).selectExpr("rule", "id AS record_id"),
-        ]
-    )
-
-
-def subtasks_with_parent(tables: SourceTables) -> DataFrame:
-    """The distinct sub-tasks that name a task, with its planned range and ``has_parent``, all null for an orphan."""
-    attached = tables.raw(SUBTASKS).where("task_id IS NOT NULL")
-    subtasks = attached.select("id", "task_id", "start_date", "end_date").distinct()
-    parents = distinct_tasks(tables).selectExpr("task_id", "planned_start_date", "planned_end_date", "true AS has_parent")
-    return lookup(subtasks, parents, "task_id", spread_by="id", hot=tables.hot_keys(SUBTASKS, "task_id"))
+    audits = [
+        (tasks, rules.TASK_ASSIGNMENT, "task_id"),
+        (positions(tables), rules.POSITION_ASSIGNMENT, "position_id"),
+        (rules.users_with_position_found(tables), rules.USER_ASSIGNMENT, "id"),
+    ]
+    return union_all(violations(rows, broken).selectExpr("rule", f"{key} AS record_id") for rows, broken, key in audits)
 
 
 def parent_child_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The tasks and sub-tasks that have no valid parent, or that contradict their parent or children."""
     tables = open_source(spark, source)
-    tasks = resolve(
-        _with_subtask_outline(distinct_tasks(tables), tables),
-        tables.records(ACTIVITIES, "id AS major_activity_id"),
-        "major_activity_id",
-        spread_by="task_id",
-        hot=tables.hot_keys(TASKS, "major_activity_id"),
+    tasks = rules.with_activity_found(rules.with_subtask_outline(distinct_tasks(tables), tables), tables)
+    audits = [(tasks, rules.TASK_FAMILY, "task_id"), (rules.subtasks_with_parent(tables), rules.SUBTASK_FAMILY, "id")]
+    return union_all(
+        violations(rows, broken).selectExpr("rule", f"{key} AS record_id", "task_id") for rows, broken, key in audits
     )
-    of_tasks = violations(tasks, _PARENT_RULES).selectExpr("rule", "task_id AS record_id", "task_id")
-    of_subtasks = violations(subtasks_with_parent(tables), _CHILD_RULES).selectExpr("rule", "id AS record_id", "task_id")
-    return of_tasks.unionByName(of_subtasks)
 
 
 def task_quality_flags(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Every task with a flag per known quality issue, so that readers can decide for themselves what to leave out."""
     tables = open_source(spark, source)
-    tasks = _with_subtask_outline(distinct_tasks(tables, as_of), tables)
-    tasks = through_position(tasks, positions(tables).select("position_id", "position_department_id"), tables)
+    tasks = with_position_department(rules.with_subtask_outline(distinct_tasks(tables, as_of), tables), tables)
     flagged = tasks.select("task_id", *named(**{flag: f"({rule}) IS TRUE" for flag, rule in _QUALITY_FLAGS.items()}))
     return flagged.select("*", *named(issue_count=" + ".join(f"int({flag})" for flag in _QUALITY_FLAGS)))
-
-
-def _with_subtask_outline(tasks: DataFrame, tables: SourceTables) -> DataFrame:
-    """Add ``has_active_subtask``, and the ``start_date`` and ``end_date`` that span all of the task's sub-tasks."""
-    subtasks = tables.raw(SUBTASKS).withColumn("is_completed", is_completed())
-    outlines = subtasks.groupBy("task_id").agg(
-        *named(has_active_subtask="bool_or(NOT is_completed)", start_date="min(start_date)", end_date="max(end_date)")
-    )
-    return tasks.join(outlines, "task_id", "left")

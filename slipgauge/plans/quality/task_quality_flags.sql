@@ -6,7 +6,8 @@ flags AS (
         EXISTS (
             FROM basedata_position AS post WHERE post.id = task.position_id AND post.department_id <> task.department_id
         ) AS department_conflict,
-        (end_date < start_date OR actual_end_date < greatest(actual_start_date, start_date)) IS TRUE AS impossible_dates,
+        (end_date < start_date OR actual_end_date < greatest(actual_start_date, start_date)) IS TRUE
+            AS impossible_dates,
         on_fallback AS fallback_end_date,
         (is_overdue <> overdue) IS TRUE AS stored_flag_wrong,
         EXISTS (

@@ -6,6 +6,7 @@ nothing. Rows with the same key are exact copies, except that a KSI can have sev
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ class Table:
     columns: str
     key: tuple[str, ...] = ("id",)
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 

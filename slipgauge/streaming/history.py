@@ -67,7 +67,8 @@ def maintain_current_tasks(history: DataFrame, outputs: Outputs, interval: str |
 
 def maintain_change_activity(history: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
     """Keep counts of saves per day and task, and rewrite the summary of every day that a batch touches."""
-    saves = history.select("history_id", "history_type", "history_relation_id", utc_day("history_date").alias("change_date"))
+    change_date = utc_day("history_date").alias("change_date")
+    saves = history.select("history_id", "history_type", "history_relation_id", change_date)
     kinds = {kind: f"count_if(history_type = '{mark}')" for kind, mark in _SAVE_KINDS.items()}
     per_task = saves.dropDuplicates(["history_id"]).groupBy("change_date", *named(task_id="history_relation_id"))
     counts = per_task.agg(*named(changes="count(*)", **kinds))

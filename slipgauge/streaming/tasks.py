@@ -13,7 +13,7 @@ from slipgauge.plans.dataset.organisation import positions_with_department
 from slipgauge.plans.dataset.tasks import task_rows
 from slipgauge.plans.indicators import scorecards
 from slipgauge.plans.indicators.tallies import tally
-from slipgauge.plans.quality.records import IMPOSSIBLE_DATE_RULES
+from slipgauge.plans.quality.rules import IMPOSSIBLE_DATES
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import SUBTASKS, TASKS
 from slipgauge.sources.tables import FolderTables, SourceTables
@@ -33,7 +33,7 @@ def maintain_intake(
     one file sink, so a batch reaches them together and exactly once.
     """
     labelled = task_rows(tasks.dropDuplicates(["id"]).withColumn("raw", F.struct("*")), as_of, keep=["raw"])
-    judged = labelled.select("raw.*", "calculated_overdue", first_broken(IMPOSSIBLE_DATE_RULES).alias("reason"))
+    judged = labelled.select("raw.*", "calculated_overdue", first_broken(IMPOSSIBLE_DATES).alias("reason"))
     routed = judged.withColumn("destination", F.expr("if(reason IS NULL, 'accepted', 'quarantine')"))
     writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", outputs.path(INTAKE))
     return start(writer, outputs, INTAKE, interval)
