@@ -36,11 +36,10 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     return path
 
 
-def load_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Load the current export with the declared schema. A wrong header or malformed record fails the read."""
-    publication = Publication(spark, folder)
+def load_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Load the current export in a folder, or plain CSV files. A wrong header or malformed record fails the read."""
     # Spark reads an empty field as the null marker, and any text equal to the marker as null. The default marker is
     # the empty text itself, so one that cannot occur in the data is used instead.
     strictly = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False, "nullValue": uuid.uuid4().hex}
     reader = spark.read.schema(table.columns).options(**_DIALECT, **strictly, multiLine=True)
-    return reader.csv(publication.paths(publication.current()))
+    return reader.csv(Publication(spark, path).content_path())

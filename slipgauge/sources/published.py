@@ -80,6 +80,11 @@ class Publication:
         """The full paths of a version's parts."""
         return [f"{self.folder}/{part}" for part in version.parts]
 
+    def content_path(self) -> str:
+        """Where the files of a single-part output lie. A path that was never published into stands for itself."""
+        version = self.latest()
+        return self.paths(version)[0] if version else self.folder
+
     def unused_parts(self) -> list[str]:
         """The paths of superseded and abandoned parts. A draft that may still be committed is not among them."""
         current = self.current()

@@ -57,9 +57,7 @@ class FolderTables(SourceTables):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        snapshots = Publication(spark, folder)
-        snapshot = snapshots.latest()
-        self.folder = snapshots.paths(snapshot)[0] if snapshot else snapshots.folder
+        self.folder = Publication(spark, folder).content_path()
 
     def _read(self, table: Table) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, table))

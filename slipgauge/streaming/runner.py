@@ -1,5 +1,6 @@
 """Starting a streaming query."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_changing_settings = threading.Lock()
 
 
 def start(writer: DataStreamWriter, outputs: Outputs, name: str, interval: str | None) -> StreamingQuery:
@@ -25,14 +27,15 @@ def start(writer: DataStreamWriter, outputs: Outputs, name: str, interval: str |
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", outputs.path(f"_checkpoints/{name}"))
     conf = outputs.spark.conf
-    unset = [setting for setting in _STATE_SETTINGS if conf.get(setting, None) is None]
-    try:
-        for setting in unset:
-            conf.set(setting, _STATE_SETTINGS[setting])
-        return writer.start()
-    finally:
-        for setting in unset:
-            conf.unset(setting)
+    with _changing_settings:
+        unset = [setting for setting in _STATE_SETTINGS if conf.get(setting, None) is None]
+        try:
+            for setting in unset:
+                conf.set(setting, _STATE_SETTINGS[setting])
+            return writer.start()
+        finally:
+            for setting in unset:
+                conf.unset(setting)
 
 
 def computed_once(write: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:

@@ -1,25 +1,33 @@
-"""Every query that has a plain SQL statement returns exactly what DuckDB makes of that statement."""
+"""Every query that has a plain SQL statement returns exactly what DuckDB makes of that statement.
+
+Each runs on the sample tables, on empty tables, and on messy, skewed tables with broadcasts turned off.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from slipgauge.catalog import COMMANDS
 from slipgauge.plain_sql import statement, statement_names
 from tests.support.compare import assert_same, run_sql
-
-pytestmark = pytest.mark.parametrize("name", sorted(statement_names() & set(COMMANDS)))
+from tests.support.settings import AT_SCALE, session_settings
 
 
-def test_on_the_sample_tables(spark, sample_source, name):
-    expected = run_sql(sample_source, statement(name))
-    assert expected.num_rows > 0
-    assert_same(COMMANDS[name](spark, sample_source), expected)
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome of each selected query. They run side by side, since each spends most of its time waiting."""
+    source = request.getfixturevalue(f"{request.param}_source")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(name: str) -> None:
+        expected = run_sql(source, statement(name))
+        assert expected.num_rows > 0 or request.param == "empty"
+        assert_same(COMMANDS[name](spark, source), expected)
 
-def test_on_messy_skewed_tables_without_broadcasts(spark, messy_source, at_scale, name):
-    expected = run_sql(messy_source, statement(name))
-    assert expected.num_rows > 0
-    assert_same(COMMANDS[name](spark, messy_source), expected)
+    with session_settings(spark, AT_SCALE if request.param == "messy" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
-def test_on_empty_tables(spark, empty_source, name):
-    assert_same(COMMANDS[name](spark, empty_source), run_sql(empty_source, statement(name)))
+@pytest.mark.parametrize("name", sorted(statement_names() & set(COMMANDS)))
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
