@@ -49,15 +49,15 @@ def reporting_run(spark: SparkSession, source: Source, output: str | None = None
     tables, outputs = open_source(spark, source), Outputs(spark, output)
     notes = {"origin": {"source": tables.fingerprint(), "as_of": as_of.isoformat()}}
 
-    def is_pending(stage: int) -> bool:
-        return any(outputs.table(name).note("origin") != notes["origin"] for name in _STAGES[stage])
+    def is_pending(name: str) -> bool:
+        return outputs.table(name).note("origin") != notes["origin"]
 
     dataset = outputs.table(DATASET.name)
-    if is_pending(1):
+    if is_pending(AUDIT):
         outputs.table(AUDIT).replace(audit_counts(tables, as_of), notes=notes)
-    if is_pending(2):
+    if is_pending(DATASET.name):
         dataset.replace(build_dataset(tables, as_of), check=partial(check_one_row_per_task, tables=tables), notes=notes)
-    if is_pending(3):
+    if pending := list(filter(is_pending, _INDICATORS)):
         tallies = materialize(dataset_tallies(dataset.read()))
-        publish_all(outputs, {name: partial(scorecard, tallies) for name, scorecard in _INDICATORS.items()}, notes)
+        publish_all(outputs, {name: partial(_INDICATORS[name], tallies) for name in pending}, notes)
     return run_summary(outputs, _STAGES)

@@ -20,12 +20,13 @@ def source_snapshot_load(spark: SparkSession, source: Source, output: str | None
     """
     tables = open_source(spark, source)
     tables.open(*SOURCE_TABLES)
+    checked = {table: tables.raw(table) for table in SOURCE_TABLES}
     snapshots = Publication(spark, Outputs(spark, output).path(SNAPSHOT))
     version = snapshots.draft()
     (folder,) = snapshots.paths(version)
 
     def copy(table: Table) -> dict[str, object]:
-        raw, path = tables.raw(table), table_path(folder, table)
+        raw, path = checked[table], table_path(folder, table)
         (raw if table == HISTORY else tables.records(table)).write.parquet(path)
         read, written = raw.count(), spark.read.schema(table.columns).parquet(path).count()
         counts = {"rows_read": read, "rows_written": written, "rows_dropped": read - written}

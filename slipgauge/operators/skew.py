@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight from
 table does not, and it never splits a window. The operators therefore spread hot keys themselves.
 """
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -43,9 +44,16 @@ class HotKeys:
         self._rows = rows
         self._key = key
         self._weight = weight
+        self._measuring = threading.Lock()
 
-    @cached_property
+    @property
     def _slices(self) -> DataFrame | None:
+        # Both sides of a join must see the same sample, also when plans are built side by side.
+        with self._measuring:
+            return self._measurement
+
+    @cached_property
+    def _measurement(self) -> DataFrame | None:
         """Each hot key with its number of slices, or None if there are none.
 
         The definition allows fewer than four hot keys per shuffle partition, which bounds the broadcast.

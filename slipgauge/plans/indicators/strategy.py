@@ -43,6 +43,7 @@ def goal_kpis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataF
     tables = open_source(spark, source)
     by_activity = tally(distinct_tasks(tables, as_of, text=["major_activity_id"]), "major_activity_id")
     *_, (_, by_ksi) = _climb(by_activity, tables)
+    # Links are distinct and lead to existing goals, so a KSI has no more of them than there are goals.
     links = goal_links(tables).withColumn("goals_served", F.count("*").over(Window.partitionBy("ksi_id")))
     shared_tasks = "sum(total_tasks) FILTER (WHERE goals_served > 1)"
     credited = regroup(by_ksi.join(links, "ksi_id"), "goal_id", shared_tasks=shared_tasks)

@@ -17,7 +17,6 @@ from slipgauge.sources.schemas import (
     POSITIONS,
     SOURCE_TABLES,
     USERS,
-    ForeignKey,
     Table,
 )
 from slipgauge.sources.tables import Source, SourceTables, open_source
@@ -82,9 +81,9 @@ def kpi_goal_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     )
     kpis = tables.raw(KPIS).where("goal_id IS NOT NULL").select("id", "milestone_id", "goal_id").distinct()
     chained = lookup(kpis, milestones, "milestone_id", spread_by="id", hot=tables.hot_keys(KPIS, "milestone_id"))
-    # KPIs with a broken chain mismatch by definition, and would otherwise crowd a few partitions of the join.
-    unmatched = chained.where("ksi_id IS NOT NULL").join(links, ["ksi_id", "goal_id"], "left_anti")
-    return unmatched.unionByName(chained.where("ksi_id IS NULL")).select(
+    pair = F.struct("ksi_id", "goal_id").alias("pair")
+    checked = lookup(chained.select("*", pair), links.select(pair, *named(found="true")), "pair", spread_by="id")
+    return checked.where("found IS NULL").select(
         *named(kpi_id="id", direct_goal_id="goal_id", ksi_id="ksi_id", chain_goals="coalesce(count, 0)")
     )
 

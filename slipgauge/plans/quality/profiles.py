@@ -1,4 +1,7 @@
-"""How duplicated and how complete the source tables are."""
+"""How duplicated and how complete the source tables are.
+
+Profiles take the columns that a table really has, so they still work when it has drifted from its declared schema.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -31,5 +34,6 @@ def _per_table(
 ) -> DataFrame:
     tables.open(*chosen)
     return union_all(
-        profile(tables.raw(table), *table.key).select(F.lit(table.name).alias("table_name"), "*") for table in chosen
+        profile(tables.as_stored(table), *table.key).select(F.lit(table.name).alias("table_name"), "*")
+        for table in chosen
     )

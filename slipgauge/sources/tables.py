@@ -29,15 +29,19 @@ class SourceTables(ABC):
         """All rows and columns of a table, as the store has them."""
 
     def open(self, *tables: Table) -> None:
-        """Open several tables side by side, so that a schema problem shows before any work is done."""
-        map_concurrently(self.spark, self.raw, [table for table in tables if table not in self._opened])
+        """Open several tables side by side. Listing the files of a large table takes a while."""
+        map_concurrently(self.spark, self.as_stored, [table for table in tables if table not in self._opened])
 
-    def raw(self, table: Table) -> DataFrame:
-        """Every row of a table, repeats included."""
+    def as_stored(self, table: Table) -> DataFrame:
+        """A table with whatever columns it has, unchecked."""
         if table not in self._opened:
-            self._opened[table] = table.check(self._read(table))
+            self._opened[table] = self._read(table)
         return self._opened[table]
 
+    def raw(self, table: Table) -> DataFrame:
+        """Every row of a table, repeats included."""
+        return table.check(self.as_stored(table))
+
     def records(self, table: Table, *columns: str) -> DataFrame:
         """One whole row per key, optionally narrowed to the given SQL expressions."""
         records = self.raw(table).dropDuplicates(list(table.key))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -44,6 +45,13 @@ def test_column_profile(spark, source):
     assert_rows(source_profile_report(spark, source), expected)
 
 
+def test_a_table_that_left_its_declared_schema_is_still_profiled(spark, tmp_path):
+    source = write_tables(tmp_path, {})
+    pq.write_table(pa.table({"id": [1, 1, 2], "new column": [None, None, ""]}), tmp_path / "tasks_goal.parquet")
+    goals = source_profile_report(spark, source).where("table_name = 'tasks_goal'").drop("table_name")
+    assert_rows(goals, [("id", 1, "bigint", 2, 0, 0, None, None), ("new column", 2, "string", 2, 1, 50, None, None)])
+
+
 def test_estimated_key_counts(spark, source):
     estimates = {row.table_name: row for row in approx_key_profile(spark, source).collect()}
     for table in (*CURRENT_STATE_TABLES, HISTORY):
