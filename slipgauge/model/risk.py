@@ -7,14 +7,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.errors import TrainingError
+from slipgauge.functions.expressions import named
 from slipgauge.model.matrix import Matrix, TrainingValues, model_inputs
+from slipgauge.operators.binning import Binning
 from slipgauge.operators.encoding import TargetEncoding
 from slipgauge.operators.frames import as_rows
+from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.published import Publication
 
 # Columns that are only known once the outcome is, and so must never be model inputs.
@@ -38,12 +40,13 @@ _MAX_PARTITION_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of the boosted trees."""
+    """The settings of the boosted trees. ``bins`` is the number of ranges of an input that a tree can tell apart."""
 
     trees: int = 100
     depth: int = 3
     learning_rate: float = 0.1
     seed: int = 42
+    bins: int = 32
 
 
 BOOSTING = Boosting()
@@ -56,12 +59,16 @@ def leaking_inputs(inputs: Iterable[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Fitted trees, the names of their inputs, and the training values that make those inputs."""
+    """Fitted trees, the bins of their inputs, and the training values that make those inputs."""
 
     trees: GBTClassificationModel
-    inputs: tuple[str, ...]
+    binning: Binning
     values: TrainingValues
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return tuple(self.binning.edges)
+
     @classmethod
     def fit(cls, matrix: Matrix, boosting: Boosting = BOOSTING, inputs: Sequence[str] | None = None) -> RiskModel:
         """Fit on all training rows. Raises :class:`TrainingError` for a leaking input or a missing class."""
@@ -78,13 +85,15 @@ class RiskModel:
             maxIter=boosting.trees,
             maxDepth=boosting.depth,
             stepSize=boosting.learning_rate,
+            maxBins=boosting.bins,
             seed=boosting.seed,
         )
-        return cls(classifier.fit(_training_vectors(matrix, inputs)), inputs, matrix.values)
+        binning = Binning.learn(matrix.training, inputs, boosting.bins)
+        return cls(classifier.fit(merged_examples(matrix.training, binning)), binning, matrix.values)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``predicted_proba``, the probability of running overdue, to rows whose inputs are already numbers."""
-        predictions = self.trees.transform(_assemble(encoded, self.inputs))
+        predictions = self.trees.transform(encoded.withColumn("features", array_to_vector(self.binning.numbers())))
         return predictions.select(*encoded.columns, vector_to_array("probability")[1].alias("predicted_proba"))
 
     def score(self, features: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ class RiskModel:
         departments = self.values.departments
         version = publication.draft(
             {
-                "inputs": self.inputs,
+                "bin_edges": list(self.binning.edges.items()),
                 "start_states": self.values.start_states,
                 "median_weight": self.values.median_weight,
                 "department_key": departments.key,
@@ -126,19 +135,20 @@ class RiskModel:
         rates = spark.read.parquet(f"{path}/department_rates")
         departments = TargetEncoding(notes["department_key"], rates, notes["overall_rate"])
         values = TrainingValues(departments, tuple(notes["start_states"]), notes["median_weight"])
-        return cls(GBTClassificationModel.read().session(spark).load(f"{path}/trees"), tuple(notes["inputs"]), values)
-
-
-def _assemble(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(encoded)
+        trees = GBTClassificationModel.read().session(spark).load(f"{path}/trees")
+        return cls(trees, Binning(dict(notes["bin_edges"])), values)
 
 
-def _training_vectors(matrix: Matrix, inputs: Sequence[str]) -> DataFrame:
-    """The training rows, laid out by id because split points come from a seeded sample that depends on the layout.
+def merged_examples(training: DataFrame, binning: Binning) -> DataFrame:
+    """Merge the training rows that share all their bins and their label into one row with their total weight.
 
-    The checkpoint keeps the query plan out of the hundreds of jobs that boosting runs.
+    Trees cannot tell such rows apart, so the loss is that of all the rows. But the hundreds of passes of boosting
+    then read a table that is bounded by the combinations of bins, however many tasks there are. It is laid out in a
+    fixed order to make fits repeatable, and checkpointed to keep the query plan out of those passes.
     """
-    cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-    most, fewest = (math.ceil(matrix.train_rows / size) for size in (_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS))
-    rows = matrix.training.repartition(min(most, max(fewest, cores)), "task_id").sortWithinPartitions("task_id")
-    return _assemble(rows, inputs).select("features", "label", "row_weight").checkpoint()
+    alike = training.groupBy(binning.numbers().alias("bins"), "label", "row_weight")
+    merged = materialize(alike.agg(*named(weight="row_weight * count(*)")))
+    size, cores = merged.count(), training.sparkSession.sparkContext.defaultParallelism
+    partitions = min(math.ceil(size / _MIN_PARTITION_ROWS), max(math.ceil(size / _MAX_PARTITION_ROWS), cores))
+    ordered = merged.repartition(partitions, "bins").sortWithinPartitions(*merged.columns)
+    return ordered.select(array_to_vector("bins").alias("features"), "label", *named(row_weight="weight")).checkpoint()

@@ -3,11 +3,13 @@
 from statistics import median
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from slipgauge.errors import DataCheckError, TrainingError
 from slipgauge.model.matrix import BASE_INPUTS, model_inputs, prepare
-from slipgauge.model.risk import Boosting, RiskModel, leaking_inputs
+from slipgauge.model.risk import Boosting, RiskModel, leaking_inputs, merged_examples
 from slipgauge.model.training import train
 from slipgauge.plans.features.split import with_split
 from tests.support import brute_force
@@ -68,6 +70,18 @@ def test_both_classes_weigh_the_same(training):
     assert overdue == pytest.approx(on_time)
 
 
+def test_merged_rows_give_the_trees_that_all_rows_would(features):
+    coarse = features.withColumns(dict.fromkeys(["planned_duration_days", "days_remaining_at_pred"], F.lit(9)))
+    training = train(coarse, FEW_TREES)
+    rows, binning = training.matrix.training, training.model.binning
+    assert merged_examples(rows, binning).count() < rows.count() / 4
+
+    vectors = rows.withColumn("features", array_to_vector(binning.numbers()))
+    unmerged = GBTClassifier(weightCol="row_weight", maxIter=FEW_TREES.trees, maxDepth=3, stepSize=0.1).fit(vectors)
+    expected = unmerged.transform(vectors).select("task_id", vector_to_array("probability")[1].alias("predicted_proba"))
+    assert_same(training.model.predict(rows).select("task_id", "predicted_proba"), expected)
+
+
 def test_neither_test_labels_nor_row_layout_change_a_score(features, training):
     in_test = F.col("planned_start_date") >= training.cutoff
     flipped = features.withColumn("calculated_overdue", F.col("calculated_overdue") != in_test).repartition(7)

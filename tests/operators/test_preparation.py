@@ -1,10 +1,11 @@
-"""Deduplication, gates, splitting and encoding."""
+"""Deduplication, gates, splitting, encoding and binning."""
 
 from datetime import date
 
 import pytest
 
 from slipgauge.errors import DataCheckError
+from slipgauge.operators.binning import Binning
 from slipgauge.operators.dedup import count_copies, latest_per_key, pick_one_link
 from slipgauge.operators.encoding import TargetEncoding, indicators
 from slipgauge.operators.gates import complete_gate, enforce, gate, unique_gate
@@ -61,3 +62,11 @@ def test_a_category_unseen_in_training_is_all_zeros(spark):
     rows = frame(spark, "state string", [("a",), ("b",), (None,)])
     encoded = rows.withColumns(indicators("state", ["a", "b"], seen={"a"}, prefix="is_"))
     assert_rows(encoded, [("a", 1, 0), ("b", 0, 0), (None, 0, 0)])
+
+
+def test_bins_are_even_and_keep_rare_flags_and_common_values_apart(spark, at_any_size):
+    rows = spark.range(100).selectExpr("id AS even", "int(id > 0) AS flag", "greatest(id, 69) AS lumpy", "5 AS fixed")
+    binning = Binning.learn(rows, rows.columns, bins=4)
+    assert binning.edges == {"even": [25, 50, 75], "flag": [1], "lumpy": [70, 75], "fixed": []}
+    new_rows = frame(spark, "even double, flag int, lumpy int, fixed int", [(-1, 0, 69, 4), (25, 1, 1000, 6)])
+    assert_rows(new_rows.select(binning.numbers()), [([0, 0, 0, 0],), ([1, 1, 2, 0],)])
