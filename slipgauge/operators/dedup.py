@@ -1,17 +1,34 @@
 """Reducing a table to one row per key.
 
-All of these are aggregations. Repeats collapse before the shuffle, so a record that was loaded millions of times
-costs no more than any other.
+Repeats collapse before the shuffle, so a record that was loaded millions of times does not swamp one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.functions.expressions import quoted
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` of a table or stream in which rows with the same key are exact copies.
+
+    A stream remembers only the keys. Spark shuffles all of a stream's rows to that state, with no partial step as in
+    an aggregation, so each Arrow batch is rid of its own repeats first.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_of_each_key, rows.schema).dropDuplicates([key])
+
+
 def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep any one whole row per key, and count the key's rows in ``copies``."""
     kept = rows.groupBy(*map(quoted, keys)).agg(F.first(F.struct("*")).alias("_row"), F.count("*").alias("copies"))

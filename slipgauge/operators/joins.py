@@ -31,6 +31,11 @@ def resolve(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot:
     return joined.withColumn(key, F.expr(f"CASE WHEN _found THEN {key} END")).drop("_found")
 
 
+def narrowed_for(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """If ``rows`` is small, drop the rows of ``table`` that it has no key for, so that a join need not shuffle them."""
+    return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi") if is_small(rows) else table
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that does :func:`lookup` on the same ``rows`` for one table after another, as iterations need.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slipgauge.functions.expressions import named
 from slipgauge.functions.ratios import rounded_ratio
 from slipgauge.functions.tasks import is_completed
-from slipgauge.operators.dedup import count_copies
+from slipgauge.operators.dedup import count_copies, drop_copies
 from slipgauge.sources.schemas import HISTORY, SUBTASKS, TASKS, Table
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
@@ -13,7 +13,7 @@ from slipgauge.sources.tables import Source, SourceTables, open_source
 def subtask_progress(raw_subtasks: DataFrame) -> DataFrame:
     """Per ``task_id``: its distinct sub-tasks, the completed ones and their fraction. Works on streams too."""
     attached = raw_subtasks.where("task_id IS NOT NULL")
-    subtasks = attached.select("id", "task_id", is_completed().alias("is_completed")).distinct()
+    subtasks = drop_copies(attached.select("id", "task_id", is_completed().alias("is_completed")), "id")
     counts = subtasks.groupBy("task_id").agg(
         *named(num_subtasks="count(*)", num_completed_subtasks="count_if(is_completed)")
     )

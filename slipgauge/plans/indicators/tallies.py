@@ -13,6 +13,9 @@ from slipgauge.functions.ratios import percentage, rounded_ratio
 from slipgauge.plans.dataset.tasks import distinct_tasks, with_outcome
 from slipgauge.sources.tables import SourceTables
 
+# The task columns that a tally reads.
+TALLIED_COLUMNS = ("is_completed", "calculated_overdue", "stored_overdue", "is_planned", "delay_days", "task_weight")
+
 _COUNTS = {
     "total_tasks": "count(*)",
     "completed_tasks": "count_if(is_completed)",

@@ -70,7 +70,7 @@ def position_user_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 def kpi_goal_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The KPIs whose direct goal is not among the goals that they reach through their milestone and KSI."""
     tables = open_source(spark, source)
-    links = tables.records(KSI_GOALS, "ksi_id", "goal_id").where("goal_id IS NOT NULL")
+    links = tables.records(KSI_GOALS, "ksi_id", "goal_id").dropna()
     ksis = tables.records(KSIS, "id AS ksi_id").join(links.groupBy("ksi_id").count(), "ksi_id", "left")
     milestones = resolve(
         tables.records(MILESTONES, "id AS milestone_id", "ksi_id"),

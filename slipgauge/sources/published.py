@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -18,11 +19,13 @@ from pyspark.sql.types import StructType
 from slipgauge.errors import PublicationError
 from slipgauge.functions.expressions import named, quoted
 from slipgauge.operators.dedup import latest_per_key
+from slipgauge.operators.skew import input_bytes
 from slipgauge.runtime.files import Location
 from slipgauge.runtime.workspace import scratch_folder
 
 _VERSIONS = "_versions"
 _MAX_CHANGE_PARTS = 8
+_REWRITE_SHARE = 0.25
 
 Check = Callable[[DataFrame], None]
 
@@ -45,10 +48,12 @@ class Publication:
 
     def latest(self) -> Version | None:
         """The last committed version, if there is one."""
-        names = [name for name in self._location(_VERSIONS).names() if name.endswith(".json")]
-        if not names:
-            return None
-        return Version(**json.loads(self._location(f"{_VERSIONS}/{max(names)}").read_text()))
+        # Versions are numbered without gaps, so a search finds the last without listing all that a stream has made.
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        number = bisect(range(1, beyond), False, lo=beyond // 2, key=lambda no: not self._version_file(no).exists())
+        return Version(**json.loads(self._version_file(number).read_text())) if number else None
 
     def current(self) -> Version:
         """The last committed version, which must exist."""
@@ -66,14 +71,13 @@ class Publication:
         """The next version. Its last part is new and still to be written, after those of ``extends``."""
         previous = extends or self.latest()
         number = previous.number + 1 if previous else 1
-        part = f"part-{number:010d}-{uuid.uuid4().hex[:12]}"
-        return Version(number, [*(extends.parts if extends else []), part], dict(notes or {}))
+        return Version(number, [*(extends.parts if extends else []), _new_part(number)], dict(notes or {}))
 
     def commit(self, version: Version) -> None:
         """Make a fully written draft the current version."""
-        pending = self._location(f"{_VERSIONS}/{version.parts[-1]}.pending")
+        pending = Location(self.spark, f"{self.folder}/{_VERSIONS}/{version.parts[-1]}.pending")
         pending.create(json.dumps(asdict(version)))
-        if not pending.rename_to(self._location(f"{_VERSIONS}/{version.number:010d}.json")):
+        if not pending.rename_to(self._version_file(version.number)):
             raise PublicationError(f"another writer has published version {version.number} in {self.folder}")
 
     def paths(self, version: Version) -> list[str]:
@@ -83,6 +87,8 @@ class Publication:
     def content_path(self) -> str:
         """Where the files of a single-part output lie. A path that was never published into stands for itself."""
         version = self.latest()
+        if version and len(version.parts) > 1:
+            raise PublicationError(f"{self.folder} has upserted changes and can only be read as a table")
         return self.paths(version)[0] if version else self.folder
 
     def unused_parts(self) -> list[str]:
@@ -92,8 +98,8 @@ class Publication:
         settled = [part for part in parts if int(part.split("-")[1]) <= current.number]
         return [f"{self.folder}/{part}" for part in sorted(settled) if part not in current.parts]
 
-    def _location(self, name: str) -> Location:
-        return Location(self.spark, f"{self.folder}/{name}")
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.folder}/{_VERSIONS}/{number:010d}.json")
 
 
 class PublishedTable(Publication):
@@ -131,8 +137,7 @@ class PublishedTable(Publication):
         """Insert or overwrite ``rows``, which hold each ``key`` once, and return the whole table.
 
         A row whose ``delete_flag`` column is true removes its key instead; the flag is not part of the table. Only
-        the changes are written, and every few upserts they are folded into a single part. Repeating the latest
-        upsert changes nothing.
+        the changes are written, and every few upserts they are merged. Repeating the latest upsert changes nothing.
         """
         kept = rows.where(f"{delete_flag} IS NOT TRUE").drop(delete_flag) if delete_flag else rows
         latest = self.latest()
@@ -145,9 +150,18 @@ class PublishedTable(Publication):
         marks = named(_version=f"{version.number}L", _deleted=f"{delete_flag or 'false'} IS TRUE")
         rows.select(*map(quoted, kept.columns), *marks).write.parquet(self.paths(version)[-1])
         if len(version.parts) > 1 + _MAX_CHANGE_PARTS:
-            return self.replace(self._rows(version).sortWithinPartitions(*key), check=check, notes=notes)
+            version = self._compacted(version)
         return self._commit_checked(version, check)
 
+    def _compacted(self, version: Version) -> Version:
+        """Merge a draft's changes into one part. The whole table is rewritten only once they are a good share of it."""
+        changes = self._changes(version)
+        is_rewrite = input_bytes(changes) >= _REWRITE_SHARE * input_bytes(self._base(version))
+        rows, kept_parts = (self._rows(version), []) if is_rewrite else (changes, version.parts[:1])
+        compacted = Version(version.number, [*kept_parts, _new_part(version.number)], version.notes)
+        rows.sortWithinPartitions(*version.notes["key"]).write.parquet(self.paths(compacted)[-1])
+        return compacted
+
     def _commit_checked(self, version: Version, check: Check | None) -> DataFrame:
         rows = self._rows(version)
         if check:
@@ -156,17 +170,23 @@ class PublishedTable(Publication):
         return rows
 
     def _rows(self, version: Version) -> DataFrame:
+        base = self._base(version)
+        if len(version.parts) == 1:
+            return base
+        changes = self._changes(version)
+        same_key = [base[name].eqNullSafe(changes[name]) for name in version.notes["key"]]
+        standing = changes.where("NOT _deleted").drop("_version", "_deleted")
+        return base.join(changes, same_key, "left_anti").unionByName(standing)
+
+    def _base(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
-        base_path, *change_paths = self.paths(version)
-        rows = self.spark.read.schema(schema).parquet(base_path)
-        if change_paths:
-            key = version.notes["key"]
-            marked = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
-            changes = self.spark.read.schema(marked).parquet(*change_paths)
-            standing = latest_per_key(changes, key, ["_version"]).where("NOT _deleted").drop("_version", "_deleted")
-            same_key = [rows[name].eqNullSafe(changes[name]) for name in key]
-            rows = rows.join(changes, same_key, "left_anti").unionByName(standing)
-        return rows.select(*map(quoted, schema.names))
+        return self.spark.read.schema(schema).parquet(self.paths(version)[0]).selectExpr(*map(quoted, schema.names))
+
+    def _changes(self, version: Version) -> DataFrame:
+        """The last change to each key since the first part."""
+        schema = StructType.fromJson(version.notes["schema"]).add("_version", "long").add("_deleted", "boolean")
+        changes = self.spark.read.schema(schema).parquet(*self.paths(version)[1:])
+        return latest_per_key(changes, version.notes["key"], ["_version"])
 
 
 class Outputs:
@@ -184,3 +204,7 @@ class Outputs:
 
     def table(self, name: str) -> PublishedTable:
         return PublishedTable(self.spark, self.path(name))
+
+
+def _new_part(version_number: int) -> str:
+    return f"part-{version_number:010d}-{uuid.uuid4().hex[:12]}"

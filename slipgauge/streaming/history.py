@@ -8,6 +8,8 @@ from slipgauge.defaults import HORIZON_DAYS
 from slipgauge.errors import PublicationError
 from slipgauge.functions.dates import first_day_knowing, utc_day
 from slipgauge.functions.expressions import named
+from slipgauge.operators.dedup import drop_copies
+from slipgauge.operators.joins import narrowed_for
 from slipgauge.plans.features.checkpoint import eligible_tasks
 from slipgauge.plans.history.changes import last_saves, task_saves
 from slipgauge.sources.published import Outputs
@@ -44,9 +46,9 @@ def maintain_revision_counts(
             return
         if batch_id != (0 if last_added is None else last_added + 1):
             raise PublicationError(f"{table.folder} ends at batch {last_added}, but the stream is at batch {batch_id}")
-        counts = _count_revisions(batch, checkpoints)
+        counts = _count_revisions(batch, narrowed_for(batch, checkpoints, "task_id"))
         if last_added is not None:
-            counts = _add_counts(counts, table.read())
+            counts = _add_counts(counts, narrowed_for(batch, table.read(), "task_id"))
         table.upsert(counts, ["task_id"], notes={"batch_id": batch_id})
 
     return start(task_saves(history).writeStream.foreachBatch(add), outputs, REVISION_COUNTS, interval)
@@ -70,7 +72,7 @@ def maintain_change_activity(history: DataFrame, outputs: Outputs, interval: str
     change_date = utc_day("history_date").alias("change_date")
     saves = history.select("history_id", "history_type", "history_relation_id", change_date)
     kinds = {kind: f"count_if(history_type = '{mark}')" for kind, mark in _SAVE_KINDS.items()}
-    per_task = saves.dropDuplicates(["history_id"]).groupBy("change_date", *named(task_id="history_relation_id"))
+    per_task = drop_copies(saves, "history_id").groupBy("change_date", *named(task_id="history_relation_id"))
     counts = per_task.agg(*named(changes="count(*)", **kinds))
 
     def publish(changed: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slipgauge.defaults import ALERT_THRESHOLD
 from slipgauge.model.risk import RiskModel
+from slipgauge.operators.dedup import drop_copies
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import FEATURES
 from slipgauge.sources.tables import read_stream
@@ -37,7 +38,7 @@ def maintain_scores(
         scores = model.score(batch).select("task_id", "prediction_date", "started_late_cat", "predicted_proba")
         store(scores.withColumn("flagged", F.col("predicted_proba") >= threshold), batch_id)
 
-    writer = features.dropDuplicates(["task_id"]).writeStream.foreachBatch(score)
+    writer = drop_copies(features, "task_id").writeStream.foreachBatch(score)
     return start(writer, outputs, CHECKPOINT_SCORES, interval)
 
 

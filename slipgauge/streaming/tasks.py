@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipgauge.defaults import AS_OF
+from slipgauge.operators.dedup import drop_copies
 from slipgauge.operators.rules import first_broken
 from slipgauge.plans.dataset.children import subtask_progress
 from slipgauge.plans.dataset.organisation import positions_with_department
 from slipgauge.plans.dataset.tasks import task_rows
 from slipgauge.plans.indicators import scorecards
-from slipgauge.plans.indicators.tallies import tally
+from slipgauge.plans.indicators.tallies import TALLIED_COLUMNS, tally
 from slipgauge.plans.quality.rules import IMPOSSIBLE_DATES
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import SUBTASKS, TASKS
@@ -32,7 +33,7 @@ def maintain_intake(
     Tasks with impossible dates are quarantined with the first rule that they break. Both folders are partitions of
     one file sink, so a batch reaches them together and exactly once.
     """
-    labelled = task_rows(tasks.dropDuplicates(["id"]).withColumn("raw", F.struct("*")), as_of, keep=["raw"])
+    labelled = task_rows(drop_copies(tasks, "id").withColumn("raw", F.struct("*")), as_of, keep=["raw"])
     judged = labelled.select("raw.*", "calculated_overdue", first_broken(IMPOSSIBLE_DATES).alias("reason"))
     routed = judged.withColumn("destination", F.expr("if(reason IS NULL, 'accepted', 'quarantine')"))
     writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", outputs.path(INTAKE))
@@ -52,7 +53,8 @@ def maintain_department_indicators(
 
     The state is a tally per position. Departments are joined to the tallies, so a busy position skews no join.
     """
-    tallies = tally(task_rows(tasks, as_of).dropDuplicates(["task_id"]), "position_id")
+    outcomes = task_rows(tasks, as_of).select("task_id", "position_id", *TALLIED_COLUMNS)
+    tallies = tally(drop_copies(outcomes, "task_id"), "position_id")
     departments = positions_with_department(tables).select("position_id", "department_name")
 
     def publish(all_tallies: DataFrame, _batch_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from slipgauge.errors import DataCheckError, PublicationError
 from slipgauge.operators.gates import enforce, unique_gate
 from slipgauge.sources.published import PublishedTable
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import frame
 
 
@@ -55,8 +55,10 @@ def test_partitioned_rows_keep_their_column_order(spark, table):
     assert Path(*table.paths(table.current()), "kind=b").is_dir()
 
 
-def test_upserts_track_a_dictionary_through_compaction(spark, table):
-    expected, part_counts = {}, []
+@pytest.mark.parametrize(("size", "keeps_base"), [(5, False), (30_000, True)], ids=["small table", "large table"])
+def test_upserts_track_a_dictionary_through_compaction(spark, table, size, keeps_base):
+    expected = dict(rows_of(table.replace(spark.range(size).selectExpr("int(id) AS id", "hash(id) AS step"))))
+    (base,), part_counts = table.current().parts, []
     for step in range(12):
         changes = [(key or None, step, (key + step) % 4 == 0) for key in {step % 3, step % 5, step}]
         table.upsert(frame(spark, "id int, step int, gone boolean", changes), ["id"], delete_flag="gone")
@@ -64,6 +66,9 @@ def test_upserts_track_a_dictionary_through_compaction(spark, table):
         assert_rows(table.read(), [(key, value) for key, value in expected.items() if value is not None])
         part_counts.append(len(table.current().parts))
     assert part_counts[-1] < max(part_counts)
+    assert (table.current().number, base in table.current().parts) == (13, keeps_base)
+    with pytest.raises(PublicationError, match="upserted changes"):
+        table.content_path()
 
 
 def test_changes_with_other_columns_are_refused(spark, table):

@@ -9,14 +9,17 @@ import pytest
 from slipgauge.errors import PublicationError
 from slipgauge.model.risk import Boosting
 from slipgauge.model.training import train
+from slipgauge.operators.joins import narrowed_for
 from slipgauge.plain_sql import statement
 from slipgauge.plans.features.checkpoint import feature_table
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import HISTORY, SUBTASKS, TASKS, Table
 from slipgauge.sources.tables import FolderTables, read_stream
 from slipgauge.streaming import history, scoring, tasks
+from slipgauge.streaming.runner import start
 from tests.support.compare import assert_rows, assert_same, run_sql
 from tests.support.failures import stopped_at_commit
+from tests.support.settings import session_settings
 from tests.support.tables import instant, messy_rows, write_rows
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -116,6 +119,28 @@ def test_only_a_later_save_revives_a_deleted_task_in_a_running_stream(spark, tmp
         query.stop()
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path, outputs):
+    inbox = Inbox(spark, tmp_path, SUBTASKS)
+    inbox.deliver([{"id": "flood", "task_id": "task"}] * 50_000 + [{"id": "other", "task_id": "task"}])
+    query = tasks.maintain_subtask_progress(inbox.stream(), outputs)
+    query.awaitTermination()
+    (dedupe,) = [operator for operator in query.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_rows(outputs.table(tasks.SUBTASK_PROGRESS).read(), [("task", 2, 0, 0)])
+
+
+def test_a_small_batch_narrows_the_tables_that_it_joins(spark, tmp_path, outputs):
+    inbox, sizes = Inbox(spark, tmp_path, HISTORY), []
+    inbox.deliver([save(1, 1, "+")])
+    table = spark.range(100).toDF("history_id")
+    writer = inbox.stream().writeStream
+    writer.foreachBatch(lambda batch, _: sizes.append(narrowed_for(batch, table, "history_id").count()))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        start(writer, outputs, "small", None).awaitTermination()
+    start(writer, outputs, "large", None).awaitTermination()
+    assert sizes == [1, 100]
+
+
 def test_counts_from_another_stream_are_not_added_to(spark, empty_source, tmp_path, outputs):
     inbox = Inbox(spark, tmp_path, HISTORY)
     inbox.deliver([save(1, 1, "+")])
