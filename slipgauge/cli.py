@@ -17,8 +17,9 @@ from slipgauge.runtime.session import build_session
 from slipgauge.sources.database import DEFAULT_SLICES, Database, DatabaseTables
 from slipgauge.sources.published import Outputs
 
-CHECKS_FAILED = 1
-JOB_STOPPED = 3
+# Exit statuses. A scheduler can tell bad data, which a retry will not mend, from a job that did not finish.
+JOB_STOPPED = 1
+CHECKS_FAILED = 3
 
 _SHOWN_ROWS = 100
 

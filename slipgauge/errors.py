@@ -9,8 +9,12 @@ class ConfigurationError(SlipgaugeError):
     """The Spark session lacks a setting that the job needs."""
 
 
+class ParameterError(SlipgaugeError, ValueError):
+    """An argument is outside the range that makes sense for it."""
+
+
 class SchemaError(SlipgaugeError):
-    """An input lacks a declared column or holds it with another type."""
+    """An input is missing, lacks a declared column or holds it with another type."""
 
 
 class DataCheckError(SlipgaugeError):

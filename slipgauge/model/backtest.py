@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.defaults import ALERT_THRESHOLD, AS_OF
+from slipgauge.errors import ParameterError
 from slipgauge.functions.expressions import named
 from slipgauge.model.matrix import prepare
 from slipgauge.model.risk import BOOSTING, Boosting, RiskModel
@@ -33,7 +34,7 @@ def risk_model_backtest(
     Every quarter learns its own encodings and class weights. One whose training rows lack a class has null metrics.
     """
     if quarters < 1:
-        raise ValueError(f"at least one quarter is needed, not {quarters}")
+        raise ParameterError(f"at least one quarter is needed, not {quarters}")
     features = feature_table(spark, source, as_of)
 
     def run(quarters_back: int) -> DataFrame:

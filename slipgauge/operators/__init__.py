@@ -1 +1,4 @@
-"""Operators that work on any table. They take column names as arguments and know nothing about tasks."""
+"""Operators that work on any table and know nothing about tasks.
+
+They take column names as SQL identifiers, so a name with blanks or dots needs backquotes.
+"""

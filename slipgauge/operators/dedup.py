@@ -31,7 +31,7 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
 
 def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep any one whole row per key, and count the key's rows in ``copies``."""
-    kept = rows.groupBy(*map(quoted, keys)).agg(F.first(F.struct("*")).alias("_row"), F.count("*").alias("copies"))
+    kept = rows.groupBy(*keys).agg(F.first(F.struct("*")).alias("_row"), F.count("*").alias("copies"))
     return kept.select("_row.*", "copies")
 
 

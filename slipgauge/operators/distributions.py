@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slipgauge.errors import ParameterError
 from slipgauge.functions.expressions import named
 from slipgauge.operators.ordered import running_totals
 
@@ -43,7 +44,7 @@ def describe(
 
 def _quantile(share: float) -> str:
     if not 0 <= share <= 1:
-        raise ValueError(f"a quantile must be from 0 to 1, not {share}")
+        raise ParameterError(f"a quantile must be from 0 to 1, not {share}")
     place = f"{share}D * (total_n - 1)"
     below = f"min(x) FILTER (WHERE running_n > floor({place}))"
     above = f"min(x) FILTER (WHERE running_n > ceil({place}))"

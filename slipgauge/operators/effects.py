@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipgauge.errors import ConvergenceError
+from slipgauge.errors import ConvergenceError, ParameterError
 from slipgauge.functions.expressions import named
 from slipgauge.operators.joins import repeated_lookup
 from slipgauge.runtime.workspace import materialize
@@ -34,7 +34,7 @@ def crossed_effects(
     ``tolerance``, and raises :class:`ConvergenceError` if ``max_iterations`` are not enough.
     """
     if penalty <= 0:
-        raise ValueError(f"the penalty must be positive, not {penalty}")
+        raise ParameterError(f"the penalty must be positive, not {penalty}")
     cells = materialize(cells.select(*named(level=factor, control=control, size=size, total=total)))
     with (
         repeated_lookup(cells, "level", spread_by="control") as with_levels,

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slipgauge.errors import ParameterError
 from slipgauge.functions.expressions import named
 from slipgauge.functions.ratios import fraction_or_zero
 from slipgauge.operators.frames import as_rows
@@ -36,7 +37,7 @@ def score_curve(scored: DataFrame, label: str, score: str, by: Sequence[str] = (
 def evaluate(scored: DataFrame, label: str, score: str, thresholds: Sequence[float]) -> DataFrame:
     """One row per threshold with its confusion counts and ratios, and the exact ROC-AUC and average precision."""
     if not thresholds:
-        raise ValueError("at least one threshold is needed")
+        raise ParameterError("at least one threshold is needed")
     flags = {float(threshold): f"score >= {float(threshold)}D" for threshold in thresholds}
     return _confusion(score_curve(scored, label, score), "threshold", flags, _RANKING)
 

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slipgauge.errors import ParameterError
+
 TRAIN = "train"
 TEST = "test"
 
@@ -16,7 +18,7 @@ def cutoff_day(rows: DataFrame, day: str, train_share: float) -> date | None:
     Rows are counted per day and never sorted, so the window is bounded by the calendar.
     """
     if not 0 < train_share < 1:
-        raise ValueError(f"the training share must be strictly between 0 and 1, not {train_share}")
+        raise ParameterError(f"the training share must be strictly between 0 and 1, not {train_share}")
     share = Fraction(str(train_share))
     per_day = rows.where(f"{day} IS NOT NULL").groupBy(day).count()
     by_day = Window.orderBy(day)

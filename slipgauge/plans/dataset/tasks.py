@@ -10,6 +10,8 @@ from slipgauge.functions.tasks import delay_days, is_completed, is_overdue, uses
 from slipgauge.sources.schemas import TASKS
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
+HAS_RECORDED_END = "is_completed AND actual_end_date IS NOT NULL"
+
 
 def task_rows(raw: DataFrame, as_of: date = AS_OF, keep: Sequence[str] = ()) -> DataFrame:
     """Rename and label raw task rows, repeats included, from a table or a stream. ``keep`` passes other columns on."""
@@ -51,7 +53,7 @@ def distinct_tasks(
     reaches the scan. And the ``text`` columns that the caller goes on to use join the grouping key, which lets Spark
     hash instead of sort; leave that out when the next step joins on ``task_id`` and can reuse the partitioning.
     """
-    return task_rows(tables.raw(TASKS), as_of).where(where).dropDuplicates(["task_id", *text])
+    return tables.without_repeats(TASKS, task_rows(tables.raw(TASKS), as_of).where(where), ["task_id", *text])
 
 
 def overdue_label(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -63,10 +65,10 @@ def overdue_label(spark: SparkSession, source: Source, as_of: date = AS_OF) -> D
 
 def delays(tasks: DataFrame) -> DataFrame:
     """The weight and signed delay of the completed tasks that have a recorded end."""
-    finished = tasks.where("is_completed AND actual_end_date IS NOT NULL")
+    finished = tasks.where(HAS_RECORDED_END)
     return finished.selectExpr("task_id", "task_weight", "delay_days", "delay_days > 0 AS is_late")
 
 
 def completion_delay(spark: SparkSession, source: Source) -> DataFrame:
     """How many days early or late each task with a recorded completion date was."""
-    return delays(task_rows(open_source(spark, source).raw(TASKS))).distinct()
+    return delays(distinct_tasks(open_source(spark, source), where=HAS_RECORDED_END))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.defaults import AS_OF, HORIZON_DAYS
+from slipgauge.errors import ParameterError
 from slipgauge.functions.dates import first_day_knowing
 from slipgauge.functions.expressions import named
 from slipgauge.functions.tasks import start_state, started_late
@@ -24,7 +25,7 @@ _UNFINISHED = "is_completed IS NOT TRUE"
 def eligible_tasks(tables: SourceTables, as_of: date = AS_OF, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The distinct tasks, of any status, that still had time left at their checkpoint, with their own features."""
     if horizon_days < 0:
-        raise ValueError(f"the checkpoint cannot be before the planned start, but the horizon is {horizon_days}")
+        raise ParameterError(f"the checkpoint cannot be before the planned start, but the horizon is {horizon_days}")
     duration = "datediff(planned_end_date, planned_start_date)"
     tasks = distinct_tasks(tables, as_of, where=f"{duration} > {horizon_days:d}").select(
         "*",

@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slipgauge.defaults import AS_OF
+from slipgauge.defaults import AS_OF, TRAIN_SHARE
 from slipgauge.functions.expressions import named
 from slipgauge.operators.metrics import evaluate_rules
-from slipgauge.plans.features.checkpoint import eligible_tasks
-from slipgauge.plans.features.split import IS_TEST, IS_TRAIN, with_split
+from slipgauge.plans.features.split import IS_TEST, IS_TRAIN, split_tasks
 from slipgauge.sources.tables import Source, open_source
 
 _START_UNKNOWN = "started_late IS NULL"
@@ -52,22 +51,30 @@ def unknown_starts(tasks: DataFrame) -> DataFrame:
     )
 
 
-def class_balance(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def class_balance(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, train_share: float = TRAIN_SHARE
+) -> DataFrame:
     """How imbalanced the overdue label is, and whether the test period differs from the training period."""
-    return label_shares(with_split(eligible_tasks(open_source(spark, source), as_of)))
+    return label_shares(split_tasks(open_source(spark, source), as_of, train_share, "calculated_overdue"))
 
 
-def start_state_crosstab(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def start_state_crosstab(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, train_share: float = TRAIN_SHARE
+) -> DataFrame:
     """The start state at the checkpoint against the outcome, to see whether the model's main signal is real."""
-    return outcomes_by_start_state(with_split(eligible_tasks(open_source(spark, source), as_of)))
+    tasks = split_tasks(open_source(spark, source), as_of, train_share, "started_late_cat", "calculated_overdue")
+    return outcomes_by_start_state(tasks)
 
 
-def unknown_start_causes(spark: SparkSession, source: Source) -> DataFrame:
+def unknown_start_causes(spark: SparkSession, source: Source, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Whether unknown starts are gaps in the records or late starts, and whether unassigned tasks explain them."""
-    return unknown_starts(with_split(eligible_tasks(open_source(spark, source))))
+    columns = ("started_late", "actual_start_date", "position_id")
+    return unknown_starts(split_tasks(open_source(spark, source), AS_OF, train_share, *columns))
 
 
-def early_warning_rule(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def early_warning_rule(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, train_share: float = TRAIN_SHARE
+) -> DataFrame:
     """The baselines that a model has to beat on the test tasks: flag what has not started, or flag everything."""
-    tasks = with_split(eligible_tasks(open_source(spark, source), as_of))
+    tasks = split_tasks(open_source(spark, source), as_of, train_share, "started_late", "calculated_overdue")
     return evaluate_rules(tasks.where(IS_TEST), "calculated_overdue", _BASELINES)

@@ -13,12 +13,15 @@ from slipgauge.functions.expressions import named
 from slipgauge.operators.encoding import TargetEncoding, with_prior_outcomes
 from slipgauge.operators.splitting import TEST, TRAIN, cutoff_day, side_of
 from slipgauge.plans.features.checkpoint import eligible_tasks
+from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.schemas import TASKS
-from slipgauge.sources.tables import Source, open_source
+from slipgauge.sources.tables import Source, SourceTables, open_source
 
 IS_TRAIN = f"split = '{TRAIN}'"
 IS_TEST = f"split = '{TEST}'"
 
+_DEPARTMENT_OUTCOME = ("task_id", "department_id", "calculated_overdue")
+
 
 def split_at(tasks: DataFrame, cutoff: date | None) -> DataFrame:
     """Add ``split`` and ``cutoff_date``. Tasks planned to start before the cutoff are for training."""
@@ -31,6 +34,14 @@ def with_split(tasks: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     return split_at(tasks, cutoff_day(tasks, "planned_start_date", train_share))
 
 
+def split_tasks(tables: SourceTables, as_of: date, train_share: float, *columns: str) -> DataFrame:
+    """The eligible tasks after the split, with only their planned start and the given ``columns``.
+
+    Those are stored first, so that finding the cutoff and every later pass share one removal of repeats.
+    """
+    return with_split(materialize(eligible_tasks(tables, as_of).select(*columns, "planned_start_date")), train_share)
+
+
 def learn_department_rates(tasks: DataFrame) -> TargetEncoding:
     """The overdue rate of each value of the task's own ``department_id``, from the training side of split tasks."""
     return TargetEncoding.learn(tasks.where(IS_TRAIN), "department_id", "calculated_overdue")
@@ -38,15 +49,14 @@ def learn_department_rates(tasks: DataFrame) -> TargetEncoding:
 
 def time_split(spark: SparkSession, source: Source, train_share: float = TRAIN_SHARE) -> DataFrame:
     """The side of the split that each eligible task falls on, and the exact cutoff."""
-    tasks = with_split(eligible_tasks(open_source(spark, source)), train_share)
-    return tasks.select("task_id", "planned_start_date", "split", "cutoff_date")
+    return split_tasks(open_source(spark, source), AS_OF, train_share, "task_id")
 
 
 def department_target_encoding(
     spark: SparkSession, source: Source, as_of: date = AS_OF, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
     """Each eligible task with its department's overdue rate in training, or the overall rate if there is none."""
-    tasks = with_split(eligible_tasks(open_source(spark, source), as_of), train_share)
+    tasks = split_tasks(open_source(spark, source), as_of, train_share, *_DEPARTMENT_OUTCOME)
     encoded = learn_department_rates(tasks).apply(tasks, "dept_historical_overdue_rate", spread_by="task_id")
     return encoded.select("task_id", "split", "department_id", "dept_historical_overdue_rate", "used_global_rate")
 
@@ -56,7 +66,7 @@ def department_prior_overdue_rate(
 ) -> DataFrame:
     """Each eligible task with its department's track record among the training tasks that started before it."""
     tables = open_source(spark, source)
-    tasks = with_split(eligible_tasks(tables, as_of), train_share)
+    tasks = split_tasks(tables, as_of, train_share, *_DEPARTMENT_OUTCOME)
     tracked = with_prior_outcomes(
         tasks,
         tasks.where(IS_TRAIN),

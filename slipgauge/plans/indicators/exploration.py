@@ -11,7 +11,7 @@ from slipgauge.functions.ratios import percentage
 from slipgauge.operators.distributions import correlation, describe
 from slipgauge.operators.frames import as_rows
 from slipgauge.plans.dataset.organisation import positions_with_department, with_department_name
-from slipgauge.plans.dataset.tasks import distinct_tasks
+from slipgauge.plans.dataset.tasks import HAS_RECORDED_END, distinct_tasks
 from slipgauge.plans.indicators.tallies import regroup, tally, with_rates
 from slipgauge.sources.tables import Source, open_source
 
@@ -23,7 +23,7 @@ _BUCKETS = {
 }
 
 # The tasks that have a delay, in terms that a Parquet scan can filter on.
-_HAS_DELAY = "is_completed AND actual_end_date IS NOT NULL AND planned_end_date IS NOT NULL"
+_HAS_DELAY = f"{HAS_RECORDED_END} AND planned_end_date IS NOT NULL"
 
 # The sketch's rank error is at most one over this.
 _QUANTILE_ACCURACY = 1000

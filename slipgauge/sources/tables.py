@@ -2,15 +2,17 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipgauge.errors import ParameterError, SchemaError
 from slipgauge.operators.skew import HotKeys
 from slipgauge.runtime.files import Location
 from slipgauge.runtime.session import map_concurrently
 from slipgauge.sources.published import Publication
-from slipgauge.sources.schemas import SOURCE_TABLES, Table
+from slipgauge.sources.schemas import HISTORY, SOURCE_TABLES, Table
 
 # A stream works through a backlog in batches of this size, so that a stop never loses more than one of them.
 _BYTES_PER_BATCH = 256 << 30
@@ -19,6 +21,9 @@ _BYTES_PER_BATCH = 256 << 30
 class SourceTables(ABC):
     """The source tables of one run. Each is opened once, on first use, and checked against its declared schema."""
 
+    # A snapshot is known to hold each record once, except in the history.
+    is_snapshot = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._opened: dict[Table, DataFrame] = {}
@@ -44,9 +49,13 @@ class SourceTables(ABC):
 
     def records(self, table: Table, *columns: str) -> DataFrame:
         """One whole row per key, optionally narrowed to the given SQL expressions."""
-        records = self.raw(table).dropDuplicates(list(table.key))
+        records = self.without_repeats(table, self.raw(table), table.key)
         return records.selectExpr(*columns) if columns else records
 
+    def without_repeats(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Reduce ``rows``, which come one for one from ``table``, to one per ``key``. A snapshot saves that shuffle."""
+        return rows if self.is_snapshot and table != HISTORY else rows.dropDuplicates(list(key))
+
     def hot_keys(self, table: Table, column: str) -> HotKeys:
         """The hot values of a raw column, measured once for all the joins that follow it."""
         return self._hot_keys.setdefault((table, column), HotKeys(self.raw(table), column))
@@ -61,13 +70,20 @@ class FolderTables(SourceTables):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        self.folder = Publication(spark, folder).content_path()
+        snapshots = Publication(spark, folder)
+        self.folder = snapshots.content_path()
+        self.is_snapshot = self.folder != snapshots.folder
 
     def _read(self, table: Table) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, table))
+        path = table_path(self.folder, table)
+        if not Location(self.spark, path).exists():
+            raise SchemaError(f"{table.name}: there is no {path}")
+        return self.spark.read.parquet(path)
 
     def stream(self, table: Table) -> DataFrame:
         """The table's present and future files as a stream, after checking those that are there now."""
+        if self.is_snapshot:
+            raise ParameterError("a snapshot cannot be streamed, as each new version would deliver every row again")
         self.raw(table)
         return read_stream(self.spark, table_path(self.folder, table), table)
 

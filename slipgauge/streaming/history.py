@@ -36,6 +36,7 @@ def maintain_revision_counts(
     """Add each batch of saves to the stored counts of the tasks that it touches.
 
     The table is the only state. Every version notes the batch that made it, so a replayed batch is not added twice.
+    The tasks are taken to be fixed: a save is held against the checkpoint that its task has when the save arrives.
     """
     table = outputs.table(REVISION_COUNTS)
     checkpoints = eligible_tasks(tables, horizon_days=horizon_days).select("task_id", "prediction_date")

@@ -107,6 +107,14 @@ def test_the_earliest_errors_of_each_kind_are_the_samples(training):
         assert marks == [place < 3 for place in range(len(marks))]
 
 
+def test_inputs_that_never_vary_give_even_odds_and_no_importances(spark, features):
+    constants = {"department_id": F.lit("old"), "started_late_cat": F.lit("late"), "is_planned": F.lit(True)}
+    numbers = [name for name, kind in features.dtypes if kind.startswith(("int", "bigint", "decimal"))]
+    training = train(features.withColumns(constants | dict.fromkeys(numbers, F.lit(1))), FEW_TREES)
+    assert_rows(training.scores().select("predicted_proba").distinct(), [(0.5,)])
+    assert_rows(training.model.importances(spark).select("importance").distinct(), [(0,)])
+
+
 def test_the_default_inputs_do_not_leak():
     assert leaking_inputs(model_inputs()) == []
 

@@ -1,11 +1,14 @@
-"""Stopping a job at a chosen point."""
+"""Making things go wrong while a job runs."""
 
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from slipgauge.sources.published import Publication
 
@@ -24,3 +27,26 @@ def stopped_at_commit(output_name: str, *, after: bool = False) -> Iterator[None
 
     with patch.object(Publication, "commit", commit_and_stop), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextmanager
+def executors_lost(spark: SparkSession, times: int, seconds_apart: float) -> Iterator[None]:
+    """While the enclosed job runs, discard all that a lost executor takes with it: shuffle output and cached blocks."""
+    context, finished = spark.sparkContext._jsc, threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if finished.wait(seconds_apart):
+                return
+            environment = context.sc().env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(context.getPersistentRDDs()):
+                environment.blockManager().removeRdd(cached)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+        losses.result()

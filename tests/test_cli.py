@@ -48,6 +48,14 @@ def test_validation_sets_the_exit_status(spark, tmp_path, budget, status):
     assert cli.main(["validation_suite", *options]) == status
 
 
-def test_a_deliberate_stop_is_reported_without_a_traceback(spark, empty_source, capsys):
-    assert cli.main(["risk_scores", "--source", empty_source]) == cli.JOB_STOPPED
-    assert "training needs both classes" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "options", "message"),
+    [
+        ("risk_scores", [], "training needs both classes"),
+        ("time_split", ["--train-share", "1"], "strictly between 0 and 1"),
+        ("org_kpis", ["--source", "nowhere"], "there is no nowhere/tasks_task.parquet"),
+    ],
+)
+def test_a_deliberate_stop_is_reported_without_a_traceback(spark, empty_source, capsys, command, options, message):
+    assert cli.main([command, "--source", empty_source, *options]) == cli.JOB_STOPPED
+    assert message in capsys.readouterr().err
