@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.defaults import ALERT_THRESHOLD, AS_OF, TRAIN_SHARE
-from slipgauge.functions.tasks import is_completed
 from slipgauge.jobs.dataset import exported_dataset
 from slipgauge.jobs.stages import publish_all, run_summary
 from slipgauge.model import review
 from slipgauge.model.risk import BOOSTING, Boosting, RiskModel
 from slipgauge.model.training import Training, train
 from slipgauge.plans.dataset.tasks import distinct_tasks
-from slipgauge.plans.features.checkpoint import feature_table
+from slipgauge.plans.features.checkpoint import build_features, feature_table
 from slipgauge.runtime.session import run_concurrently
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.published import Outputs
@@ -88,14 +87,13 @@ def active_task_risk(
     ``model`` is the folder of a saved model; without it, one is trained and saved first. Scoring always goes through
     the saved model. Returns all scored tasks; the flagged ones are also published as ``review_list``.
     """
-    outputs = Outputs(spark, output)
-    features = feature_table(spark, source, as_of)
+    tables, outputs = open_source(spark, source), Outputs(spark, output)
     if model is None:
         model = outputs.path(MODEL)
-        train(features, boosting).model.save(spark, model)
+        train(feature_table(spark, tables, as_of), boosting).model.save(spark, model)
     today = F.lit(as_of)
-    running = features.where(~is_completed() & today.between(F.col("prediction_date"), F.col("planned_end_date")))
-    risks = RiskModel.load(spark, model).score(running)
+    not_yet_due = build_features(tables, as_of, where=f"NOT is_completed AND planned_end_date >= DATE '{as_of}'")
+    risks = RiskModel.load(spark, model).score(materialize(not_yet_due.where(F.col("prediction_date") <= today)))
     scored = outputs.table("active_task_risk").replace(
         risks.select(
             "task_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipgauge.operators.frames import as_rows
+from slipgauge.operators.frames import constant_table
 from slipgauge.runtime.session import map_concurrently
 from slipgauge.sources.published import Outputs, Publication
 from slipgauge.sources.schemas import HISTORY, SOURCE_TABLES, Table
@@ -18,10 +18,10 @@ def source_snapshot_load(spark: SparkSession, source: Source, output: str | None
     No value is changed. The history keeps its repeats, because revision counts include them. All twelve copies become
     current together, in ``<output>/snapshot``. Returns the rows read, written and dropped per table.
     """
-    tables = open_source(spark, source)
+    tables, outputs = open_source(spark, source), Outputs(spark, output)
     tables.open(*SOURCE_TABLES)
     checked = {table: tables.raw(table) for table in SOURCE_TABLES}
-    snapshots = Publication(spark, Outputs(spark, output).path(SNAPSHOT))
+    snapshots = Publication(spark, outputs.path(SNAPSHOT))
     version = snapshots.draft()
     (folder,) = snapshots.paths(version)
 
@@ -34,4 +34,4 @@ def source_snapshot_load(spark: SparkSession, source: Source, output: str | None
 
     report = map_concurrently(spark, copy, SOURCE_TABLES)
     snapshots.commit(version)
-    return spark.range(1).select(as_rows(report))
+    return outputs.table("source_snapshot_load").replace(constant_table(spark, report))

@@ -1,8 +1,8 @@
 """Candidate inputs for a better risk model, and a comparison with the model in use.
 
-The model in use leans on a single signal, the unknown start. The candidates tell a start that was never recorded
-from one that came after the checkpoint, and add two kinds of context: how erratic the department's completions are,
-and how earlier tasks of the same major activity fared.
+The model in use lumps all unknown starts together. The candidates tell a start that was never recorded from one that
+came after the checkpoint, and add two kinds of context: how erratic the department's completions are, and how earlier
+tasks of the same major activity fared.
 """
 
 from dataclasses import replace

@@ -15,7 +15,7 @@ from slipgauge.functions.expressions import named
 from slipgauge.model.matrix import Matrix, TrainingValues, model_inputs
 from slipgauge.operators.binning import Binning
 from slipgauge.operators.encoding import TargetEncoding
-from slipgauge.operators.frames import as_rows
+from slipgauge.operators.frames import constant_table
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.published import Publication
 
@@ -104,9 +104,8 @@ class RiskModel:
         """Each input's share of the impurity reduction over all trees, numbered from the largest."""
         shares = dict(zip(self.inputs, self.trees.featureImportances.toArray().tolist(), strict=True))
         ranked = enumerate(sorted(shares, key=lambda name: (-shares[name], name)), start=1)
-        return spark.range(1).select(
-            as_rows({"feature": name, "importance": shares[name], "ranking": place} for place, name in ranked)
-        )
+        rows = [{"feature": name, "importance": shares[name], "ranking": place} for place, name in ranked]
+        return constant_table(spark, rows)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Publish the model as the new version in ``folder``."""

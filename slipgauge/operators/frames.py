@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,8 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     first, *others = rows
     cells = [F.lit(row[name]) for row in (first, *others) for name in first]
     return F.stack(F.lit(1 + len(others)), *cells).alias(*first)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few rows of figures that a job has already worked out, as a table in one partition."""
+    return spark.range(1, numPartitions=1).select(as_rows(rows))

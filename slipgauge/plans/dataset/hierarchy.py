@@ -22,6 +22,10 @@ class Level(NamedTuple):
     def key(self) -> str:
         return f"{self.name}_id"
 
+    def nodes(self, tables: SourceTables) -> DataFrame:
+        """The level's records, with their id as :attr:`key` and their link to the next level, if there is one."""
+        return tables.records(self.table, f"id AS {self.key}", *filter(None, [self.parent_key]))
+
 
 # From a task's parent upward. Goals are not a level, because a KSI can serve several of them.
 LEVELS = (
@@ -50,13 +54,12 @@ def with_ancestors(tasks: DataFrame, tables: SourceTables, goals: DataFrame | No
     The ancestors are joined to each other first, so the tasks meet the hierarchy in a single join.
     """
     *lower_levels, top = LEVELS
-    chain = tables.records(top.table, f"id AS {top.key}")
+    chain = top.nodes(tables)
     if goals is not None:
         chain = chain.join(goals, top.key, "left")
     for level in reversed(lower_levels):
-        nodes = tables.records(level.table, f"id AS {level.key}", level.parent_key)
         hot = tables.hot_keys(level.table, level.parent_key)
-        chain = resolve(nodes, chain, level.parent_key, spread_by=level.key, hot=hot)
+        chain = resolve(level.nodes(tables), chain, level.parent_key, spread_by=level.key, hot=hot)
     hot = tables.hot_keys(TASKS, "major_activity_id")
     return resolve(tasks, chain, "major_activity_id", spread_by="task_id", hot=hot)
 

@@ -22,12 +22,14 @@ from slipgauge.sources.tables import Source, SourceTables, open_source
 _UNFINISHED = "is_completed IS NOT TRUE"
 
 
-def eligible_tasks(tables: SourceTables, as_of: date = AS_OF, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def eligible_tasks(
+    tables: SourceTables, as_of: date = AS_OF, horizon_days: int = HORIZON_DAYS, where: str = "true"
+) -> DataFrame:
     """The distinct tasks, of any status, that still had time left at their checkpoint, with their own features."""
     if horizon_days < 0:
         raise ParameterError(f"the checkpoint cannot be before the planned start, but the horizon is {horizon_days}")
     duration = "datediff(planned_end_date, planned_start_date)"
-    tasks = distinct_tasks(tables, as_of, where=f"{duration} > {horizon_days:d}").select(
+    tasks = distinct_tasks(tables, as_of, where=f"{duration} > {horizon_days:d} AND ({where})").select(
         "*",
         *named(
             prediction_date=f"date_add(planned_start_date, {horizon_days})",
@@ -88,13 +90,18 @@ def runway_gate(tasks: DataFrame) -> DataFrame:
 
 
 def build_features(
-    tables: SourceTables, as_of: date = AS_OF, horizon_days: int = HORIZON_DAYS, labels: DataFrame | None = None
+    tables: SourceTables,
+    as_of: date = AS_OF,
+    horizon_days: int = HORIZON_DAYS,
+    labels: DataFrame | None = None,
+    where: str = "true",
 ) -> DataFrame:
     """Every eligible task with its checkpoint features and its label. Position and department are the task's own.
 
     ``labels`` is a task dataset to take ``calculated_overdue`` from; without it, labels are calculated for ``as_of``.
+    ``where`` picks the tasks that get a row. Those it leaves out still count toward the workload of the others.
     """
-    tasks = with_earlier_revisions(eligible_tasks(tables, as_of, horizon_days), tables)
+    tasks = with_earlier_revisions(eligible_tasks(tables, as_of, horizon_days, where), tables)
     if labels is not None:
         tasks = tasks.drop("calculated_overdue").join(labels.select("task_id", "calculated_overdue"), "task_id", "left")
     return with_workload(tasks, tables).selectExpr(*FEATURES.schema.names)

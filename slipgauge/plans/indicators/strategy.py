@@ -3,7 +3,6 @@
 Tallies climb one level at a time, so every join is between tables with one row per key.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,12 +11,12 @@ from pyspark.sql import functions as F
 from slipgauge.defaults import AS_OF
 from slipgauge.operators.frames import union_all
 from slipgauge.plans.dataset.children import with_subtask_progress
-from slipgauge.plans.dataset.hierarchy import LEVELS, Level, goal_links
+from slipgauge.plans.dataset.hierarchy import LEVELS, goal_links
 from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.plans.indicators.tallies import regroup, tally, with_rates
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.schemas import GOALS
-from slipgauge.sources.tables import Source, SourceTables, open_source
+from slipgauge.sources.tables import Source, open_source
 
 
 def hierarchy_kpi_rollup(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -28,21 +27,29 @@ def hierarchy_kpi_rollup(spark: SparkSession, source: Source, as_of: date = AS_O
     tables = open_source(spark, source)
     tasks = with_subtask_progress(distinct_tasks(tables, as_of), tables)
     children = {"subtasks": "sum(num_subtasks)", "completed_subtasks": "sum(num_completed_subtasks)"}
-    by_activity = materialize(tally(tasks, "major_activity_id", **children))
+    tallies = tally(tasks, "major_activity_id", **children)
     measures = ("total_tasks", "completed_tasks", "overdue_tasks", *children, "total_weight")
-    return union_all(
-        with_rates(nodes).selectExpr(
-            f"'{level.name}' AS level", f"{level.key} AS node_id", *measures, "completion_rate", "overdue_rate"
-        )
-        for level, nodes in _climb(by_activity, tables, *children)
-    )
+    reports = []
+    for level in LEVELS:
+        nodes = tallies.join(level.nodes(tables), level.key)
+        if level.parent_key:
+            # A level feeds both the report and the level above, so it is stored instead of being worked out twice.
+            nodes = materialize(nodes)
+            tallies = regroup(nodes, level.parent_key, **{name: f"sum({name})" for name in children})
+        identity = (f"'{level.name}' AS level", f"{level.key} AS node_id")
+        reports.append(with_rates(nodes).selectExpr(*identity, *measures, "completion_rate", "overdue_rate"))
+    return union_all(reports)
 
 
 def goal_kpis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Progress per strategic goal. Unlike in the dataset, a task counts for every goal that its KSI serves."""
     tables = open_source(spark, source)
-    by_activity = tally(distinct_tasks(tables, as_of, text=["major_activity_id"]), "major_activity_id")
-    *_, (_, by_ksi) = _climb(by_activity, tables)
+    tallies = tally(distinct_tasks(tables, as_of, text=["major_activity_id"]), "major_activity_id")
+    *lower_levels, top = LEVELS
+    for level in lower_levels:
+        tallies = regroup(tallies.join(level.nodes(tables), level.key), level.parent_key)
+    by_ksi = tallies.join(top.nodes(tables), top.key)
+
     # Links are distinct and lead to existing goals, so a KSI has no more of them than there are goals.
     links = goal_links(tables).withColumn("goals_served", F.count("*").over(Window.partitionBy("ksi_id")))
     shared_tasks = "sum(total_tasks) FILTER (WHERE goals_served > 1)"
@@ -50,14 +57,3 @@ def goal_kpis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataF
     goals = tables.records(GOALS, "id AS goal_id", "goal_name").join(with_rates(credited), "goal_id", "left")
     counts = ["total_tasks", "shared_tasks", "completed_tasks", "overdue_tasks"]
     return goals.fillna(0, counts).select("goal_id", "goal_name", *counts, "completion_rate", "overdue_rate")
-
-
-def _climb(tallies: DataFrame, tables: SourceTables, *extra_sums: str) -> Iterator[tuple[Level, DataFrame]]:
-    """From tallies per major activity id, yield each level with the tallies of its existing records."""
-    for level in LEVELS:
-        if level.parent_key is None:
-            yield level, tallies.join(tables.records(level.table, f"id AS {level.key}"), level.key)
-        else:
-            nodes = tallies.join(tables.records(level.table, f"id AS {level.key}", level.parent_key), level.key)
-            yield level, nodes
-            tallies = regroup(nodes, level.parent_key, **{name: f"sum({name})" for name in extra_sums})

@@ -1,4 +1,4 @@
-"""Streams of tasks and sub-tasks."""
+"""Streams of tasks and sub-tasks. A task is labelled once, as of the date of the run that takes it in."""
 
 from datetime import date
 
