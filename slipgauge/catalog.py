@@ -31,6 +31,7 @@ TOPICS = {
         consistency.department_consistency,
         consistency.missing_department_causes,
         consistency.department_data_quality,
+        consistency.zero_weight_check,
         links.dangling_references,
         links.position_user_mismatches,
         links.kpi_goal_mismatches,

@@ -66,6 +66,7 @@ def review_scores(spark: SparkSession, source: Source, output: str, threshold: f
         "score_evaluation_report": lambda: review.threshold_report(scored),
         "threshold_curve": lambda: review.workload_trade_off(scored),
         "score_summary": lambda: review.score_distribution(scored),
+        "score_calibration": lambda: review.calibration_report(scored),
         "department_ranking_metrics": lambda: review.quality_by_department(scored, tables, threshold),
         "approx_score_metrics": lambda: review.quality_by_month(scored),
     }

@@ -38,6 +38,11 @@ def score_distribution(scored: DataFrame, band: tuple[float, float] = UNDECIDED_
     )
 
 
+def calibration_report(scored: DataFrame) -> DataFrame:
+    """How often the tasks in each tenth of the score range really ran overdue, and so what a score means."""
+    return metrics.calibration(scored, LABEL, SCORE)
+
+
 def quality_by_department(scored: DataFrame, tables: SourceTables, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Whether the scores serve every department equally well. ``scored`` also needs the task's ``position_id``."""
     placed = with_department_name(scored, tables)

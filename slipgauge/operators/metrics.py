@@ -63,6 +63,13 @@ def trade_off(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, label: str, score: str, bands: int = 10) -> DataFrame:
+    """Per occupied band of scores from 0 to 1: its ``cases``, their ``mean_score`` and the ``observed_rate``."""
+    band_start = f"least(floor(score * {bands:d}), {bands - 1}) / {bands}"
+    banded = _cases(scored, label, score, ()).groupBy(*named(band_start=band_start))
+    return banded.agg(*named(cases="count(*)", mean_score="avg(score)", observed_rate="avg(int(label))"))
+
+
 def evaluate_groups(scored: DataFrame, label: str, score: str, by: Sequence[str], threshold: float) -> DataFrame:
     """Per group: ``cases``, ``positives``, exact ``roc_auc``, and the ``recall`` and ``false_positive_rate``."""
     flagged = f"FILTER (WHERE score >= {float(threshold)}D)"

@@ -34,6 +34,7 @@ LEVELS = (
     Level("milestone", MILESTONES, "ksi_id"),
     Level("ksi", KSIS, None),
 )
+LEVEL_TABLES = tuple(level.table for level in LEVELS)
 
 
 def goal_links(tables: SourceTables) -> DataFrame:
@@ -53,6 +54,7 @@ def with_ancestors(tasks: DataFrame, tables: SourceTables, goals: DataFrame | No
 
     The ancestors are joined to each other first, so the tasks meet the hierarchy in a single join.
     """
+    tables.open(*LEVEL_TABLES)
     *lower_levels, top = LEVELS
     chain = top.nodes(tables)
     if goals is not None:

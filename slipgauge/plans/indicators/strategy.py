@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from slipgauge.defaults import AS_OF
 from slipgauge.operators.frames import union_all
 from slipgauge.plans.dataset.children import with_subtask_progress
-from slipgauge.plans.dataset.hierarchy import LEVELS, goal_links
+from slipgauge.plans.dataset.hierarchy import LEVEL_TABLES, LEVELS, goal_links
 from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.plans.indicators.tallies import regroup, tally, with_rates
 from slipgauge.runtime.workspace import materialize
-from slipgauge.sources.schemas import GOALS
+from slipgauge.sources.schemas import GOALS, KSI_GOALS, SUBTASKS, TASKS
 from slipgauge.sources.tables import Source, open_source
 
 
@@ -25,6 +25,7 @@ def hierarchy_kpi_rollup(spark: SparkSession, source: Source, as_of: date = AS_O
     A task whose chain of parents breaks counts only below the break.
     """
     tables = open_source(spark, source)
+    tables.open(TASKS, SUBTASKS, *LEVEL_TABLES)
     tasks = with_subtask_progress(distinct_tasks(tables, as_of), tables)
     children = {"subtasks": "sum(num_subtasks)", "completed_subtasks": "sum(num_completed_subtasks)"}
     tallies = tally(tasks, "major_activity_id", **children)
@@ -44,6 +45,7 @@ def hierarchy_kpi_rollup(spark: SparkSession, source: Source, as_of: date = AS_O
 def goal_kpis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Progress per strategic goal. Unlike in the dataset, a task counts for every goal that its KSI serves."""
     tables = open_source(spark, source)
+    tables.open(TASKS, *LEVEL_TABLES, KSI_GOALS, GOALS)
     tallies = tally(distinct_tasks(tables, as_of, text=["major_activity_id"]), "major_activity_id")
     *lower_levels, top = LEVELS
     for level in lower_levels:

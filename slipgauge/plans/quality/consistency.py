@@ -1,4 +1,4 @@
-"""How far the stored overdue flag and the two routes to a department agree with the facts."""
+"""How far the stored overdue flag, the weights and the two routes to a department can be trusted."""
 
 from datetime import date
 
@@ -78,3 +78,17 @@ def department_data_quality(spark: SparkSession, source: Source, as_of: date = A
         percentage("count_if(calculated_overdue)", "count(*)").alias("overdue_rate"),
         percentage(overdue_by_real_dates, "count_if(NOT on_fallback_date)").alias("overdue_rate_real_dates"),
     )
+
+
+def zero_weight_check(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Whether a weight of zero marks trivial work or is only a form's default, by comparing it with other weights.
+
+    Trivial tasks would be shorter and less often overdue. If they look like the rest, zero most likely means unset.
+    """
+    kind = "CASE WHEN task_weight IS NULL THEN 'missing' WHEN task_weight = 0 THEN 'zero' ELSE 'set' END"
+    kinds = distinct_tasks(open_source(spark, source), as_of).groupBy(*named(weight_kind=kind))
+    return kinds.agg(
+        *named(tasks="count(*)", mean_planned_days="avg(datediff(planned_end_date, planned_start_date))"),
+        percentage("count_if(calculated_overdue)", "count(*)").alias("overdue_rate"),
+        percentage("count_if(actual_start_date IS NULL)", "count(*)").alias("pct_no_actual_start"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slipgauge.functions.expressions import named
 from slipgauge.operators.frames import as_rows
 from slipgauge.operators.joins import lookup
-from slipgauge.plans.dataset.hierarchy import LEVELS
+from slipgauge.plans.dataset.hierarchy import LEVEL_TABLES, LEVELS
 from slipgauge.sources.schemas import DEPARTMENTS, GOALS, KSI_GOALS, POSITIONS, TASKS, USERS, Table
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
@@ -20,6 +20,7 @@ from slipgauge.sources.tables import Source, SourceTables, open_source
 def join_fanout(spark: SparkSession, source: Source) -> DataFrame:
     """Task rows after each left join up the hierarchy and the organisation, with repeats kept and with them removed."""
     tables = open_source(spark, source)
+    tables.open(TASKS, *LEVEL_TABLES, KSI_GOALS, GOALS, POSITIONS, DEPARTMENTS, USERS)
     return _hierarchy_fanout(tables).unionByName(_organisation_fanout(tables))
 
 

@@ -61,10 +61,10 @@ def test_metrics_and_errors_follow_from_the_published_scores(outputs, scores):
 
 
 def test_the_review_reports_on_the_published_scores(spark, messy_source, outputs, scores):
-    assert review_scores(spark, messy_source, outputs.folder).where("row_count > 0").count() == 5
+    assert review_scores(spark, messy_source, outputs.folder).where("row_count > 0").count() == 6
     report = outputs.table("score_evaluation_report").read().first()
     assert report.average_precision == pytest.approx(brute_force.average_precision(scores.values()))
-    for name in ("score_summary", "department_ranking_metrics", "approx_score_metrics"):
+    for name in ("score_summary", "score_calibration", "department_ranking_metrics", "approx_score_metrics"):
         assert sum(row.cases for row in outputs.table(name).read().collect()) == len(scores)
 
 

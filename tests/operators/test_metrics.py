@@ -62,6 +62,11 @@ def test_trade_off(spark, at_scale):
     )
 
 
+def test_a_certain_score_falls_into_the_top_calibration_band(spark):
+    bands = metrics.calibration(frame(spark, "y int, p double", [*TEXTBOOK, (0, 1.0), *NOT_CASES]), "y", "p", bands=2)
+    assert_rows(bands, [(0, 3, 0.85 / 3, 1 / 3), (0.5, 2, 0.9, 0.5)])
+
+
 def test_groups_are_evaluated_apart(spark, at_scale):
     groups = {"a": noisy_cases(200, seed=2), None: noisy_cases(400, seed=3), "one class": [(True, 0.2)]}
 
