@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -46,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slipgauge", description="Audit, report on and score work-tracking data.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function)
+        description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, function)
     return parser
@@ -56,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, show the start of its result and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     function = COMMANDS[options.pop("command")]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("slipgauge").setLevel(logging.INFO)
     try:
         result = _run(SparkSession.getActiveSession() or build_session(), function, options)
     except SlipgaugeError as error:

@@ -1,5 +1,6 @@
 """The routine reporting jobs."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -18,6 +19,8 @@ from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import DATASET
 from slipgauge.sources.tables import Source, open_source
 
+_log = logging.getLogger(__name__)
+
 _INDICATORS = {
     "org_kpis": scorecards.organisation,
     "department_kpis": scorecards.departments,
@@ -50,7 +53,10 @@ def reporting_run(spark: SparkSession, source: Source, output: str | None = None
     notes = {"origin": {"source": tables.fingerprint(), "as_of": as_of.isoformat()}}
 
     def is_pending(name: str) -> bool:
-        return outputs.table(name).note("origin") != notes["origin"]
+        finished = outputs.table(name).note("origin") == notes["origin"]
+        if finished:
+            _log.info("kept %s, which is already up to date", outputs.path(name))
+        return not finished
 
     dataset = outputs.table(DATASET.name)
     if is_pending(AUDIT):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from slipgauge.operators.frames import constant_table
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.published import Publication
 
+_log = logging.getLogger(__name__)
+
 # Columns that are only known once the outcome is, and so must never be model inputs.
 OUTCOME_COLUMNS = frozenset(
     {
@@ -80,6 +83,7 @@ class RiskModel:
                 f"training needs both classes, but has {matrix.train_overdue} overdue "
                 f"and {matrix.train_on_time} on-time tasks"
             )
+        _log.info("fitting on %d overdue and %d on-time tasks", matrix.train_overdue, matrix.train_on_time)
         classifier = GBTClassifier(
             weightCol="row_weight",
             maxIter=boosting.trees,

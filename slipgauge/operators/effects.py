@@ -1,5 +1,6 @@
 """Ridge regression on two crossed factors that both have too many levels for one coefficient vector."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from slipgauge.functions.expressions import named
 from slipgauge.operators.joins import repeated_lookup
 from slipgauge.runtime.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def crossed_effects(
     cells: DataFrame,
@@ -76,7 +79,7 @@ class _Equations:
 
 def _solve(equations: _Equations, allowed_residual: float, max_iterations: int) -> DataFrame:
     state = equations.initial_state()
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         state = materialize(equations.with_image(state))
         sums = state.agg(
             *named(
@@ -87,6 +90,7 @@ def _solve(equations: _Equations, allowed_residual: float, max_iterations: int)
                 image_norm="sum(image * image / diagonal)",
             )
         ).first()
+        _log.info("iteration %d: residual %.3g, allowed %.3g", iteration, sums.largest_residual, allowed_residual)
         if sums.largest_residual <= allowed_residual:
             return state
         step = sums.residual_norm / sums.curvature

@@ -8,6 +8,7 @@ Nothing is ever deleted; :meth:`Publication.unused_parts` tells a retention job
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect
 from collections.abc import Callable, Mapping, Sequence
@@ -27,6 +28,8 @@ _VERSIONS = "_versions"
 _MAX_CHANGE_PARTS = 8
 _REWRITE_SHARE = 0.25
 
+_log = logging.getLogger(__name__)
+
 Check = Callable[[DataFrame], None]
 
 
@@ -79,6 +82,7 @@ class Publication:
         pending.create(json.dumps(asdict(version)))
         if not pending.rename_to(self._version_file(version.number)):
             raise PublicationError(f"another writer has published version {version.number} in {self.folder}")
+        _log.info("published %s", self.paths(version)[-1])
 
     def paths(self, version: Version) -> list[str]:
         """The full paths of a version's parts."""

@@ -14,6 +14,7 @@ from slipgauge.model.training import train
 from slipgauge.plans.features.split import with_split
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_same, rows_of
+from tests.support.frames import physical_plan
 
 FEW_TREES = Boosting(trees=5)
 
@@ -107,6 +108,10 @@ def test_the_earliest_errors_of_each_kind_are_the_samples(training):
         assert marks == [place < 3 for place in range(len(marks))]
 
 
+def test_samples_are_picked_without_gathering_all_errors_of_a_kind(training):
+    assert "row_number(), 3, Partial" in physical_plan(training.errors())
+
+
 def test_inputs_that_never_vary_give_even_odds_and_no_importances(spark, features):
     constants = {"department_id": F.lit("old"), "started_late_cat": F.lit("late"), "is_planned": F.lit(True)}
     numbers = [name for name, kind in features.dtypes if kind.startswith(("int", "bigint", "decimal"))]
