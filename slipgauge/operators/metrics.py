@@ -13,6 +13,7 @@ from slipgauge.errors import ParameterError
 from slipgauge.functions.expressions import named
 from slipgauge.functions.ratios import fraction_or_zero
 from slipgauge.operators.frames import as_rows
+from slipgauge.operators.joins import lookup
 from slipgauge.operators.ordered import running_totals
 from slipgauge.runtime.workspace import materialize
 
@@ -100,8 +101,8 @@ def estimate_groups(
     """Per group: exact ``cases`` and ``positives``, and estimates of ``roc_auc`` and ``median_score``.
 
     Scores from 0 to 1 are counted into ``bins`` equal bins, so only histograms are shuffled. The median is off by
-    at most one bin. Pairs that share a bin count as ties, which bounds the error of the ROC-AUC; if scores are so
-    bunched that the bound exceeds ``tolerance`` in any group, the exact curve is used instead.
+    at most one bin. Pairs that share a bin count as ties, which bounds the error of the ROC-AUC. A group whose
+    scores are so bunched that the bound exceeds ``tolerance`` is worked out exactly instead.
     """
     bin_no = F.expr(f"floor(least(greatest(score, 0), 1) * {bins:d}) AS bin")
     binned = _cases(scored, label, score, by).groupBy(*by, bin_no)
@@ -111,9 +112,13 @@ def estimate_groups(
         running, total = F.sum(value).over(group.orderBy(F.desc("bin"))), F.sum(value).over(group)
         histogram = histogram.withColumns({f"running_{value}": running, f"total_{value}": total})
     estimates = materialize(_summarise_bins(histogram, by))
-    if not estimates.where(F.col("error_bound") > tolerance).isEmpty():
-        curve = score_curve(scored, label, score, by)
-        estimates = _summarise_bins(curve.select("*", *named(low="score", high="score")), by)
+
+    is_unsure, group_key = F.zeroifnull("error_bound") > tolerance, F.struct(*by).alias("_key")
+    unsure = estimates.where(is_unsure).select(group_key, F.lit(True).alias("_unsure"))
+    if not unsure.isEmpty():
+        bunched = lookup(scored.select("*", group_key), unsure, "_key", spread_by=score).where("_unsure")
+        curve = score_curve(bunched, label, score, by).select("*", *named(low="score", high="score"))
+        estimates = estimates.where(~is_unsure).unionByName(_summarise_bins(curve, by))
     return estimates.drop("error_bound")
 
 

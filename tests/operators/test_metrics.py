@@ -86,7 +86,7 @@ def test_groups_are_evaluated_apart(spark, at_scale):
 def test_estimates_stay_within_their_tolerance(spark, spread):
     groups = {"a": noisy_cases(3000, seed=4, digits=6, **spread), "b": noisy_cases(9, seed=5)}
     estimates = metrics.estimate_groups(grouped(spark, groups), "y", "p", ["team"]).collect()
-    assert {row.team for row in estimates} == set(groups)
+    assert sorted(row.team for row in estimates) == sorted(groups)
     for row in estimates:
         cases = groups[row.team]
         assert (row.cases, row.positives) == (len(cases), sum(label for label, _ in cases))
