@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slipgauge.errors import ConvergenceError, ParameterError
 from slipgauge.functions.expressions import named
 from slipgauge.operators.joins import repeated_lookup
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import materialize, release, supersede
 
 _log = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ def crossed_effects(
     ):
         equations = _Equations(cells, with_levels, with_controls, float(penalty))
         solution = _solve(equations, tolerance * penalty, max_iterations)
+    release(cells)
     return solution.select(F.col("level").alias(factor), "effect")
 
 
@@ -80,7 +81,7 @@ class _Equations:
 def _solve(equations: _Equations, allowed_residual: float, max_iterations: int) -> DataFrame:
     state = equations.initial_state()
     for iteration in range(max_iterations):
-        state = materialize(equations.with_image(state))
+        state = supersede(state, equations.with_image(state))
         sums = state.agg(
             *named(
                 largest_residual="coalesce(max(abs(residual)), 0)",

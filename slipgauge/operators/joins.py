@@ -10,19 +10,22 @@ from slipgauge.operators.skew import SLICE, HotKeys, is_small
 from slipgauge.runtime.session import shuffle_partitions
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot: HotKeys | None = None) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that has at most one row per ``key``.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot: HotKeys | None = None, how: str = "left"
+) -> DataFrame:
+    """Left-join, or with ``how`` inner-join, ``rows`` to a ``table`` that has at most one row per ``key``.
 
     A table whose inputs fit under the broadcast threshold is broadcast. Beyond that both sides are shuffled, with
     the rows of each hot key spread over several tasks by ``spread_by``, a column that tells those rows apart.
-    Pass ``hot`` to reuse a measurement, or to take it on a table that is cheaper to compute than ``rows``.
+    Pass ``hot`` to reuse a measurement, or to take it on a table that is cheaper to compute than ``rows``. With it,
+    ``rows`` can also be a stream.
     """
     if is_small(table):
-        return rows.join(F.broadcast(table), key, "left")
+        return rows.join(F.broadcast(table), key, how)
     hot = hot or HotKeys(rows, key)
     if not hot.found:
-        return rows.join(table, key, "left")
-    return hot.split(rows, key, spread_by).join(hot.replicate(table, key), [key, SLICE], "left").drop(SLICE)
+        return rows.join(table, key, how)
+    return hot.split(rows, key, spread_by).join(hot.replicate(table, key), [key, SLICE], how).drop(SLICE)
 
 
 def resolve(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot: HotKeys | None = None) -> DataFrame:

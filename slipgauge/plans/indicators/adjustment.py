@@ -12,7 +12,7 @@ from slipgauge.operators.joins import lookup
 from slipgauge.plans.dataset.hierarchy import with_ancestors
 from slipgauge.plans.dataset.organisation import positions_with_department
 from slipgauge.plans.dataset.tasks import distinct_tasks
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import materialize, release
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
 
@@ -33,6 +33,7 @@ def adjusted_position_rates(spark: SparkSession, source: Source, as_of: date = A
     based = lookup(cells, rates.select("position_id", "department_rate"), "position_id", spread_by="ksi_id")
     excess = based.where("department_rate IS NOT NULL").selectExpr("*", "overdue - tasks * department_rate AS excess")
     effects = crossed_effects(excess, "position_id", "ksi_id", size="tasks", total="excess", penalty=penalty)
+    release(cells)
 
     overall_rate = rates.agg(F.expr("sum(overdue) / sum(tasks)")).scalar()
     return rates.join(effects, "position_id").select(

@@ -43,9 +43,20 @@ class Location:
         """Give the file a name that is still free, and say whether that worked."""
         return not target.exists() and self._file_system.rename(self._path, target._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application ends."""
+
+class OwnFolder(Location):
+    """A folder that this run has made under a name of its own. Nothing else can be removed through this library."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._path)
+        self.path = path
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)

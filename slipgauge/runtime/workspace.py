@@ -4,15 +4,17 @@ import re
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.errors import ConfigurationError
-from slipgauge.runtime.files import Location
+from slipgauge.runtime.files import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _choosing_folder = threading.Lock()
+_scratch_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/slipgauge-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
-    return folder
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,6 +42,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage. Unlike a checkpoint, the table keeps column pruning and has a known size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that no plan will read again. Others are left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, which may read ``table``, and then release that. A loop thus keeps only its last state."""
+    successor = materialize(rows)
+    release(table)
+    return successor
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/slipgauge-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder

@@ -19,6 +19,7 @@ from slipgauge.plans.indicators.exploration import approx_delay_quantiles
 from slipgauge.plans.quality.profiles import approx_key_profile
 from slipgauge.sources.schemas import CURRENT_STATE_TABLES, HISTORY, TASKS
 from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.folders import scratch_folders
 from tests.support.frames import frame
 from tests.support.tables import messy_rows, write_tables
 
@@ -119,6 +120,12 @@ def test_a_huge_confounded_cell_converges_quickly(confounded_cells):
     assert [effect for _, effect in rows_of(effects)] == pytest.approx(expected[:3], abs=1e-7)
 
 
+def test_a_solve_leaves_only_its_solution_behind(spark, confounded_cells):
+    earlier = scratch_folders(spark)
+    assert crossed_effects(confounded_cells, "post", "topic", "n", "total", penalty=20).count() == 3
+    assert len(scratch_folders(spark) - earlier) == 1
+
+
 def test_a_fit_that_does_not_converge_says_so(confounded_cells):
     with pytest.raises(ConvergenceError, match="after 1 iterations"):
         crossed_effects(confounded_cells, "post", "topic", "n", "total", penalty=20, max_iterations=1)

@@ -6,9 +6,10 @@ from unittest.mock import Mock
 import pytest
 
 from slipgauge.errors import ConfigurationError
-from slipgauge.runtime.files import Location
+from slipgauge.runtime.files import OwnFolder
 from slipgauge.runtime.session import map_concurrently
-from slipgauge.runtime.workspace import materialize, shared_folder
+from slipgauge.runtime.workspace import materialize, release, shared_folder, supersede
+from tests.support.folders import scratch_folders
 
 
 def session_without_checkpoints(master, setting=None):
@@ -44,7 +45,21 @@ def test_a_single_machine_gets_a_temporary_folder():
 
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        Location(spark, str(tmp_path)).make_temporary_folder()
+        OwnFolder(spark, str(tmp_path))
+
+
+def test_a_loop_keeps_only_its_last_table(spark):
+    earlier, state = scratch_folders(spark), materialize(spark.range(1))
+    for _ in range(3):
+        state = supersede(state, state.selectExpr("id + 1 AS id"))
+    assert (state.first().id, len(scratch_folders(spark) - earlier)) == (3, 1)
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(path := str(tmp_path / "given"))
+    given, stored = spark.read.parquet(path), materialize(spark.range(2))
+    release(given, stored.where("id > 0"))
+    assert (given.count(), stored.count()) == (3, 2)
 
 
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
