@@ -53,8 +53,8 @@ class BenchmarkIndex:
 
         elements = F.concat("window", F.col("items").cast("array<string>"))
         size = F.octet_length(F.array_join(elements, "")) + _BYTES_PER_ELEMENT * F.size(elements)
-        shortest, total = self._windows.agg(F.min(F.size("window")), F.sum(size)).first()
-        self._hashed_words = shortest or 1
+        lengths, total = self._windows.agg(F.collect_set(F.size("window")), F.sum(size)).first()
+        self._lengths = sorted(lengths) or [window]
         self._parts = math.ceil((total or 1) / broadcast_bytes)
 
     def report(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,22 +96,27 @@ class BenchmarkIndex:
         )
 
     def _scan(self, worded: DataFrame, part: int) -> DataFrame:
-        """A row per hit in one part of the set. Each text's first position is kept too, so that clean texts show."""
-        keyed = self._windows.withColumn("key", self._key(F.col("window"), F.lit(0)))
+        """A row per hit in one part of the set. Each text's first position is kept too, so that clean texts show.
+
+        A position is probed once for each length of window that the benchmark has, which is usually just one.
+        """
+        keyed = self._windows.withColumn("key", self._key(F.col("window"), F.lit(0), F.size("window")))
         windows = keyed.where(F.pmod("key", F.lit(self._parts)) == part)
-        last_start = F.greatest(F.size("words") - self._hashed_words, F.lit(0))
-        positions = worded.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
 
-        start, length = F.col("start"), F.size("window")
-        probed = self._key(F.col("words"), start) == F.col("key")
+        start, length = F.col("start"), F.col("length")
+        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))
+        probes = worded.withColumn("length", F.explode(F.lit(self._lengths))).withColumn("start", F.explode(starts))
+        found = self._key(F.col("words"), start, length) == F.col("key")
         confirmed = F.slice("words", start + 1, length) == F.col("window")
-        hits = positions.join(F.broadcast(windows), probed & confirmed, "left").where("key IS NOT NULL OR start = 0")
-        span = F.when(F.isnotnull("key"), F.struct(start.alias("first_word"), (start + length - 1).alias("last_word")))
+        hits = probes.join(F.broadcast(windows), found & confirmed, "left").where("key IS NOT NULL OR start = 0")
+        ends = F.struct(start.alias("first_word"), (start + F.size("window") - 1).alias("last_word"))
+        span = F.when(F.isnotnull("key"), ends)
         return hits.select("id", "digest", F.size("words").cast("long").alias("n_words"), span.alias("span"), "items")
 
-    def _key(self, words: Column, start: Column) -> Column:
-        """A hash of as many words as the shortest window has, so that one probe serves windows of all lengths."""
-        return F.xxhash64(*[F.get(words, start + offset) for offset in range(self._hashed_words)])
+    def _key(self, words: Column, start: Column, length: Column) -> Column:
+        """A hash of ``length`` words that reads them in place, where a slice would copy them."""
+        offsets = range(self._lengths[-1])
+        return F.xxhash64(*[F.when(length > offset, F.get(words, start + offset)) for offset in offsets])
 
 
 def _words(text: Column) -> Column:
