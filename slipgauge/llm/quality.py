@@ -2,7 +2,7 @@
 
 Each class is a Gaussian over :mod:`slipgauge.llm.document_statistics`. Its covariance is shrunk towards the pooled
 one and then towards a diagonal, so it stays invertible when a class is small or a statistic is constant. Training is
-one aggregation over all labelled documents, and scoring needs no shuffle.
+one aggregation of moments. Neither it nor scoring shuffles any text.
 """
 
 from collections.abc import Iterator
@@ -55,12 +55,14 @@ def fit_quality_model(
     text_col: str = "text",
     label_col: str = "quality",
     *,
-    pooling: float = 0.1,
+    pooling: float = 0.5,
     shrinkage: float = 0.1,
+    max_examples: int = 50_000,
 ) -> QualityModel:
-    """Fit on every document that has a row in ``labels``, where 1 means good and 0 poor. Only the text is an input.
+    """Fit on the documents that have a row in ``labels``, where 1 means good and 0 poor. Only the text is an input.
 
     ``pooling`` is the weight of the pooled covariance, and ``shrinkage`` that of the statistics' overall variances.
+    At most ``max_examples`` labels are used, drawn by a hash of the id, which bounds their broadcast.
 
     Labels that are null or anything else, and null ids, are ignored. Repeated labels count once, conflicting ones once
     each, and a repeated document as often as it came. A class without examples takes the shape of the other, so the
@@ -68,11 +70,10 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ParameterError("pooling must be in [0, 1] and shrinkage in (0, 1]")
-    texts = id_and_text(docs, id_col, text_col)
-    # Joining after the statistics are taken spares the texts a shuffle.
-    points = texts.mapInArrow(_with_statistics, f"{texts.schema[:1].toDDL()}, point array<double>")
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("double").alias("label"))
-    examples = points.join(marks.where("label IN (0, 1)").distinct(), "id").select("label", "point")
+    usable = marks.where("id IS NOT NULL AND label IN (0, 1)").distinct()
+    drawn = usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_examples)
+    examples = id_and_text(docs, id_col, text_col).join(F.broadcast(drawn), "id").select("label", "text")
     parts = examples.mapInArrow(_partial_moments, "place long, value double")
     places, values = parts.groupBy("place").sum("value").toArrow().columns
     side = len(STATISTICS) + 1
@@ -103,20 +104,13 @@ def drop_poor_quality(
     return on_all_cores(docs).where(quality_score(model, F.col(text_col)) >= acceptance)
 
 
-def _with_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        points = text_statistics(Texts.of(block["text"]))
-        lists = pa.ListArray.from_arrays(np.arange(len(block) + 1) * len(STATISTICS), points.ravel())
-        yield pa.record_batch([block["id"], lists], ["id", "point"])
-
-
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per class, the sums of products of the statistics and a leading 1, which hold count, sums and squares."""
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for batch in batches:
-        points = np.insert(batch["point"].flatten().to_numpy().reshape(-1, len(STATISTICS)), 0, 1.0, axis=1)
+    for block in text_blocks(batches):
+        points = np.insert(text_statistics(Texts.of(block["text"])), 0, 1.0, axis=1)
         for label in (0, 1):
-            own = points[batch["label"].to_numpy() == label]
+            own = points[block["label"].to_numpy() == label]
             moments[label] += own.T @ own
     yield pa.record_batch([np.arange(moments.size), moments.ravel()], ["place", "value"])
 

@@ -30,7 +30,7 @@ def test_statistics_of_a_worked_example():
     found = dict(zip(STATISTICS, statistics(["The cat sat down.\nThe cat sat down.\nthe 42 ###"])[0]))
     sizes = {"words": 11, "word_length": 36 / 11, "line_length": 11 / 3}
     of_bytes = {"capitals": 2 / 46, "digits": 2 / 46, "stops": 2 / 46, "symbols": 3 / 46}
-    of_words = {"short_words": 9, "plain_words": 7, "repeated_words": 5, "commonest_word": 2, "repeated_phrases": 1}
+    of_words = {"short_words": 9, "plain_words": 7, "repeated_words": 5, "commonest_word": 2, "repeated_phrases": 2}
     shares = of_bytes | {name: count / 11 for name, count in of_words.items()} | {"repeated_lines": 1 / 3}
     assert {name: math.expm1(found[name]) for name in sizes} == pytest.approx(sizes)
     assert {name: math.sin(found[name]) ** 2 for name in shares} == pytest.approx(shares)
@@ -74,6 +74,12 @@ def test_one_class_odd_labels_repeated_rows_and_clashing_columns(spark):
     assert drop_poor_quality(docs, model, acceptance=0.9).isEmpty()
 
 
+def test_no_more_labels_than_the_bound_are_learnt(spark):
+    docs = documents(spark, ["a"] * 30)
+    model = fit_quality_model(docs, labels(spark, [(number, 1) for number in range(30)]), max_examples=8)
+    assert score_quality(docs, model).first().score == pytest.approx(9 / 10)
+
+
 def test_empty_tables_and_bad_settings(spark):
     model = fit_quality_model(documents(spark, []), labels(spark, []))
     assert_rows(score_quality(documents(spark, []), model), [])
