@@ -79,8 +79,9 @@ def mine_rules(
 
     A rule needs ``min_support``, ``min_confidence`` and ``min_examples`` blocked URLs, and is dropped if a part of it
     is a rule already. FP-growth takes time exponential in the number of tokens that many URLs share, so a URL with over
-    ``max_url_tokens`` frequent tokens is mined by those most typical of blocked URLs. Together with ``min_support``
-    and ``max_rule_tokens``, that bounds the number of combinations, however many URLs there are.
+    ``max_url_tokens`` frequent tokens proposes rules from those most typical of blocked URLs. Together with
+    ``min_support`` and ``max_rule_tokens``, that bounds the number of combinations, however many URLs there are. The
+    proposed rules are then tried on all tokens of all labelled URLs, so support and confidence are always exact.
 
     Rows with a null label are ignored, and repeated rows all count. Without blocked URLs there are no rules.
     """
@@ -102,11 +103,11 @@ def mine_rules(
     def has_confident_part(items: frozenset[int]) -> bool:
         return any(frozenset(part) in confident for size in range(1, len(items)) for part in combinations(items, size))
 
-    def rule(items: frozenset[int]) -> MinedRule:
-        rarest_first = sorted((tokens[item] for item in items), key=lambda token: (frequency[token], token))
-        return MinedRule(tuple(rarest_first), blocked[items] / total, blocked[items] / counts[items])
+    def rarest_first(items: frozenset[int]) -> tuple[str, ...]:
+        return tuple(sorted((tokens[item] for item in items), key=lambda token: (frequency[token], token)))
 
-    rules = [rule(items) for items in confident if not has_confident_part(items)]
+    proposed = [rarest_first(items) for items in confident if not has_confident_part(items)]
+    rules = [rule for rule in _measured(proposed, examples, total) if rule.confidence >= min_confidence]
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -123,8 +124,13 @@ def judge_urls(
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in listed):
         raise ParameterError(f"a verdict must be {ALLOW} or {BLOCK}")
     url = F.col(url_col).cast("string")
-    found = {"listed": _longest_listed(host_of(url), path_of(url), listed), "mined": _first_mined(url, mined)}
-    parts = {"row": F.struct("*"), "host": host_of(url), "path": path_of(url), **found}
+    parts = {
+        "row": F.struct("*"),
+        "host": host_of(url),
+        "path": path_of(url),
+        "listed": _longest_listed(host_of(url), path_of(url), listed),
+        "mined": F.array_min(_matching(url_tokens(url), [rule.tokens for rule in mined])),
+    }
     judged = pages.select(*[column.alias(name) for name, column in parts.items()])
     added = {
         "host": F.col("host"),
@@ -172,19 +178,23 @@ def _longest_listed(host: Column, path: Column, rules: Sequence[ListedRule]) ->
     return let(path, lambda own: F.array_min(F.filter(candidates, lambda rule: own.startswith(rule["path"]))))
 
 
-def _first_mined(url: Column, rules: Sequence[MinedRule]) -> Column:
+def _matching(tokens: Column, rules: Sequence[tuple[str, ...]]) -> Column:
+    """``order`` and ``tokens`` of every rule that a URL matches, from an index of the rules by their first token."""
     by_token = defaultdict(list)
-    for order, rule in enumerate(rules):
-        by_token[rule.tokens[0]].append({"order": order, "tokens": rule.tokens})
+    for order, needed in enumerate(rules):
+        by_token[needed[0]].append({"order": order, "tokens": needed})
     index = _LiteralIndex(by_token, "array<struct<order: int, tokens: array<string>>>")
 
-    def first_match(tokens: Column) -> Column:
-        def matches(rule: Column) -> Column:
-            return F.forall(rule["tokens"], lambda token: F.array_contains(tokens, token))
+    def satisfied(own: Column) -> Column:
+        return F.filter(F.flatten(index.found(own)), lambda rule: F.size(F.array_except(rule["tokens"], own)) == 0)
+
+    return let(tokens, satisfied)
 
-        return F.array_min(F.filter(F.flatten(index.found(tokens)), matches))
 
-    return let(url_tokens(url), first_match)
+def _measured(rules: Sequence[tuple[str, ...]], examples: DataFrame, total: int) -> list[MinedRule]:
+    matches = examples.select(F.explode(_matching(F.col("tokens"), rules)["order"]).alias("order"), "blocked")
+    counts = matches.groupBy("order").agg(F.count_if("blocked"), F.count("*")).collect()
+    return [MinedRule(rules[order], blocked / total, blocked / matched) for order, blocked, matched in counts]
 
 
 def _frequent_tokens(examples: DataFrame, least: int) -> dict[str, int]:

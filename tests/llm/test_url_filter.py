@@ -83,6 +83,11 @@ def test_a_flood_of_one_long_url_does_not_explode(spark):
     assert len(rules) == 14 and all(len(rule.tokens) == 1 for rule in rules)
 
 
+def test_a_rule_is_held_against_the_tokens_that_mining_passed_over(spark):
+    rows = [("http://a/", True)] * 10 + [("http://b/", True)] * 40 + [("http://a.b/", False)] * 10
+    assert mine_rules(labelled(spark, rows), max_url_tokens=1) == []
+
+
 def test_empty_tables_and_bad_settings(spark):
     assert mine_rules(labelled(spark, [])) == mine_rules(labelled(spark, [("http://a.test/", False)] * 20)) == []
     assert_rows(judge_urls(labelled(spark, []), LISTED_RULES), [])
