@@ -1,111 +1,108 @@
 """Removing every passage that has appeared before, exactly, by super-k-mer partitioning.
 
-The minimiser of a window of words is its short word sequence with the smallest hash. Equal windows have equal
-minimisers and so meet in the same bucket. Consecutive windows mostly share theirs, and such a run travels as one
-packed string, which takes about three times the text instead of twenty. Each bucket unpacks its runs and sorts the
-windows. Hashes only route windows and rule out unique ones; a repeat is always confirmed on the words.
+Equal windows of words have equal minimisers and so meet in the same bucket. Consecutive windows mostly share theirs,
+and such a run travels as one packed string, which takes about three times the text instead of twenty. Each bucket
+unpacks its runs and sorts the windows. Hashes only route windows; a repeat is always confirmed on the words.
 
-Two things keep buckets even. Copies of a run are settled wherever they first meet, so only the earliest travels on.
-And frequent word sequences are barred from being minimisers; a window with no other goes by its own hash.
+Three things keep buckets small, and none of them affects the result. Copies of a run are settled wherever they first
+meet, so only the earliest travels on. Frequent word sequences are barred from being minimisers. And a bucket that
+still outgrows its memory hands its runs on to a second pass, in which every window goes by its own hash.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, pairwise
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.errors import ParameterError
+from slipgauge.llm.super_kmers import PACKET, Layout, Runs, word_hashes
 from slipgauge.llm.support.expressions import BLANKS, covered_positions, without_words
 from slipgauge.llm.support.inputs import id_and_text, sample_of
-from slipgauge.llm.support.texts import (
-    Pieces,
-    Texts,
-    bounds_of,
-    numbered,
-    owners,
-    ranges,
-    run_starts,
-    text_blocks,
-    window_hashes,
-)
+from slipgauge.llm.support.texts import Texts, bounds_of, run_slices, run_starts, text_blocks, window_hashes
 from slipgauge.operators.skew import input_bytes
 from slipgauge.runtime.session import shuffle_partitions
+from slipgauge.runtime.workspace import materialize
 
-# The stored input behind one bucket, and the packed strings that a task gathers before it settles their copies.
-_INPUT_BYTES_PER_BUCKET = 8 << 20
-_GATHERED_BYTES = 48 << 20
-_MAX_BUCKETS = 1 << 24
-# A bucket is sorted in this many independent parts, so that the working arrays stay small.
-_SHELVES = 32
+# The packed strings of an average bucket, if they were compressed like the input files.
+_STORED_BYTES_PER_BUCKET = 3 << 20
+# A size that would need more buckets than this is Spark's mark for "unknown".
+_MAX_BUCKETS = 1 << 30
+_BUCKETS_PER_PARTITION_IF_UNKNOWN = 32
 _MAX_FREQUENT_SEQUENCES = 1 << 21
-_BARRED = np.uint64(2**64 - 1)
 
-_PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("shelf", "<i4")])
+_SPAN = ["id", "first_word", "last_word"]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
-    """Cut every word covered by a repeated window (see :func:`repeated_spans`), and count them in ``n_removed``.
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, count_as: str = "n_removed"
+) -> DataFrame:
+    """Cut every word covered by a repeated window (see :func:`repeated_spans`), and count them in ``count_as``.
 
-    Every row and column is kept, except an earlier ``n_removed``. A cut word takes the white space after it along. A
-    text without repeats, such as a null or empty one, is not touched. Rows with the same id get the same cuts.
+    Every row and column is kept, except that the count replaces a column of its name. A cut word takes the white space
+    after it along. A text without repeats, such as a null or empty one, is not touched. Rows with the same id get the
+    same cuts, and an empty table gives an empty one.
     """
-    spans = repeated_spans(docs, id_col, text_col, window)
-    cuts = spans.groupBy(F.col(id_col).alias("id")).agg(F.collect_list(F.struct("first_word", "last_word")).alias("spans"))
+    spans = repeated_spans(docs, id_col, text_col, window).groupBy(F.col(id_col).alias("id"))
+    cuts = spans.agg(F.collect_set(F.struct("first_word", "last_word")).alias("spans"))
     rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
     marked = rows.join(cuts, "id", "left").select("row", covered_positions(F.col("spans")).alias("removed"))
     row = F.col("row").withField(text_col, without_words(F.col("row")[text_col], F.col("removed"), BLANKS))
-    return marked.select(row.withField("n_removed", F.size("removed").cast("long")).alias("row")).select("row.*")
+    return marked.select(row.withField(count_as, F.size("removed").cast("long")).alias("row")).select("row.*")
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, *, held_bytes: int = 32 << 20
+) -> DataFrame:
     """Return ``id_col``, ``first_word`` and ``last_word`` of spans, which may overlap, that cover the repeated windows.
 
     Words are separated by ASCII white space, counted from 0 and compared unchanged. A window is ``window`` consecutive
-    words of one text. It is repeated if the same words also start at a smaller integer id, or earlier in the same
-    text, so the first occurrence always survives. Texts that are null or shorter than a window have no spans.
+    words of one text, however long. It is repeated if the same words also start at a smaller integer id, or earlier in
+    the same text, so the first occurrence always survives. Texts that are null or shorter than a window have no spans.
 
     Rows with the same id are taken for one document, and are not repeats of each other. Rows with a null id have no
-    place in the order and are left out. Other columns are ignored.
+    place in the order and are left out. Other columns are ignored. A task holds about ``held_bytes`` of runs at a time.
     """
     if window < 1:
         raise ParameterError("a window needs at least one word")
-    texts = id_and_text(docs, id_col, text_col).where("id IS NOT NULL").withColumn("id", F.col("id").cast("long"))
-    buckets = _bucket_count(texts)
-    sequence = math.ceil(window / 7)
-    barred = docs.sparkSession.sparkContext.broadcast(_frequent_sequences(texts, sequence, buckets * window))
+    texts = id_and_text(docs, id_col, text_col).where("id IS NOT NULL")
+    texts = texts.selectExpr("bigint(id) AS id", "0 AS first_word", "text")
+    found = materialize(_search(texts, window, math.ceil(window / 7), held_bytes))
+    spans, handed_on = found.where("text IS NULL"), found.where("text IS NOT NULL")
+    if not handed_on.isEmpty():
+        spans = spans.union(_search(handed_on.drop("last_word"), window, window, held_bytes))
+    return spans.select(*_SPAN).withColumnRenamed("id", id_col)
+
+
+def _search(texts: DataFrame, window: int, sequence: int, held_bytes: int) -> DataFrame:
+    """One pass with minimisers of ``sequence`` words. It gives repeated spans, and with a ``text`` undecided runs."""
+    partitions = shuffle_partitions(texts.sparkSession)
+    windows_per_run = (window - sequence + 2) / 2
+    packed_bytes = input_bytes(texts) * (1 + (window - 1) / windows_per_run)
+    buckets = partitions * (int(packed_bytes / partitions / _STORED_BYTES_PER_BUCKET) + 1)
+    if buckets > _MAX_BUCKETS:
+        buckets = partitions * _BUCKETS_PER_PARTITION_IF_UNKNOWN
+    barred = texts.sparkSession.sparkContext.broadcast(frequent_sequences(texts, sequence, buckets * window))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = _Layout(window, sequence, buckets, barred.value)
-        for runs in _gathered(map(layout.runs, text_blocks(batches))):
-            yield layout.packets(_Runs.joined(runs))
-
-    packets = texts.mapInArrow(packed, "bucket int, places binary, strings binary").repartitionById(buckets, "bucket")
-    spans = packets.mapInArrow(partial(_spans_in_bucket, window=window), "id long, first_word int, last_word int")
-    return spans.withColumnRenamed("id", id_col)
+        layout = Layout(window, sequence, buckets, barred.value)
+        return map(layout.packets, _gathered(map(layout.runs, text_blocks(batches)), held_bytes))
 
+    packets = texts.mapInArrow(packed, PACKET).repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
+    search = partial(_search_buckets, window=window, held_bytes=held_bytes, may_hand_on=sequence < window)
+    return packets.mapInArrow(search, "id long, first_word int, last_word int, text binary")
 
-def _bucket_count(texts: DataFrame) -> int:
-    """Enough buckets for each to fit into memory. An input of unknown size gets the session's shuffle partitions."""
-    by_size = input_bytes(texts) // _INPUT_BYTES_PER_BUCKET
-    return max(shuffle_partitions(texts.sparkSession), by_size if by_size <= _MAX_BUCKETS else 0)
 
-
-def _frequent_sequences(texts: DataFrame, length: int, one_in: int) -> np.ndarray:
+def frequent_sequences(texts: DataFrame, length: int, one_in: int) -> np.ndarray:
     """The hashes of the word sequences at more than one in ``one_in`` places of a sample; there are fewer than that."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            hashes = window_hashes(_word_hashes(Texts.of(block["text"]).words()), length)
+            hashes = window_hashes(word_hashes(Texts.of(block["text"]).words()), length)
             yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["hash", "times"])
 
     sample = sample_of(texts.select("text"), 1 << 20, least_fraction=0.001).mapInArrow(counted, "hash long, times long")
@@ -114,144 +111,47 @@ def _frequent_sequences(texts: DataFrame, length: int, one_in: int) -> np.ndarra
     return counts.where(F.col("times") > least).toArrow()["hash"].to_numpy().view(np.uint64)
 
 
-class _Runs(NamedTuple):
-    """Runs of consecutive windows. A run whose string is empty is already known to be a repeat."""
-
-    places: np.ndarray
-    strings: np.ndarray
-
-    @classmethod
-    def joined(cls, several: list[_Runs]) -> _Runs:
-        return cls(*map(np.concatenate, zip(*several)))
-
-    def take(self, chosen: np.ndarray) -> _Runs:
-        return _Runs(self.places[chosen], self.strings[chosen])
-
-    def settled(self) -> tuple[_Runs, np.ndarray]:
-        """The earliest run of each string, and the places of the runs that are repeats as a whole."""
-        runs = self.take(np.lexsort((self.places["start"], self.places["doc"])))
-        first = np.fromiter(map({}.setdefault, runs.strings, count()), np.int64, len(runs.strings))
-        known = ~runs.strings.astype(bool)
-        repeats = known | (runs.places != runs.places[first])
-        return runs.take(~known & (first == np.arange(len(first)))), runs.places[repeats]
-
-
-class _Layout(NamedTuple):
-    """The rule that sends a window to its bucket. It depends on nothing but the window's words."""
-
-    window: int
-    sequence: int
-    buckets: int
-    barred: np.ndarray
-
-    def runs(self, block: pa.RecordBatch) -> _Runs:
-        """Cut a block's texts into maximal runs of windows with one minimiser."""
-        words = Texts.of(block["text"]).words()
-        windows = np.maximum(np.diff(words.bounds) - self.window + 1, 0)
-        starts, texts = ranges(words.bounds[:-1], windows), owners(bounds_of(windows))
-        minimisers = self._minimisers(_word_hashes(words))[starts]
-
-        heads = run_starts(texts, minimisers)
-        places = np.empty(len(heads), _PLACE)
-        places["doc"] = block["id"].to_numpy()[texts[heads]]
-        places["start"] = starts[heads] - words.bounds[texts[heads]]
-        places["windows"] = np.diff(heads, append=len(starts))
-        places["shelf"] = self._shelves(minimisers[heads])
-        strings = words.runs(starts[heads], starts[heads] + places["windows"] + self.window - 1)
-        return _Runs(places, np.array(strings, object))
-
-    def packets(self, runs: _Runs) -> pa.RecordBatch:
-        """One compressed row per bucket. Settled repeats ride along without their text, spread by document."""
-        earliest, repeats = runs.settled()
-        repeats["shelf"] = self._shelves(repeats["doc"])
-        runs = _Runs.joined([earliest, _Runs(repeats, np.full(len(repeats), b"", object))])
-        places, strings = runs.take(np.argsort(runs.places["shelf"] // _SHELVES, kind="stable"))
-        buckets = places["shelf"] // _SHELVES
-        heads = run_starts(buckets)
-        cuts = [slice(*ends) for ends in pairwise([*heads, len(buckets)])]
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed_places = pa.array([compress(places[cut].tobytes()) for cut in cuts], pa.binary())
-        packed_strings = pa.array([compress(b"\n".join(strings[cut])) for cut in cuts], pa.binary())
-        return pa.record_batch([buckets[heads], packed_places, packed_strings], ["bucket", "places", "strings"])
-
-    def _minimisers(self, word_hashes: np.ndarray) -> np.ndarray:
-        smallest = window_hashes(word_hashes, self.sequence)
-        smallest[np.isin(smallest, self.barred)] = _BARRED
-        covered, width = 1, self.window - self.sequence + 1
-        while covered < width:
-            step = min(covered, width - covered)
-            smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-        if (without := smallest == _BARRED).any():
-            smallest[without] = window_hashes(word_hashes, self.window)[without]
-        return smallest
-
-    def _shelves(self, keys: np.ndarray) -> np.ndarray:
-        return (window_hashes(keys, 1) >> 16) % (self.buckets * _SHELVES)
-
-
-def _word_hashes(words: Pieces) -> np.ndarray:
-    codes, distinct = numbered(words.values())
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(distinct)), np.uint64, len(distinct))[codes]
-
-
-def _gathered(several: Iterable[_Runs]) -> Iterator[list[_Runs]]:
-    """Lists of runs of a bounded size. Each is emptied once it has been used."""
-    gathered, size = [], 0
+def _gathered(several: Iterable[Runs], held_bytes: int) -> Iterator[Runs]:
+    """Join runs until they take up ``held_bytes``, so that as many copies as possible meet."""
+    held, size = [], 0
     for runs in several:
-        gathered.append(runs)
-        size += sum(map(len, runs.strings)) + runs.places.nbytes
-        if size >= _GATHERED_BYTES:
-            yield gathered
-            gathered.clear()
-            size = 0
-    if gathered:
-        yield gathered
-
-
-def _unpacked(packets: pa.RecordBatch) -> _Runs:
-    expand = zstandard.ZstdDecompressor().decompress
-    places = np.frombuffer(b"".join(expand(packet.as_buffer()) for packet in packets["places"]), _PLACE)
-    strings = [run for packet in packets["strings"] for run in expand(packet.as_buffer()).split(b"\n")]
-    return _Runs(places, np.array(strings, object))
-
-
-def _spans_in_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    distinct = _Runs(np.empty(0, _PLACE), np.empty(0, object))
-    for arrived in _gathered(map(_unpacked, batches)):
-        distinct, repeats = _Runs.joined([distinct, *arrived]).settled()
-        yield _spans(repeats["doc"], repeats["start"], repeats["windows"], window)
-    shelves = distinct.places["shelf"]
-    for shelf in np.unique(shelves):
-        docs, starts = _repeated_windows(distinct.take(shelves == shelf), window)
-        yield _spans(docs, starts, np.ones_like(starts), window)
-
-
-def _repeated_windows(runs: _Runs, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The document and start of every window that is not the earliest of its kind."""
-    data = b"".join(runs.strings)
-    codes, _ = numbered(Pieces.of_spaced_words(data).values())
-    windows = runs.places["windows"]
-    first_words = bounds_of(windows + window - 1)[:-1]
-    positions, run = ranges(first_words, windows), owners(bounds_of(windows))
-
-    kinds, _ = numbered(window_hashes(codes, window)[positions])
-    doubtful = np.bincount(kinds)[kinds] > 1
-    positions, run = positions[doubtful], run[doubtful]
-    docs, starts = runs.places["doc"][run], runs.places["start"][run] + positions - first_words[run]
-
-    contents = np.lib.stride_tricks.sliding_window_view(codes, window)[positions]
-    _, kinds = np.unique(contents.view(f"V{contents.itemsize * window}").ravel(), return_inverse=True)
-    order = np.lexsort((starts, docs, kinds))
-    earliest = order[run_starts(kinds[order])][kinds]
-    repeated = (docs != docs[earliest]) | (starts != starts[earliest])
-    return docs[repeated], starts[repeated]
-
-
-def _spans(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, window: int) -> pa.RecordBatch:
+        held.append(runs)
+        size += runs.size()
+        if size >= held_bytes:
+            yield Runs.joined(held)
+            held, size = [], 0
+    if held:
+        yield Runs.joined(held)
+
+
+def _search_buckets(
+    batches: Iterator[pa.RecordBatch], window: int, held_bytes: int, may_hand_on: bool
+) -> Iterator[pa.RecordBatch]:
+    """Work through packets that are sorted by bucket, one bucket at a time."""
+    pieces = (batch[cut] for batch in batches for cut in run_slices(batch["bucket"].to_numpy()))
+    for _, packets in groupby(pieces, lambda piece: piece["bucket"][0].as_py()):
+        distinct, outgrown = Runs(), False
+        for arrived in _gathered(map(Runs.unpacked, packets), held_bytes):
+            distinct, repeats = Runs.joined([distinct, arrived]).settled()
+            yield _spans(repeats, window)
+            if outgrown := outgrown or (may_hand_on and distinct.size() > held_bytes):
+                yield _undecided(distinct)
+                distinct = Runs()
+        yield _spans(distinct.repeated_windows(window), window)
+
+
+def _spans(places: np.ndarray, window: int) -> pa.RecordBatch:
     """The words that runs of repeated windows cover, with adjoining runs made one."""
-    order = np.lexsort((starts, docs))
-    docs, starts, passed = docs[order], starts[order], bounds_of(windows[order])
-    heads = run_starts(docs, starts - passed[:-1])
-    last_words = starts[heads] + np.diff(passed[heads], append=passed[-1]) + window - 2
-    columns = [docs[heads], starts[heads].astype(np.int32), last_words.astype(np.int32)]
-    return pa.record_batch(columns, ["id", "first_word", "last_word"])
+    places = places[np.lexsort((places["start"], places["doc"]))]
+    passed = bounds_of(places["windows"])
+    heads = run_starts(places["doc"], places["start"] - passed[:-1])
+    first_words = places["start"][heads]
+    last_words = first_words + np.diff(passed[heads], append=passed[-1]) + window - 2
+    columns = [places["doc"][heads], first_words, last_words.astype(np.int32), pa.nulls(len(heads), pa.binary())]
+    return pa.record_batch(columns, [*_SPAN, "text"])
+
+
+def _undecided(runs: Runs) -> pa.RecordBatch:
+    ends = pa.nulls(len(runs.places), pa.int32())
+    columns = [runs.places["doc"].copy(), runs.places["start"].copy(), ends, pa.array(runs.strings, pa.binary())]
+    return pa.record_batch(columns, [*_SPAN, "text"])

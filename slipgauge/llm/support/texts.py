@@ -128,6 +128,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def run_slices(column: np.ndarray) -> list[slice]:
+    """One slice for each run of equal values."""
+    return [slice(*ends) for ends in pairwise([*run_starts(column).tolist(), len(column)])]
+
+
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive integers, in a number of passes that is logarithmic in it."""
     hashes, covered = _scrambled(values.astype(np.uint64) + _ODD_MULTIPLIER), 1

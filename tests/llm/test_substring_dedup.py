@@ -7,33 +7,31 @@ import pyarrow as pa
 import pytest
 
 from slipgauge.errors import ParameterError
-from slipgauge.llm import substring_dedup
 from slipgauge.llm.queries import repeated_passages
-from slipgauge.llm.substring_dedup import remove_repeats, repeated_spans
+from slipgauge.llm.substring_dedup import frequent_sequences, remove_repeats, repeated_spans
+from slipgauge.llm.super_kmers import Layout
 from slipgauge.plain_sql import statement
 from tests.llm.corpus import ODD_TEXTS, blank_separated, corpus_sql, documents, prose, with_clashing_columns, with_ids
 from tests.support.compare import assert_rows, assert_same
 
 
-def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
-    seen, kept = set(), []
-    for words in map(blank_separated, texts):
-        removed = set()
+def repeated_positions(texts: list[str | None], window: int) -> list[set[int]]:
+    seen, covered = set(), [set() for _ in texts]
+    for words, own in zip(map(blank_separated, texts), covered):
         for start in range(len(words) - window + 1):
             content = " ".join(words[start : start + window])
             if content in seen:
-                removed.update(range(start, start + window))
+                own.update(range(start, start + window))
             seen.add(content)
-        kept.append([word for position, word in enumerate(words) if position not in removed])
-    return kept
+    return covered
 
 
 def assert_matches_brute_force(spark, texts, window):
     found = sorted(remove_repeats(documents(spark, texts), window=window).collect())
-    for row, text, kept in zip(found, texts, kept_words(texts, window), strict=True):
-        assert blank_separated(row.text) == kept
-        assert row.n_removed == len(blank_separated(text)) - len(kept)
-        assert row.n_removed or row.text == text
+    for row, text, removed in zip(found, texts, repeated_positions(texts, window), strict=True):
+        kept = [word for position, word in enumerate(blank_separated(text)) if position not in removed]
+        assert (blank_separated(row.text), row.n_removed) == (kept, len(removed))
+        assert removed or row.text == text
 
 
 def overlapping_texts() -> list[str | None]:
@@ -49,23 +47,36 @@ def test_shared_passages_copies_and_tiny_vocabularies(spark, window):
     assert_matches_brute_force(spark, overlapping_texts(), window)
 
 
-def test_results_stay_the_same_when_tasks_settle_copies_often(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "_GATHERED_BYTES", 1)
+def test_repeats_within_and_of_a_very_long_text(spark, at_scale):
     long_text = prose(random.Random(1), 400_000)
     assert_matches_brute_force(spark, [f"{long_text} {long_text[:5000]}", *overlapping_texts(), long_text[-900:]], 20)
 
 
+@pytest.mark.parametrize("held_bytes", [1, 20_000], ids=["every bucket", "some buckets"])
+def test_buckets_that_outgrow_their_memory_lose_no_repeat(spark, held_bytes):
+    texts = overlapping_texts()
+    covered = [set() for _ in texts]
+    for span in repeated_spans(documents(spark, texts), held_bytes=held_bytes).collect():
+        covered[span.doc_id].update(range(span.first_word, span.last_word + 1))
+    assert covered == repeated_positions(texts, 20)
+
+
+def test_a_table_of_unknown_size(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "x a b c")], "doc_id long, text string")
+    assert_rows(repeated_spans(docs, window=3), [(2, 1, 3)])
+
+
 def test_a_phrase_in_every_text_does_not_crowd_one_bucket(spark):
     generator = random.Random(2)
     phrase = prose(generator, 15)
     texts = [f"{prose(generator, 15)} {phrase} {prose(generator, 15)}" for _ in range(3000)]
+    block = pa.record_batch({"id": range(3000), "first_word": [0] * 3000, "text": texts})
 
     def largest_share(barred: np.ndarray) -> float:
-        block = pa.record_batch({"id": range(len(texts)), "text": texts})
-        places = substring_dedup._Layout(20, 3, 100, barred).runs(block).places
-        return np.bincount(places["shelf"] // substring_dedup._SHELVES, places["windows"]).max() / places["windows"].sum()
+        places = Layout(window=20, sequence=3, buckets=100, barred=barred).runs(block).places
+        return np.bincount(places["bucket"], places["windows"]).max() / places["windows"].sum()
 
-    frequent = substring_dedup._frequent_sequences(documents(spark, texts), 3, 2000)
+    frequent = frequent_sequences(documents(spark, texts), 3, 2000)
     assert largest_share(frequent) < 0.02 < 0.05 < largest_share(frequent[:0])
 
 
