@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, remove near copies, repeats and benchmark leaks, and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables. All
-but the last return the columns of ``documents``.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables. It
+works on whole texts, however long, and turns an empty table into an empty one. All but the last return the columns
+that they were given. Only ``doc_id`` and ``text`` are read, so other columns may be null and have any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,34 +15,51 @@ from slipgauge.llm.queries import ENCODING_VOCABULARY, read_table, tokenizer_fil
 from slipgauge.llm.simhash import drop_near_duplicates
 from slipgauge.llm.substring_dedup import remove_repeats
 from slipgauge.llm.support.expressions import BLANKS
-from slipgauge.runtime.workspace import materialize
+from slipgauge.llm.support.inputs import unused_name
+from slipgauge.runtime.workspace import supersede
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, and repeated rows stay or go together. If none of the documents has a
+    label to learn from, all stay.
+    """
     return drop_poor_quality(docs, trained_quality_model(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id, once even if its row is repeated.
+
+    All null and empty texts form one group. Rows with a null id all stay.
+    """
     return drop_near_duplicates(docs, shingle=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that have appeared before. A document that consisted of nothing else is dropped."""
-    untouched = F.col("n_removed") == 0
-    cleaned = remove_repeats(docs, window=20).where(untouched | F.col("text").rlike(f"[^{BLANKS}]"))
+    """Cut the passages that a smaller id or the same text has had before, and bring ``n_chars`` up to date.
+
+    A document that consisted of nothing else is dropped. Null and empty texts and rows with a null id stay as they
+    are, and repeated rows get the same cuts.
+    """
+    n_removed = unused_name(docs, "n_removed")
+    untouched = F.col(n_removed) == 0
+    cleaned = remove_repeats(docs, window=20, count_as=n_removed)
+    remaining = cleaned.where(untouched | F.col("text").rlike(f"[^{BLANKS}]"))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.withColumn("n_chars", n_chars).drop("n_removed")
+    return remaining.withColumn("n_chars", n_chars).drop(n_removed)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, whatever their id and however often they came.
+
+    Null and empty texts hold none.
+    """
     return BenchmarkIndex(read_table(spark, sf_dir, "benchmark"), window=10).remove_documents(docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``token_ids`` and ``n_tokens``."""
+    """Return ``doc_id``, ``token_ids`` and ``n_tokens`` for every row. A null or empty text has no tokens."""
     encoded = ByteBpe.load(tokenizer_file(ENCODING_VOCABULARY)).encode(docs)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -56,8 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again, and is removed once the next is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs

@@ -26,7 +26,7 @@ from slipgauge.llm.support.expressions import constant, let
 from slipgauge.llm.support.inputs import id_and_text, most_frequent, sample_of
 from slipgauge.llm.support.pretokens import merged_parts, pretokens
 from slipgauge.llm.support.texts import Texts, block_ranges, bounds_of, numbered, owners, text_blocks
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import materialize, release
 
 # The fold is quadratic in a word's length. Longer words are merged with a heap, which gives the same tokens.
 _LONGEST_FOLDED_WORD = 256
@@ -34,7 +34,7 @@ _LONGEST_FOLDED_WORD = 256
 # A vocabulary travels in the plan, so its size is bounded. The largest id stands for "these two do not merge".
 _ID_BITS = 20
 _NO_MERGE = (1 << _ID_BITS) - 1
-_LAST_BUCKET = (1 << 15) - 1
+_BUCKETS = 8191
 _ABSORBED = -1
 
 
@@ -106,6 +106,7 @@ class ByteBpe:
         spread = common.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
         folded = spread.withColumn("tokens", let(self._rank_map, lambda merges: self._fold(F.col("word"), merges)))
         words, tokens = (column.combine_chunks() for column in folded.toArrow().columns)
+        release(distinct)
         whole = pa.ListArray.from_arrays(np.arange(len(self.ranks) + 1), pa.array(self.ranks.values(), pa.int32()))
         all_words = pa.concat_arrays([pa.array(self.ranks.keys(), pa.binary()), _as_binary(words)])
         return all_words, pa.concat_arrays([whole, tokens.cast(whole.type)])
@@ -117,12 +118,12 @@ class ByteBpe:
         Wherever a token forms, its last merge is the same as when its bytes stand alone, so it needs only one pair.
         Spark searches a map entry by entry, which is why the literal is an array of tiny maps, one per hash bucket.
         """
-        buckets: list[dict[int, int]] = [{} for _ in range(_LAST_BUCKET + 1)]
+        buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
         for token, rank in self.ranks.items():
             halves = self._before_last_merge(token)
             if len(halves) == 2:
-                left, right = (self.ranks[half] for half in halves)
-                buckets[(left << 6 ^ right) & _LAST_BUCKET][left << _ID_BITS | right] = rank
+                pair = self.ranks[halves[0]] << _ID_BITS | self.ranks[halves[1]]
+                buckets[pair % _BUCKETS][pair] = rank
         return constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
 
     def _before_last_merge(self, token: bytes) -> list[bytes]:
@@ -140,8 +141,8 @@ class ByteBpe:
             return part.bitwiseAND(_NO_MERGE)
 
         def part(own: Column, following: Column) -> Column:
-            bucket = merges[F.shiftleft(own, 6).bitwiseXOR(following).bitwiseAND(_LAST_BUCKET)]
-            rank = F.coalesce(bucket[F.shiftleft(own, _ID_BITS).bitwiseOR(following)], F.lit(_NO_MERGE))
+            pair = F.shiftleft(own, _ID_BITS).bitwiseOR(following)
+            rank = F.coalesce(merges[pair % _BUCKETS][pair], F.lit(_NO_MERGE))
             return F.shiftleft(rank, _ID_BITS).bitwiseOR(own)
 
         def merged(parts: Column, token: Column, right: Column) -> Column:
@@ -179,7 +180,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _partly_encoded(
     batches: Iterator[pa.RecordBatch], dictionary: tuple[pa.Array, pa.ListArray], ranks: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Each text as runs of ``known`` tokens, with ``gaps`` between them that point into its distinct other ``words``."""
+    """Each text as runs of ``known`` tokens, with ``gaps`` between them that point to its distinct other ``words``."""
     known_words, known_tokens = dictionary
     for batch in text_blocks(batches, 16 << 20):
         blocks = []
@@ -230,4 +231,5 @@ def _as_byte_arrays(words: pa.Array) -> pa.ListArray:
 
 def _as_binary(words: pa.ListArray) -> pa.Array:
     offsets = words.offsets.to_numpy() if len(words) else np.zeros(1, np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (offsets, words.values.to_numpy()))])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(words.values.to_numpy())]
+    return pa.Array.from_buffers(pa.binary(), len(words), buffers)

@@ -46,10 +46,20 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3
 ) -> DataFrame:
-    """Of each of the :func:`simhash_groups`, keep the rows with the smallest id, unchanged. Null ids stay too."""
-    groups = simhash_groups(docs, id_col, text_col, shingle, radius)
-    redundant = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(id_col))
-    return docs.join(redundant, docs[id_col] == redundant[id_col], "left_anti")
+    """Of each of the :func:`simhash_groups`, keep the document with the smallest id, with all its columns.
+
+    Of rows that repeat its id and text, one stays. Rows with a null id belong to no group and all stay.
+    """
+    groups = simhash_groups(docs, id_col, text_col, shingle, radius).dropna().groupBy(F.col(id_col).alias("id"))
+    per_id = groups.agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+    # Stored, these ids have a known size, so that Spark spares the texts a shuffle when there are few.
+    affected = materialize(per_id.where("id != component_id OR rows > 1"))
+    kept = docs.join(affected, docs[id_col] == affected["id"], "left_anti")
+    repeated = affected.where("id = component_id")
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(repeated, docs[id_col] == repeated["id"], "left_semi")
+    return kept.union(copies.dropDuplicates([id_col, text_col]))
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:

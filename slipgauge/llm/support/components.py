@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.operators.joins import lookup
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import materialize, supersede
 
 
 def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -27,7 +27,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = materialize(_downward(links).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = supersede(edges, step(edges))
     return edges.toDF("id", "component_id")
 
 

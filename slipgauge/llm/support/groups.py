@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.llm.support.texts import run_starts
+from slipgauge.operators.joins import lookup
+from slipgauge.operators.skew import HotKeys
 from slipgauge.runtime.session import shuffle_partitions
 from slipgauge.runtime.workspace import materialize
 
@@ -25,7 +27,9 @@ def tiled(entries: DataFrame, largest_slice: int) -> DataFrame:
     sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
     total = sizes.agg(F.sum("count")).first()[0] or 0
     per_slice = min(largest_slice, max(_SMALLEST_SLICE, total // shuffle_partitions(entries.sparkSession)))
-    sliced = entries.join(sizes.select("bucket", F.ceil(F.col("count") / per_slice).alias("slices")), "bucket")
+    slices = sizes.select("bucket", F.ceil(F.col("count") / per_slice).alias("slices"))
+    crowded = HotKeys(sizes, "bucket", weight="count")
+    sliced = lookup(entries, slices, "bucket", spread_by="id", hot=crowded, how="inner")
     paired = sliced.selectExpr("*", "pmod(xxhash64(id), slices) AS own", "explode(sequence(0L, slices - 1)) AS other")
     return paired.selectExpr(
         *entries.columns,

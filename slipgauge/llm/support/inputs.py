@@ -14,6 +14,11 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return on_all_cores(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened if need be so that it clashes with no column of ``rows``."""
+    return unused_name(rows, f"{name}_") if name.lower() in map(str.lower, rows.columns) else name
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table of a few small files, whose row groups could not keep the cores busy. Leave others alone."""
     size = input_bytes(rows)

@@ -73,7 +73,8 @@ def sum_over_texts(texts: DataFrame, tables: Mapping[Units, DataFrame], broadcas
         occurrences = started.select("row", F.explode(units.name).alias("unit"))
         terms = terms.unionByName(occurrences.join(rare, "unit").drop("unit"), allowMissingColumns=True)
     kept = [F.any_value(name, True).alias(name) for name in names]
-    return terms.groupBy("row").agg(*kept, *[F.sum(name).alias(name) for own in values.values() for name in own]).drop("row")
+    sums = [F.sum(name).alias(name) for own in values.values() for name in own]
+    return terms.groupBy("row").agg(*kept, *sums).drop("row")
 
 
 def _frequent_and_rare(table: DataFrame, max_bytes: int) -> tuple[pa.Table, DataFrame]:

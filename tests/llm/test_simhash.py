@@ -80,7 +80,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert_rows(simhash_groups(docs).drop("fingerprint"), [(1, 1), (1, 1), (2, 1), (None, None), (3, 3)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] != 2])
+    assert_rows(kept.select("doc_id", "text"), [(1, "a b c"), (None, "a b c"), (3, "other")])
 
 
 def test_an_empty_table_and_a_radius_out_of_range(spark):
