@@ -31,6 +31,9 @@ _OPTIONS = {
     "as_of": (date.fromisoformat, "day on which open tasks are judged; today in UTC by default"),
     "export": (str, "folder of the dataset's CSV export"),
     "model": (str, "folder of a saved model"),
+    "features": (str, "folder of a published feature table"),
+    "department_key": (str, "department to encode: the task's own department_id, or position_department_id"),
+    "extra_tables": (bool, "also copy the saved starts and the position history"),
     "horizon_days": (int, "days from the planned start to the checkpoint"),
     "train_share": (float, "share of the eligible tasks to train on"),
     "threshold": (float, "score from which a task is flagged"),
@@ -77,7 +80,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
             required = name == "output" or parameters[name].default is inspect.Parameter.empty
             default = datetime.now(UTC).date() if name == "as_of" else argparse.SUPPRESS
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, type=convert, required=required, default=default, help=description)
+            kind = {"action": "store_true"} if convert is bool else {"type": convert}
+            command.add_argument(flag, **kind, required=required, default=default, help=description)
     if "output" not in parameters:
         command.add_argument("--output", dest="publish_to", metavar="OUTPUT", help="folder to publish the result into")
     if function not in TOPICS["Streams"]:

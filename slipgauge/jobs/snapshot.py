@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 from slipgauge.operators.frames import constant_table
 from slipgauge.runtime.session import map_concurrently
 from slipgauge.sources.published import Outputs, Publication
-from slipgauge.sources.schemas import HISTORY, SOURCE_TABLES, Table
+from slipgauge.sources.schemas import EXTRA_TABLES, HISTORY, SOURCE_TABLES, Table
 from slipgauge.sources.tables import Source, open_source, table_path
 
 SNAPSHOT = "snapshot"
 
 
-def source_snapshot_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def source_snapshot_load(
+    spark: SparkSession, source: Source, output: str | None = None, extra_tables: bool = False
+) -> DataFrame:
     """Check the twelve tables against their schemas and publish them without repeats, as a source for the other jobs.
 
-    No value is changed. The history keeps its repeats, because revision counts include them. All twelve copies become
-    current together, in ``<output>/snapshot``. Returns the rows read, written and dropped per table.
+    No value is changed. The history keeps its repeats, because revision counts include them. All the copies become
+    current together, in ``<output>/snapshot``. ``extra_tables`` adds the saved starts and the position history.
+    Returns the rows read, written and dropped per table.
     """
     tables, outputs = open_source(spark, source), Outputs(spark, output)
-    tables.open(*SOURCE_TABLES)
-    checked = {table: tables.raw(table) for table in SOURCE_TABLES}
+    chosen = (*SOURCE_TABLES, *EXTRA_TABLES) if extra_tables else SOURCE_TABLES
+    checked = dict(zip(chosen, map_concurrently(spark, tables.raw, chosen), strict=True))
     snapshots = Publication(spark, outputs.path(SNAPSHOT))
     version = snapshots.draft()
     (folder,) = snapshots.paths(version)
@@ -32,6 +35,6 @@ def source_snapshot_load(spark: SparkSession, source: Source, output: str | None
         counts = {"rows_read": read, "rows_written": written, "rows_dropped": read - written}
         return {"table_name": table.name} | {name: F.lit(count).cast("long") for name, count in counts.items()}
 
-    report = map_concurrently(spark, copy, SOURCE_TABLES)
+    report = map_concurrently(spark, copy, chosen)
     snapshots.commit(version)
     return outputs.table("source_snapshot_load").replace(constant_table(spark, report))

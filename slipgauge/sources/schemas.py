@@ -5,6 +5,7 @@ organisation runs department > position > user. No key is enforced: rows repeat,
 nothing. Rows with the same key are exact copies, except that a KSI can have several versions.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -29,15 +30,18 @@ class Table:
 
     def check(self, rows: DataFrame) -> DataFrame:
         """Return ``rows`` if it has every declared column with its declared type. Extra columns are tolerated."""
-        found = dict(rows.dtypes)
+        self.check_types(dict(rows.dtypes), self.name)
+        return rows
+
+    def check_types(self, found: Mapping[str, str], place: str) -> None:
+        """Raise :class:`SchemaError`, naming ``place``, unless ``found`` gives each declared column its type."""
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
             for field in self.schema
             if found.get(field.name) != field.dataType.simpleString()
         ]
         if problems:
-            raise SchemaError(f"{self.name}: " + "; ".join(problems))
-        return rows
+            raise SchemaError(f"{place}: " + "; ".join(problems))
 
 
 TASKS = Table(
@@ -82,9 +86,17 @@ USERS = Table(
     """id string, username string, is_active boolean, current_position_id string, phone_number string,
     date_joined timestamp""",
 )
+SAVED_STARTS = Table("tasks_task_history_start", "history_id bigint, actual_start_date date", key=("history_id",))
+POSITION_HISTORY = Table(
+    "basedata_position_history",
+    "history_id bigint, history_relation_id string, history_date timestamp, history_type string, user_id string",
+    key=("history_id",),
+)
 
 CURRENT_STATE_TABLES = (TASKS, SUBTASKS, ACTIVITIES, KPIS, MILESTONES, KSIS, GOALS, DEPARTMENTS, POSITIONS, USERS)
 SOURCE_TABLES = (HISTORY, *CURRENT_STATE_TABLES, KSI_GOALS)
+# Only the analyses of what was known at the time need these, so a source may lack them.
+EXTRA_TABLES = (SAVED_STARTS, POSITION_HISTORY)
 
 
 class ForeignKey(NamedTuple):

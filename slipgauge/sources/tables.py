@@ -1,4 +1,4 @@
-"""Access to the twelve source tables, wherever they are kept."""
+"""Access to the source tables, wherever they are kept."""
 
 import uuid
 from abc import ABC, abstractmethod
@@ -11,6 +11,7 @@ from slipgauge.errors import ParameterError, SchemaError
 from slipgauge.operators.skew import HotKeys
 from slipgauge.runtime.files import Location
 from slipgauge.runtime.session import map_concurrently
+from slipgauge.sources.footers import check_files
 from slipgauge.sources.published import Publication
 from slipgauge.sources.schemas import HISTORY, SOURCE_TABLES, Table
 
@@ -73,6 +74,7 @@ class FolderTables(SourceTables):
         snapshots = Publication(spark, folder)
         self.folder = snapshots.content_path()
         self.is_snapshot = self.folder != snapshots.folder
+        self._checked: set[Table] = set()
 
     def _read(self, table: Table) -> DataFrame:
         path = table_path(self.folder, table)
@@ -80,6 +82,13 @@ class FolderTables(SourceTables):
             raise SchemaError(f"{table.name}: there is no {path}")
         return self.spark.read.parquet(path)
 
+    def raw(self, table: Table) -> DataFrame:
+        """Every row of a table, once each of its files has been checked. A snapshot was written with one schema."""
+        if table not in self._checked and not self.is_snapshot:
+            check_files(table, self.as_stored(table))
+            self._checked.add(table)
+        return super().raw(table)
+
     def stream(self, table: Table) -> DataFrame:
         """The table's present and future files as a stream, after checking those that are there now."""
         if self.is_snapshot:

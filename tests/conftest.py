@@ -42,7 +42,10 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """Realistic tables with a few thousand tasks."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return str(Path(folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

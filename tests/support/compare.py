@@ -8,14 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slipgauge.sources.schemas import SOURCE_TABLES
+from slipgauge.sources.schemas import EXTRA_TABLES, SOURCE_TABLES
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the source tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SOURCE_TABLES:
+        for table in (*SOURCE_TABLES, *EXTRA_TABLES):
             path = Path(folder, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")

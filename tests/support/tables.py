@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from slipgauge.sources import schemas
-from slipgauge.sources.schemas import SOURCE_TABLES, Table
+from slipgauge.sources.schemas import EXTRA_TABLES, POSITION_HISTORY, SOURCE_TABLES, Table
 
 Rows = Mapping[Table, Sequence[dict]]
 
@@ -48,8 +48,8 @@ def write_rows(path: Path, table: Table, rows: Sequence[dict]) -> None:
 
 
 def write_tables(folder: Path, rows: Rows) -> str:
-    """Write all twelve tables, empty unless ``rows`` has some for them."""
-    for table in SOURCE_TABLES:
+    """Write all the tables, empty unless ``rows`` has some for them."""
+    for table in (*SOURCE_TABLES, *EXTRA_TABLES):
         write_rows(folder / f"{table.name}.parquet", table, rows.get(table, []))
     return str(folder)
 
@@ -104,7 +104,10 @@ def messy_rows(seed: int = 7, tasks: int = 400) -> dict[Table, list[dict]]:
             for row in records("user", current_position_id="position")
         ],
     }
-    return {table: maker.with_copies(rows) for table, rows in tables.items()}
+    repeated = {table: maker.with_copies(rows) for table, rows in tables.items()}
+    starts = [maker.saved_start(save) for save in tables[schemas.HISTORY][20:]]
+    holders = [maker.position_save(no, ids["position"], ids["user"]) for no in range(tasks)]
+    return repeated | {schemas.SAVED_STARTS: maker.with_copies(starts), POSITION_HISTORY: maker.with_copies(holders)}
 
 
 class _Maker(random.Random):
@@ -156,6 +159,19 @@ class _Maker(random.Random):
             "position_id": self.choice([task["position_id"], self.link(positions)]),
         }
 
+    def saved_start(self, save: dict) -> dict:
+        start = self.maybe(self.near(save["history_date"].date(), 9, 4), 0.4)
+        return {"history_id": save["history_id"], "actual_start_date": start}
+
+    def position_save(self, number: int, positions: Sequence[str], users: Sequence[str]) -> dict:
+        return {
+            "history_id": number,
+            "history_relation_id": self.link(positions),
+            "history_date": self.moment(self.day()),
+            "history_type": self.choice("+~~~~~~-"),
+            "user_id": self.link(users),
+        }
+
     def subtask(self, number: int, task: dict) -> dict:
         return {
             "id": f"subtask-{number}",
