@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.functions.expressions import named
 from slipgauge.operators.ordered import running_totals
 
+_CELLS_PER_BIN = 8
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -20,22 +23,48 @@ class Binning:
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str], bins: int) -> Binning:
-        """Find at most ``bins`` bins per column in one scan. With no more values than that, each gets its own.
+        """Find ``bins`` bins per column in one scan, or one per value if there are fewer values.
 
-        The edges come from exact counts, so unlike sampled or sketched quantiles they do not depend on partitioning.
+        The values are gathered into a bounded number of narrow cells, by quantile and by rank, and those are joined as
+        evenly as they can be. So a common value takes one bin and leaves all the others to the rest. The cells come
+        from exact counts, and unlike sampled or sketched quantiles they do not depend on partitioning.
         """
-        cells = rows.select(*named(**{name: f"double({name})" for name in columns})).unpivot([], None, "name", "value")
-        counts = cells.dropna().groupBy("name", "value").agg(*named(rows="count(*)", kinds="1"))
+        values = rows.select(*named(**{name: f"double({name})" for name in columns})).unpivot([], None, "name", "value")
+        counts = values.dropna().groupBy("name", "value").agg(*named(rows="count(*)", kinds="1"))
         ranked = running_totals(counts, ["rows", "kinds"], ["value"], by=["name"])
-        bin_no = f"if(total_kinds <= {bins:d}, running_kinds, floor({bins:d} * (running_rows - rows / 2) / total_rows))"
-        starts = ranked.groupBy("name", *named(bin_no=bin_no)).agg(*named(start="min(value)")).collect()
-        return cls({name: sorted(row.start for row in starts if row.name == name)[1:] for name in columns})
+        steps = _CELLS_PER_BIN * bins
+        place = named(
+            by_quantile=f"floor({steps} * (running_rows - rows / 2) / total_rows)",
+            by_rank=f"{steps} * running_kinds div total_kinds",
+        )
+        cells = ranked.groupBy("name", *place).agg(*named(start="min(value)", rows="sum(rows)")).collect()
+        edges = {}
+        for name in columns:
+            own = sorted((cell.start, cell.rows) for cell in cells if cell.name == name)
+            edges[name] = [own[cut][0] for cut in _even_cuts([size for _, size in own], bins)]
+        return cls(edges)
 
     def numbers(self) -> Column:
         """An array with the bin number of each column, from 0. Values beyond those learned from join the outer bins."""
         return F.array(*[F.expr(_bin_number(name, edges)) for name, edges in self.edges.items()])
 
 
+def _even_cuts(sizes: Sequence[int], groups: int) -> list[int]:
+    """Where the second and later of ``groups`` runs of cells begin, so that their squared sizes sum to the least."""
+    before = np.cumsum([0.0, *sizes])
+    between = before - before[:, None]
+    costs = np.where(between > 0, between**2, np.inf)
+    least, last_cuts = costs[0], []
+    for _ in range(min(groups, len(sizes)) - 1):
+        totals = least[:, None] + costs
+        least = totals.min(axis=0)
+        last_cuts.append(totals.argmin(axis=0))
+    cuts = [len(sizes)]
+    for last_cut in reversed(last_cuts):
+        cuts.insert(0, last_cut[cuts[0]])
+    return cuts[:-1]
+
+
 def _bin_number(column: str, edges: Sequence[float]) -> str:
     lower_bins = " ".join(f"WHEN {column} < {edge!r}D THEN {number}" for number, edge in enumerate(edges))
     return f"CASE {lower_bins} ELSE {len(edges)} END" if edges else "0"

@@ -67,6 +67,12 @@ def test_a_category_unseen_in_training_is_all_zeros(spark):
 def test_bins_are_even_and_keep_rare_flags_and_common_values_apart(spark, at_any_size):
     rows = spark.range(100).selectExpr("id AS even", "int(id > 0) AS flag", "greatest(id, 69) AS lumpy", "5 AS fixed")
     binning = Binning.learn(rows, rows.columns, bins=4)
-    assert binning.edges == {"even": [25, 50, 75], "flag": [1], "lumpy": [70, 75], "fixed": []}
+    assert binning.edges == {"even": [25, 50, 75], "flag": [1], "lumpy": [70, 80, 90], "fixed": []}
     new_rows = frame(spark, "even double, flag int, lumpy int, fixed int", [(-1, 0, 69, 4), (25, 1, 1000, 6)])
-    assert_rows(new_rows.select(binning.numbers()), [([0, 0, 0, 0],), ([1, 1, 2, 0],)])
+    assert_rows(new_rows.select(binning.numbers()), [([0, 0, 0, 0],), ([1, 1, 3, 0],)])
+
+
+def test_a_long_tail_gets_all_the_bins_that_common_values_leave(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 19_000, id % 3, id) AS days")
+    edges = Binning.learn(rows, ["days"], bins=32).edges["days"]
+    assert (len(edges), edges[:3]) == (31, [1, 2, 19_000])
