@@ -3,8 +3,8 @@
 from slipgauge.jobs import analysis, dataset, quality, reporting, risk, snapshot, validation
 from slipgauge.model import backtest, drift, matrix, refinement, training
 from slipgauge.plans.dataset import children, hierarchy, organisation, tasks
-from slipgauge.plans.features import checkpoint, diagnostics, hindsight, split
-from slipgauge.plans.history import changes
+from slipgauge.plans.features import checkpoint, diagnostics, hindsight, refined, split
+from slipgauge.plans.history import changes, recovery
 from slipgauge.plans.indicators import adjustment, exploration, performance, strategy, trends
 from slipgauge.plans.quality import consistency, fanout, links, profiles, records
 from slipgauge.streaming import history as history_streams
@@ -75,6 +75,8 @@ TOPICS = {
         changes.task_status_periods,
         changes.deadline_changes,
         changes.history_reconciliation,
+        recovery.employee_at_assignment,
+        recovery.completion_date_recovery,
     ),
     "Features": (
         checkpoint.feature_table,
@@ -83,6 +85,8 @@ TOPICS = {
         checkpoint.employee_workload,
         hindsight.task_state_at_checkpoint,
         hindsight.workload_without_hindsight,
+        quality.feature_leakage_audit,
+        refined.refined_risk_inputs,
         split.time_split,
         split.department_target_encoding,
         split.department_prior_overdue_rate,
@@ -93,6 +97,7 @@ TOPICS = {
     ),
     "Risk model": (
         risk.risk_training_run,
+        risk.model_score_review,
         risk.review_scores,
         risk.active_task_risk,
         matrix.model_matrix,

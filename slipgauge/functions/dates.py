@@ -1,4 +1,4 @@
-"""Conversions from instants to UTC days. They count microseconds, so the session's time zone plays no part."""
+"""Conversions between instants and UTC days. They count microseconds, so the session's time zone plays no part."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,5 +16,10 @@ def first_day_knowing(instant: str) -> Column:
     return _day_of(f"(unix_micros({instant}) + {_MICROS_PER_DAY - 1})")
 
 
+def opening_midnight(day: str) -> Column:
+    """The instant at which the date column ``day`` begins in UTC."""
+    return F.expr(f"timestamp_micros(unix_date({day}) * {_MICROS_PER_DAY})")
+
+
 def _day_of(micros: str) -> Column:
     return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY}))")

@@ -43,12 +43,12 @@ def delay_days() -> Column:
     return F.when(is_completed(), F.datediff("actual_end_date", "planned_end_date"))
 
 
-def started_late() -> Column:
-    """Whether work began after the planned start, or null if no start was on record by the prediction date."""
-    return F.expr("CASE WHEN actual_start_date <= prediction_date THEN actual_start_date > planned_start_date END")
+def started_late(start: str = "actual_start_date") -> Column:
+    """Whether work began after the planned start, or null if no ``start`` was on record by the prediction date."""
+    return F.expr(f"CASE WHEN {start} <= prediction_date THEN {start} > planned_start_date END")
 
 
-def start_state() -> Column:
+def start_state(start: str = "actual_start_date") -> Column:
     """:func:`started_late` as one of :data:`START_STATES`."""
-    late = started_late()
+    late = started_late(start)
     return F.when(late, "late").when(~late, "on_time").otherwise("unknown")

@@ -1,17 +1,23 @@
-"""Publishing the profile and the audit of the source tables."""
+"""Publishing the profile and the audits of the source tables and of the features."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.defaults import AS_OF
+from slipgauge.jobs.stages import publish_all
+from slipgauge.plans.features import leakage
+from slipgauge.plans.features.checkpoint import feature_table
 from slipgauge.plans.quality.audit import audit_counts
 from slipgauge.plans.quality.profiles import column_profiles
+from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.tables import Source, open_source
 
 PROFILE = "source_profile_report"
 AUDIT = "data_quality_audit"
+LEAKAGE = "feature_leakage_audit"
+LEAKING_TASKS = "feature_leakage_tasks"
 
 
 def source_profile_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -27,3 +33,18 @@ def data_quality_audit(
     Findings never make this job fail; the validation job is the one with a verdict.
     """
     return Outputs(spark, output).table(AUDIT).replace(audit_counts(open_source(spark, source), as_of))
+
+
+def feature_leakage_audit(
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish how many tasks have features that were not known at their checkpoint, and how often those ran overdue.
+
+    A task may not have been on record then, been completed already or had no time left, or had another deadline, start
+    state or workload. The affected tasks are listed in ``feature_leakage_tasks``. Findings never make this job fail.
+    """
+    tables, outputs = open_source(spark, source), Outputs(spark, output)
+    checks = materialize(leakage.hindsight_checks(feature_table(spark, tables, as_of), tables))
+    reports = {LEAKING_TASKS: lambda: leakage.affected_tasks(checks), LEAKAGE: lambda: leakage.hindsight_report(checks)}
+    publish_all(outputs, reports)
+    return outputs.table(LEAKAGE).read()

@@ -1,19 +1,22 @@
 """Training the risk model, reviewing its scores and putting it to work on the active tasks."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipgauge.defaults import ALERT_THRESHOLD, AS_OF, TRAIN_SHARE
+from slipgauge.defaults import ALERT_THRESHOLD, AS_OF, REVIEW_THRESHOLDS, TRAIN_SHARE
 from slipgauge.jobs.dataset import exported_dataset
 from slipgauge.jobs.stages import publish_all, run_summary
 from slipgauge.model import review
 from slipgauge.model.risk import BOOSTING, Boosting, RiskModel
-from slipgauge.model.training import Training, train
+from slipgauge.model.training import Training, saved_or_trained, train
 from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.plans.features.checkpoint import build_features, feature_table
+from slipgauge.plans.features.split import OWN_DEPARTMENT, with_department_key
 from slipgauge.runtime.session import run_concurrently
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.published import Outputs
@@ -22,6 +25,8 @@ from slipgauge.sources.tables import Source, open_source
 MODEL = "risk_model"
 SCORES = "risk_scores"
 SUMMARY = "risk_training_run"
+COMPARISON = "score_evaluation_report"
+DISTRIBUTION = "score_summary"
 
 
 def risk_training_run(
@@ -32,6 +37,7 @@ def risk_training_run(
     export: str | None = None,
     train_share: float = TRAIN_SHARE,
     boosting: Boosting = BOOSTING,
+    department_key: str = OWN_DEPARTMENT,
 ) -> DataFrame:
     """Train the risk model, and publish it with its test scores, input importances and metrics per threshold.
 
@@ -40,8 +46,8 @@ def risk_training_run(
     """
     tables, outputs = open_source(spark, source), Outputs(spark, output)
     labels = exported_dataset(tables, export, outputs.folder, as_of)
-    training = train(feature_table(spark, tables, as_of, labels=labels), boosting, train_share)
-    publish_training(training, outputs)
+    features = with_department_key(feature_table(spark, tables, as_of, labels=labels), tables, department_key)
+    publish_training(train(features, boosting, train_share, department_key), outputs)
     return outputs.table(SUMMARY).read()
 
 
@@ -57,15 +63,49 @@ def publish_training(training: Training, outputs: Outputs) -> list[str]:
     return list(tables)
 
 
+def model_score_review(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    model: str | None = None,
+    thresholds: Sequence[float] = REVIEW_THRESHOLDS,
+    boosting: Boosting = BOOSTING,
+) -> DataFrame:
+    """Publish the model's test scores, compare thresholds on them, and show from their spread if the choice matters.
+
+    ``model`` is the folder of a saved model; without it, one is trained and saved first. Scoring always goes through
+    the saved model. Returns the confusion counts and metrics of each threshold beside the summary of all scores.
+    """
+    outputs = Outputs(spark, output)
+    training = saved_or_trained(open_source(spark, source), as_of, model, boosting)
+    if model is None:
+        training.model.save(spark, outputs.path(MODEL))
+        training = replace(training, model=RiskModel.load(spark, outputs.path(MODEL)))
+    scores = outputs.table(SCORES).replace(training.scores())
+    comparison, distribution = run_concurrently(
+        spark,
+        lambda: outputs.table(COMPARISON).replace(review.threshold_report(scores, thresholds)),
+        lambda: outputs.table(DISTRIBUTION).replace(review.score_distribution(scores)),
+    )
+    return comparison.withColumn("summary", distribution.select(F.struct("*")).scalar()).selectExpr(
+        "threshold",
+        "summary.cases",
+        "true_positives + false_negatives AS overdue_cases",
+        *comparison.drop("threshold").columns,
+        *[f"summary.{name}" for name in distribution.drop("cases").columns],
+    )
+
+
 def review_scores(spark: SparkSession, source: Source, output: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Publish the detailed reports on the test scores that a training run left in ``output``, and list them."""
     tables, outputs = open_source(spark, source), Outputs(spark, output)
     context = distinct_tasks(tables).select("task_id", "position_id", "planned_start_date")
     scored = materialize(outputs.table(SCORES).read().join(context, "task_id", "left"))
     reports = {
-        "score_evaluation_report": lambda: review.threshold_report(scored),
+        COMPARISON: lambda: review.threshold_report(scored),
         "threshold_curve": lambda: review.workload_trade_off(scored),
-        "score_summary": lambda: review.score_distribution(scored),
+        DISTRIBUTION: lambda: review.score_distribution(scored),
         "score_calibration": lambda: review.calibration_report(scored),
         "department_ranking_metrics": lambda: review.quality_by_department(scored, tables, threshold),
         "approx_score_metrics": lambda: review.quality_by_month(scored),
@@ -94,7 +134,8 @@ def active_task_risk(
         train(feature_table(spark, tables, as_of), boosting).model.save(spark, model)
     today = F.lit(as_of)
     not_yet_due = build_features(tables, as_of, where=f"NOT is_completed AND planned_end_date >= DATE '{as_of}'")
-    risks = RiskModel.load(spark, model).score(materialize(not_yet_due.where(F.col("prediction_date") <= today)))
+    active, saved = materialize(not_yet_due.where(F.col("prediction_date") <= today)), RiskModel.load(spark, model)
+    risks = saved.score(with_department_key(active, tables, saved.values.departments.key))
     scored = outputs.table("active_task_risk").replace(
         risks.select(
             "task_id",

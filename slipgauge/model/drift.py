@@ -6,21 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.defaults import AS_OF, TRAIN_SHARE
 from slipgauge.functions.expressions import named
-from slipgauge.model.matrix import model_inputs, model_matrix
+from slipgauge.model.matrix import model_inputs, prepare
 from slipgauge.operators.metrics import class_separation
-from slipgauge.plans.features.split import IS_TEST
+from slipgauge.plans.features.checkpoint import feature_table
+from slipgauge.plans.features.split import IS_TEST, with_split
+from slipgauge.sources.published import PublishedTable
 from slipgauge.sources.tables import Source
 
 
 def feature_drift(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, train_share: float = TRAIN_SHARE
+    spark: SparkSession,
+    source: Source,
+    as_of: date = AS_OF,
+    train_share: float = TRAIN_SHARE,
+    features: str | None = None,
 ) -> DataFrame:
     """How far each model input has shifted between the training and the test period.
 
     ``ks_distance`` is the largest gap between the two cumulative distributions: 0 if they agree and 1 if they do not
-    overlap. It is null if a side has no rows.
+    overlap. It is null if a side has no rows. ``features`` names a published feature table, which saves building one.
     """
-    values = model_matrix(spark, source, as_of, train_share).unpivot("split", model_inputs(), "feature", "value")
+    tasks = PublishedTable(spark, features).read() if features else feature_table(spark, source, as_of)
+    values = prepare(with_split(tasks, train_share)).rows.unpivot("split", model_inputs(), "feature", "value")
     return class_separation(values, IS_TEST, "value", ["feature"]).select(
         "feature", *named(train_mean="negative_mean", test_mean="positive_mean", ks_distance="distance")
     )

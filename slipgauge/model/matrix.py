@@ -15,7 +15,7 @@ from slipgauge.operators.encoding import TargetEncoding, indicators
 from slipgauge.operators.gates import complete_gate, enforce
 from slipgauge.operators.splitting import TEST, TRAIN
 from slipgauge.plans.features.checkpoint import feature_table
-from slipgauge.plans.features.split import IS_TEST, IS_TRAIN, learn_department_rates, with_split
+from slipgauge.plans.features.split import IS_TEST, IS_TRAIN, OWN_DEPARTMENT, learn_department_rates, with_split
 from slipgauge.runtime.session import run_concurrently
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.tables import Source
@@ -48,6 +48,8 @@ class TrainingValues:
     departments: TargetEncoding
     start_states: tuple[str, ...]
     median_weight: float
+    # The training tasks are those that were planned to start before this day.
+    cutoff: date | None
 
     def encode(self, features: DataFrame, missing_weight: Column | None = None) -> DataFrame:
         """Make every input of feature-table rows a number. A missing weight takes the training median by default."""
@@ -85,23 +87,24 @@ class Matrix:
         return self.rows.where(IS_TEST)
 
 
-def prepare(features: DataFrame) -> Matrix:
+def prepare(features: DataFrame, department_key: str = OWN_DEPARTMENT, saved: TrainingValues | None = None) -> Matrix:
     """Encode the labelled rows of a split feature table, and check that no input is left null.
 
     Encodings and class weights come from the training rows alone. A missing weight takes the median of its own
-    split, which involves no label. Overdue training rows are weighted so that both classes weigh the same.
+    split, which involves no label. Overdue training rows are weighted so that both classes weigh the same. With the
+    values of a ``saved`` model, those are used and no encoding is learned.
     """
     labelled = features.where("calculated_overdue IS NOT NULL")
     classes = named(overdue="count_if(calculated_overdue)", on_time="count_if(NOT calculated_overdue)")
     states = named(**{f"has_{state}": f"bool_or(started_late_cat = '{state}')" for state in START_STATES})
     training, medians, departments = run_concurrently(
         features.sparkSession,
-        labelled.where(IS_TRAIN).agg(*classes, *states).first,
+        labelled.where(IS_TRAIN).agg(*classes, *states, *named(cutoff="max(cutoff_date)")).first,
         lambda: _median_weights(labelled),
-        lambda: learn_department_rates(labelled),
+        lambda: saved.departments if saved else learn_department_rates(labelled, department_key),
     )
     seen_states = tuple(state for state in START_STATES if training[f"has_{state}"])
-    values = TrainingValues(departments, seen_states, medians[TRAIN])
+    values = saved or TrainingValues(departments, seen_states, medians[TRAIN], training.cutoff)
 
     encoded = values.encode(labelled, F.when(F.expr(IS_TRAIN), medians[TRAIN]).otherwise(medians[TEST]))
     class_weight = f"if(calculated_overdue, try_divide({training.on_time}, {training.overdue}), 1D)"

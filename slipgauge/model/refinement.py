@@ -17,17 +17,15 @@ from slipgauge.functions.tasks import delay_days
 from slipgauge.model.matrix import Matrix, model_inputs, prepare
 from slipgauge.model.risk import BOOSTING, Boosting, RiskModel
 from slipgauge.model.training import Training
-from slipgauge.operators.encoding import with_prior_outcomes
 from slipgauge.operators.frames import union_all
-from slipgauge.operators.joins import lookup, resolve
-from slipgauge.operators.skew import HotKeys
 from slipgauge.operators.splitting import cutoff_day
 from slipgauge.plans.dataset.organisation import with_position_department
 from slipgauge.plans.features.checkpoint import feature_table
+from slipgauge.plans.features.refined import with_activity, with_delay_variance, with_earlier_outcomes
 from slipgauge.plans.features.split import IS_TRAIN, split_at
 from slipgauge.runtime.session import map_concurrently
 from slipgauge.runtime.workspace import materialize
-from slipgauge.sources.schemas import ACTIVITIES, TASKS
+from slipgauge.sources.schemas import TASKS
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
 _CONTEXT_INPUTS = ("dept_delay_variance", "activity_overdue_rate")
@@ -43,12 +41,9 @@ _SMOOTHING_TASKS = 10
 def with_candidate_inputs(matrix: Matrix, tables: SourceTables) -> Matrix:
     """Add the candidate inputs to a matrix. None of them depends on the outcome of a test task."""
     parents = tables.records(TASKS, "id AS task_id", "major_activity_id")
-    activities = tables.records(ACTIVITIES, "id AS major_activity_id", "kpi_id")
-    hot = tables.hot_keys(TASKS, "major_activity_id")
-    rows = resolve(matrix.rows.join(parents, "task_id"), activities, "major_activity_id", spread_by="task_id", hot=hot)
-    rows = materialize(with_position_department(rows, tables))
-
-    enriched = _with_delay_variance(_with_base_rate(rows, matrix.values.departments.overall_rate), rows.where(IS_TRAIN))
+    rows = materialize(with_position_department(with_activity(matrix.rows.join(parents, "task_id"), tables), tables))
+    finished = rows.where(f"{IS_TRAIN} AND actual_end_date < cutoff_date").withColumn("delay_days", delay_days())
+    enriched = with_delay_variance(_with_base_rate(rows, matrix.values.departments.overall_rate), finished)
     return replace(matrix, rows=materialize(enriched.select("*", *named(**_START_INPUTS))))
 
 
@@ -91,25 +86,6 @@ def _with_base_rate(rows: DataFrame, overall_rate: float | None) -> DataFrame:
     rated = rows.withColumn("activity_overdue_rate", F.lit(overall_rate).cast("double"))
     smoothed = f"(prior_positives + {_SMOOTHING_TASKS} * activity_overdue_rate) / (prior_cases + {_SMOOTHING_TASKS})"
     for key in ("kpi_id", "major_activity_id"):
-        tracked = with_prior_outcomes(
-            rated,
-            rows.where(IS_TRAIN),
-            key,
-            "planned_start_date",
-            "calculated_overdue",
-            spread_by="task_id",
-            hot=HotKeys(rows, key),
-        )
+        tracked = with_earlier_outcomes(rated, rows.where(IS_TRAIN), key)
         rated = tracked.withColumn("activity_overdue_rate", F.expr(smoothed)).drop("prior_cases", "prior_positives")
     return rated
-
-
-def _with_delay_variance(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add the variance of the delays that the position's department had recorded by the cutoff."""
-    finished = training.where("actual_end_date < cutoff_date")
-    variance = F.var_samp(delay_days()).alias("dept_delay_variance")
-    key = "position_department_id"
-    by_department = materialize(finished.groupBy(key).agg(variance))
-    filled = F.coalesce("dept_delay_variance", finished.agg(variance).scalar(), F.lit(0.0))
-    joined = lookup(rows, by_department, key, spread_by="task_id", hot=HotKeys(training, key))
-    return joined.withColumn("dept_delay_variance", filled)

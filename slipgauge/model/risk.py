@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -37,8 +38,8 @@ OUTCOME_COLUMNS = frozenset(
 )
 
 # Boosting runs a Spark job per tree level, so tiny partitions only add overhead and huge ones do not stay cached.
-_MIN_PARTITION_ROWS = 5_000
-_MAX_PARTITION_ROWS = 2_000_000
+# Beyond this many rows, their number and their size both grow with the square root of the table.
+_FIRST_PARTITION_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,7 @@ class RiskModel:
                 "bin_edges": list(self.binning.edges.items()),
                 "start_states": self.values.start_states,
                 "median_weight": self.values.median_weight,
+                "cutoff": self.values.cutoff.isoformat(),
                 "department_key": departments.key,
                 "overall_rate": departments.overall_rate,
             }
@@ -137,7 +139,8 @@ class RiskModel:
         (path,), notes = publication.paths(version), version.notes
         rates = spark.read.parquet(f"{path}/department_rates")
         departments = TargetEncoding(notes["department_key"], rates, notes["overall_rate"])
-        values = TrainingValues(departments, tuple(notes["start_states"]), notes["median_weight"])
+        cutoff = date.fromisoformat(notes["cutoff"])
+        values = TrainingValues(departments, tuple(notes["start_states"]), notes["median_weight"], cutoff)
         trees = GBTClassificationModel.read().session(spark).load(f"{path}/trees")
         return cls(trees, Binning(dict(notes["bin_edges"])), values)
 
@@ -146,12 +149,14 @@ def merged_examples(training: DataFrame, binning: Binning) -> DataFrame:
     """Merge the training rows that share all their bins and their label into one row with their total weight.
 
     Trees cannot tell such rows apart, so the loss is that of all the rows. But the hundreds of passes of boosting
-    then read a table that is bounded by the combinations of bins, however many tasks there are. It is laid out in a
-    fixed order to make fits repeatable, and checkpointed to keep the query plan out of those passes.
+    then read a table that is bounded by the combinations of bins, however many tasks there are. It is checkpointed
+    to keep the query plan out of those passes.
+
+    The order of summation decides between equally good splits. So the layout follows from the rows alone, and never
+    from the size of the cluster.
     """
     alike = training.groupBy(binning.numbers().alias("bins"), "label", "row_weight")
     merged = materialize(alike.agg(*named(weight="row_weight * count(*)")))
-    size, cores = merged.count(), training.sparkSession.sparkContext.defaultParallelism
-    partitions = min(math.ceil(size / _MIN_PARTITION_ROWS), max(math.ceil(size / _MAX_PARTITION_ROWS), cores))
+    partitions = math.ceil(math.sqrt(merged.count() / _FIRST_PARTITION_ROWS))
     ordered = merged.repartition(partitions, "bins").sortWithinPartitions(*merged.columns)
     return ordered.select(array_to_vector("bins").alias("features"), "label", *named(row_weight="weight")).checkpoint()

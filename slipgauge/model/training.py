@@ -13,9 +13,9 @@ from slipgauge.model.risk import BOOSTING, Boosting, RiskModel
 from slipgauge.operators.metrics import evaluate
 from slipgauge.operators.splitting import cutoff_day
 from slipgauge.plans.features.checkpoint import feature_table
-from slipgauge.plans.features.split import split_at
+from slipgauge.plans.features.split import OWN_DEPARTMENT, split_at, with_department_key
 from slipgauge.runtime.workspace import materialize
-from slipgauge.sources.tables import Source
+from slipgauge.sources.tables import Source, SourceTables, open_source
 
 _SAMPLES_PER_ERROR_KIND = 3
 
@@ -86,23 +86,41 @@ class Training:
         return marked.select(*errors.columns, *named(is_sample="place IS NOT NULL"))
 
 
-def train(features: DataFrame, boosting: Boosting = BOOSTING, train_share: float = TRAIN_SHARE) -> Training:
+def train(
+    features: DataFrame,
+    boosting: Boosting = BOOSTING,
+    train_share: float = TRAIN_SHARE,
+    department_key: str = OWN_DEPARTMENT,
+) -> Training:
     """Split a feature table in time, prepare it and fit the model."""
     cutoff = cutoff_day(features, "planned_start_date", train_share)
-    matrix = prepare(split_at(features, cutoff))
+    matrix = prepare(split_at(features, cutoff), department_key)
     return Training(matrix, RiskModel.fit(matrix, boosting), cutoff)
 
 
-def risk_scores(spark: SparkSession, source: Source, as_of: date = AS_OF, boosting: Boosting = BOOSTING) -> DataFrame:
-    """Each test task's probability of running overdue, from a model that has seen only earlier tasks."""
-    return train(feature_table(spark, source, as_of), boosting).scores()
+def saved_or_trained(tables: SourceTables, as_of: date, model: str | None, boosting: Boosting) -> Training:
+    """The model saved in the folder ``model``, to be tested on the tasks from its cutoff on; or else a new one."""
+    features = feature_table(tables.spark, tables, as_of)
+    if model is None:
+        return train(features, boosting)
+    saved = RiskModel.load(tables.spark, model)
+    tasks = split_at(with_department_key(features, tables, saved.values.departments.key), saved.values.cutoff)
+    return Training(prepare(tasks, saved=saved.values), saved, saved.values.cutoff)
+
+
+def risk_scores(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, boosting: Boosting = BOOSTING, model: str | None = None
+) -> DataFrame:
+    """Each test task's probability of running overdue, from a saved or new model that has seen only earlier tasks."""
+    return saved_or_trained(open_source(spark, source), as_of, model, boosting).scores()
 
 
 def feature_importances(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, boosting: Boosting = BOOSTING
+    spark: SparkSession, source: Source, as_of: date = AS_OF, boosting: Boosting = BOOSTING, model: str | None = None
 ) -> DataFrame:
-    """Which inputs the fitted model relies on."""
-    return train(feature_table(spark, source, as_of), boosting).model.importances(spark)
+    """Which inputs a saved or newly fitted model relies on."""
+    fitted = RiskModel.load(spark, model) if model else train(feature_table(spark, source, as_of), boosting).model
+    return fitted.importances(spark)
 
 
 def model_error_analysis(
@@ -111,6 +129,7 @@ def model_error_analysis(
     as_of: date = AS_OF,
     threshold: float = ALERT_THRESHOLD,
     boosting: Boosting = BOOSTING,
+    model: str | None = None,
 ) -> DataFrame:
-    """The test tasks that the model flags wrongly or misses, with the inputs that help to explain why."""
-    return train(feature_table(spark, source, as_of), boosting).errors(threshold)
+    """The test tasks that a saved or new model flags wrongly or misses, with the inputs that help to explain why."""
+    return saved_or_trained(open_source(spark, source), as_of, model, boosting).errors(threshold)

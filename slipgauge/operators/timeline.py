@@ -24,6 +24,17 @@ def interval_steps(intervals: DataFrame, key: str, first_day: str, last_day: str
     return edges.groupBy(key, "day").agg(*named(open="sum(step)", opened="count_if(step > 0)"))
 
 
+def span_steps(spans: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Per key and ``day``, the change in the sums of ``values`` over the spans that cover the day.
+
+    A span runs from ``since`` up to, but not including, ``until``. It covers nothing without the first, and never ends
+    without the second.
+    """
+    covering = spans.where(f"{key} IS NOT NULL AND since IS NOT NULL AND (since < until OR until IS NULL)")
+    edges = covering.selectExpr(key, *values, "stack(2, since, 1, until, -1) AS (day, sign)").where("day IS NOT NULL")
+    return edges.groupBy(key, "day").agg(*named(**{value: f"sum(sign * {value})" for value in values}))
+
+
 def open_per_day(steps: DataFrame, key: str) -> DataFrame:
     """Expand :func:`interval_steps` to one row per key and ``day`` on which any interval is ``open``."""
     by_day = Window.partitionBy(key).orderBy("day")

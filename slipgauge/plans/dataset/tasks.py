@@ -11,6 +11,7 @@ from slipgauge.sources.schemas import TASKS
 from slipgauge.sources.tables import Source, SourceTables, open_source
 
 HAS_RECORDED_END = "is_completed AND actual_end_date IS NOT NULL"
+DATE_SOURCE = "if(on_fallback_date, 'fallback_used', 'real_date')"
 
 
 def task_rows(raw: DataFrame, as_of: date = AS_OF, keep: Sequence[str] = ()) -> DataFrame:
@@ -58,9 +59,8 @@ def distinct_tasks(
 
 def overdue_label(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each task's calculated overdue label, the kind of date it rests on, and the application's own flag."""
-    date_source = "if(on_fallback_date, 'fallback_used', 'real_date') AS date_source"
     tasks = distinct_tasks(open_source(spark, source), as_of)
-    return tasks.selectExpr("task_id", "calculated_overdue", date_source, "stored_overdue")
+    return tasks.selectExpr("task_id", "calculated_overdue", f"{DATE_SOURCE} AS date_source", "stored_overdue")
 
 
 def delays(tasks: DataFrame) -> DataFrame:

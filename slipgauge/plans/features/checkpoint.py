@@ -15,6 +15,7 @@ from slipgauge.operators.skew import HotKeys
 from slipgauge.operators.timeline import interval_steps, totals_as_of
 from slipgauge.plans.dataset.organisation import positions, through_position
 from slipgauge.plans.dataset.tasks import distinct_tasks
+from slipgauge.plans.history.changes import task_saves
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.schemas import FEATURES, HISTORY, TASKS
 from slipgauge.sources.tables import Source, SourceTables, open_source
@@ -43,45 +44,38 @@ def eligible_tasks(
 def with_earlier_revisions(tasks: DataFrame, tables: SourceTables) -> DataFrame:
     """Add ``num_revisions_before_pred``: the history rows, repeats included, up to the checkpoint's opening midnight.
 
-    Saves are counted per task and day before the join, which bounds a constantly saved task by the calendar.
+    The saves of ordinary tasks are shuffled once, to meet nothing but the checkpoint days. Those of a constantly saved
+    task are first counted per day, which bounds them by the calendar.
     """
-    saved_task = F.col("history_relation_id").alias("saved_task_id")
-    daily = tables.raw(HISTORY).groupBy(saved_task, first_day_knowing("history_date").alias("known_on")).count()
-    known = tasks.join(daily, F.expr("task_id = saved_task_id AND known_on <= prediction_date"), "left")
-    kept = {name: f"first({name})" for name in tasks.columns if name != "task_id"}
-    return known.groupBy("task_id").agg(*named(**kept, num_revisions_before_pred="coalesce(sum(count), 0)"))
+    saves = task_saves(tables.raw(HISTORY)).select("task_id", first_day_knowing("history_date").alias("known_on"))
+    crowded, ordinary = tables.hot_keys(HISTORY, "history_relation_id").separate(saves, "task_id")
+    weighted = ordinary.withColumn("count", F.lit(1)).union(crowded.groupBy("task_id", "known_on").count())
+    known = weighted.join(tasks.select("task_id", "prediction_date"), "task_id").where("known_on <= prediction_date")
+    counts = known.groupBy("task_id").agg(*named(num_revisions_before_pred="sum(count)"))
+    return tasks.join(counts, "task_id", "left").fillna(0, "num_revisions_before_pred")
 
 
-def with_holder_spans(tasks: DataFrame, spans: DataFrame, tables: SourceTables, first: str, last: str) -> DataFrame:
-    """Add each task's ``holder_id``, and in ``open`` how many of that holder's ``spans`` cover its checkpoint.
+def with_workload(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add the position's ``holder_id`` and their ``employee_active_workload`` to eligible tasks, null without a holder.
 
-    ``spans`` are tasks that each cover the days from their ``first`` to their ``last`` column. The count is null for
-    a task without a holder.
+    The workload is the number of the holder's other unfinished tasks whose planned range covers the checkpoint.
+    "Unfinished" goes by a task's status today, not at the checkpoint, so for past tasks it carries some hindsight.
     """
     holders = positions(tables).select("position_id", "holder_id")
+    unfinished = through_position(distinct_tasks(tables, where=_UNFINISHED, text=["position_id"]), holders, tables)
     tasks_per_position = tables.raw(TASKS).groupBy("position_id").count()
     counted = totals_as_of(
         through_position(tasks, holders, tables),
-        interval_steps(through_position(spans, holders, tables), "holder_id", first, last),
+        interval_steps(unfinished, "holder_id", "planned_start_date", "planned_end_date"),
         "holder_id",
         "prediction_date",
         ["open"],
         spread_by="task_id",
         hot=HotKeys(tasks_per_position.join(holders, "position_id", "left"), "holder_id", weight="count"),
     )
-    return counted.withColumn("open", F.expr("CASE WHEN holder_id IS NOT NULL THEN open END"))
-
-
-def with_workload(tasks: DataFrame, tables: SourceTables) -> DataFrame:
-    """Add the position's ``holder_id`` and their ``employee_active_workload`` to eligible tasks, null without a holder.
-
-    The workload is the number of the holder's other unfinished tasks whose planned range covers the checkpoint.
-    "Unfinished" goes by a task's status today, not at the checkpoint, so for past tasks it carries some hindsight.
-    """
-    unfinished = distinct_tasks(tables, where=_UNFINISHED, text=["position_id"])
-    counted = with_holder_spans(tasks, unfinished, tables, "planned_start_date", "planned_end_date")
     # An eligible task's own range always covers its checkpoint, so an unfinished one has counted itself.
-    return counted.withColumn("employee_active_workload", F.expr(f"open - int({_UNFINISHED})")).drop("open")
+    others = F.expr(f"CASE WHEN holder_id IS NOT NULL THEN open - int({_UNFINISHED}) END")
+    return counted.withColumn("employee_active_workload", others).drop("open")
 
 
 def runway_gate(tasks: DataFrame) -> DataFrame:

@@ -1,65 +1,143 @@
 """The checkpoint as it really looked on the day.
 
-The feature table reads a task's deadline and its neighbours' status from today's records. These queries rebuild the
-values of the time, to show how much hindsight that lets in.
+The feature table reads a task's deadline, start and assignee, and its neighbours' status, from today's records. These
+queries rebuild the values of the time from the histories of tasks and positions. What counts for a day is the last
+save up to its opening midnight.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipgauge.defaults import HORIZON_DAYS
-from slipgauge.functions.dates import first_day_knowing
+from slipgauge.functions.dates import first_day_knowing, opening_midnight
 from slipgauge.functions.expressions import named
-from slipgauge.functions.tasks import finished_on
+from slipgauge.operators.asof import latest_as_of
 from slipgauge.operators.dedup import latest_per_key
-from slipgauge.plans.dataset.tasks import distinct_tasks
-from slipgauge.plans.features.checkpoint import eligible_tasks, with_holder_spans
-from slipgauge.plans.history.changes import SAVE_ORDER, SAVED_STATE, task_saves
-from slipgauge.sources.schemas import HISTORY
-from slipgauge.sources.tables import Source, open_source
+from slipgauge.operators.runs import value_runs
+from slipgauge.operators.timeline import span_steps, totals_as_of
+from slipgauge.plans.features.checkpoint import eligible_tasks
+from slipgauge.plans.history.changes import SAVE_ORDER, position_saves, task_saves
+from slipgauge.runtime.workspace import materialize, supersede
+from slipgauge.sources.schemas import HISTORY, POSITION_HISTORY, SAVED_STARTS, TASKS
+from slipgauge.sources.tables import Source, SourceTables, open_source
 
+ON_RECORD = "record_state = 'present'"
 
-def task_state_at_checkpoint(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The state, deadline and position that each eligible task had at its checkpoint, and how they changed since.
+# The kinds of unfinished task that are counted, each with the condition for a task to be one at its own checkpoint.
+_LOADS = {
+    "open_tasks": "true",
+    "scheduled_tasks": "saved_end_date >= prediction_date",
+    "past_due_tasks": "saved_end_date < prediction_date",
+}
+
+
+def with_saved_state(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add ``record_state``, ``saved_status``, ``saved_end_date``, ``saved_position_id`` and ``history_id`` to tasks.
 
-    They come from the last save up to the checkpoint's opening midnight; a task without one gives no row. Only each
-    day's last save enters the join, which bounds a constantly saved task by the calendar.
+    The state is ``present``, ``deleted``, or ``unsaved`` if the history has nothing by the ``prediction_date``. The
+    other values are null unless it is ``present``.
     """
-    tables = open_source(spark, source)
-    saves = task_saves(tables.raw(HISTORY)).withColumn("known_on", first_day_knowing("history_date"))
-    today = eligible_tasks(tables, horizon_days=horizon_days).selectExpr(
-        "task_id", "prediction_date", "planned_end_date", "position_id AS position_today"
+    saves = task_saves(tables.raw(HISTORY)).select(
+        "task_id",
+        *SAVE_ORDER,
+        *named(record_state="if(is_deletion, 'deleted', 'present')"),
+        *named(**{f"saved_{name}": f"if(is_deletion, NULL, {name})" for name in ("status", "end_date", "position_id")}),
+    )
+    hot, checkpoint = tables.hot_keys(HISTORY, "history_relation_id"), opening_midnight("prediction_date")
+    found = latest_as_of(tasks, saves, "task_id", checkpoint, SAVE_ORDER, spread_by="task_id", hot=hot)
+    stated = found.drop("history_date").fillna("unsaved", "record_state")
+    return stated.withColumn("history_id", F.expr(f"if({ON_RECORD}, history_id, NULL)"))
+
+
+def with_saved_start(states: DataFrame, tables: SourceTables) -> DataFrame:
+    """After :func:`with_saved_state`, add the ``saved_actual_start_date`` of the same save."""
+    recorded = tables.raw(SAVED_STARTS).where("actual_start_date IS NOT NULL")
+    starts = recorded.select(*named(save="history_id", start="actual_start_date")).dropDuplicates(["save"])
+    # Tasks without a save join by a hash, and discard any match, so that they do not all meet under a null key.
+    joined = states.join(starts, F.coalesce("history_id", F.xxhash64("task_id")) == F.col("save"), "left")
+    return joined.select(*states.columns, *named(saved_actual_start_date=f"if({ON_RECORD}, start, NULL)"))
+
+
+def with_workload_then(states: DataFrame, tables: SourceTables) -> DataFrame:
+    """After :func:`with_saved_state`, add the columns of :func:`workload_without_hindsight`."""
+    holders = position_saves(tables.raw(POSITION_HISTORY)).selectExpr(
+        "position_id AS saved_position_id", "saved_holder_id AS employee_id", "history_date", "history_id AS save"
     )
-    known = latest_per_key(saves, ["task_id", "known_on"], SAVE_ORDER).join(today, "task_id")
-    return latest_per_key(known.where("known_on <= prediction_date"), ["task_id"], SAVE_ORDER).select(
+    stored, checkpoint = materialize(states), opening_midnight("prediction_date")
+    held = latest_as_of(stored, holders, "saved_position_id", checkpoint, ["history_date", "save"], spread_by="task_id")
+    tasks = supersede(stored, held.drop("history_date", "save"))
+    steps = _employee_steps(tables)
+    counted = totals_as_of(tasks, steps, "employee_id", "prediction_date", list(_LOADS), spread_by="task_id")
+    others = {
+        load: F.expr(f"if(employee_id IS NULL, NULL, {load} - if(NOT saved_status <=> 'completed' AND {own}, 1, 0))")
+        for load, own in _LOADS.items()
+    }
+    return counted.withColumns(others)
+
+
+def task_state_at_checkpoint(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Each eligible task's status, deadline, position and start as saved by its checkpoint, and what changed since."""
+    tables = open_source(spark, source)
+    today = eligible_tasks(tables, horizon_days=horizon_days)
+    states = with_saved_state(today.select("task_id", "prediction_date", "planned_end_date", "position_id"), tables)
+    return with_saved_start(states, tables).select(
         "task_id",
         "prediction_date",
+        "record_state",
+        "saved_status",
+        "saved_end_date",
+        "saved_position_id",
+        "saved_actual_start_date",
         *named(
-            state_then=SAVED_STATE,
-            end_date_then="end_date",
-            position_id_then="position_id",
-            deadline_shift_days="datediff(planned_end_date, end_date)",
-            reassigned_since="NOT position_id <=> position_today",
+            deadline_shift_days="datediff(planned_end_date, saved_end_date)",
+            reassigned_since=f"if({ON_RECORD}, NOT position_id <=> saved_position_id, NULL)",
         ),
     )
 
 
 def workload_without_hindsight(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """How many other tasks the assignee had on each checkpoint day that existed then and were not finished yet."""
+    """How many other tasks the assignee had on each checkpoint day that existed then and were not finished yet.
+
+    ``employee_id`` is whoever then held the position that the task then had; without one, the counts are null.
+    ``open_tasks`` are the unfinished tasks of all the positions that they held, however long past their deadline. Of
+    those, ``scheduled_tasks`` had reached their planned start but not passed their deadline as then saved, and
+    ``past_due_tasks`` had passed it.
+    """
     tables = open_source(spark, source)
-    tasks = _with_busy_days(eligible_tasks(tables, horizon_days=horizon_days))
-    planned = distinct_tasks(tables, where="planned_start_date <= planned_end_date", text=["position_id"])
-    others = "open - int(prediction_date BETWEEN busy_from AND busy_until)"
-    return with_holder_spans(tasks, _with_busy_days(planned), tables, "busy_from", "busy_until").select(
-        "task_id", *named(employee_id="holder_id", prediction_date="prediction_date", workload_then=others)
+    checkpoints = eligible_tasks(tables, horizon_days=horizon_days).select("task_id", "prediction_date")
+    loaded = with_workload_then(with_saved_state(checkpoints, tables), tables)
+    return loaded.select("task_id", "employee_id", "prediction_date", *_LOADS)
+
+
+def _position_steps(tables: SourceTables) -> DataFrame:
+    """How the loads of each position change from day to day."""
+    unfinished = "CASE WHEN NOT is_deletion AND NOT status <=> 'completed' THEN struct(position_id, end_date) END"
+    saves = task_saves(tables.raw(HISTORY)).withColumn("assignment", F.expr(unfinished))
+    runs = value_runs(saves, "task_id", *SAVE_ORDER, "assignment").where("assignment IS NOT NULL")
+    days = [first_day_knowing("began").alias("since"), first_day_knowing("ended").alias("until")]
+    # Runs that span no midnight are left out before the join, which bounds a constantly saved task by the calendar.
+    lasting = runs.select("task_id", "assignment.*", *days).where("NOT since <=> until")
+    spans = lasting.join(tables.records(TASKS, "id AS task_id", "start_date"), "task_id", "left").selectExpr(
+        "position_id",
+        f"""stack(3,
+            since, until, 1, 0, 0,
+            if(start_date <= end_date, greatest(since, start_date), NULL), least(until, end_date + 1), 0, 1, 0,
+            if(end_date IS NOT NULL, greatest(since, end_date + 1), NULL), until, 0, 0, 1
+        ) AS (since, until, {", ".join(_LOADS)})""",
     )
+    return span_steps(spans, "position_id", list(_LOADS))
 
 
-def _with_busy_days(tasks: DataFrame) -> DataFrame:
-    """Narrow the planned range to the days on which the task had been entered and had not been finished before."""
-    return tasks.withColumns(
-        {
-            "busy_from": F.greatest("planned_start_date", first_day_knowing("created_date")),
-            "busy_until": F.least("planned_end_date", finished_on()),
-        }
+def _employee_steps(tables: SourceTables) -> DataFrame:
+    """How the loads of each employee change from day to day. A position's load goes with it to a new holder."""
+    saves = position_saves(tables.raw(POSITION_HISTORY)).withColumn("day", first_day_knowing("history_date"))
+    handovers = latest_per_key(saves, ["position_id", "day"], SAVE_ORDER)
+    holders = handovers.select("position_id", "day", F.struct("saved_holder_id").alias("holder"))
+    by_day = Window.partitionBy("position_id").orderBy("day")
+    spans = _position_steps(tables).join(holders, ["position_id", "day"], "full").select(
+        F.last("holder", ignorenulls=True).over(by_day)["saved_holder_id"].alias("employee_id"),
+        F.col("day").alias("since"),
+        F.lead("day").over(by_day).alias("until"),
+        *[F.sum(load).over(by_day).alias(load) for load in _LOADS],
     )
+    return span_steps(spans, "employee_id", list(_LOADS))

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.defaults import AS_OF, TRAIN_SHARE
+from slipgauge.errors import ParameterError
 from slipgauge.functions.expressions import named
 from slipgauge.operators.encoding import TargetEncoding, with_prior_outcomes
 from slipgauge.operators.splitting import TEST, TRAIN, cutoff_day, side_of
+from slipgauge.plans.dataset.organisation import with_position_department
 from slipgauge.plans.features.checkpoint import eligible_tasks
 from slipgauge.runtime.workspace import materialize
 from slipgauge.sources.schemas import TASKS
@@ -20,6 +22,10 @@ from slipgauge.sources.tables import Source, SourceTables, open_source
 IS_TRAIN = f"split = '{TRAIN}'"
 IS_TEST = f"split = '{TEST}'"
 
+# The two departments that a task can be encoded by. Its own is mostly empty; the reports use that of its position.
+OWN_DEPARTMENT = "department_id"
+POSITION_DEPARTMENT = "position_department_id"
+
 _DEPARTMENT_OUTCOME = ("task_id", "department_id", "calculated_overdue")
 
 
@@ -42,9 +48,16 @@ def split_tasks(tables: SourceTables, as_of: date, train_share: float, *columns:
     return with_split(materialize(eligible_tasks(tables, as_of).select(*columns, "planned_start_date")), train_share)
 
 
-def learn_department_rates(tasks: DataFrame) -> TargetEncoding:
-    """The overdue rate of each value of the task's own ``department_id``, from the training side of split tasks."""
-    return TargetEncoding.learn(tasks.where(IS_TRAIN), "department_id", "calculated_overdue")
+def with_department_key(tasks: DataFrame, tables: SourceTables, key: str) -> DataFrame:
+    """Make sure that the tasks have the column ``key``, which names one of their two departments."""
+    if key not in (OWN_DEPARTMENT, POSITION_DEPARTMENT):
+        raise ParameterError(f"the department key must be {OWN_DEPARTMENT} or {POSITION_DEPARTMENT}, not {key}")
+    return tasks if key in tasks.columns else materialize(with_position_department(tasks, tables))
+
+
+def learn_department_rates(tasks: DataFrame, key: str = OWN_DEPARTMENT) -> TargetEncoding:
+    """The overdue rate of each department in the column ``key``, from the training side of split tasks."""
+    return TargetEncoding.learn(tasks.where(IS_TRAIN), key, "calculated_overdue")
 
 
 def time_split(spark: SparkSession, source: Source, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -53,12 +66,18 @@ def time_split(spark: SparkSession, source: Source, train_share: float = TRAIN_S
 
 
 def department_target_encoding(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, train_share: float = TRAIN_SHARE
+    spark: SparkSession,
+    source: Source,
+    as_of: date = AS_OF,
+    train_share: float = TRAIN_SHARE,
+    department_key: str = OWN_DEPARTMENT,
 ) -> DataFrame:
     """Each eligible task with its department's overdue rate in training, or the overall rate if there is none."""
-    tasks = split_tasks(open_source(spark, source), as_of, train_share, *_DEPARTMENT_OUTCOME)
-    encoded = learn_department_rates(tasks).apply(tasks, "dept_historical_overdue_rate", spread_by="task_id")
-    return encoded.select("task_id", "split", "department_id", "dept_historical_overdue_rate", "used_global_rate")
+    tables = open_source(spark, source)
+    split = split_tasks(tables, as_of, train_share, "position_id", *_DEPARTMENT_OUTCOME)
+    tasks, rate = with_department_key(split, tables, department_key), "dept_historical_overdue_rate"
+    encoded = learn_department_rates(tasks, department_key).apply(tasks, rate, spread_by="task_id")
+    return encoded.select("task_id", "split", F.col(department_key).alias("department_id"), rate, "used_global_rate")
 
 
 def department_prior_overdue_rate(

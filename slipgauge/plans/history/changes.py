@@ -44,6 +44,16 @@ def task_saves(history: DataFrame) -> DataFrame:
     )
 
 
+def position_saves(history: DataFrame) -> DataFrame:
+    """The rows of the position history, with the ``saved_holder_id``. A vacant or deleted position has none."""
+    return history.selectExpr(
+        "history_relation_id AS position_id",
+        *SAVE_ORDER,
+        "history_type != '-' AS position_existed",
+        "if(history_type != '-', user_id, NULL) AS saved_holder_id",
+    )
+
+
 def last_saves(history: DataFrame) -> DataFrame:
     """The last of each task's :func:`task_saves`, even if that is its deletion. Works on streams too."""
     return latest_per_key(task_saves(history), ["task_id"], SAVE_ORDER)
