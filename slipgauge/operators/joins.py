@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slipgauge.operators.skew import SLICE, HotKeys, is_small
 from slipgauge.runtime.session import shuffle_partitions
+from slipgauge.runtime.workspace import materialize, release
 
 
 def lookup(
@@ -17,8 +18,7 @@ def lookup(
 
     A table whose inputs fit under the broadcast threshold is broadcast. Beyond that both sides are shuffled, with
     the rows of each hot key spread over several tasks by ``spread_by``, a column that tells those rows apart.
-    Pass ``hot`` to reuse a measurement, or to take it on a table that is cheaper to compute than ``rows``. With it,
-    ``rows`` can also be a stream.
+    Pass ``hot`` to reuse a measurement, or to take it on a table that is cheaper to compute than ``rows``.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
@@ -34,11 +34,6 @@ def resolve(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot:
     return joined.withColumn(key, F.expr(f"CASE WHEN _found THEN {key} END")).drop("_found")
 
 
-def narrowed_for(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """If ``rows`` is small, drop the rows of ``table`` that it has no key for, so that a join need not shuffle them."""
-    return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi") if is_small(rows) else table
-
-
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that does :func:`lookup` on the same ``rows`` for one table after another, as iterations need.
@@ -49,9 +44,37 @@ def repeated_lookup(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Ca
     if is_small(rows):
         yield lambda table: lookup(rows, table, key, spread_by=spread_by, hot=hot)
         return
-    partitioned = hot.split(rows, key, spread_by).repartition(shuffle_partitions(rows.sparkSession), key, SLICE)
-    laid_out = partitioned.sortWithinPartitions(key, SLICE).persist()
+    with _laid_out(hot.split(rows, key, spread_by), key, hot) as (fixed, keys):
+        yield lambda table: fixed.join(hot.replicate(table, key), keys, "left").drop(SLICE)
+
+
+@contextmanager
+def standing_lookup(
+    table: DataFrame, key: str, *, spread_by: str, hot: HotKeys
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that does :func:`lookup` in the same ``table`` for any rows, such as the batches of a stream.
+
+    The table is computed once. A large one is also shuffled, sorted and cached, so that only the rows have to move.
+    """
+    stored = materialize(table)
+    try:
+        if is_small(stored):
+            yield lambda rows: lookup(rows, stored, key, spread_by=spread_by, hot=hot)
+        else:
+            with _laid_out(hot.replicate(stored, key), key, hot) as (fixed, keys):
+                yield lambda rows: hot.split(rows, key, spread_by).join(fixed, keys, "left").drop(SLICE)
+    finally:
+        release(stored)
+
+
+@contextmanager
+def _laid_out(side: DataFrame, key: str, hot: HotKeys) -> Iterator[tuple[DataFrame, list[str]]]:
+    """One side of a join, cached in the partitions and order that the join wants, and the columns to join on."""
+    keys = [key, SLICE] if hot.found else [key]
+    fixed = side.repartition(shuffle_partitions(side.sparkSession), *keys).sortWithinPartitions(*keys).persist()
     try:
-        yield lambda table: laid_out.join(hot.replicate(table, key), [key, SLICE], "left").drop(SLICE)
+        # Spark relies on the layout of a cached table only once that has been computed.
+        fixed.count()
+        yield fixed, keys
     finally:
-        laid_out.unpersist()
+        fixed.unpersist()

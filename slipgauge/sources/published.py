@@ -2,7 +2,7 @@
 
 A writer fills a new part folder and then commits a small version file that names it. Readers follow the latest
 version file, so they never see half a result, and the earlier result stays readable until the new one is complete.
-Nothing is ever deleted; :meth:`Publication.unused_parts` tells a retention job what may go.
+What an earlier run wrote is never deleted; :meth:`Publication.unused_parts` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -11,22 +11,24 @@ import json
 import logging
 import uuid
 from bisect import bisect
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from slipgauge.errors import PublicationError
 from slipgauge.functions.expressions import named, quoted
 from slipgauge.operators.dedup import latest_per_key
 from slipgauge.operators.skew import input_bytes
-from slipgauge.runtime.files import Location
+from slipgauge.runtime.files import Location, OwnFolder
 from slipgauge.runtime.workspace import scratch_folder
 
 _VERSIONS = "_versions"
 _MAX_CHANGE_PARTS = 8
 _REWRITE_SHARE = 0.25
+_KEPT_VERSIONS = 10
 
 _log = logging.getLogger(__name__)
 
@@ -126,7 +128,7 @@ class PublishedTable(Publication):
         ``check`` sees the written rows before the commit, and can raise to keep the earlier version current.
         """
         version = self.draft({**(notes or {}), "schema": rows.schema.jsonValue()})
-        rows.write.partitionBy(*partition_by).parquet(self.paths(version)[-1])
+        self._write_part(rows.write.partitionBy(*partition_by), version)
         return self._commit_checked(version, check)
 
     def upsert(
@@ -152,7 +154,7 @@ class PublishedTable(Publication):
             raise PublicationError(f"the changes do not have the columns of the table in {self.folder}")
         version = self.draft({**(notes or {}), "schema": schema.jsonValue(), "key": list(key)}, extends=latest)
         marks = named(_version=f"{version.number}L", _deleted=f"{delete_flag or 'false'} IS TRUE")
-        rows.select(*map(quoted, kept.columns), *marks).write.parquet(self.paths(version)[-1])
+        self._write_part(rows.select(*map(quoted, kept.columns), *marks).write, version)
         if len(version.parts) > 1 + _MAX_CHANGE_PARTS:
             version = self._compacted(version)
         return self._commit_checked(version, check)
@@ -163,9 +165,12 @@ class PublishedTable(Publication):
         is_rewrite = input_bytes(changes) >= _REWRITE_SHARE * input_bytes(self._base(version))
         rows, kept_parts = (self._rows(version), []) if is_rewrite else (changes, version.parts[:1])
         compacted = Version(version.number, [*kept_parts, _new_part(version.number)], version.notes)
-        rows.sortWithinPartitions(*version.notes["key"]).write.parquet(self.paths(compacted)[-1])
+        self._write_part(rows.sortWithinPartitions(*version.notes["key"]).write, compacted)
         return compacted
 
+    def _write_part(self, writer: DataFrameWriter, draft: Version) -> None:
+        writer.parquet(self.paths(draft)[-1])
+
     def _commit_checked(self, version: Version, check: Check | None) -> DataFrame:
         rows = self._rows(version)
         if check:
@@ -193,14 +198,41 @@ class PublishedTable(Publication):
         return latest_per_key(changes, version.notes["key"], ["_version"])
 
 
+class RollingTable(PublishedTable):
+    """A table that one long run publishes again and again.
+
+    The parts that this object wrote are removed once none of its last ``kept_versions`` needs them. A reader therefore
+    has that many commits to finish in.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, kept_versions: int):
+        super().__init__(spark, folder)
+        self._own_parts: dict[str, OwnFolder] = {}
+        self._recent: deque[Version] = deque(maxlen=max(kept_versions, 1))
+
+    def commit(self, version: Version) -> None:
+        super().commit(version)
+        self._recent.append(version)
+        needed = {path for kept in self._recent for path in self.paths(kept)}
+        for path in self._own_parts.keys() - needed:
+            self._own_parts.pop(path).remove()
+
+    def _write_part(self, writer: DataFrameWriter, draft: Version) -> None:
+        part = OwnFolder(self.spark, self.paths(draft)[-1])
+        self._own_parts[part.path] = part
+        writer.mode("append").parquet(part.path)
+
+
 class Outputs:
     """The output folder of a job, with one publication per name.
 
-    Without a folder, results go to a scratch folder that lasts as long as the application.
+    Without a folder, results go to a scratch folder that lasts as long as the application. A stream keeps the last
+    ``kept_versions`` of those that it has published since it was started.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, kept_versions: int = _KEPT_VERSIONS):
         self.spark = spark
+        self._kept_versions = kept_versions
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
 
     def path(self, name: str) -> str:
@@ -209,6 +241,9 @@ class Outputs:
     def table(self, name: str) -> PublishedTable:
         return PublishedTable(self.spark, self.path(name))
 
+    def rolling_table(self, name: str) -> RollingTable:
+        return RollingTable(self.spark, self.path(name), self._kept_versions)
+
 
 def _new_part(version_number: int) -> str:
     return f"part-{version_number:010d}-{uuid.uuid4().hex[:12]}"

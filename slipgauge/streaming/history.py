@@ -1,29 +1,30 @@
 """Streams of task saves."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipgauge.defaults import HORIZON_DAYS
-from slipgauge.errors import PublicationError
-from slipgauge.functions.dates import first_day_knowing, utc_day
+from slipgauge.functions.dates import opening_midnight, utc_day
 from slipgauge.functions.expressions import named
 from slipgauge.operators.dedup import drop_copies
-from slipgauge.operators.joins import narrowed_for
+from slipgauge.operators.joins import standing_lookup
 from slipgauge.plans.features.checkpoint import eligible_tasks
 from slipgauge.plans.history.changes import last_saves, task_saves
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import HISTORY
 from slipgauge.sources.tables import FolderTables, SourceTables
-from slipgauge.streaming.runner import computed_once, start
+from slipgauge.streaming.runner import holding, start
 
 REVISION_COUNTS = "revision_counts"
 CURRENT_TASKS = "current_tasks"
-CHANGES_PER_TASK = "daily_changes_per_task"
 CHANGE_ACTIVITY = "daily_change_activity"
 
 # The kinds of save, by their mark in ``history_type``.
 _SAVE_KINDS = {"created": "+", "changed": "~", "deleted": "-"}
+_DAY_TOTALS = ("changes", *_SAVE_KINDS, "tasks_touched")
 
 
 def maintain_revision_counts(
@@ -33,26 +34,25 @@ def maintain_revision_counts(
     horizon_days: int = HORIZON_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch of saves to the stored counts of the tasks that it touches.
+    """Count each task's saves in the stream's state, and upsert the counts that a batch changes.
 
-    The table is the only state. Every version notes the batch that made it, so a replayed batch is not added twice.
-    The tasks are taken to be fixed: a save is held against the checkpoint that its task has when the save arrives.
+    The tasks are read once, at the start. A save is held against the checkpoint that its task had then.
     """
-    table = outputs.table(REVISION_COUNTS)
+    table = outputs.rolling_table(REVISION_COUNTS)
     checkpoints = eligible_tasks(tables, horizon_days=horizon_days).select("task_id", "prediction_date")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        last_added = table.note("batch_id")
-        if batch_id == last_added:
-            return
-        if batch_id != (0 if last_added is None else last_added + 1):
-            raise PublicationError(f"{table.folder} ends at batch {last_added}, but the stream is at batch {batch_id}")
-        counts = _count_revisions(batch, narrowed_for(batch, checkpoints, "task_id"))
-        if last_added is not None:
-            counts = _add_counts(counts, narrowed_for(batch, table.read(), "task_id"))
-        table.upsert(counts, ["task_id"], notes={"batch_id": batch_id})
-
-    return start(task_saves(history).writeStream.foreachBatch(add), outputs, REVISION_COUNTS, interval)
+    # Copies of a save all count, so a flood of them is spread by the part of the input that they came in.
+    hot, spread_by = tables.hot_keys(HISTORY, "history_relation_id"), "history_id, spark_partition_id()"
+    is_early = F.col("history_date") <= opening_midnight("prediction_date")
+    with ExitStack() as resources:
+        with_checkpoint = resources.enter_context(standing_lookup(checkpoints, "task_id", spread_by=spread_by, hot=hot))
+        per_task = with_checkpoint(task_saves(history)).groupBy("task_id")
+        counts = per_task.agg(
+            F.count("*").alias("num_revisions"),
+            F.sum(is_early.cast("int")).alias("num_revisions_before_pred"),
+            F.max("history_date").alias("last_change"),
+        )
+        writer = counts.writeStream.foreachBatch(lambda changed, _: table.upsert(changed, ["task_id"]))
+        return holding(resources, start(writer.outputMode("update"), outputs, REVISION_COUNTS, interval))
 
 
 def maintain_current_tasks(history: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
@@ -60,31 +60,31 @@ def maintain_current_tasks(history: DataFrame, outputs: Outputs, interval: str |
 
     The state remembers a deletion after the row has left the table, so a late, older save cannot revive the task.
     """
+    table = outputs.rolling_table(CURRENT_TASKS)
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
-        outputs.table(CURRENT_TASKS).upsert(changed, ["task_id"], delete_flag="is_deletion")
+        table.upsert(changed, ["task_id"], delete_flag="is_deletion")
 
     writer = last_saves(history).writeStream.outputMode("update").foreachBatch(merge)
     return start(writer, outputs, CURRENT_TASKS, interval)
 
 
 def maintain_change_activity(history: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
-    """Keep counts of saves per day and task, and rewrite the summary of every day that a batch touches."""
-    change_date = utc_day("history_date").alias("change_date")
-    saves = history.select("history_id", "history_type", "history_relation_id", change_date)
-    kinds = {kind: f"count_if(history_type = '{mark}')" for kind, mark in _SAVE_KINDS.items()}
-    per_task = drop_copies(saves, "history_id").groupBy("change_date", *named(task_id="history_relation_id"))
-    counts = per_task.agg(*named(changes="count(*)", **kinds))
-
-    def publish(changed: DataFrame) -> None:
-        stored = outputs.table(CHANGES_PER_TASK).upsert(changed, ["change_date", "task_id"])
-        days = changed.select("change_date").distinct()
-        # As a constant, the earliest day lets the scan skip the files of all the days before it.
-        earliest = F.lit(days.agg(F.min("change_date")).first()[0]).cast("date")
-        touched = stored.where(F.col("change_date") >= earliest).join(days, "change_date", "left_semi")
-        outputs.table(CHANGE_ACTIVITY).upsert(_summarise_days(touched), ["change_date"])
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(computed_once(publish))
+    """Rewrite the summary of every day that a batch touches, from only the counts that the batch has changed."""
+    table = outputs.rolling_table(CHANGE_ACTIVITY)
+    totals = {name: f"coalesce(max({name}) FILTER (WHERE task_id IS NULL), 0)" for name in _DAY_TOTALS}
+    busiest = "max(if(task_id IS NULL, 0, changes))"
+
+    def publish(changed: DataFrame, _batch_id: int) -> None:
+        days = changed.groupBy("change_date").agg(*named(**totals, busiest_task_changes=busiest))
+        if table.latest():
+            # Counts only grow, so a day's busiest task is either the one it was or one that has just changed.
+            earlier = table.read().selectExpr("change_date", "busiest_task_changes AS earlier")
+            most = F.greatest("busiest_task_changes", "earlier")
+            days = days.join(earlier, "change_date", "left").withColumn("busiest_task_changes", most).drop("earlier")
+        table.upsert(days, ["change_date"])
+
+    writer = _daily_counts(history).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, outputs, CHANGE_ACTIVITY, interval)
 
 
@@ -111,30 +111,15 @@ def stream_daily_change_activity(spark: SparkSession, source: str, output: str |
     return outputs.table(CHANGE_ACTIVITY).read()
 
 
-def _count_revisions(saves: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Count per task and day before the join, so that a constantly saved task is bounded by the calendar."""
-    days = saves.groupBy("task_id", first_day_knowing("history_date").alias("known_on"))
-    daily = days.agg(*named(saves="count(*)", last_change="max(history_date)")).join(checkpoints, "task_id", "left")
-    return daily.groupBy("task_id").agg(
-        *named(
-            num_revisions="sum(saves)",
-            num_revisions_before_pred="sum(saves * int(known_on <= prediction_date))",
-            last_change="max(last_change)",
-        )
-    )
-
-
-def _add_counts(new: DataFrame, stored: DataFrame) -> DataFrame:
-    paired = new.alias("new").join(stored.alias("stored"), "task_id", "left")
-    sums = {name: f"new.{name} + coalesce(stored.{name}, 0)" for name in ("num_revisions", "num_revisions_before_pred")}
-    return paired.select("task_id", *named(**sums, last_change="greatest(new.last_change, stored.last_change)"))
-
-
-def _summarise_days(per_task: DataFrame) -> DataFrame:
-    return per_task.groupBy("change_date").agg(
-        *named(
-            **{name: f"sum({name})" for name in ("changes", *_SAVE_KINDS)},
-            tasks_touched="count(task_id)",
-            busiest_task_changes="max(if(task_id IS NULL, 0, changes))",
-        )
+def _daily_counts(history: DataFrame) -> DataFrame:
+    """The distinct saves per day and task. The row with a null ``task_id`` holds the totals of the whole day."""
+    task_id, change_date = F.col("history_relation_id").alias("task_id"), utc_day("history_date").alias("change_date")
+    saves = drop_copies(history.select("history_id", "history_type", task_id, change_date), "history_id").select(
+        "change_date",
+        *named(task_id="explode(array_distinct(array(task_id, NULL)))", changes="1"),
+        *named(**{kind: f"int(history_type = '{mark}')" for kind, mark in _SAVE_KINDS.items()}),
     )
+    visits = history.select(task_id, change_date).dropna().select("change_date", F.concat_ws(" ", "*").alias("visit"))
+    touched = drop_copies(visits, "visit").selectExpr("change_date", "1 AS tasks_touched")
+    marks = saves.unionByName(touched, allowMissingColumns=True)
+    return marks.groupBy("change_date", "task_id").agg(*named(**{name: f"sum({name})" for name in _DAY_TOTALS}))

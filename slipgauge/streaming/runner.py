@@ -2,7 +2,9 @@
 
 import threading
 from collections.abc import Callable
+from contextlib import ExitStack, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,6 +40,18 @@ def start(writer: DataStreamWriter, outputs: Outputs, name: str, interval: str |
                 conf.unset(setting)
 
 
+def holding(resources: ExitStack, query: StreamingQuery) -> StreamingQuery:
+    """Take over ``resources`` and close them when ``query`` has ended, for whatever reason. Returns the query."""
+    taken = resources.pop_all()
+
+    def close_at_end() -> None:
+        with taken, suppress(StreamingQueryException):
+            query.awaitTermination()
+
+    threading.Thread(target=close_at_end, daemon=True).start()
+    return query
+
+
 def computed_once(write: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
     """Make a ``foreachBatch`` function from a writer that reads its batch several times and is safe to repeat."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipgauge.defaults import ALERT_THRESHOLD
+from slipgauge.errors import SchemaError
 from slipgauge.model.risk import RiskModel
 from slipgauge.operators.dedup import drop_copies
 from slipgauge.sources.published import Outputs
@@ -28,11 +29,12 @@ def maintain_scores(
     Inputs are made from the model's training values alone, so a score does not depend on the rest of its batch.
     Both tables are keyed by task, so a replayed batch repeats no alert.
     """
+    all_scores, alerts = outputs.rolling_table(CHECKPOINT_SCORES), outputs.rolling_table(ALERTS)
 
     @computed_once
     def store(scores: DataFrame) -> None:
-        outputs.table(CHECKPOINT_SCORES).upsert(scores, ["task_id"])
-        outputs.table(ALERTS).upsert(scores.where("flagged").drop("flagged"), ["task_id"])
+        all_scores.upsert(scores, ["task_id"])
+        alerts.upsert(scores.where("flagged").drop("flagged"), ["task_id"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scores = model.score(batch).select("task_id", "prediction_date", "started_late_cat", "predicted_proba")
@@ -46,7 +48,8 @@ def stream_checkpoint_scores(
     spark: SparkSession, source: str, model: str, output: str | None = None, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """Score the feature-table files that have arrived in the folder ``source`` with the saved ``model``."""
-    outputs = Outputs(spark, output)
-    features = read_stream(spark, source, FEATURES)
-    maintain_scores(features, RiskModel.load(spark, model), outputs, threshold).awaitTermination()
+    outputs, saved = Outputs(spark, output), RiskModel.load(spark, model)
+    if (key := saved.values.departments.key) not in FEATURES.schema.names:
+        raise SchemaError(f"the model needs {key}, which feature-table files do not have")
+    maintain_scores(read_stream(spark, source, FEATURES), saved, outputs, threshold).awaitTermination()
     return outputs.table(CHECKPOINT_SCORES).read()

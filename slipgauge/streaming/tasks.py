@@ -1,5 +1,6 @@
-"""Streams of tasks and sub-tasks. A task is labelled once, as of the date of the run that takes it in."""
+"""Streams of tasks and sub-tasks."""
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slipgauge.defaults import AS_OF
 from slipgauge.operators.dedup import drop_copies
+from slipgauge.operators.joins import standing_lookup
 from slipgauge.operators.rules import first_broken
 from slipgauge.plans.dataset.children import subtask_progress
 from slipgauge.plans.dataset.organisation import positions_with_department
@@ -18,9 +20,10 @@ from slipgauge.plans.quality.rules import IMPOSSIBLE_DATES
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import SUBTASKS, TASKS
 from slipgauge.sources.tables import FolderTables, SourceTables
-from slipgauge.streaming.runner import start
+from slipgauge.streaming.runner import holding, start
 
 INTAKE = "task_intake"
+DEPARTMENT_TALLIES = "department_tallies"
 DEPARTMENT_INDICATORS = "live_department_kpis"
 SUBTASK_PROGRESS = "subtask_progress"
 
@@ -30,8 +33,9 @@ def maintain_intake(
 ) -> StreamingQuery:
     """Write each new task, unchanged and labelled, to the ``accepted`` or the ``quarantine`` folder of the intake.
 
-    Tasks with impossible dates are quarantined with the first rule that they break. Both folders are partitions of
-    one file sink, so a batch reaches them together and exactly once.
+    A task is labelled once, as of the date of the run that takes it in. Tasks with impossible dates are quarantined
+    with the first rule that they break. Both folders are partitions of one file sink, so a batch reaches them together
+    and exactly once.
     """
     labelled = task_rows(drop_copies(tasks, "id").withColumn("raw", F.struct("*")), as_of, keep=["raw"])
     judged = labelled.select("raw.*", "calculated_overdue", first_broken(IMPOSSIBLE_DATES).alias("reason"))
@@ -49,27 +53,43 @@ def read_intake(outputs: Outputs) -> DataFrame:
 def maintain_department_indicators(
     tasks: DataFrame, tables: SourceTables, outputs: Outputs, as_of: date = AS_OF, interval: str | None = None
 ) -> StreamingQuery:
-    """Republish the department indicators after every batch.
+    """Republish the department indicators after every batch, and at the start if ``as_of`` has changed.
 
-    The state is a tally per position. Departments are joined to the tallies, so a busy position skews no join.
+    Positions are read once, at the start. The state tallies each department's active tasks by deadline, and they are
+    judged only when publishing. So it is bounded by the calendar, and a run can resume with any ``as_of``.
     """
-    outcomes = task_rows(tasks, as_of).select("task_id", "position_id", *TALLIED_COLUMNS)
-    tallies = tally(drop_copies(outcomes, "task_id"), "position_id")
-    departments = positions_with_department(tables).select("position_id", "department_name")
-
-    def publish(all_tallies: DataFrame, _batch_id: int) -> None:
-        placed = all_tallies.join(departments, "position_id", "left")
-        outputs.table(DEPARTMENT_INDICATORS).replace(scorecards.departments(placed))
-
-    writer = tallies.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, outputs, DEPARTMENT_INDICATORS, interval)
+    tallies, indicators = outputs.rolling_table(DEPARTMENT_TALLIES), outputs.rolling_table(DEPARTMENT_INDICATORS)
+    overdue = F.expr(f"if(open_until IS NULL, overdue_tasks, total_tasks * int(open_until < DATE '{as_of}'))")
+
+    def publish(stored: DataFrame) -> None:
+        report = scorecards.departments(stored.withColumn("overdue_tasks", overdue))
+        indicators.replace(report, notes={"as_of": as_of.isoformat()})
+
+    if tallies.latest() and indicators.note("as_of") != as_of.isoformat():
+        publish(tallies.read())
+
+    labelled = task_rows(tasks).withColumns(
+        {
+            "calculated_overdue": F.expr("if(is_completed, calculated_overdue, NULL)"),
+            "open_until": F.expr("if(NOT is_completed, planned_end_date, NULL)"),
+        }
+    )
+    outcomes = drop_copies(labelled.select("task_id", "position_id", "open_until", *TALLIED_COLUMNS), "task_id")
+    names = positions_with_department(tables).select("position_id", "department_name")
+    hot, grain = tables.hot_keys(TASKS, "position_id"), ["department_name", "open_until"]
+    with ExitStack() as resources:
+        with_department = resources.enter_context(standing_lookup(names, "position_id", spread_by="task_id", hot=hot))
+        changes = tally(with_department(outcomes), *grain).writeStream.outputMode("update")
+        writer = changes.foreachBatch(lambda changed, _: publish(tallies.upsert(changed, grain)))
+        return holding(resources, start(writer, outputs, DEPARTMENT_INDICATORS, interval))
 
 
 def maintain_subtask_progress(subtasks: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
     """Upsert the progress of each task that a batch brings new sub-tasks for."""
+    table = outputs.rolling_table(SUBTASK_PROGRESS)
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
-        outputs.table(SUBTASK_PROGRESS).upsert(changed, ["task_id"])
+        table.upsert(changed, ["task_id"])
 
     writer = subtask_progress(subtasks).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, outputs, SUBTASK_PROGRESS, interval)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from slipgauge.operators.joins import lookup, repeated_lookup, resolve
+from slipgauge.operators.joins import lookup, repeated_lookup, resolve, standing_lookup
 from slipgauge.operators.skew import HotKeys, is_small
 from tests.support.compare import assert_rows, assert_same
 from tests.support.frames import frame, physical_plan
@@ -68,3 +68,10 @@ def test_repeated_lookup_follows_each_table(facts, table, at_any_size):
     with repeated_lookup(facts, "key", spread_by="id") as with_table:
         for version in (table, table.where("key > 0")):
             assert_same(with_table(version), facts.join(version, "key", "left"))
+
+
+@pytest.mark.parametrize("measured", ["key", "id"], ids=["hot keys", "no hot keys"])
+def test_a_standing_table_serves_one_batch_after_another(facts, table, at_any_size, measured):
+    with standing_lookup(table, "key", spread_by="id", hot=HotKeys(facts, measured)) as with_table:
+        for batch in (facts, facts.where("id < 9")):
+            assert_same(with_table(batch), batch.join(table, "key", "left"))

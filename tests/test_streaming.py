@@ -1,6 +1,8 @@
 """Every stream ends with the batch result, however its rows arrive and wherever it is stopped."""
 
+import re
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,17 +11,16 @@ import pytest
 from slipgauge.errors import PublicationError
 from slipgauge.model.risk import Boosting
 from slipgauge.model.training import train
-from slipgauge.operators.joins import narrowed_for
 from slipgauge.plain_sql import statement
 from slipgauge.plans.features.checkpoint import feature_table
+from slipgauge.plans.indicators.performance import department_kpis
+from slipgauge.sources import published
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import HISTORY, SUBTASKS, TASKS, Table
 from slipgauge.sources.tables import FolderTables, read_stream
 from slipgauge.streaming import history, scoring, tasks
-from slipgauge.streaming.runner import start
 from tests.support.compare import assert_rows, assert_same, run_sql
 from tests.support.failures import stopped_at_commit
-from tests.support.settings import session_settings
 from tests.support.tables import instant, messy_rows, write_rows
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -129,16 +130,52 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path, output
     assert_rows(outputs.table(tasks.SUBTASK_PROGRESS).read(), [("task", 2, 0, 0)])
 
 
-def test_a_small_batch_narrows_the_tables_that_it_joins(spark, tmp_path, outputs):
-    inbox, sizes = Inbox(spark, tmp_path, HISTORY), []
-    inbox.deliver([save(1, 1, "+")])
-    table = spark.range(100).toDF("history_id")
-    writer = inbox.stream().writeStream
-    writer.foreachBatch(lambda batch, _: sizes.append(narrowed_for(batch, table, "history_id").count()))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
-        start(writer, outputs, "small", None).awaitTermination()
-    start(writer, outputs, "large", None).awaitTermination()
-    assert sizes == [1, 100]
+@pytest.mark.parametrize(
+    ("stream", "written"),
+    [*zip(STREAMS[::2], [tasks.DEPARTMENT_TALLIES, history.REVISION_COUNTS, history.CHANGE_ACTIVITY], strict=True)],
+    ids=["departments", "revisions", "activity"],
+)
+def test_a_small_batch_after_a_backlog_does_little_work(spark, messy_source, tmp_path, outputs, stream, written):
+    inbox, backlog = Inbox(spark, tmp_path, stream.table), messy_rows()[stream.table]
+    inbox.deliver(backlog)
+    inbox.deliver([backlog[0] | {"id": "new", "history_id": -1, "history_relation_id": "task-0"}])
+    query = stream.maintain(inbox.stream(), *[FolderTables(spark, messy_source)][: stream.needs_tables], outputs)
+    query.awaitTermination()
+
+    plan = query._jsq.explainInternal(False)
+    assert Path(messy_source).name not in plan
+    if stream.needs_tables:
+        assert re.search(r"SortMergeJoin.*\n(.*:.*\n)+? *\+- (\S+ Filter.*\n *\+- )?InMemoryTableScan", plan)
+    assert max(state.numRowsUpdated for state in query.lastProgress.stateOperators) <= 2
+    table = outputs.table(written)
+    assert spark.read.parquet(table.paths(table.current())[-1]).count() == 1 < table.read().count()
+
+
+def test_department_indicators_follow_the_date_of_each_run(spark, messy_source, tmp_path, outputs):
+    inbox, rows, tables = Inbox(spark, tmp_path, TASKS), messy_rows()[TASKS], FolderTables(spark, messy_source)
+    inbox.deliver(rows[::2])
+    tasks.maintain_department_indicators(inbox.stream(), tables, outputs, date(2025, 9, 1)).awaitTermination()
+    inbox.deliver(rows[1::2])
+    for as_of in (date(2026, 3, 1), date(2026, 8, 1)):
+        tasks.maintain_department_indicators(inbox.stream(), tables, outputs, as_of).awaitTermination()
+        assert_same(outputs.table(tasks.DEPARTMENT_INDICATORS).read(), department_kpis(spark, tables, as_of))
+
+
+def test_a_long_stream_keeps_few_of_its_own_parts_and_all_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "_MAX_CHANGE_PARTS", 1)
+    inbox, outputs = Inbox(spark, tmp_path, HISTORY), Outputs(spark, tmp_path / "output", kept_versions=2)
+    table = outputs.table(history.CURRENT_TASKS)
+
+    def parts_after(days: range) -> set[Path]:
+        for day in days:
+            inbox.deliver([save(day, day, "~")])
+        history.maintain_current_tasks(inbox.stream(), outputs).awaitTermination()
+        return set(Path(table.folder).glob("part-*"))
+
+    earlier, later = parts_after(range(1, 2)), parts_after(range(2, 10))
+    assert earlier < later
+    assert len(later - earlier) <= 3
+    assert_rows(table.read().select("history_id"), [(9,)])
 
 
 def test_counts_from_another_stream_are_not_added_to(spark, empty_source, tmp_path, outputs):
