@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.defaults import AS_OF
+from slipgauge.operators.differences import changed_keys
 from slipgauge.plans.dataset.assembly import build_dataset, check_one_row_per_task
 from slipgauge.plans.dataset.hierarchy import goal_links
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import materialize, release
 from slipgauge.sources.csv_files import export_csv, load_csv
 from slipgauge.sources.published import Outputs
 from slipgauge.sources.schemas import DATASET
@@ -53,7 +54,7 @@ def refresh_dataset(spark: SparkSession, source: Source, output: str, as_of: dat
     tables = open_source(spark, source)
     table = Outputs(spark, output).table(DATASET.name)
     dataset = table.read()
-    changes = materialize(_changes(dataset, build_dataset(tables, as_of, _standing_goals(dataset, tables))))
+    changes = _changes(dataset, build_dataset(tables, as_of, _standing_goals(dataset, tables)))
     check = partial(check_one_row_per_task, tables=tables)
     if changes.isEmpty():
         check(dataset)
@@ -77,10 +78,12 @@ def _standing_goals(dataset: DataFrame, tables: SourceTables) -> DataFrame:
     return candidates.groupBy("ksi_id").agg(F.expr("min_by(goal_id, struct(is_chosen IS NULL, goal_id)) AS goal_id"))
 
 
-def _changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _changes(stored: DataFrame, recalculated: DataFrame) -> DataFrame:
     """The fresh row, or only the id if there is none, of each task that differs, with its ``change_kind``."""
-    values = F.struct(*[name for name in fresh.columns if name != "task_id"])
-    before, after = stored.select("task_id", values.alias("before")), fresh.select("task_id", values.alias("after"))
-    kind = "CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted' ELSE 'updated' END"
-    differing = after.join(before, "task_id", "full").where("NOT before <=> after")
-    return differing.selectExpr("task_id", "after.*", f"{kind} AS change_kind")
+    fresh = materialize(recalculated)
+    # Stored, the changed ids have a known size. When they are few, Spark fetches their rows without a shuffle.
+    changed = materialize(changed_keys(stored, fresh, "task_id"))
+    gone = changed.where("change_kind = 'deleted'")
+    changes = materialize(fresh.join(changed, "task_id").unionByName(gone, allowMissingColumns=True))
+    release(fresh, changed)
+    return changes

@@ -38,7 +38,7 @@ def validation_suite(
     tables, outputs = open_source(spark, source), Outputs(spark, output)
     dataset = with_outcome(exported_dataset(tables, export, outputs.folder, as_of))
     tasks = with_position_department(distinct_tasks(tables, where="department_id IS NOT NULL"), tables)
-    subtasks = rules.subtasks_with_parent(tables)
+    subtasks = rules.subtasks_with_parent(distinct_tasks(tables), tables)
     leaks = leaking_inputs(inputs or model_inputs())
     gates = [
         unique_gate("one_row_per_task", dataset, "task_id"),

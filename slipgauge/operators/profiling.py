@@ -13,9 +13,11 @@ _SKETCH_BITS = 14
 def duplication(rows: DataFrame, key: str) -> DataFrame:
     """One row of exact counts: ``raw_rows``, ``distinct_ids``, ``distinct_rows`` and ``conflicting_ids``.
 
-    An id conflicts if its rows are not all exact copies of each other.
+    An id conflicts if its rows are not all exact copies of each other. Long texts are never shuffled. Their SHA-256
+    stands in, which cannot be taken for a text that is compared as it is, since those are all shorter.
     """
-    versions = rows.groupBy(*map(quoted, rows.columns)).agg(*named(_copies="count(*)"))
+    compared = {name: _shortened(quoted(name)) if kind == "string" else quoted(name) for name, kind in rows.dtypes}
+    versions = rows.groupBy(*named(**compared)).agg(*named(_copies="count(*)"))
     ids = versions.groupBy(key).agg(*named(_copies="sum(_copies)", _versions="count(*)"))
     return ids.agg(
         *named(
@@ -66,3 +68,7 @@ def column_profile(rows: DataFrame, key: str, created: str) -> DataFrame:
         "min_created",
         "max_created",
     )
+
+
+def _shortened(text: str) -> str:
+    return f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))"

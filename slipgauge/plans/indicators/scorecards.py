@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from slipgauge.defaults import MIN_RANKED_TASKS, TOP_POSITIONS
 from slipgauge.operators.frames import union_all
-from slipgauge.operators.ordered import numbered
 from slipgauge.plans.indicators.tallies import regroup, with_rates
 
 _OUTCOMES = ("completed_tasks", "active_tasks", "overdue_tasks")
@@ -47,9 +46,9 @@ def department_delays(tallies: DataFrame) -> DataFrame:
 def department_ranking(tallies: DataFrame, min_tasks: int = MIN_RANKED_TASKS) -> DataFrame:
     """The departments with at least ``min_tasks`` tasks, numbered from the lowest overdue rate."""
     supported = _named_groups(tallies, "department_name").where(F.col("total_tasks") >= min_tasks)
-    rates = supported.select("department_name", "total_tasks", "overdue_rate")
-    ranked = numbered(rates, ["overdue_rate", "department_name"], "place").orderBy("place")
-    return ranked.selectExpr("department_name", "int(place) AS ranking", "total_tasks", "overdue_rate")
+    # One window is enough, as the departments of an organisation do not grow with its tasks.
+    ranking = F.row_number().over(Window.orderBy("overdue_rate", "department_name")).alias("ranking")
+    return supported.select("department_name", ranking, "total_tasks", "overdue_rate")
 
 
 def positions(tallies: DataFrame) -> DataFrame:

@@ -8,27 +8,37 @@ from pyspark.sql import DataFrame
 from slipgauge.operators.frames import as_rows, union_all
 from slipgauge.operators.rules import rule_counts
 from slipgauge.plans.dataset.organisation import positions, positions_with_department, through_position, with_employee
-from slipgauge.plans.dataset.tasks import distinct_tasks
+from slipgauge.plans.dataset.tasks import task_rows
 from slipgauge.plans.quality import rules
 from slipgauge.plans.quality.fanout import position_fanout
 from slipgauge.plans.quality.profiles import key_profile
+from slipgauge.runtime.workspace import materialize
+from slipgauge.sources.schemas import TASKS
 from slipgauge.sources.tables import SourceTables
 
+_UNAUDITED = ("task_name", "task_weight", "status", "created_date", "updated_date")
+
 
 def audit_counts(tables: SourceTables, as_of: date) -> DataFrame:
-    """One ``value`` per ``section`` and ``measure``, zeros included. All rules on one table share a single pass."""
+    """One ``value`` per ``section`` and ``measure``, zeros included. All rules on one table share a single pass.
+
+    The tasks are scanned twice: whole for their profile, and into one narrow table that serves all the rest.
+    """
+    narrow = task_rows(tables.raw(TASKS), as_of).drop(*_UNAUDITED)
+    tasks = materialize(narrow.groupBy(*narrow.columns).count())
     sizes = key_profile(tables.spark, tables).withColumnRenamed("table_name", "measure")
+    fanout = position_fanout(tasks, tables).unpivot([], None, "measure", "value")
     return union_all(
         [
             _count(
-                _tasks_in_context(tables, as_of),
+                _in_context(tasks, tables),
                 missing_assignments=rules.TASK_ASSIGNMENT,
                 invalid_dates=rules.DATES,
                 department_consistency=rules.TASK_DEPARTMENT,
                 parent_child_violations=rules.TASK_FAMILY,
                 **{f"overdue_{source}": measures for source, measures in rules.STORED_FLAG_BY_DATE_SOURCE.items()},
             ),
-            _count(rules.subtasks_with_parent(tables), parent_child_violations=rules.SUBTASK_FAMILY),
+            _count(rules.subtasks_with_parent(tasks, tables), parent_child_violations=rules.SUBTASK_FAMILY),
             _count(
                 positions_with_department(tables),
                 missing_assignments=rules.POSITION_ASSIGNMENT,
@@ -36,13 +46,13 @@ def audit_counts(tables: SourceTables, as_of: date) -> DataFrame:
             ),
             _count(rules.users_with_position_found(tables), missing_assignments=rules.USER_ASSIGNMENT),
             sizes.unpivot("measure", ["raw_rows", "distinct_ids", "distinct_rows"], "section", "value"),
-            position_fanout(tables).unpivot([], None, "measure", "value").selectExpr("'duplicates' AS section", "*"),
+            fanout.selectExpr("'duplicates' AS section", "*"),
         ]
     )
 
 
-def _tasks_in_context(tables: SourceTables, as_of: date) -> DataFrame:
-    tasks = rules.with_department_found(rules.with_subtask_outline(distinct_tasks(tables, as_of), tables), tables)
+def _in_context(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+    tasks = rules.with_department_found(rules.with_subtask_outline(tasks, tables), tables)
     return through_position(rules.with_activity_found(tasks, tables), with_employee(positions(tables), tables), tables)
 
 

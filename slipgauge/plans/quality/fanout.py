@@ -24,10 +24,13 @@ def join_fanout(spark: SparkSession, source: Source) -> DataFrame:
     return _hierarchy_fanout(tables).unionByName(_organisation_fanout(tables))
 
 
-def position_fanout(tables: SourceTables) -> DataFrame:
-    """One row with ``row_count_no_dedup``, the size of the left join of raw tasks and raw positions."""
-    tasks = tables.raw(TASKS).groupBy("position_id").count()
-    joined = tasks.join(_copies(tables, POSITIONS, "position_id"), "position_id", "left")
+def position_fanout(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+    """One row with ``row_count_no_dedup``, the size of the left join of raw tasks and raw positions.
+
+    Each row of ``tasks`` stands for its ``count`` of raw rows.
+    """
+    per_position = tasks.groupBy("position_id").agg(*named(count="sum(count)"))
+    joined = per_position.join(_copies(tables, POSITIONS, "position_id"), "position_id", "left")
     return joined.agg(*named(row_count_no_dedup="coalesce(sum(count * coalesce(copies, 1)), 0)"))
 
 

@@ -49,7 +49,8 @@ def parent_child_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The tasks and sub-tasks that have no valid parent, or that contradict their parent or children."""
     tables = open_source(spark, source)
     tasks = rules.with_activity_found(rules.with_subtask_outline(distinct_tasks(tables), tables), tables)
-    audits = [(tasks, rules.TASK_FAMILY, "task_id"), (rules.subtasks_with_parent(tables), rules.SUBTASK_FAMILY, "id")]
+    subtasks = rules.subtasks_with_parent(distinct_tasks(tables), tables)
+    audits = [(tasks, rules.TASK_FAMILY, "task_id"), (subtasks, rules.SUBTASK_FAMILY, "id")]
     return union_all(
         violations(rows, broken).selectExpr("rule", f"{key} AS record_id", "task_id") for rows, broken, key in audits
     )

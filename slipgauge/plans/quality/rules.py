@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from slipgauge.functions.expressions import named
 from slipgauge.functions.tasks import is_completed
 from slipgauge.operators.joins import lookup
-from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.sources.schemas import ACTIVITIES, DEPARTMENTS, POSITIONS, SUBTASKS, TASKS, USERS
 from slipgauge.sources.tables import SourceTables
 
@@ -93,12 +92,12 @@ def with_subtask_outline(tasks: DataFrame, tables: SourceTables) -> DataFrame:
     return tasks.join(outlines, "task_id", "left")
 
 
-def subtasks_with_parent(tables: SourceTables) -> DataFrame:
+def subtasks_with_parent(tasks: DataFrame, tables: SourceTables) -> DataFrame:
     """The distinct sub-tasks that name a task, with its planned range and ``task_found``, all null for an orphan."""
     attached = tables.raw(SUBTASKS).where("task_id IS NOT NULL")
     subtasks = attached.select("id", "task_id", "start_date", "end_date").distinct()
-    tasks = distinct_tasks(tables).selectExpr("task_id", "planned_start_date", "planned_end_date", "true AS task_found")
-    return lookup(subtasks, tasks, "task_id", spread_by="id", hot=tables.hot_keys(SUBTASKS, "task_id"))
+    parents = tasks.selectExpr("task_id", "planned_start_date", "planned_end_date", "true AS task_found")
+    return lookup(subtasks, parents, "task_id", spread_by="id", hot=tables.hot_keys(SUBTASKS, "task_id"))
 
 
 def users_with_position_found(tables: SourceTables) -> DataFrame:

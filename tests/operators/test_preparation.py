@@ -1,5 +1,6 @@
 """Deduplication, gates, splitting, encoding and binning."""
 
+import hashlib
 from datetime import date
 
 import pytest
@@ -7,11 +8,14 @@ import pytest
 from slipgauge.errors import DataCheckError
 from slipgauge.operators.binning import Binning
 from slipgauge.operators.dedup import count_copies, latest_per_key, pick_one_link
+from slipgauge.operators.differences import changed_keys
 from slipgauge.operators.encoding import TargetEncoding, indicators
 from slipgauge.operators.gates import complete_gate, enforce, gate, unique_gate
+from slipgauge.operators.profiling import duplication
 from slipgauge.operators.splitting import cutoff_day
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
+from tests.support.tables import instant
 
 
 def test_conflicting_versions_are_never_mixed(spark):
@@ -73,6 +77,20 @@ def test_bins_are_even_and_keep_rare_flags_and_common_values_apart(spark, at_any
 
 
 def test_a_long_tail_gets_all_the_bins_that_common_values_leave(spark):
-    rows = spark.range(20_000).selectExpr("if(id < 19_000, id % 3, id) AS days")
+    rows = spark.range(20_000).selectExpr("if(id < 19000, id % 3, id) AS days")
     edges = Binning.learn(rows, ["days"], bins=32).edges["days"]
     assert (len(edges), edges[:3]) == (31, [1, 2, 19_000])
+
+
+def test_long_texts_conflict_by_their_last_character_and_differ_from_their_own_digest(spark):
+    text = "long " * 5000
+    versions = [text, text, f"{text}.", hashlib.sha256(text.encode()).hexdigest(), "", None]
+    assert_rows(duplication(frame(spark, "id int, text string", [(1, own) for own in versions]), "id"), [(6, 1, 5, 1)])
+
+
+def test_rows_differ_by_a_microsecond_a_moved_value_or_an_empty_text(spark):
+    columns, noon = "id int, a string, b string, at timestamp", instant("2024-01-01 12:00")
+    before = [(1, "x", None, noon), (2, "x", None, noon), (3, "x", None, noon), (4, "x", None, noon), (5, "", "", noon)]
+    after = [before[0], (2, None, "x", noon), (3, "x", "", noon), (4, "x", None, noon.replace(microsecond=1))]
+    changed = changed_keys(frame(spark, columns, before), frame(spark, columns, [*after, (6, None, None, None)]), "id")
+    assert_rows(changed, [(2, "updated"), (3, "updated"), (4, "updated"), (5, "deleted"), (6, "inserted")])

@@ -7,7 +7,8 @@ import pytest
 from slipgauge.catalog import COMMANDS
 from slipgauge.defaults import AS_OF
 from slipgauge.plans.dataset.assembly import build_dataset
-from slipgauge.plans.features.checkpoint import build_features
+from slipgauge.plans.features.checkpoint import build_features, eligible_tasks
+from slipgauge.plans.features.hindsight import with_saved_state
 from slipgauge.plans.quality.audit import audit_counts
 from slipgauge.sources.tables import FolderTables
 from tests.support.frames import physical_plan
@@ -48,6 +49,37 @@ def test_ordinary_status_periods_take_one_shuffle_and_one_sort(plan_of):
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
 
 
+def shuffles_above(plan, table):
+    """For each scan of ``table``, the shuffles that its rows go through."""
+    found, ancestors = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = [(level, node) for level, node in ancestors if level < depth] + [(depth, line)]
+        if scans(line, table):
+            found.append([node for _, node in ancestors if "Exchange hash" in node])
+    return found
+
+
+def test_ordinary_saves_are_shuffled_once_and_hot_ones_are_counted_per_day_first(plan_of, at_scale):
+    plan = plan_of("revisions_before_prediction")
+    ordinary, hot = shuffles_above(plan, "tasks_task_history")
+    assert len(ordinary) == 1
+    assert "known_on" in hot[-1]
+    assert not any("first(" in line and "sum(" in line for line in plan.splitlines())
+
+
+def test_saved_states_take_one_shuffle_of_the_ordinary_saves(spark, messy_source, plan_of, at_scale):
+    tables = FolderTables(spark, messy_source)
+    plan = physical_plan(with_saved_state(eligible_tasks(tables), tables))
+    assert [len(shuffles) for shuffles in shuffles_above(plan, "tasks_task_history")] == [1]
+
+
+def test_the_audit_scans_the_tasks_only_for_their_profile_and_one_narrow_table(spark, messy_source, plan_of, at_scale):
+    plan = physical_plan(audit_counts(FolderTables(spark, messy_source), AS_OF))
+    assert len(scans(plan, "tasks_task")) == 1
+    assert not any("description" in line for line in plan.splitlines() if "Exchange" in line)
+
+
 def test_the_busiest_positions_need_no_full_sort(plan_of):
     plan = plan_of("top_positions")
     assert "TakeOrderedAndProject" in plan
