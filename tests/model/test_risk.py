@@ -1,8 +1,10 @@
 """The risk model on made-up features with a planted rule: tasks with an unknown start mostly run overdue."""
 
 from statistics import median
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from slipgauge.plans.features.split import with_split
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_same, rows_of
 from tests.support.frames import physical_plan
+from tests.support.settings import session_settings
 
 FEW_TREES = Boosting(trees=5)
 
@@ -90,6 +93,26 @@ def test_neither_test_labels_nor_row_layout_change_a_score(features, training):
     assert rows_of(refitted.scores().drop("actual_overdue")) == rows_of(training.scores().drop("actual_overdue"))
 
 
+def test_the_size_of_the_cluster_changes_no_score(spark, features):
+    varied = features.withColumn("no", F.explode(F.sequence(F.lit(1), F.lit(16)))).withColumns(
+        {
+            "task_id": F.concat_ws("-", "task_id", "no"),
+            "task_weight": F.pmod(F.hash("task_id", "no"), F.lit(500)),
+            "employee_active_workload": F.pmod(F.hash("no", "task_id"), F.lit(30)),
+        }
+    )
+    scores = []
+    for cores in (1, 16):
+        settings = {"spark.sql.shuffle.partitions": str(cores)}
+        with patch.object(SparkContext, "defaultParallelism", cores), session_settings(spark, settings):
+            training = train(varied, FEW_TREES)
+            scores.append(rows_of(training.scores()))
+    merged = merged_examples(training.matrix.training, training.model.binning)
+    assert merged.count() > 10_000
+    assert merged.select(F.spark_partition_id()).distinct().count() > 1
+    assert scores[0] == scores[1]
+
+
 def test_a_saved_model_scores_alike_and_fills_weights_from_training(spark, features, training, tmp_path):
     training.model.save(spark, tmp_path)
     scored = RiskModel.load(spark, tmp_path).score(features)

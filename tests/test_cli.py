@@ -53,6 +53,7 @@ def test_validation_sets_the_exit_status(spark, tmp_path, budget, status):
     [
         ("risk_scores", [], "training needs both classes"),
         ("time_split", ["--train-share", "1"], "strictly between 0 and 1"),
+        ("department_target_encoding", ["--department-key", "status"], "the department key must be"),
         ("org_kpis", ["--source", "nowhere"], "there is no nowhere/tasks_task.parquet"),
     ],
 )

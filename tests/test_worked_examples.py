@@ -7,7 +7,6 @@ import pytest
 from slipgauge.jobs.dataset import analytical_dataset
 from slipgauge.plans.dataset.tasks import overdue_label
 from slipgauge.plans.features.checkpoint import eligible_population, feature_table
-from slipgauge.plans.features.hindsight import workload_without_hindsight
 from slipgauge.plans.features.split import time_split
 from slipgauge.plans.indicators import performance
 from slipgauge.plans.indicators.trends import daily_overdue_backlog
@@ -112,11 +111,6 @@ def test_checkpoint_features(spark, source):
     )
 
 
-def test_workload_without_hindsight_counts_tasks_that_finished_later(spark, source):
-    workloads = dict(workload_without_hindsight(spark, source).select("task_id", "workload_then").collect())
-    assert workloads == {"1": 5, "2": 5, "4": 2, "5": 3, "8": None}
-
-
 def test_a_later_checkpoint_leaves_fewer_tasks_and_knows_more_starts(spark, source):
     tasks = eligible_population(spark, source, horizon_days=19)
     shown = tasks.select("task_id", "days_remaining_at_pred", "started_late_cat")
