@@ -3,7 +3,10 @@ WITH worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT 'document' AS kind, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark)
+    FROM (
+        SELECT 'document' AS kind, doc_id AS id, text FROM documents
+        UNION ALL SELECT 'item', item_id, text FROM benchmark
+    )
 ),
 placed AS (
     SELECT kind, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded

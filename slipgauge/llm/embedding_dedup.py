@@ -7,7 +7,6 @@ tile reports link counts and a spanning forest, never its pairs.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,15 @@ from slipgauge.errors import ParameterError
 from slipgauge.llm.support.components import smallest_reachable, united
 from slipgauge.llm.support.groups import TILE, tiled
 from slipgauge.llm.support.inputs import on_all_cores
+from slipgauge.llm.support.vectors import as_matrix, has_direction, row_blocks, unit_rows
 from slipgauge.operators.joins import lookup
 from slipgauge.runtime.workspace import materialize
 
-# Bounds, in numbers of eight bytes, on the broadcast centroids, on one slice of a cell and on one block of products.
+# Bounds, in numbers of eight bytes, on the broadcast centroids and on one slice of a cell.
 _CENTROID_NUMBERS = 8 << 20
 _SLICE_NUMBERS = 2 << 20
-_BLOCK_NUMBERS = 1 << 20
+
+_FINDING = "id long, root long, links long"
 
 
 def embedding_groups(
@@ -45,9 +46,10 @@ def embedding_groups(
     counts the other rows that a row links with, ``component_id`` is the smallest integer id that it reaches, and
     ``kept`` marks the representative, which has that id.
 
-    Each vector is put into its ``probes`` nearest cells; more probes miss fewer links. ``cells`` defaults to twice the
-    square root of the number of distinct vectors. The centroids are fitted in ``iterations`` passes over a sample of
-    about ``samples_per_cell`` vectors per cell, and then every vector is assigned.
+    Each vector is put into its ``probes`` nearest cells; more probes miss fewer links, and
+    :mod:`slipgauge.llm.embedding_recall` measures how many. ``cells`` defaults to twice the square root of the number
+    of distinct vectors. The centroids are fitted in ``iterations`` passes over a sample of about ``samples_per_cell``
+    vectors per cell, and then every vector is assigned.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null id links with nothing; a
     null id also has a null ``component_id`` and is kept. Vectors of different lengths never link. A repeated row is
@@ -71,8 +73,7 @@ def embedding_groups(
     placed = materialize(_with_cells(distinct.select("id", "copies", "vector"), centroids, probes))
     entries = placed.withColumn("cell", F.explode("cells"))
     tiles = tiled(entries.withColumn("bucket", F.struct("cell", F.size("vector"))), _SLICE_NUMBERS // length + 1)
-    compare = partial(_links_in_tile, threshold=threshold)
-    found = materialize(tiles.groupBy(*TILE).applyInArrow(lambda tile: compare(tile), "id long, root long, links long"))
+    found = materialize(tiles.groupBy(*TILE).applyInArrow(lambda tile: _links_in_tile(tile, threshold), _FINDING))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = smallest_reachable(found.select("id", "root"))
@@ -92,9 +93,7 @@ def embedding_groups(
 def _with_digests(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id``, ``vector`` and a ``digest`` of the vector, which is null for a row that cannot link."""
     rows = on_all_cores(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")))
-    # Spark orders NaN above infinity, so the two extremes tell whether all components are finite.
-    largest = F.greatest(F.abs(F.array_max("vector").cast("double")), F.abs(F.array_min("vector").cast("double")))
-    usable = F.isnotnull("id") & ~F.exists("vector", F.isnull) & (largest > 0) & (largest < math.inf)
+    usable = F.isnotnull("id") & has_direction(F.col("vector"))
     return rows.withColumn("digest", F.when(usable, F.unhex(F.sha2(F.col("vector").cast("string"), 256))))
 
 
@@ -103,11 +102,11 @@ def _fit_centroids(sample: DataFrame, cells: int, iterations: int) -> np.ndarray
     seeds = sample.orderBy("digest").limit(cells).toArrow()["vector"]
     if not len(seeds):
         return np.ones((1, 1))
-    centroids = _unit(_matrix(seeds))
+    centroids = unit_rows(as_matrix(seeds))
     for _ in range(iterations):
         sums = _cell_sums(sample, centroids)
         moved = sums.any(axis=1)
-        centroids[moved] = _unit(sums[moved])
+        centroids[moved] = unit_rows(sums[moved])
     return centroids
 
 
@@ -117,7 +116,7 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(shared.value)
         for batch in filter(len, batches):
-            points = _unit(_matrix(batch["vector"]))
+            points = unit_rows(as_matrix(batch["vector"]))
             np.add.at(sums, _nearest_cells(points, shared.value, 1)[:, 0], points)
         places = np.flatnonzero(sums)
         yield pa.record_batch([places, sums.flat[places]], ["place", "value"])
@@ -139,7 +138,7 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataF
                 # Vectors of an unusual length use the centroids cut or repeated to that length.
                 fitting = shared.value.take(np.arange(length), axis=1, mode="wrap")
                 rows = batch.filter(lengths == length)
-                nearest = _nearest_cells(_matrix(rows["vector"]), fitting, probes)
+                nearest = _nearest_cells(as_matrix(rows["vector"]), fitting, probes)
                 lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * probes, nearest.astype(np.int32).ravel())
                 yield rows.append_column("cells", lists)
 
@@ -148,7 +147,7 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataF
 
 def _nearest_cells(points: np.ndarray, centroids: np.ndarray, probes: int) -> np.ndarray:
     nearest = np.empty((len(points), probes), np.int64)
-    for block in _blocks(len(points), len(centroids)):
+    for block in row_blocks(len(points), len(centroids)):
         nearest[block] = np.argpartition(-points[block] @ centroids.T, probes - 1, axis=1)[:, :probes]
     return nearest
 
@@ -157,7 +156,7 @@ def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector, the smallest id that it reaches here and the links that this tile has to count."""
     tile = tile.sort_by("id")
     ids, copies, in_second = (tile[name].to_numpy() for name in ("id", "copies", "in_second"))
-    points = _matrix(tile["vector"])
+    points = as_matrix(tile["vector"])
     norms = np.linalg.norm(points, axis=1)
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
     earlier_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1)
@@ -166,7 +165,7 @@ def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     firsts = np.flatnonzero(~in_second)
     seconds = firsts if one_slice else np.flatnonzero(in_second)
     roots, links, others = np.arange(len(tile)), np.zeros(len(tile), np.int64), points[seconds].T
-    for block in _blocks(len(firsts), len(seconds)):
+    for block in row_blocks(len(firsts), len(seconds)):
         own, skipped = firsts[block], block.start if one_slice else 0
         cosines = points[own] @ others[:, skipped:] / np.outer(norms[own], norms[seconds[skipped:]])
         row, column = np.nonzero(np.triu(cosines >= threshold, 1) if one_slice else cosines >= threshold)
@@ -178,19 +177,3 @@ def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
     return pa.table({"id": ids, "root": ids[roots], "links": links}).filter((links > 0) | (ids != ids[roots]))
-
-
-def _blocks(rows: int, columns: int) -> Iterator[slice]:
-    step = _BLOCK_NUMBERS // max(columns, 1) + 1
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows. Each is scaled by a power of two, which is exact and keeps its squares finite."""
-    rows = pc.list_flatten(vectors).cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), -1)
-    _, exponents = np.frexp(np.abs(rows).max(axis=1, keepdims=True))
-    return np.ldexp(rows, -exponents)
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

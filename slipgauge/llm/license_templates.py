@@ -47,7 +47,7 @@ def _gnu(label: str, title: str, major: int, minor: int = 0) -> list[Template]:
 
 def _creative_commons(label: str, *conditions: str) -> Template:
     version = f"{_one_of('1.0', '2.0', '2.5', '3.0', '4.0', 'license', 'licence')} {_optional('International')}"
-    return Template(label, NOTICE, f"{_one_of('Creative Commons Attribution', 'CC BY')} {' '.join(conditions)} {version}")
+    return Template(label, NOTICE, " ".join([_one_of("Creative Commons Attribution", "CC BY"), *conditions, version]))
 
 
 _NON_COMMERCIAL = _one_of("NC", "NonCommercial", "Non-Commercial")

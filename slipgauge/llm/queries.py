@@ -1,8 +1,8 @@
 """The corpus operators, applied with their production settings to a folder of tables.
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text), ``pages``
-(page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Results have a row per input row.
-Long outputs are given as SHA-256 digests, which are enough to audit a run or to compare two.
+(page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Long outputs are given as SHA-256
+digests, which are enough to audit a run or to compare two.
 """
 
 import os
@@ -15,6 +15,7 @@ from slipgauge.errors import ConfigurationError
 from slipgauge.llm.byte_bpe import ByteBpe
 from slipgauge.llm.decontamination import BenchmarkIndex
 from slipgauge.llm.embedding_dedup import embedding_groups
+from slipgauge.llm.embedding_recall import link_recall
 from slipgauge.llm.license_templates import PHRASE
 from slipgauge.llm.licenses import scan_licenses
 from slipgauge.llm.lm_scoring import score_texts
@@ -150,6 +151,12 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return embedding_groups(read_table(spark, source, "embeddings"))
 
 
+def embedding_link_recall(spark: SparkSession, source: str) -> DataFrame:
+    """Compare every fiftieth vector with all others, and give the share of its links that the cells have found."""
+    vectors = read_table(spark, source, "embeddings")
+    return link_recall(vectors, embedding_groups(vectors), is_query=F.col("vec_id") % 50 == 0)
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, which depends on its id alone and so stays the same as the corpus grows."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

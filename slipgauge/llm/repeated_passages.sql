@@ -6,7 +6,8 @@ placed AS (
 ),
 windows AS (
     SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS content
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+               AS content
     FROM placed
     QUALIFY place + 19 <= n_words
 ),

@@ -165,6 +165,7 @@ def _byte_alphabet() -> dict[int, int]:
 
 def _check_supported(tokenizer: dict) -> None:
     model, splitter = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
+    added = tokenizer.get("added_tokens", [])
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     unsupported = [
         model.get("type", "BPE") != "BPE",
@@ -173,7 +174,7 @@ def _check_supported(tokenizer: dict) -> None:
         not splitter.get("use_regex", True),
         tokenizer.get("normalizer"),
         *map(model.get, options),
-        *(token.get(flag) for token in tokenizer.get("added_tokens", []) for flag in ("single_word", "lstrip", "rstrip")),
+        *(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip")),
     ]
     if any(unsupported):
         raise ParameterError("only byte-level BPE without normalisation, word markers or dropout can be counted")

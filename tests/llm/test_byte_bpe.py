@@ -10,7 +10,16 @@ from slipgauge.errors import ConfigurationError, ParameterError
 from slipgauge.llm.byte_bpe import ByteBpe
 from slipgauge.llm.queries import ENCODING_VOCABULARY, bpe_round_trip, tokenizer_file
 from slipgauge.llm.support.pretokens import SPLIT_PATTERN
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, scrambles, sha256, with_clashing_columns, with_ids
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_texts,
+    scrambles,
+    sha256,
+    with_clashing_columns,
+    with_ids,
+)
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
@@ -20,7 +29,7 @@ SMALL = ByteBpe({**BYTES, b"abc": 256, b"aa": 257, b"bc": 258, b"aaaa": 259, b"c
 
 
 def library_encoder(tokenizer: ByteBpe):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(tokenizer.ranks), special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from slipgauge.errors import ParameterError
 from slipgauge.llm.embedding_dedup import embedding_groups
+from slipgauge.llm.embedding_recall import link_recall
 from slipgauge.llm.queries import near_duplicate_embeddings
 from tests.llm.corpus import corpus_sql, smallest_in_component, with_clashing_columns
 from tests.support.compare import assert_rows
@@ -47,12 +49,24 @@ def test_recall_of_pairs_that_barely_reach_the_threshold(spark):
     assert len(linked) / 5000 >= 0.98
 
 
+def test_the_measured_recall_shows_what_a_single_probe_misses(spark):
+    generator = np.random.default_rng(2)
+    points = np.repeat(generator.normal(size=(100, 8)), 4, axis=0) + generator.normal(scale=0.2, size=(400, 8))
+    rows = vectors(spark, [*enumerate(points.tolist()), (500, None), (505, [1.0]), (510, [1.0]), (None, [1.0])])
+    groups = embedding_groups(rows, probes=1, iterations=1)
+    found = sum(row.n_links for row in groups.where("vec_id % 5 = 0").collect())
+    true = 2 + sum(n_links for _, n_links, _, _ in all_pairs_groups(points)[::5])
+    assert found < true
+    measured = link_recall(rows, groups, F.col("vec_id") % 5 == 0, broadcast_bytes=3000)
+    assert_rows(measured, [(82, found, true, found / true)])
+
+
 def test_odd_vectors_null_ids_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 1.0]), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300])]
     rows += [(22, [5e-324, 5e-324]), (23, [-1.0, -1.0]), (30, [1.0] * 5000), (31, [2.0] * 5000)]
     expected = [(number, 0, number, True) for number in [*range(14), None, 23]]
-    expected += [(20, 3, 20, True)] * 2 + [(21, 3, 20, False), (22, 3, 20, False), (30, 1, 30, True), (31, 1, 30, False)]
+    expected += [(number, 3, 20, number == 20) for number in (20, 20, 21, 22)] + [(30, 1, 30, True), (31, 1, 30, False)]
     assert_rows(embedding_groups(with_clashing_columns(vectors(spark, rows), "kept", "cells")), expected)
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -34,7 +35,7 @@ def test_notices_and_their_near_misses(spark):
         "GNU Lesser General Public License v2.1": ["lgpl-2.1"],
         "// SPDX-License-Identifier: AGPL-3.0-only": ["agpl-3"],
         "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa"],
-        "CC BY-NC-ND 3.0. Copyright 2020 Someone. All rights reserved.": ["all-rights-reserved", "cc-by-nc", "cc-by-nc-nd"],
+        "CC BY-NC-ND 3.0. Copyright Someone. All rights reserved.": ["all-rights-reserved", "cc-by-nc", "cc-by-nc-nd"],
         "This one ends under the": [],
         "MIT license starts the next.": [],
         prose(random.Random(0), 400_000) + " Mozilla Public License, v. 2.0": ["mpl-2"],
@@ -51,10 +52,11 @@ def test_nested_markup_matches_like_a_regular_expression(spark):
     generator = random.Random(1)
     texts, expected = ["".join(generator.choices("abcde", k=generator.randrange(30))) for _ in range(500)], []
     for number, text in enumerate(texts):
-        spans = [(start, end) for end in range(len(text)) for start in range(end) if pattern.fullmatch(text, start, end + 1)]
+        spans = [span for span in combinations(range(len(text)), 2) if pattern.fullmatch(text, span[0], span[1] + 1)]
         outermost = sorted(own for own in spans if sum(start <= own[0] and own[1] <= end for start, end in spans) == 1)
         covered = {position for start, end in outermost for position in range(start, end + 1)}
-        expected.append((number, [own[0] for own in outermost], [own[1] for own in outermost], len(covered) / max(len(text), 1)))
+        firsts, lasts = [own[0] for own in outermost], [own[1] for own in outermost]
+        expected.append((number, firsts, lasts, len(covered) / max(len(text), 1)))
     found = scan_licenses(documents(spark, map(" ".join, texts)), [Template("made-up", NOTICE, markup)])
     assert_rows(found.select("doc_id", "passages.first_word", "passages.last_word", "coverage"), expected)
 
@@ -87,7 +89,7 @@ def test_base_phrases_in_the_sample_documents(spark, sample_source, tmp_path):
     texts, expected = [*sample_texts(sample_source).values(), "cc by nc; Under the MIT license, cc_by_nc", None], []
     for number, words in enumerate(map(alphanumeric, texts)):
         ahead = [" ".join(words[start : start + 4]) + " " for start in range(len(words))]
-        places = {start: phrases[own] for own in phrases for start, text in enumerate(ahead) if text.startswith(f"{own} ")}
+        places = {at: phrases[own] for own in phrases for at, text in enumerate(ahead) if text.startswith(f"{own} ")}
         ends = min(places, default=None), max(places, default=None)
         expected.append((number, len(words), len(places), *ends, ",".join(sorted(set(places.values())))))
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

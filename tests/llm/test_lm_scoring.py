@@ -71,7 +71,8 @@ def test_scores_whatever_share_of_the_model_is_broadcast(spark, at_scale, depth,
     for number, text in enumerate(texts):
         if number not in held_out:
             tree.log10(text, learn=True)
-    expected = [(*row, tree.log10(texts[row[0]], learn=False)) for row in unigram_rows(dict(enumerate(texts)), held_out)]
+    baseline = unigram_rows(dict(enumerate(texts)), held_out)
+    expected = [(*row, tree.log10(texts[row[0]], learn=False)) for row in baseline]
     found = score_texts(documents(spark, texts), F.col("doc_id") % 4 != 0, depth=depth, broadcast_bytes=broadcast_bytes)
     assert_rows(found.drop("bits_per_byte"), expected)
 

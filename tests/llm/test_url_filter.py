@@ -49,7 +49,7 @@ def test_listed_rules_on_worked_examples(spark):
 def test_precedence_ties_and_clashing_columns(spark):
     listed = [ListedRule(ALLOW, "a.test", "/"), ListedRule(ALLOW, "b.test", "/"), ListedRule(BLOCK, "test", "/x/")]
     mined = [MinedRule(("path:spam", "host:test"), 0.1, 1.0), MinedRule(("path:spam",), 0.2, 0.9)]
-    urls = ["http://a.test/spam", "http://b.test/x/", "http://c.test/spam", "http://c.example/spam", "http://spam.test/"]
+    urls = [f"http://{rest}" for rest in ("a.test/spam", "b.test/x/", "c.test/spam", "c.example/spam", "spam.test/")]
     pages = with_clashing_columns(frame(spark, "n int, url string", enumerate(urls)), "host", "verdict", "listed")
     judged = judge_urls(pages, listed, mined)
     assert judged.columns == [*pages.columns, "path", "rule", "mined_rule"]
@@ -99,7 +99,8 @@ def test_verdicts_of_the_sample_pages(spark, sample_source):
     urls = dict(zip(*corpus_sql(sample_source, "SELECT page_id, url FROM pages").to_pydict().values()))
     for row in url_verdicts(spark, sample_source).collect():
         assert f"://{row.host}{row.path}" in urls.pop(row.page_id)
-        fitting = [own for own in LISTED_RULES if f".{row.host}".endswith(f".{own.host}") and row.path.startswith(own.path)]
+        of_host = [own for own in LISTED_RULES if f".{row.host}".endswith(f".{own.host}")]
+        fitting = [own for own in of_host if row.path.startswith(own.path)]
         best = max(fitting, key=lambda own: len(own.host + own.path), default=None)
         by_method = None, BLOCK if row.mined_rule else ALLOW
         assert (row.rule, row.verdict) == ((best.host + best.path, best.verdict) if best else by_method)
