@@ -79,9 +79,9 @@ class _Equations:
 
 
 def _solve(equations: _Equations, allowed_residual: float, max_iterations: int) -> DataFrame:
-    state = equations.initial_state()
+    state = stored = equations.initial_state()
     for iteration in range(max_iterations):
-        state = supersede(state, equations.with_image(state))
+        state = stored = supersede(stored, equations.with_image(state))
         sums = state.agg(
             *named(
                 largest_residual="coalesce(max(abs(residual)), 0)",
