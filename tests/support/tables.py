@@ -54,6 +54,11 @@ def write_tables(folder: Path, rows: Rows) -> str:
     return str(folder)
 
 
+def listed(columns: str, *values: tuple) -> list[dict]:
+    """Rows from blank-separated column names and a tuple of values each."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

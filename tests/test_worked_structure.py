@@ -17,7 +17,7 @@ from slipgauge.plans.quality.profiles import key_profile
 from slipgauge.plans.quality.records import missing_assignments, parent_child_violations
 from slipgauge.sources import schemas
 from tests.support.compare import assert_rows
-from tests.support.tables import instant, write_tables
+from tests.support.tables import instant, listed, write_tables
 
 # Id, activity, position, own department, status, planned start and actual end in January 2024, and weight.
 # All are due on the 20th, so tasks 2, 3 and 5 are overdue.
@@ -34,10 +34,6 @@ def in_january(day):
     return day and date(2024, 1, day)
 
 
-def rows(columns, *values):
-    return [dict(zip(columns.split(), row, strict=True)) for row in values]
-
-
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory):
     tasks = [
@@ -59,16 +55,16 @@ def source(spark, tmp_path_factory):
     save = {"history_id": 1, "history_relation_id": "3", "history_date": instant("2024-01-01"), "history_type": "+"}
     tables = {
         schemas.TASKS: tasks + tasks[:1],
-        schemas.ACTIVITIES: 2 * rows("id kpi_id", ("shared", "p1"), ("single", "p2")),
-        schemas.KPIS: rows("id milestone_id", ("p1", "m1"), ("p2", "m2")),
-        schemas.MILESTONES: rows("id ksi_id", ("m1", "k1"), ("m2", "k2")),
-        schemas.KSIS: rows("id ksi_name", ("k1", "first"), ("k2", "second"), ("k2", "second, renamed")),
-        schemas.KSI_GOALS: rows("ksi_id goal_id", *links),
-        schemas.GOALS: 2 * rows("id goal_name", ("grow", "Grow"), ("save", "Save"), ("idle", "Idle")),
-        schemas.POSITIONS: 2 * rows("id department_id user_id", *positions),
-        schemas.DEPARTMENTS: 2 * rows("id department_name", ("ops", "Ops"), ("data", "Data")),
-        schemas.USERS: rows("id is_active current_position_id", ("left", False, "clerk"), ("new", True, "unknown")),
-        schemas.SUBTASKS: 2 * rows("id task_id status end_date", *subtasks),
+        schemas.ACTIVITIES: 2 * listed("id kpi_id", ("shared", "p1"), ("single", "p2")),
+        schemas.KPIS: listed("id milestone_id", ("p1", "m1"), ("p2", "m2")),
+        schemas.MILESTONES: listed("id ksi_id", ("m1", "k1"), ("m2", "k2")),
+        schemas.KSIS: listed("id ksi_name", ("k1", "first"), ("k2", "second"), ("k2", "second, renamed")),
+        schemas.KSI_GOALS: listed("ksi_id goal_id", *links),
+        schemas.GOALS: 2 * listed("id goal_name", ("grow", "Grow"), ("save", "Save"), ("idle", "Idle")),
+        schemas.POSITIONS: 2 * listed("id department_id user_id", *positions),
+        schemas.DEPARTMENTS: 2 * listed("id department_name", ("ops", "Ops"), ("data", "Data")),
+        schemas.USERS: listed("id is_active current_position_id", ("left", False, "clerk"), ("new", True, "unknown")),
+        schemas.SUBTASKS: 2 * listed("id task_id status end_date", *subtasks),
         schemas.HISTORY: [save, save],
     }
     return write_tables(tmp_path_factory.mktemp("structure"), tables)
