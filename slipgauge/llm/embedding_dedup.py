@@ -20,7 +20,7 @@ from slipgauge.llm.support.groups import TILE, tiled
 from slipgauge.llm.support.inputs import on_all_cores
 from slipgauge.llm.support.vectors import as_matrix, has_direction, row_blocks, unit_rows
 from slipgauge.operators.joins import lookup
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import materialize, release, supersede
 
 # Bounds, in numbers of eight bytes, on the broadcast centroids and on one slice of a cell.
 _CENTROID_NUMBERS = 8 << 20
@@ -69,11 +69,12 @@ def embedding_groups(
     drawn = F.pmod(F.xxhash64("digest"), F.lit(total)) < cells * samples_per_cell
     sample = materialize(distinct.where(drawn & (F.size("vector") == length)).select("digest", "vector"))
     centroids = _fit_centroids(sample, cells, iterations)
+    release(sample)
 
     placed = materialize(_with_cells(distinct.select("id", "copies", "vector"), centroids, probes))
     entries = placed.withColumn("cell", F.explode("cells"))
     tiles = tiled(entries.withColumn("bucket", F.struct("cell", F.size("vector"))), _SLICE_NUMBERS // length + 1)
-    found = materialize(tiles.groupBy(*TILE).applyInArrow(lambda tile: _links_in_tile(tile, threshold), _FINDING))
+    found = supersede(placed, tiles.groupBy(*TILE).applyInArrow(lambda tile: _links_in_tile(tile, threshold), _FINDING))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = smallest_reachable(found.select("id", "root"))

@@ -16,7 +16,7 @@ from slipgauge.llm.support.inputs import on_all_cores
 from slipgauge.llm.support.texts import Texts
 from slipgauge.llm.support.units import Units, count_units, sum_over_texts
 from slipgauge.runtime.session import run_concurrently
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import supersede
 
 
 def score_texts(
@@ -50,7 +50,7 @@ def score_texts(
     grams, tokens = byte_grams(depth), Units("tokens", "binary", _cut_tokens)
     code_lengths, (unigrams, train_tokens) = run_concurrently(
         docs.sparkSession,
-        lambda: materialize(with_code_lengths(count_units(texts, grams), depth)),
+        lambda: _context_tree_model(count_units(texts, grams), depth),
         lambda: _unigram_model(count_units(texts, tokens)),
     )
     return sum_over_texts(texts, {grams: code_lengths, tokens: unigrams}, broadcast_bytes).select(
@@ -72,6 +72,11 @@ def _cut_tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     return words._replace(starts=starts).values().cast(pa.binary()), words.bounds + np.arange(len(words.bounds))
 
 
+def _context_tree_model(counts: DataFrame, depth: int) -> DataFrame:
+    """What each byte costs in its context."""
+    return supersede(counts, with_code_lengths(counts, depth))
+
+
 def _unigram_model(counts: DataFrame) -> tuple[DataFrame, int]:
     """What each token adds to a text's figures, and the number of training tokens."""
     known = F.col("trained") > 0

@@ -34,6 +34,7 @@ _STORED_BYTES_PER_BUCKET = 3 << 20
 # A size that would need more buckets than this is Spark's mark for "unknown".
 _MAX_BUCKETS = 1 << 30
 _BUCKETS_PER_PARTITION_IF_UNKNOWN = 32
+_SAMPLED_BYTES = 1 << 20
 _MAX_FREQUENT_SEQUENCES = 1 << 21
 
 _SPAN = ["id", "first_word", "last_word"]
@@ -108,7 +109,7 @@ def frequent_sequences(texts: DataFrame, length: int, one_in: int) -> np.ndarray
             hashes = window_hashes(word_hashes(Texts.of(block["text"]).words()), length)
             yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["hash", "times"])
 
-    sample = sample_of(texts.select("text"), 1 << 20, least_fraction=0.001).mapInArrow(counted, "hash long, times long")
+    sample = sample_of(texts.select("text"), _SAMPLED_BYTES).mapInArrow(counted, "hash long, times long")
     counts = sample.groupBy("hash").agg(F.sum("times").alias("times"))
     least = counts.agg(F.sum("times")).scalar() / min(one_in, _MAX_FREQUENT_SEQUENCES)
     return counts.where(F.col("times") > least).toArrow()["hash"].to_numpy().view(np.uint64)

@@ -7,6 +7,7 @@ from slipgauge.operators.skew import input_bytes
 
 _BYTES_WORTH_A_TASK = 256 << 10
 _ROW_GROUP_BYTES = 128 << 20
+_LEAST_SAMPLED_SHARE = 0.001
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -28,9 +29,9 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted)
 
 
-def sample_of(rows: DataFrame, stored_bytes: int, least_fraction: float = 0.0) -> DataFrame:
-    """A random share of the rows that takes up about ``stored_bytes`` of the input files."""
-    return rows.sample(min(1.0, max(least_fraction, stored_bytes / max(input_bytes(rows), 1))), seed=0)
+def sample_of(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """A random share of the rows that takes up about ``stored_bytes`` of the input files, and at least a thousandth."""
+    return rows.sample(min(1.0, max(_LEAST_SAMPLED_SHARE, stored_bytes / max(input_bytes(rows), 1))), seed=0)
 
 
 def most_frequent(counts: DataFrame, key: str, count: str, row_bytes: Column, max_bytes: int) -> Column:

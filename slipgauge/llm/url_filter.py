@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slipgauge.errors import ParameterError
 from slipgauge.llm.support.expressions import NON_ALPHANUMERIC, ascii_lower, constant, let, split_words
-from slipgauge.runtime.workspace import materialize
+from slipgauge.runtime.workspace import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -91,24 +91,13 @@ def mine_rules(
     examples = materialize(examples.where("blocked IS NOT NULL"))
     total = examples.count()
     least = max(min_examples, math.ceil(min_support * total), 1)
-    frequency = _frequent_tokens(examples, least)
-    if not frequency:
-        return []
-
-    tokens = list(frequency)
-    counts = _itemset_counts(examples, tokens, (least - 0.5) / total, max_url_tokens, max_rule_tokens)
-    blocked = {items - {_BLOCKED}: count for items, count in counts.items() if _BLOCKED in items and len(items) > 1}
-    confident = {items for items, count in blocked.items() if count / counts[items] >= min_confidence}
-
-    def has_confident_part(items: frozenset[int]) -> bool:
-        return any(frozenset(part) in confident for size in range(1, len(items)) for part in combinations(items, size))
-
-    def rarest_first(items: frozenset[int]) -> tuple[str, ...]:
-        return tuple(sorted((tokens[item] for item in items), key=lambda token: (frequency[token], token)))
-
-    proposed = [rarest_first(items) for items in confident if not has_confident_part(items)]
-    rules = [rule for rule in _measured(proposed, examples, total) if rule.confidence >= min_confidence]
-    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    rules = []
+    if frequency := _frequent_tokens(examples, least):
+        counts = _itemset_counts(examples, list(frequency), (least - 0.5) / total, max_url_tokens, max_rule_tokens)
+        rules = _measured(_proposed_rules(counts, frequency, min_confidence), examples, total)
+    release(examples)
+    confident = [rule for rule in rules if rule.confidence >= min_confidence]
+    return sorted(confident, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def judge_urls(
@@ -210,10 +199,28 @@ def _frequent_tokens(examples: DataFrame, least: int) -> dict[str, int]:
 def _itemset_counts(
     examples: DataFrame, tokens: list[str], support: float, per_url: int, per_rule: int
 ) -> dict[frozenset[int], int]:
+    """The number of URLs with each frequent set of token numbers, with and without the label."""
     numbers = _LiteralIndex({token: number for number, token in enumerate(tokens)}, "int")
     items = F.slice(F.sort_array(numbers.found(F.col("tokens"))), 1, per_url)
     label = F.array_repeat(F.lit(_BLOCKED), F.col("blocked").cast("int"))
     transactions = materialize(examples.select(F.concat(items, label).alias("items")))
     itemsets = FPGrowth(itemsCol="items", minSupport=support).fit(transactions).freqItemsets
     short = itemsets.where(F.size(F.array_remove("items", _BLOCKED)) <= per_rule)
-    return {frozenset(row["items"]): row.freq for row in short.collect()}
+    counts = {frozenset(row["items"]): row.freq for row in short.collect()}
+    release(transactions)
+    return counts
+
+
+def _proposed_rules(
+    counts: dict[frozenset[int], int], frequency: dict[str, int], min_confidence: float
+) -> list[tuple[str, ...]]:
+    """The tokens, rarest first, of the confident sets that have no confident part."""
+    tokens = list(frequency)
+    blocked = {items - {_BLOCKED}: count for items, count in counts.items() if _BLOCKED in items and len(items) > 1}
+    confident = {items for items, count in blocked.items() if count / counts[items] >= min_confidence}
+
+    def has_confident_part(items: frozenset[int]) -> bool:
+        return any(frozenset(part) in confident for size in range(1, len(items)) for part in combinations(items, size))
+
+    minimal = [[tokens[item] for item in items] for items in confident if not has_confident_part(items)]
+    return [tuple(sorted(own, key=lambda token: (frequency[token], token))) for own in minimal]
