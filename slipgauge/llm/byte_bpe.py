@@ -63,7 +63,7 @@ class ByteBpe:
         text_col: str = "text",
         *,
         sampled_bytes: int = 96 << 20,
-        dictionary_bytes: int = 40 << 20,
+        dictionary_bytes: int = 16 << 20,
     ) -> DataFrame:
         """Return ``id_col`` and the ``token_ids`` of the whole text for every row. No string is special.
 
