@@ -1,4 +1,4 @@
-"""Running totals and row numbers over groups that are too large for one window partition."""
+"""Running totals over groups that are too large for one window partition."""
 
 from collections.abc import Sequence
 
@@ -43,9 +43,3 @@ def running_totals(
     running = {f"running_{value}": F.sum(value).over(so_far) + F.zeroifnull(f"_before_{value}") for value in values}
     raised = blocks.join(offsets, ["_group", BLOCK]).withColumns(running)
     return raised.select(*rows.columns, *running, *[f"total_{value}" for value in values])
-
-
-def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, without bringing them into one partition."""
-    counted = running_totals(rows.withColumn("one", F.lit(1)), ["one"], order)
-    return counted.select(*rows.columns, F.col("running_one").alias(name))

@@ -1,4 +1,4 @@
-"""Running totals, row numbers and exact statistics across blocks."""
+"""Running totals and exact statistics across blocks."""
 
 import numpy as np
 import pytest
@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slipgauge.operators.distributions import correlation, describe
-from slipgauge.operators.ordered import BLOCK, in_blocks, numbered, running_totals
+from slipgauge.operators.ordered import BLOCK, in_blocks, running_totals
 from tests.support.compare import assert_rows, assert_same
 from tests.support.frames import frame
 
@@ -27,8 +27,9 @@ def test_running_totals_equal_a_plain_window(spark, at_any_size):
     assert_same(running_totals(rows, ["v"], [F.desc("id")], by=["key"]), expected)
 
 
-def test_rows_are_numbered_without_gaps(spark, at_scale):
-    assert_rows(numbered(spark.range(50), [F.desc("id")], "place"), [(value, 50 - value) for value in range(50)])
+def test_a_running_count_of_all_rows_has_no_gaps(spark, at_scale):
+    counted = running_totals(spark.range(50).withColumn("one", F.lit(1)), ["one"], [F.desc("id")])
+    assert_rows(counted, [(value, 1, 50 - value, 50) for value in range(50)])
 
 
 def test_statistics_equal_numpy(spark, at_any_size):
