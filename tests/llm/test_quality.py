@@ -11,7 +11,7 @@ import pytest
 from slipgauge.errors import ParameterError
 from slipgauge.llm.document_statistics import STATISTICS, text_statistics
 from slipgauge.llm.quality import drop_poor_quality, fit_quality_model, score_quality
-from slipgauge.llm.queries import document_quality
+from slipgauge.llm.queries import document_quality, read_table, trained_quality_model
 from slipgauge.llm.support.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, prose, with_clashing_columns, with_ids
 from tests.support.compare import assert_rows
@@ -94,3 +94,10 @@ def test_held_out_accuracy_on_the_sample_documents(spark, sample_source):
     assert found["score"].between(0, 1).all() and (found["predicted"] == (found["score"] >= 0.3)).all()
     tested = found[found["held_out"]].merge(corpus_sql(sample_source, "FROM labels").to_pandas())
     assert (tested["predicted"] == tested["quality"]).mean() >= 0.95
+
+
+def test_length_alone_does_not_make_a_text_poor(spark, sample_source):
+    joined = "SELECT quality, string_agg(text, chr(10) ORDER BY doc_id) FROM documents JOIN labels USING (doc_id)"
+    texts = corpus_sql(sample_source, f"{joined} GROUP BY quality").to_pydict().values()
+    model = trained_quality_model(read_table(spark, sample_source, "documents"), sample_source)
+    assert_rows(drop_poor_quality(with_ids(spark, zip(*texts)), model).select("doc_id"), [(1,)])
