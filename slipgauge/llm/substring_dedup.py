@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from slipgauge.errors import ParameterError
 from slipgauge.llm.super_kmers import PACKET, Layout, Runs, word_hashes
 from slipgauge.llm.support.expressions import BLANKS, covered_positions, without_words
-from slipgauge.llm.support.inputs import id_and_text, on_all_cores, sample_of
+from slipgauge.llm.support.inputs import id_and_text, sample_of
 from slipgauge.llm.support.texts import Texts, bounds_of, run_slices, run_starts, text_blocks, window_hashes
-from slipgauge.operators.joins import lookup
-from slipgauge.operators.skew import input_bytes
+from slipgauge.operators.skew import SLICE, HotKeys, input_bytes
 from slipgauge.runtime.session import shuffle_partitions
 from slipgauge.runtime.workspace import materialize
 
@@ -51,9 +50,12 @@ def remove_repeats(
     """
     spans = repeated_spans(docs, id_col, text_col, window).groupBy(F.col(id_col).alias("id"))
     cuts = spans.agg(F.collect_set(F.struct("first_word", "last_word")).alias("spans"))
-    rows = on_all_cores(docs).select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
-    # Should very many rows share an id, or lack one, they are spread by the part of the input that they came in.
-    joined = lookup(rows, cuts, "id", spread_by="spark_partition_id()")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    # The cuts grow with the corpus and are many times their stored size in memory, so they are never broadcast. Should
+    # very many rows share an id, or lack one, those are spread by the part of the input that they came in.
+    hot = HotKeys(rows, "id")
+    spread = hot.split(rows, "id", spread_by="spark_partition_id()")
+    joined = spread.join(hot.replicate(cuts, "id").hint("shuffle_hash"), ["id", SLICE], "left")
     marked = joined.select("row", covered_positions(F.col("spans")).alias("removed"))
     row = F.col("row").withField(text_col, without_words(F.col("row")[text_col], F.col("removed"), BLANKS))
     return marked.select(row.withField(count_as, F.size("removed").cast("long")).alias("row")).select("row.*")
