@@ -124,7 +124,7 @@ class Layout(NamedTuple):
         repeats["bucket"] = self._bucket_of(repeats["doc"])
         runs = Runs.joined([earliest, Runs(repeats, np.full(len(repeats), b"", object))])
         places, strings = runs.take(np.argsort(runs.places["bucket"], kind="stable"))
-        cuts, compress = run_slices(places["bucket"]), zstandard.ZstdCompressor(level=1).compress
+        cuts, compress = run_slices(places["bucket"]), zstandard.ZstdCompressor(level=2).compress
         packed_places = pa.array([compress(places[cut].tobytes()) for cut in cuts], pa.binary())
         packed_strings = pa.array([compress(b"\n".join(strings[cut])) for cut in cuts], pa.binary())
         columns = [np.unique(places["bucket"]), packed_places, packed_strings]
