@@ -62,7 +62,7 @@ def remove_repeats(
 
 
 def repeated_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, *, held_bytes: int = 32 << 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, *, held_bytes: int = 16 << 20
 ) -> DataFrame:
     """Return ``id_col``, ``first_word`` and ``last_word`` of spans, which may overlap, that cover the repeated windows.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 SPACE = ord(" ")
 
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
 _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
