@@ -3,22 +3,26 @@
 FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those with enough support and
 confidence become blocking rules. They are filed in an inverted index under their rarest token, so a URL is tested only
 against the rules that it has a chance of matching. Judging needs no shuffle, so a dominant host does no harm.
+
+FP-growth lists every part of a frequent combination, which is too many for long URLs. Combinations of the tokens that
+long URLs have are therefore counted level by level instead, and grow only while they can still become a rule.
 """
 
 import math
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from slipgauge.errors import ParameterError
 from slipgauge.llm.support.expressions import NON_ALPHANUMERIC, ascii_lower, constant, let, split_words
-from slipgauge.runtime.workspace import materialize, release
+from slipgauge.runtime.session import shuffle_partitions
+from slipgauge.runtime.workspace import materialize, release, supersede
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,10 +82,9 @@ def mine_rules(
     """Mine blocking rules from all the URLs with a boolean label; the most confident come first.
 
     A rule needs ``min_support``, ``min_confidence`` and ``min_examples`` blocked URLs, and is dropped if a part of it
-    is a rule already. FP-growth takes time exponential in the number of tokens that many URLs share, so a URL with over
-    ``max_url_tokens`` frequent tokens proposes rules from those most typical of blocked URLs. Together with
-    ``min_support`` and ``max_rule_tokens``, that bounds the number of combinations, however many URLs there are. The
-    proposed rules are then tried on all tokens of all labelled URLs, so support and confidence are always exact.
+    is a rule already. It has at most ``max_rule_tokens`` tokens. Every token of every URL counts, so support and
+    confidence are exact. A URL with over ``max_url_tokens`` frequent tokens is too long for FP-growth; that setting
+    chooses how combinations are counted and never changes the result.
 
     Rows with a null label are ignored, and repeated rows all count. Without blocked URLs there are no rules.
     """
@@ -91,13 +94,22 @@ def mine_rules(
     examples = materialize(examples.where("blocked IS NOT NULL"))
     total = examples.count()
     least = max(min_examples, math.ceil(min_support * total), 1)
-    rules = []
-    if frequency := _frequent_tokens(examples, least):
-        counts = _itemset_counts(examples, list(frequency), (least - 0.5) / total, max_url_tokens, max_rule_tokens)
-        rules = _measured(_proposed_rules(counts, frequency, min_confidence), examples, total)
+    found = []
+    if tokens := _frequent_tokens(examples, least):
+        numbers = _LiteralIndex({token: number for number, token in enumerate(tokens)}, "int")
+        items = F.sort_array(numbers.found(F.col("tokens")))
+        examples = supersede(examples, examples.select(items.alias("items"), "blocked"))
+        of_long_urls = _items_in(examples.where(F.size("items") > max_url_tokens))
+        confident = F.col("blocked") / F.col("urls") >= min_confidence
+        found = _rules_by_level(examples, of_long_urls, least, confident, max_rule_tokens)
+        counts = _itemset_counts(examples, (least - 0.5) / total, max_url_tokens, max_rule_tokens)
+        found += _other_rules(counts, of_long_urls, found, min_confidence)
     release(examples)
-    confident = [rule for rule in rules if rule.confidence >= min_confidence]
-    return sorted(confident, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    rules = [
+        MinedRule(tuple(tokens[item] for item in row["items"]), row.blocked / total, row.blocked / row.urls)
+        for row in found
+    ]
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def judge_urls(
@@ -180,47 +192,94 @@ def _matching(tokens: Column, rules: Sequence[tuple[str, ...]]) -> Column:
     return let(tokens, satisfied)
 
 
-def _measured(rules: Sequence[tuple[str, ...]], examples: DataFrame, total: int) -> list[MinedRule]:
-    matches = examples.select(F.explode(_matching(F.col("tokens"), rules)["order"]).alias("order"), "blocked")
-    counts = matches.groupBy("order").agg(F.count_if("blocked"), F.count("*")).collect()
-    return [MinedRule(rules[order], blocked / total, blocked / matched) for order, blocked, matched in counts]
-
-
-def _frequent_tokens(examples: DataFrame, least: int) -> dict[str, int]:
-    """The number of URLs with each token that could be in a rule; those most typical of blocked URLs come first."""
+def _frequent_tokens(examples: DataFrame, least: int) -> list[str]:
+    """The tokens that could be in a rule, the rarest first."""
     tokens = examples.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
     counts = tokens.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
     frequent = counts.where(F.col("blocked") >= least).take(_MAX_FREQUENT_TOKENS + 1)
     if len(frequent) > _MAX_FREQUENT_TOKENS:
         raise ParameterError(f"over {_MAX_FREQUENT_TOKENS} tokens are frequent; ask for more support")
-    return {row.token: row.urls for row in sorted(frequent, key=lambda row: (-row.blocked / row.urls, row.token))}
+    return [row.token for row in sorted(frequent, key=lambda row: (row.urls, row.token))]
+
+
+def _items_in(sets: DataFrame) -> set[int]:
+    return {item for (item,) in sets.select(F.explode("items")).distinct().collect()}
+
+
+def _among(items: set[int]) -> Callable[[Column], Column]:
+    flags = constant([item in items for item in range(max(items, default=0) + 1)], "array<boolean>")
+    return lambda item: F.get(flags, item).eqNullSafe(True)
+
+
+def _rules_by_level(examples: DataFrame, usable: set[int], least: int, confident: Column, per_rule: int) -> list[Row]:
+    """``items``, ``urls`` and ``blocked`` of the rules made of ``usable`` token numbers alone, counted on all URLs.
+
+    Each level adds one token to the sets of the level before that are not rules yet. URLs that agree in the tokens
+    still in use are merged into one weighted row first, so a flood from one template costs as much as a single URL.
+    """
+    rules, levels = [], []
+    merged = examples.select("items", F.lit(1).alias("urls"), F.col("blocked").cast("int"))
+    while usable and len(levels) < per_rule:
+        merged = supersede(merged, _summed(merged.withColumn("items", F.filter("items", _among(usable)))))
+        # The rows are few for the work that they cause, so their size on disk would give too few tasks.
+        spread = merged.repartition(shuffle_partitions(examples.sparkSession)).withColumnRenamed("items", "own")
+        sets = _extended(spread.withColumns({"items": F.array().cast("array<int>"), "passed": F.lit(0)}))
+        for level in levels:
+            sets = _extended(sets.join(level.where(~confident), "items", "left_semi"))
+        frequent = _summed(sets).where(F.col("blocked") >= least)
+        levels.append(materialize(_irredundant(frequent, levels[-1].where(~confident)) if levels else frequent))
+        rules += levels[-1].where(confident).collect()
+        usable = _items_in(levels[-1].where(~confident))
+    release(merged, *levels)
+    return rules
+
+
+def _summed(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("items").agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    """Add to ``items``, in turn, each of the URL's ``own`` token numbers but the first ``passed``."""
+    later = F.posexplode(F.slice("own", F.col("passed") + 1, F.size("own"))).alias("skipped", "item")
+    grown = {"items": F.array_append("items", F.col("item")), "passed": F.col("passed") + F.col("skipped") + 1}
+    return sets.select("*", later).withColumns(grown).drop("skipped", "item")
+
+
+def _irredundant(sets: DataFrame, growing: DataFrame) -> DataFrame:
+    """The sets that, without any one of their tokens, are in ``growing`` and match more allowed URLs.
+
+    A token that keeps no allowed URL out of a set keeps none out of a larger one. Such a set is at least as confident
+    without the token, so it is never a rule.
+    """
+    allowed = F.col("urls") - F.col("blocked")
+    parts = sets.withColumn("part", F.explode(F.transform("items", lambda item: F.array_remove("items", item))))
+    known = growing.select(F.col("items").alias("part"), allowed.alias("allowed_by_part"))
+    needed = parts.join(known, "part").where(allowed < F.col("allowed_by_part")).groupBy(*sets.columns).count()
+    return needed.where(F.col("count") == F.size("items")).drop("count")
 
 
-def _itemset_counts(
-    examples: DataFrame, tokens: list[str], support: float, per_url: int, per_rule: int
-) -> dict[frozenset[int], int]:
-    """The number of URLs with each frequent set of token numbers, with and without the label."""
-    numbers = _LiteralIndex({token: number for number, token in enumerate(tokens)}, "int")
-    items = F.slice(F.sort_array(numbers.found(F.col("tokens"))), 1, per_url)
+def _itemset_counts(examples: DataFrame, support: float, per_url: int, per_rule: int) -> dict[frozenset[int], int]:
+    """The number of short URLs with each frequent set of token numbers, with and without the label."""
     label = F.array_repeat(F.lit(_BLOCKED), F.col("blocked").cast("int"))
-    transactions = materialize(examples.select(F.concat(items, label).alias("items")))
+    # Long URLs stay as empty transactions, because the support is a share of all URLs.
+    items = F.when(F.size("items") <= per_url, F.concat("items", label)).otherwise(F.array())
+    transactions = examples.select(items.alias("items"))
     itemsets = FPGrowth(itemsCol="items", minSupport=support).fit(transactions).freqItemsets
     short = itemsets.where(F.size(F.array_remove("items", _BLOCKED)) <= per_rule)
-    counts = {frozenset(row["items"]): row.freq for row in short.collect()}
-    release(transactions)
-    return counts
+    return {frozenset(row["items"]): row.freq for row in short.collect()}
 
 
-def _proposed_rules(
-    counts: dict[frozenset[int], int], frequency: dict[str, int], min_confidence: float
-) -> list[tuple[str, ...]]:
-    """The tokens, rarest first, of the confident sets that have no confident part."""
-    tokens = list(frequency)
-    blocked = {items - {_BLOCKED}: count for items, count in counts.items() if _BLOCKED in items and len(items) > 1}
-    confident = {items for items, count in blocked.items() if count / counts[items] >= min_confidence}
+def _other_rules(
+    counts: dict[frozenset[int], int], of_long_urls: set[int], known: list[Row], min_confidence: float
+) -> list[Row]:
+    """The rules with a token that no long URL has, for which the counts of the short URLs are complete."""
+    labelled = {items - {_BLOCKED}: count for items, count in counts.items() if _BLOCKED in items}
+    blocked = {items: count for items, count in labelled.items() if not items <= of_long_urls}
+    own = {items for items, count in blocked.items() if count / counts[items] >= min_confidence}
+    confident = own | {frozenset(row["items"]) for row in known}
 
     def has_confident_part(items: frozenset[int]) -> bool:
         return any(frozenset(part) in confident for size in range(1, len(items)) for part in combinations(items, size))
 
-    minimal = [[tokens[item] for item in items] for items in confident if not has_confident_part(items)]
-    return [tuple(sorted(own, key=lambda token: (frequency[token], token))) for own in minimal]
+    minimal = [items for items in own if not has_confident_part(items)]
+    return [Row(items=sorted(items), urls=counts[items], blocked=blocked[items]) for items in minimal]

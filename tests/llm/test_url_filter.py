@@ -29,6 +29,33 @@ def random_urls(count: int, seed: int) -> list[tuple[str, bool]]:
     return rows
 
 
+def path_url(words) -> str:
+    return "http:///" + "/".join(words)
+
+
+def figures(rules: list[MinedRule]) -> dict[frozenset[str], tuple[float, float]]:
+    found = {frozenset(rule.tokens): (rule.support, rule.confidence) for rule in rules}
+    assert len(found) == len(rules)
+    return found
+
+
+def brute_force(rows: list[tuple[list[str], bool]]) -> dict[frozenset[str], tuple[float, float]]:
+    """The figures of the rules for labelled lists of path words, from counting every combination."""
+    matching, blocked = Counter(), Counter()
+    for (words, label), copies in Counter((tuple(sorted(words)), label) for words, label in rows).items():
+        for size in (1, 2, 3):
+            for part in combinations(words, size):
+                matching[part] += copies
+                blocked[part] += copies * label
+    rules = {}
+    for part in sorted(blocked, key=len):
+        if blocked[part] >= 10 and blocked[part] / matching[part] >= 0.95:
+            tokens = frozenset(f"path:{word}" for word in part)
+            if not any(other < tokens for other in rules):
+                rules[tokens] = (blocked[part] / len(rows), blocked[part] / matching[part])
+    return rules
+
+
 def test_listed_rules_on_worked_examples(spark):
     expected = [
         ("https://WWW.Example.com/en/A?x#y", "www.example.com", "/en/A", "www.example.com/en/", ALLOW),
@@ -80,7 +107,38 @@ def test_mined_rules_equal_counting_all_combinations_and_carry_over(spark):
 def test_a_flood_of_one_long_url_does_not_explode(spark):
     flood = [("http://spam.test/" + "/".join(f"p{number}" for number in range(200)), True)] * 100
     rules = mine_rules(labelled(spark, [*flood, *[("http://fine.test/", False)] * 200]))
-    assert len(rules) == 14 and all(len(rule.tokens) == 1 for rule in rules)
+    assert len(rules) == 201 and all(len(rule.tokens) == 1 for rule in rules)
+
+
+def test_a_long_query_does_not_hide_the_tokens_that_decide_together(spark):
+    query = "&".join(f"q{number}" for number in range(14))
+    rows = [(f"http://blog.test/en/?{query}", True), (f"http://shop.test/?{query}", False)] * 100
+    rows += [("http://blog.test/de/", False), ("http://www.test/en/", False)] * 200
+    rules = mine_rules(labelled(spark, rows))
+    pairs = [(token, f"query:q{number}") for token in ("host:blog", "path:en") for number in range(14)]
+    assert figures(rules) == {frozenset(pair): (100 / 600, 1.0) for pair in [*pairs, ("host:blog", "path:en")]}
+    assert judge_urls(labelled(spark, [("http://blog.test/en/new", None)]), mined=rules).first().verdict == BLOCK
+
+
+def test_long_and_short_urls_count_together(spark):
+    padding = [f"p{number}" for number in range(15)]
+    rows = [(padding, True), (padding, False)] * 20
+    # Only both kinds together give "a" its support, and only a long URL shows that "b" needs "c".
+    rows += [(["a"], True), (["a", *padding], True)] * 5
+    rows += [(["b", "c"], True), (["c"], False), (["b", *padding], False)] * 10
+    rules = mine_rules(labelled(spark, [(path_url(words), label) for words, label in rows]))
+    assert rules == [MinedRule(("path:a",), 10 / 80, 1.0), MinedRule(("path:b", "path:c"), 10 / 80, 1.0)]
+
+
+def test_rules_of_long_and_short_urls_equal_counting_all_combinations(spark, at_any_size):
+    generator, common, rows = random.Random(0), [f"w{number}" for number in range(17)], []
+    for _ in range(8):
+        rows += [(generator.sample(common, 15), generator.random() < 0.5)] * generator.randint(4, 14)
+    for _ in range(60):
+        words = generator.sample(common, 5) + generator.sample("abcd", 2)
+        rows += [(words, generator.random() < 0.5)] * generator.randint(1, 12)
+    rules = mine_rules(labelled(spark, [(path_url(words), label) for words, label in rows]))
+    assert rules and figures(rules) == brute_force(rows)
 
 
 def test_a_rule_is_held_against_the_tokens_that_mining_passed_over(spark):
