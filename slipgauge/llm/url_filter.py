@@ -12,7 +12,6 @@ import math
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -76,13 +75,12 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.95,
     min_examples: int = 10,
-    max_rule_tokens: int = 3,
     max_url_tokens: int = 14,
 ) -> list[MinedRule]:
     """Mine blocking rules from all the URLs with a boolean label; the most confident come first.
 
     A rule needs ``min_support``, ``min_confidence`` and ``min_examples`` blocked URLs, and is dropped if a part of it
-    is a rule already. It has at most ``max_rule_tokens`` tokens. Every token of every URL counts, so support and
+    is a rule already. It may have any number of tokens. Every token of every URL counts, so support and
     confidence are exact. A URL with over ``max_url_tokens`` frequent tokens is too long for FP-growth; that setting
     chooses how combinations are counted and never changes the result.
 
@@ -101,9 +99,11 @@ def mine_rules(
         examples = supersede(examples, examples.select(items.alias("items"), "blocked"))
         of_long_urls = _items_in(examples.where(F.size("items") > max_url_tokens))
         confident = F.col("blocked") / F.col("urls") >= min_confidence
-        found = _rules_by_level(examples, of_long_urls, least, confident, max_rule_tokens)
-        counts = _itemset_counts(examples, (least - 0.5) / total, max_url_tokens, max_rule_tokens)
-        found += _other_rules(counts, of_long_urls, found, min_confidence)
+        found = _rules_by_level(examples, of_long_urls, least, confident)
+        counts = _itemset_counts(examples, (least - 0.5) / total, max_url_tokens)
+        # The other sets have a token that no long URL has, so their counts among the short URLs are complete.
+        others = counts.where(~F.forall("items", _among(of_long_urls)))
+        found += _minimal(others.where(confident), found)
     release(examples)
     rules = [
         MinedRule(tuple(tokens[item] for item in row["items"]), row.blocked / total, row.blocked / row.urls)
@@ -211,7 +211,7 @@ def _among(items: set[int]) -> Callable[[Column], Column]:
     return lambda item: F.get(flags, item).eqNullSafe(True)
 
 
-def _rules_by_level(examples: DataFrame, usable: set[int], least: int, confident: Column, per_rule: int) -> list[Row]:
+def _rules_by_level(examples: DataFrame, usable: set[int], least: int, confident: Column) -> list[Row]:
     """``items``, ``urls`` and ``blocked`` of the rules made of ``usable`` token numbers alone, counted on all URLs.
 
     Each level adds one token to the sets of the level before that are not rules yet. URLs that agree in the tokens
@@ -219,7 +219,7 @@ def _rules_by_level(examples: DataFrame, usable: set[int], least: int, confident
     """
     rules, levels = [], []
     merged = examples.select("items", F.lit(1).alias("urls"), F.col("blocked").cast("int"))
-    while usable and len(levels) < per_rule:
+    while usable:
         merged = supersede(merged, _summed(merged.withColumn("items", F.filter("items", _among(usable)))))
         # The rows are few for the work that they cause, so their size on disk would give too few tasks.
         spread = merged.repartition(shuffle_partitions(examples.sparkSession)).withColumnRenamed("items", "own")
@@ -258,28 +258,33 @@ def _irredundant(sets: DataFrame, growing: DataFrame) -> DataFrame:
     return needed.where(F.col("count") == F.size("items")).drop("count")
 
 
-def _itemset_counts(examples: DataFrame, support: float, per_url: int, per_rule: int) -> dict[frozenset[int], int]:
-    """The number of short URLs with each frequent set of token numbers, with and without the label."""
+def _itemset_counts(examples: DataFrame, support: float, per_url: int) -> DataFrame:
+    """``items``, ``urls`` and ``blocked`` of every set of token numbers with enough support, in short URLs alone."""
     label = F.array_repeat(F.lit(_BLOCKED), F.col("blocked").cast("int"))
     # Long URLs stay as empty transactions, because the support is a share of all URLs.
     items = F.when(F.size("items") <= per_url, F.concat("items", label)).otherwise(F.array())
     transactions = examples.select(items.alias("items"))
     itemsets = FPGrowth(itemsCol="items", minSupport=support).fit(transactions).freqItemsets
-    short = itemsets.where(F.size(F.array_remove("items", _BLOCKED)) <= per_rule)
-    return {frozenset(row["items"]): row.freq for row in short.collect()}
-
-
-def _other_rules(
-    counts: dict[frozenset[int], int], of_long_urls: set[int], known: list[Row], min_confidence: float
-) -> list[Row]:
-    """The rules with a token that no long URL has, for which the counts of the short URLs are complete."""
-    labelled = {items - {_BLOCKED}: count for items, count in counts.items() if _BLOCKED in items}
-    blocked = {items: count for items, count in labelled.items() if not items <= of_long_urls}
-    own = {items for items, count in blocked.items() if count / counts[items] >= min_confidence}
-    confident = own | {frozenset(row["items"]) for row in known}
+    counts = itemsets.select(
+        F.sort_array(F.array_remove("items", _BLOCKED)).alias("items"),
+        F.when(~F.array_contains("items", _BLOCKED), F.col("freq")).alias("urls"),
+        F.when(F.array_contains("items", _BLOCKED), F.col("freq")).alias("blocked"),
+    )
+    return _summed(counts).where(F.isnotnull("blocked") & (F.size("items") > 0))
+
+
+def _minimal(confident: DataFrame, known: list[Row]) -> list[Row]:
+    """The confident sets that contain no other one and no ``known`` rule. The shortest that are left always qualify."""
+    rules = []
+    left = materialize(_unmatched(confident, known))
+    while size := left.agg(F.min(F.size("items"))).first()[0]:
+        shortest = left.where(F.size("items") == size).collect()
+        rules += shortest
+        left = supersede(left, _unmatched(left.where(F.size("items") > size), shortest))
+    release(left)
+    return rules
 
-    def has_confident_part(items: frozenset[int]) -> bool:
-        return any(frozenset(part) in confident for size in range(1, len(items)) for part in combinations(items, size))
 
-    minimal = [items for items in own if not has_confident_part(items)]
-    return [Row(items=sorted(items), urls=counts[items], blocked=blocked[items]) for items in minimal]
+def _unmatched(sets: DataFrame, rules: list[Row]) -> DataFrame:
+    needed = [tuple(map(str, rule["items"])) for rule in rules]
+    return sets.where(F.size(_matching(F.col("items").cast("array<string>"), needed)) == 0)

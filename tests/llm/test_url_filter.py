@@ -43,7 +43,7 @@ def brute_force(rows: list[tuple[list[str], bool]]) -> dict[frozenset[str], tupl
     """The figures of the rules for labelled lists of path words, from counting every combination."""
     matching, blocked = Counter(), Counter()
     for (words, label), copies in Counter((tuple(sorted(words)), label) for words, label in rows).items():
-        for size in (1, 2, 3):
+        for size in range(1, len(words) + 1):
             for part in combinations(words, size):
                 matching[part] += copies
                 blocked[part] += copies * label
@@ -141,6 +141,16 @@ def test_rules_of_long_and_short_urls_equal_counting_all_combinations(spark, at_
     assert rules and figures(rules) == brute_force(rows)
 
 
+@pytest.mark.parametrize("padding", [0, 15])
+def test_rules_may_need_any_number_of_tokens(spark, padding):
+    needed, rows = ["ab", "cdef", "ghijkl"], []
+    for words in needed:
+        rows += [(words, True), *[(part, False) for part in combinations(words, len(words) - 1)]] * 10
+    shared = ["all", *[f"p{number}" for number in range(padding)]]
+    rules = mine_rules(labelled(spark, [(path_url([*words, *shared]), label) for words, label in rows]))
+    assert rules == [MinedRule(tuple(f"path:{word}" for word in words), 10 / len(rows), 1.0) for words in needed]
+
+
 def test_a_rule_is_held_against_the_tokens_that_mining_passed_over(spark):
     rows = [("http://a/", True)] * 10 + [("http://b/", True)] * 40 + [("http://a.b/", False)] * 10
     assert mine_rules(labelled(spark, rows), max_url_tokens=1) == []
