@@ -1,23 +1,33 @@
 """Profiles of a raw table: how duplicated it is and how complete its columns are. Each takes one scan."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.functions.expressions import named, quoted
+from slipgauge.functions.keys import pack_keys
 from slipgauge.functions.ratios import percentage
 
 # 2^14 registers give a standard error of 0.8% in a sketch of a few kilobytes.
 _SKETCH_BITS = 14
 
+_FLAGS_PER_MASK = 64
+
+# Two values of these types, or two decimals, are equal exactly if they are spelled alike.
+_SPELLED_TYPES = ("string", "boolean", "tinyint", "smallint", "int", "bigint", "date", "timestamp")
+
 
 def duplication(rows: DataFrame, key: str) -> DataFrame:
     """One row of exact counts: ``raw_rows``, ``distinct_ids``, ``distinct_rows`` and ``conflicting_ids``.
 
-    An id conflicts if its rows are not all exact copies of each other. Long texts are never shuffled. Their SHA-256
-    stands in, which cannot be taken for a text that is compared as it is, since those are all shorter.
+    An id conflicts if its rows are not all exact copies of each other. Texts, exact numbers and times are never
+    shuffled, except for the key. One SHA-256 of them all stands in.
     """
-    compared = {name: _shortened(quoted(name)) if kind == "string" else quoted(name) for name, kind in rows.dtypes}
-    versions = rows.groupBy(*named(**compared)).agg(*named(_copies="count(*)"))
+    types = {name: kind for name, kind in rows.dtypes if name.lower() != key.lower()}
+    spelled = {name: kind for name, kind in types.items() if kind in _SPELLED_TYPES or kind.startswith("decimal")}
+    kept = [quoted(name) for name in rows.columns if name not in spelled]
+    versions = pack_keys(rows, key).groupBy(*kept, *named(_digest=_digest(spelled))).agg(*named(_copies="count(*)"))
     ids = versions.groupBy(key).agg(*named(_copies="sum(_copies)", _versions="count(*)"))
     return ids.agg(
         *named(
@@ -40,20 +50,24 @@ def column_profile(rows: DataFrame, key: str, created: str) -> DataFrame:
     """One row per column, with its place, type and missing share among the records, one for each ``key``.
 
     Every row also carries the range of the ``created`` timestamp, which is null if the table has no such column.
-    Only null flags are shuffled, never the values.
+    Only null flags are shuffled, as one bit each, and never the values.
     """
     fields = rows.schema.fields
-    flags = {f"_null_{place}": f"{quoted(field.name)} IS NULL" for place, field in enumerate(fields)}
+    bits = [(f"_nulls_{place // _FLAGS_PER_MASK}", place % _FLAGS_PER_MASK) for place in range(len(fields))]
+    flags: dict[str, list[str]] = {}
+    for field, (mask, bit) in zip(fields, bits, strict=True):
+        flags.setdefault(mask, []).append(f"shiftleft(bigint({quoted(field.name)} IS NULL), {bit})")
+    masks = {mask: " | ".join(own) for mask, own in flags.items()}
     created_at = created if created in rows.columns else "timestamp(NULL)"
     records = (
-        rows.select(*named(_key=key, _created=created_at, **flags))
+        pack_keys(rows.select(*named(_key=key, _created=created_at, **masks)), "_key")
         .groupBy("_key")
-        .agg(*named(_first="min(_created)", _last="max(_created)", **{flag: f"first({flag})" for flag in flags}))
+        .agg(*named(_first="min(_created)", _last="max(_created)", **{mask: f"first({mask})" for mask in masks}))
     )
     totals = records.agg(
         *named(
             total_rows="count(*)",
-            nulls="array(" + ", ".join(f"count_if({flag})" for flag in flags) + ")",
+            nulls="array(" + ", ".join(f"count_if(getbit({mask}, {bit}) = 1)" for mask, bit in bits) + ")",
             min_created="min(_first)",
             max_created="max(_last)",
         )
@@ -70,5 +84,9 @@ def column_profile(rows: DataFrame, key: str, created: str) -> DataFrame:
     )
 
 
-def _shortened(text: str) -> str:
-    return f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))"
+def _digest(types: Mapping[str, str]) -> str:
+    """The SHA-256 of the given columns. Each value follows its length, so different rows never spell the same text."""
+    # As local time, the two instants of the hour that occurs twice in autumn would read alike.
+    values = [f"unix_micros({quoted(name)})" if kind == "timestamp" else quoted(name) for name, kind in types.items()]
+    parts = [f"coalesce(concat(octet_length(string({value})), ':', string({value})), '-')" for value in values]
+    return f"unhex(sha2(concat({', '.join(parts)}), 256))"

@@ -17,8 +17,10 @@ def first_broken(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*_names_if_broken(rules))
 
 
-def rule_counts(rules: Mapping[str, str]) -> dict[str, Column]:
-    """Per rule, the aggregate that counts the rows for which it holds."""
+def rule_counts(rules: Mapping[str, str], weight: str | None = None) -> dict[str, Column]:
+    """Per rule, the aggregate that counts the rows for which it holds, each ``weight`` times if that is named."""
+    if weight:
+        return {name: F.expr(f"coalesce(sum(if({condition}, {weight}, 0)), 0)") for name, condition in rules.items()}
     return {name: F.expr(f"count_if({condition})") for name, condition in rules.items()}
 
 

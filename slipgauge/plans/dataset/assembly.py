@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from slipgauge.functions.expressions import named
+from slipgauge.functions.keys import pack_keys, unpack_keys
 from slipgauge.operators.gates import enforce, gate
 from slipgauge.plans.dataset.children import with_revision_count, with_subtask_progress
-from slipgauge.plans.dataset.hierarchy import reporting_goals, with_ancestors
+from slipgauge.plans.dataset.hierarchy import LEVELS, reporting_goals, with_ancestors
 from slipgauge.plans.dataset.organisation import with_organisation
 from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.sources.schemas import DATASET, SOURCE_TABLES, TASKS
@@ -18,17 +19,20 @@ def build_dataset(tables: SourceTables, as_of: date, goals: DataFrame | None = N
     """One row per task with its hierarchy, organisation, child counts and calculated overdue label.
 
     ``goals`` names the goal of each KSI, if it should not be the default pick. The children are joined first, while
-    the tasks are still partitioned by id from removing their repeats.
+    the tasks are still partitioned by id from removing their repeats. Ids stay packed until the last join is done.
     """
+    tables = tables.packed
     tables.open(*SOURCE_TABLES)
     tasks = with_revision_count(with_subtask_progress(distinct_tasks(tables, as_of), tables), tables)
-    goals = reporting_goals(tables) if goals is None else goals
-    return with_ancestors(with_organisation(tasks, tables), tables, goals).selectExpr(*DATASET.schema.names)
+    goals = reporting_goals(tables) if goals is None else tables.joinable(goals, "ksi_id")
+    dataset = with_ancestors(with_organisation(tasks, tables), tables, goals).selectExpr(*DATASET.schema.names)
+    return unpack_keys(dataset, "task_id", *[level.key for level in LEVELS], "position_id", "employee_id")
 
 
 def check_one_row_per_task(dataset: DataFrame, tables: SourceTables) -> None:
     """Raise unless ``dataset`` holds every source task exactly once, and nothing else."""
     found = dataset.selectExpr("task_id", "1 AS found", "0 AS expected")
     expected = tables.raw(TASKS).selectExpr("id AS task_id", "0 AS found", "1 AS expected")
-    per_task = found.unionByName(expected).groupBy("task_id").agg(*named(surplus="sum(found) - max(expected)"))
+    both = pack_keys(found.unionByName(expected), "task_id")
+    per_task = both.groupBy("task_id").agg(*named(surplus="sum(found) - max(expected)"))
     enforce(gate("one_row_per_task", per_task, "count_if(surplus != 0)"))

@@ -33,9 +33,11 @@ def with_employee(position_rows: DataFrame, tables: SourceTables) -> DataFrame:
     return resolve(linked, users, "employee_id", spread_by="position_id", hot=tables.hot_keys(POSITIONS, "user_id"))
 
 
-def through_position(tasks: DataFrame, position_facts: DataFrame, tables: SourceTables) -> DataFrame:
+def through_position(
+    tasks: DataFrame, position_facts: DataFrame, tables: SourceTables, spread_by: str = "task_id"
+) -> DataFrame:
     """Add the columns of ``position_facts``, which has one row per ``position_id``, to each task."""
-    return lookup(tasks, position_facts, "position_id", spread_by="task_id", hot=tables.hot_keys(TASKS, "position_id"))
+    return lookup(tasks, position_facts, "position_id", spread_by=spread_by, hot=tables.hot_keys(TASKS, "position_id"))
 
 
 def with_position_department(tasks: DataFrame, tables: SourceTables) -> DataFrame:

@@ -54,7 +54,9 @@ def distinct_tasks(
     reaches the scan. And the ``text`` columns that the caller goes on to use join the grouping key, which lets Spark
     hash instead of sort; leave that out when the next step joins on ``task_id`` and can reuse the partitioning.
     """
-    return tables.without_repeats(TASKS, task_rows(tables.raw(TASKS), as_of).where(where), ["task_id", *text])
+    chosen = task_rows(tables.plain.raw(TASKS), as_of).where(where)
+    rows = tables.joinable(chosen, "task_id", "major_activity_id", "position_id")
+    return tables.without_repeats(TASKS, rows, ["task_id", *text])
 
 
 def overdue_label(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

@@ -9,6 +9,7 @@ from slipgauge.defaults import AS_OF, HORIZON_DAYS
 from slipgauge.errors import ParameterError
 from slipgauge.functions.dates import first_day_knowing
 from slipgauge.functions.expressions import named
+from slipgauge.functions.keys import pack_keys, unpack_keys
 from slipgauge.functions.tasks import start_state, started_late
 from slipgauge.operators.gates import enforce, gate, unique_gate
 from slipgauge.operators.skew import HotKeys
@@ -95,15 +96,17 @@ def build_features(
     ``labels`` is a task dataset to take ``calculated_overdue`` from; without it, labels are calculated for ``as_of``.
     ``where`` picks the tasks that get a row. Those it leaves out still count toward the workload of the others.
     """
+    tables = tables.packed
     tasks = with_earlier_revisions(eligible_tasks(tables, as_of, horizon_days, where), tables)
     if labels is not None:
-        tasks = tasks.drop("calculated_overdue").join(labels.select("task_id", "calculated_overdue"), "task_id", "left")
-    return with_workload(tasks, tables).selectExpr(*FEATURES.schema.names)
+        outcomes = tables.joinable(labels.select("task_id", "calculated_overdue"), "task_id")
+        tasks = tasks.drop("calculated_overdue").join(outcomes, "task_id", "left")
+    return unpack_keys(with_workload(tasks, tables).selectExpr(*FEATURES.schema.names), "task_id", "position_id")
 
 
 def check_features(features: DataFrame) -> None:
     """Raise unless the feature table has one row per task and every task has time left at its checkpoint."""
-    enforce(unique_gate("one_row_per_task", features, "task_id"), runway_gate(features))
+    enforce(unique_gate("one_row_per_task", pack_keys(features, "task_id"), "task_id"), runway_gate(features))
 
 
 def feature_table(

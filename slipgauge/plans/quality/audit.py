@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from slipgauge.functions.expressions import named
 from slipgauge.operators.frames import as_rows, union_all
 from slipgauge.operators.rules import rule_counts
 from slipgauge.plans.dataset.organisation import positions, positions_with_department, through_position, with_employee
@@ -20,24 +21,32 @@ _UNAUDITED = ("task_name", "task_weight", "status", "created_date", "updated_dat
 
 
 def audit_counts(tables: SourceTables, as_of: date) -> DataFrame:
-    """One ``value`` per ``section`` and ``measure``, zeros included. All rules on one table share a single pass.
+    """One ``value`` per ``section`` and ``measure``, zeros included.
 
-    The tasks are scanned twice: whole for their profile, and into one narrow table that serves all the rest.
+    The tasks are scanned twice: whole for their profile, and into one narrow table that serves all the rest. They are
+    counted per link before they meet the table that it points to, so those joins move links and not tasks.
     """
+    tables = tables.packed
     narrow = task_rows(tables.raw(TASKS), as_of).drop(*_UNAUDITED)
     tasks = materialize(narrow.groupBy(*narrow.columns).count())
     sizes = key_profile(tables.spark, tables).withColumnRenamed("table_name", "measure")
     fanout = position_fanout(tasks, tables).unpivot([], None, "measure", "value")
+    activities = rules.with_activity_found(_tally(tasks, "major_activity_id"), tables, spread_by="major_activity_id")
     return union_all(
         [
             _count(
-                _in_context(tasks, tables),
-                missing_assignments=rules.TASK_ASSIGNMENT,
+                tasks,
                 invalid_dates=rules.DATES,
-                department_consistency=rules.TASK_DEPARTMENT,
-                parent_child_violations=rules.TASK_FAMILY,
                 **{f"overdue_{source}": measures for source, measures in rules.STORED_FLAG_BY_DATE_SOURCE.items()},
             ),
+            _count(
+                _assignments(tasks, tables),
+                weight="tasks",
+                missing_assignments=rules.TASK_ASSIGNMENT,
+                department_consistency=rules.TASK_DEPARTMENT,
+            ),
+            _count(activities, weight="tasks", parent_child_violations=rules.TASK_PARENT),
+            _count(rules.with_subtask_outline(tasks, tables), parent_child_violations=rules.TASK_CHILDREN),
             _count(rules.subtasks_with_parent(tasks, tables), parent_child_violations=rules.SUBTASK_FAMILY),
             _count(
                 positions_with_department(tables),
@@ -51,16 +60,21 @@ def audit_counts(tables: SourceTables, as_of: date) -> DataFrame:
     )
 
 
-def _in_context(tasks: DataFrame, tables: SourceTables) -> DataFrame:
-    tasks = rules.with_department_found(rules.with_subtask_outline(tasks, tables), tables)
-    return through_position(rules.with_activity_found(tasks, tables), with_employee(positions(tables), tables), tables)
+def _tally(tasks: DataFrame, *links: str) -> DataFrame:
+    return tasks.groupBy(*links).agg(*named(tasks="count(*)"))
+
+
+def _assignments(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+    """The ``tasks`` of each pair of a position and an own department, with what is known about both."""
+    pairs = rules.with_department_found(_tally(tasks, "position_id", "department_id"), tables, spread_by="position_id")
+    return through_position(pairs, with_employee(positions(tables), tables), tables, spread_by="department_id")
 
 
-def _count(rows: DataFrame, **sections: Mapping[str, str]) -> DataFrame:
+def _count(rows: DataFrame, weight: str | None = None, **sections: Mapping[str, str]) -> DataFrame:
     return rows.select(
         as_rows(
             {"section": section, "measure": measure, "value": count}
             for section, conditions in sections.items()
-            for measure, count in rule_counts(conditions).items()
+            for measure, count in rule_counts(conditions, weight).items()
         )
     )

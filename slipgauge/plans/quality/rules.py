@@ -50,11 +50,10 @@ TASK_DEPARTMENT = {
     "task_invalid_dept": "department_id IS NOT NULL AND department_found IS NULL",
 }
 
-# On tasks, after ``with_subtask_outline`` and ``with_activity_found``.
-TASK_FAMILY = {
-    "completed_task_incomplete_subtasks": "is_completed AND has_active_subtask",
-    "task_invalid_major_activity": "activity_found IS NULL",
-}
+# On tasks, after ``with_subtask_outline``, after ``with_activity_found``, and after both.
+TASK_CHILDREN = {"completed_task_incomplete_subtasks": "is_completed AND has_active_subtask"}
+TASK_PARENT = {"task_invalid_major_activity": "activity_found IS NULL"}
+TASK_FAMILY = TASK_CHILDREN | TASK_PARENT
 
 # On ``subtasks_with_parent``.
 SUBTASK_FAMILY = {
@@ -70,17 +69,17 @@ POSITION_DEPARTMENT = {"position_invalid_dept": "position_department_id IS NOT N
 USER_ASSIGNMENT = {"users_without_valid_position": "position_found IS NULL"}
 
 
-def with_department_found(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+def with_department_found(tasks: DataFrame, tables: SourceTables, spread_by: str = "task_id") -> DataFrame:
     """Add ``department_found``: true if the task's own department exists, and otherwise null."""
     departments = tables.records(DEPARTMENTS, "id AS department_id", "true AS department_found")
-    return lookup(tasks, departments, "department_id", spread_by="task_id", hot=tables.hot_keys(TASKS, "department_id"))
+    return lookup(tasks, departments, "department_id", spread_by=spread_by, hot=tables.hot_keys(TASKS, "department_id"))
 
 
-def with_activity_found(tasks: DataFrame, tables: SourceTables) -> DataFrame:
+def with_activity_found(tasks: DataFrame, tables: SourceTables, spread_by: str = "task_id") -> DataFrame:
     """Add ``activity_found``: true if the task's major activity exists, and otherwise null."""
     activities = tables.records(ACTIVITIES, "id AS major_activity_id", "true AS activity_found")
     hot = tables.hot_keys(TASKS, "major_activity_id")
-    return lookup(tasks, activities, "major_activity_id", spread_by="task_id", hot=hot)
+    return lookup(tasks, activities, "major_activity_id", spread_by=spread_by, hot=hot)
 
 
 def with_subtask_outline(tasks: DataFrame, tables: SourceTables) -> DataFrame:

@@ -25,6 +25,9 @@ from slipgauge.operators.skew import input_bytes
 from slipgauge.runtime.files import Location, OwnFolder
 from slipgauge.runtime.workspace import scratch_folder
 
+# Snappy, the default, leaves random ids at nearly their full length.
+_COMPRESSION = "zstd"
+
 _VERSIONS = "_versions"
 _MAX_CHANGE_PARTS = 8
 _REWRITE_SHARE = 0.25
@@ -169,7 +172,7 @@ class PublishedTable(Publication):
         return compacted
 
     def _write_part(self, writer: DataFrameWriter, draft: Version) -> None:
-        writer.parquet(self.paths(draft)[-1])
+        writer.parquet(self.paths(draft)[-1], compression=_COMPRESSION)
 
     def _commit_checked(self, version: Version, check: Check | None) -> DataFrame:
         rows = self._rows(version)
@@ -220,7 +223,7 @@ class RollingTable(PublishedTable):
     def _write_part(self, writer: DataFrameWriter, draft: Version) -> None:
         part = OwnFolder(self.spark, self.paths(draft)[-1])
         self._own_parts[part.path] = part
-        writer.mode("append").parquet(part.path)
+        writer.mode("append").parquet(part.path, compression=_COMPRESSION)
 
 
 class Outputs:

@@ -3,21 +3,26 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.errors import ParameterError, SchemaError
+from slipgauge.functions.keys import pack_keys
 from slipgauge.operators.skew import HotKeys
 from slipgauge.runtime.files import Location
 from slipgauge.runtime.session import map_concurrently
 from slipgauge.sources.footers import check_files
 from slipgauge.sources.published import Publication
-from slipgauge.sources.schemas import HISTORY, SOURCE_TABLES, Table
+from slipgauge.sources.schemas import DEPARTMENTS, FOREIGN_KEYS, GOALS, HISTORY, SOURCE_TABLES, Table
 
 # A stream works through a backlog in batches of this size, so that a stop never loses more than one of them.
 _BYTES_PER_BATCH = 256 << 30
 
+# These ids recur so often that they compress well as text, and goals are picked by the order of theirs.
+_NEVER_PACKED = (DEPARTMENTS, GOALS)
+
 
 class SourceTables(ABC):
     """The source tables of one run. Each is opened once, on first use, and checked against its declared schema."""
@@ -65,6 +70,44 @@ class SourceTables(ABC):
         """A text that is the same in another run only if the data is. By default, no two runs share it."""
         return uuid.uuid4().hex
 
+    @cached_property
+    def packed(self) -> "SourceTables":
+        """The same tables with packed ids and links, for plans that shuffle them many times."""
+        return _PackedTables(self)
+
+    @property
+    def plain(self) -> "SourceTables":
+        """The same tables with their ids as text."""
+        return self
+
+    def joinable(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Bring the text ids ``keys`` of other rows into the form that these tables have."""
+        return rows
+
+
+class _PackedTables(SourceTables):
+    """Tables whose checked rows have been through :func:`pack_keys`, except for the ids of departments and goals."""
+
+    def __init__(self, source: SourceTables):
+        super().__init__(source.spark)
+        self.is_snapshot = source.is_snapshot
+        self._source = source
+
+    def _read(self, table: Table) -> DataFrame:
+        return self._source.as_stored(table)
+
+    def raw(self, table: Table) -> DataFrame:
+        own = () if table in _NEVER_PACKED else ("id",)
+        links = [link.column for link in FOREIGN_KEYS if link.child == table and link.parent not in _NEVER_PACKED]
+        return pack_keys(self._source.raw(table), *own, *links)
+
+    @property
+    def plain(self) -> SourceTables:
+        return self._source.plain
+
+    def joinable(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return pack_keys(rows, *keys)
+
 
 class FolderTables(SourceTables):
     """Tables kept as ``<table>.parquet`` files or folders, either directly in ``folder`` or as a published snapshot."""
