@@ -75,7 +75,8 @@ class _Equations:
         outward = self.with_levels(state.select("level", "direction"))
         controls = outward.groupBy("control").agg(*named(taken=f"sum(size * direction) / {self._mass}"))
         back = self.with_controls(controls).groupBy("level").agg(*named(mass=self._mass, taken="sum(size * taken)"))
-        return back.join(state, "level").select(*state.columns, *named(image="mass * direction - taken"))
+        # Both sides have a row per level, and a broadcast would take one through the driver in every iteration.
+        return back.join(state.hint("merge"), "level").select(*state.columns, *named(image="mass * direction - taken"))
 
 
 def _solve(equations: _Equations, allowed_residual: float, max_iterations: int) -> DataFrame:

@@ -34,18 +34,27 @@ def resolve(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, hot:
     return joined.withColumn(key, F.expr(f"CASE WHEN _found THEN {key} END")).drop("_found")
 
 
+def shuffled_if_large(table: DataFrame) -> DataFrame:
+    """Keep both sides of the next join away from the driver, unless the inputs of ``table`` are small.
+
+    Spark sizes a few columns by their share of the compressed files, and so broadcasts several times its threshold.
+    """
+    return table if is_small(table) else table.hint("merge")
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that does :func:`lookup` on the same ``rows`` for one table after another, as iterations need.
 
-    Large rows are shuffled, sorted and cached once, so that each call moves only its table.
+    Large rows are shuffled, sorted and cached once, so that each call moves only its table. That is always shuffled:
+    a broadcast would take every one of the tables through the driver.
     """
     hot = HotKeys(rows, key)
     if is_small(rows):
         yield lambda table: lookup(rows, table, key, spread_by=spread_by, hot=hot)
         return
     with _laid_out(hot.split(rows, key, spread_by), key, hot) as (fixed, keys):
-        yield lambda table: fixed.join(hot.replicate(table, key), keys, "left").drop(SLICE)
+        yield lambda table: fixed.join(hot.replicate(table, key).hint("merge"), keys, "left").drop(SLICE)
 
 
 @contextmanager

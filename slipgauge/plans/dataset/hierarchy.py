@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.operators.dedup import pick_one_link
-from slipgauge.operators.joins import resolve
+from slipgauge.operators.joins import resolve, shuffled_if_large
 from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.sources.schemas import ACTIVITIES, GOALS, KPIS, KSI_GOALS, KSIS, MILESTONES, TASKS, Table
 from slipgauge.sources.tables import Source, SourceTables, open_source
@@ -61,9 +61,9 @@ def with_ancestors(tasks: DataFrame, tables: SourceTables, goals: DataFrame | No
         chain = chain.join(goals, top.key, "left")
     for level in reversed(lower_levels):
         hot = tables.hot_keys(level.table, level.parent_key)
-        chain = resolve(level.nodes(tables), chain, level.parent_key, spread_by=level.key, hot=hot)
+        chain = resolve(level.nodes(tables), shuffled_if_large(chain), level.parent_key, spread_by=level.key, hot=hot)
     hot = tables.hot_keys(TASKS, "major_activity_id")
-    return resolve(tasks, chain, "major_activity_id", spread_by="task_id", hot=hot)
+    return resolve(tasks, shuffled_if_large(chain), "major_activity_id", spread_by="task_id", hot=hot)
 
 
 def hierarchy_join(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -17,10 +18,12 @@ from slipgauge.plain_sql import statement
 from slipgauge.plans.indicators.adjustment import adjusted_position_rates
 from slipgauge.plans.indicators.exploration import approx_delay_quantiles
 from slipgauge.plans.quality.profiles import approx_key_profile
+from slipgauge.runtime.workspace import supersede
 from slipgauge.sources.schemas import CURRENT_STATE_TABLES, HISTORY, TASKS
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.folders import scratch_folders
-from tests.support.frames import frame
+from tests.support.frames import frame, physical_plan
+from tests.support.settings import session_settings
 from tests.support.tables import messy_rows, write_tables
 
 
@@ -126,6 +129,21 @@ def test_a_solve_leaves_only_its_solution_behind(spark, confounded_cells):
     assert len(scratch_folders(spark) - earlier) == 1
 
 
+def test_iterations_over_large_cells_broadcast_nothing_however_few_the_levels(spark):
+    cells = spark.range(40_000).selectExpr("id % 200 AS post", "id div 200 AS topic", "3 AS n", "sin(id) AS total")
+    plans = []
+
+    def note_plan(table, rows):
+        plans.append(physical_plan(rows))
+        return supersede(table, rows)
+
+    only_levels_fit = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
+    with session_settings(spark, only_levels_fit), patch("slipgauge.operators.effects.supersede", note_plan):
+        assert crossed_effects(cells, "post", "topic", "n", "total", penalty=20).count() == 200
+    assert plans
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_fit_that_does_not_converge_says_so(confounded_cells):
     with pytest.raises(ConvergenceError, match="after 1 iterations"):
         crossed_effects(confounded_cells, "post", "topic", "n", "total", penalty=20, max_iterations=1)

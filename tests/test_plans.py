@@ -6,10 +6,14 @@ import pytest
 
 from slipgauge.catalog import COMMANDS
 from slipgauge.defaults import AS_OF
+from slipgauge.operators.skew import input_bytes
 from slipgauge.plans.dataset.assembly import build_dataset
+from slipgauge.plans.dataset.hierarchy import with_ancestors
+from slipgauge.plans.dataset.tasks import distinct_tasks
 from slipgauge.plans.features.checkpoint import build_features, eligible_tasks
 from slipgauge.plans.features.hindsight import with_saved_state
 from slipgauge.plans.quality.audit import audit_counts
+from slipgauge.sources.schemas import KSIS
 from slipgauge.sources.tables import FolderTables
 from tests.support.frames import physical_plan
 from tests.support.settings import session_settings
@@ -32,6 +36,13 @@ def test_large_plans_use_only_equi_joins_and_broadcast_only_hot_keys(spark, mess
     assert all("_hot_key" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
+def test_levels_over_the_threshold_are_not_broadcast_however_few_columns_are_read(spark, messy_source):
+    tables = FolderTables(spark, messy_source)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(input_bytes(tables.raw(KSIS)) - 1)}):
+        plan = physical_plan(with_ancestors(distinct_tasks(tables), tables).where("ksi_id IS NOT NULL"))
+    assert all("_hot_key" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
 @pytest.mark.parametrize("name", ["department_kpis", "org_kpis", "goal_kpis", "daily_overdue_backlog"])
 def test_indicators_scan_the_tasks_once_and_skip_unused_columns(plan_of, name):
     (scan,) = scans(plan_of(name), "tasks_task")
